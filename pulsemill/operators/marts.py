@@ -1,8 +1,9 @@
 """Daily activity marts: the facts rolled up by date and user attributes.
 
-Every measure is additive or comes with its sum and count, so a mart can be rolled up further to
-any coarser grain. A cohort's size is repeated seven days after its first day, beside the users who
-came back, which keeps the denominator of retention even where nobody did.
+A mart is grouped by date and by every column of `users` except `user_id`; users missing there
+carry nulls. Every measure is additive or comes with its sum and count, so a mart can be rolled up
+further to any coarser grain. Each row also has a successor seven days later that states how many
+users were new, which keeps the denominator of retention even where nobody came back.
 """
 
 from collections.abc import Mapping
@@ -11,20 +12,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import utc_date
-from pulsemill.functions.measures import IS_LIKE, IS_VIEW, named, sums
+from pulsemill.functions.measures import IS_LIKE, IS_VIEW, named, ratio_or_zero, sums
 from pulsemill.operators.events import services_used
 
 # The sums and counts behind the two averages. They serve further roll-ups, not readers.
 ROLL_UP_COLUMNS = ("like_delay_sum", "like_delay_users", "message_gap_sum", "message_gap_users")
 
+_IS_NEW = "int(lifetime = 0)"
+_IS_BACK = "int(lifetime = 7)"
+_NEW_A_WEEK_AGO = None
+
 
 def mart_app_daily(
     feed_fact: DataFrame, messenger_fact: DataFrame, users: DataFrame | None = None
 ) -> DataFrame:
     """Audience by service, new and returning users, and activity.
 
-    Like the other marts it is grouped by date and by every column of `users` except `user_id`;
-    users missing there carry nulls. Receiving a message counts as being in the messenger.
+    Receiving a message counts as being in the messenger.
     """
     in_feed = feed_fact.selectExpr(
         "date", "user_id", "true AS is_feed", "views", "likes", "0 AS messages_sent"
@@ -38,15 +42,17 @@ def mart_app_daily(
         .agg(*services_used(), *sums("views", "likes", "messages_sent"))
     )
     measures = {
-        "total_users": "count_if(present)",
-        "feed_only_users": "count_if(present AND NOT in_messenger)",
-        "messenger_only_users": "count_if(present AND NOT in_feed)",
-        "both_services_users": "count_if(present AND in_feed AND in_messenger)",
-        "messenger_users": "count_if(present AND in_messenger)",
-        **_cohort_counts("new_users_lifetime_0", "users_lifetime_7d", "new_users_7_days_ago"),
-        "views": _total("views"),
-        "likes": _total("likes"),
-        "messages_sent": _total("messages_sent"),
+        "total_users": "1",
+        "feed_only_users": "int(NOT in_messenger)",
+        "messenger_only_users": "int(NOT in_feed)",
+        "both_services_users": "int(in_feed AND in_messenger)",
+        "messenger_users": "int(in_messenger)",
+        "new_users_lifetime_0": _IS_NEW,
+        "users_lifetime_7d": _IS_BACK,
+        "new_users_7_days_ago": _NEW_A_WEEK_AGO,
+        "views": "views",
+        "likes": "likes",
+        "messages_sent": "messages_sent",
     }
     return _roll_up(user_days, users, measures)
 
@@ -68,17 +74,20 @@ def mart_app_daily_from_logs(
 
 def mart_feed_daily(feed_fact: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Feed users, new and returning users, activity, and the mean of users' times to like."""
-    measures = {
-        "views": _total("views"),
-        "likes": _total("likes"),
-        "posts": _total("posts"),
-        **_average("avg_view_to_like_seconds", "like_delay"),
-        "feed_users": "count_if(present)",
-        **_cohort_counts(
-            "feed_new_users_lifetime_0", "feed_users_lifetime_7d", "feed_new_users_7_days_ago"
-        ),
+    activity = {"views": "views", "likes": "likes", "posts": "posts"}
+    audience = {
+        "feed_users": "1",
+        "feed_new_users_lifetime_0": _IS_NEW,
+        "feed_users_lifetime_7d": _IS_BACK,
+        "feed_new_users_7_days_ago": _NEW_A_WEEK_AGO,
+    }
+    delay = {
+        "like_delay_sum": "avg_view_to_like_seconds",
+        "like_delay_users": "int(avg_view_to_like_seconds IS NOT NULL)",
     }
-    return _roll_up(feed_fact, users, measures)
+    mart = _roll_up(feed_fact, users, activity | audience | delay)
+    average = ratio_or_zero(*delay).alias("avg_view_to_like_seconds")
+    return mart.select(*mart.drop(*audience, *delay).columns, average, *audience, *delay)
 
 
 def mart_messenger_daily(messenger_fact: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -87,16 +96,20 @@ def mart_messenger_daily(messenger_fact: DataFrame, users: DataFrame | None = No
     `all_receivers` counts everyone who received; `total_receivers` those who did nothing else.
     """
     measures = {
-        "total_senders": "count_if(present AND messages_sent > 0)",
-        "total_receivers": "count_if(present AND messages_sent = 0)",
-        "all_receivers": "count_if(present AND messages_received > 0)",
-        **_cohort_counts(
-            "new_users_lifetime_0", "users_lifetime_7d", "new_messenger_users_7_days_ago"
-        ),
-        "messages_sent": _total("messages_sent"),
-        **_average("avg_time_between_messages_sent", "message_gap"),
+        "total_senders": "int(messages_sent > 0)",
+        "total_receivers": "int(messages_sent = 0)",
+        "all_receivers": "int(messages_received > 0)",
+        "new_users_lifetime_0": _IS_NEW,
+        "users_lifetime_7d": _IS_BACK,
+        "new_messenger_users_7_days_ago": _NEW_A_WEEK_AGO,
+        "messages_sent": "messages_sent",
     }
-    return _roll_up(messenger_fact, users, measures)
+    gap = {
+        "message_gap_sum": "avg_time_between_messages_sent",
+        "message_gap_users": "int(avg_time_between_messages_sent IS NOT NULL)",
+    }
+    mart = _roll_up(messenger_fact, users, measures | gap)
+    return mart.withColumn("avg_time_between_messages_sent", ratio_or_zero(*gap))
 
 
 def all_marts(
@@ -110,13 +123,19 @@ def all_marts(
     }
 
 
+def without_empty_rows(mart: DataFrame) -> DataFrame:
+    """The rows of a mart that have users, or a cohort from a week before."""
+    counts = [name for name, data_type in mart.dtypes if data_type == "bigint"]
+    return mart.where(F.greatest(*counts) > 0)
+
+
 def _roll_up(
-    user_days: DataFrame, users: DataFrame | None, measures: Mapping[str, str]
+    user_days: DataFrame, users: DataFrame | None, measures: Mapping[str, str | None]
 ) -> DataFrame:
-    """Aggregate user-days, which the measures see with `lifetime` and `present` added.
+    """Sum up what each user-day adds to each measure; the formulas may use its `lifetime`.
 
-    A user's first day is echoed a week later with `present` false. This takes the place of joining
-    the mart to itself. A user has one row a day, so neither the window nor the join has hot keys.
+    Each user-day is echoed a week later, which takes the place of joining the mart to itself. A
+    user has one row a day, so neither the window nor the join has hot keys.
     """
     first_day = F.min("date").over(Window.partitionBy("user_id"))
     days = user_days.withColumn("lifetime", F.datediff("date", first_day))
@@ -124,28 +143,14 @@ def _roll_up(
     if users is not None:
         days = days.join(users, "user_id", "left")
         attributes = users.drop("user_id").columns
-    echoed = days.selectExpr(
-        "*", "explode(if(lifetime = 0, array(true, false), array(true))) AS present"
-    )
-    counted_on = F.expr("if(present, date, date_add(date, 7)) AS date")
-    return echoed.groupBy(counted_on, *attributes).agg(*named(measures))
-
-
-def _cohort_counts(new: str, returned: str, new_a_week_ago: str) -> dict[str, str]:
-    return {
-        new: "count_if(present AND lifetime = 0)",
-        returned: "count_if(present AND lifetime = 7)",
-        new_a_week_ago: "count_if(NOT present)",
-    }
-
-
-def _total(column: str) -> str:
-    return f"coalesce(sum({column}) FILTER (WHERE present), 0)"
-
-
-def _average(column: str, parts: str) -> dict[str, str]:
-    return {
-        column: f"coalesce(avg({column}) FILTER (WHERE present), 0)",
-        f"{parts}_sum": _total(column),
-        f"{parts}_users": f"count({column}) FILTER (WHERE present)",
+    totals = {
+        name: f"sum(if(is_echo, {_IS_NEW}, 0))"
+        if formula is _NEW_A_WEEK_AGO
+        else f"sum(if(is_echo, 0, coalesce({formula}, 0)))"
+        for name, formula in measures.items()
     }
+    return (
+        days.selectExpr("*", "explode(array(false, true)) AS is_echo")
+        .groupBy(F.expr("if(is_echo, date_add(date, 7), date) AS date"), *attributes)
+        .agg(*named(totals))
+    )

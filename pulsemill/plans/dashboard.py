@@ -39,18 +39,14 @@ def dashboard_refresh(
     feed_fact, messenger_fact, users = map_concurrently(
         spark, materialize, [_feed_fact(feed), _messenger_fact(messages), _profiles(feed, messages)]
     )
-    app_mart, feed_mart, messenger_mart = store.replace_all(
-        marts.all_marts(feed_fact, messenger_fact, users)
-    )
+    stored_marts = store.replace_all(marts.all_marts(feed_fact, messenger_fact, users))
+    active_marts = [marts.without_empty_rows(mart) for mart in stored_marts]
 
-    daily = _tabs(app_mart, feed_mart, messenger_mart, kpis.viewed_posts(feed))
+    daily = _tabs(*active_marts, kpis.viewed_posts(feed))
     trends = {tab: kpis.kpi_trend(table, run_date) for tab, table in daily.items()}
 
     viewed = kpis.viewed_posts(logs.read_feed(spark, source, Period.before(run_date, 1)), users)
-    sliced = (
-        _yesterday_by_segment(table, run_date)
-        for table in (app_mart, feed_mart, messenger_mart, viewed)
-    )
+    sliced = (_yesterday_by_segment(table, run_date) for table in (*active_marts, viewed))
     breakdowns = {
         tab: to_long(table, ["date", *SEGMENT], table.drop("date", *SEGMENT).columns)
         for tab, table in _tabs(*sliced, by=SEGMENT).items()
@@ -132,7 +128,8 @@ def kpi_breakdown(
     """Yesterday's overview KPIs by each of the six user dimensions in turn."""
     feed, messages = logs.read_logs(spark, source, Period.before(run_date))
     mart = marts.mart_app_daily_from_logs(feed, messages, _profiles(feed, messages))
-    return kpis.kpi_app(_yesterday_by_segment(mart, run_date, filters), SEGMENT).drop("date")
+    sliced = _yesterday_by_segment(marts.without_empty_rows(mart), run_date, filters)
+    return kpis.kpi_app(sliced, SEGMENT).drop("date")
 
 
 def source_os_matrix(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
