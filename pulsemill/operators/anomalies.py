@@ -14,6 +14,7 @@ from pulsemill.functions.measures import sorted_quantile
 from pulsemill.operators.combine import union_all
 from pulsemill.operators.slots import SLOT
 from pulsemill.operators.timeline import to_long
+from pulsemill.runtime import spread_out
 
 # Scales the MAD of normal data to its standard deviation.
 MAD_TO_SIGMA = 1.4826
@@ -77,7 +78,8 @@ def mad_bounds(
     median, reach = F.col("median_value"), F.col("mad") * (rule.threshold * MAD_TO_SIGMA)
     recent = in_order.rowsBetween(1 - rule.smoothing, 0)
     return (
-        series.withColumn("_earlier", F.when(enough, F.sort_array(earlier)))
+        spread_out(series, *keys)
+        .withColumn("_earlier", F.when(enough, F.sort_array(earlier)))
         .withColumn("median_value", sorted_quantile("_earlier", 0.5))
         .withColumn("_deviations", deviations)
         .withColumn("mad", sorted_quantile("_deviations", 0.5))

@@ -17,6 +17,7 @@ from pulsemill.operators.events import both_logs, earliest_row, service_name
 from pulsemill.operators.segments import SEGMENT, by_segment, largest_segments, with_demographics
 from pulsemill.runtime import materialize
 
+PLACES = ("country", "city")
 MATRIX_MEASURES = (
     "users",
     "ctr",
@@ -172,7 +173,7 @@ def retention_top_segments(
     feed: DataFrame,
     campaign: Campaign,
     horizon: int,
-    dimensions: Sequence[str] = ("country", "city"),
+    dimensions: Sequence[str] = PLACES,
     k: int = 3,
 ) -> DataFrame:
     """`retention_by_segment` in the `top_segments`, for users who were acquired in one of them."""

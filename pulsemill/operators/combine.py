@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import named
-from pulsemill.runtime import materialize_counted
+from pulsemill.runtime import materialize
 
 # Per-group figures are a few numbers wide, so this many rows are some megabytes.
 MAX_BROADCAST_ROWS = 100_000
@@ -23,10 +23,13 @@ def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
 
 
-def side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row tables."""
-    rows = union_all(single_rows)
-    return rows.select(*named({column: f"max({column})" for column in rows.columns}))
+def side_by_side(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The columns of several tables that each have one row per key `by`, or just one row.
+
+    This is a full join of them all in one shuffle, and null keys match.
+    """
+    rows = union_all(tables)
+    return rows.groupBy(*by).agg(*named({name: f"max({name})" for name in rows.drop(*by).columns}))
 
 
 def with_group_figures(
@@ -42,7 +45,7 @@ def with_group_figures(
     shuffled, and adaptive execution splits the large groups.
     """
     group = F.struct(*by).alias("_group")
-    figures, size = materialize_counted(figures.select(group, *figures.drop(*by).columns))
-    if size <= max_broadcast_rows:
+    figures = materialize(figures.select(group, *figures.drop(*by).columns))
+    if figures.count() <= max_broadcast_rows:
         figures = F.broadcast(figures)
     return rows.select("*", group).join(figures, "_group", "left").drop("_group")

@@ -14,7 +14,8 @@ from pulsemill.functions.labels import or_unknown
 from pulsemill.functions.measures import ctr_or_zero, named, views_and_likes
 from pulsemill.operators.events import both_logs, services_used
 
-_SERVICE_MIXES = ("feed_only", "messenger_only", "both_services")
+SERVICE_MIXES = ("feed_only", "messenger_only", "both_services")
+
 _DAU = {
     "total_dau": "count(*)",
     "feed_only_dau": "count_if(NOT in_messenger)",
@@ -47,7 +48,7 @@ def dau_by_source(feed: DataFrame, messages: DataFrame) -> DataFrame:
 def source_mix(by_source: DataFrame) -> DataFrame:
     """Add to `dau_by_source` each source's share of the day, and its own mix of services."""
     day_total = F.sum("total_dau").over(Window.partitionBy("date"))
-    mix = {f"{name}_share": f"{name}_dau / total_dau" for name in _SERVICE_MIXES}
+    mix = {f"{name}_share": f"{name}_dau / total_dau" for name in SERVICE_MIXES}
     return by_source.select("*", (F.col("total_dau") / day_total).alias("dau_share"), *named(mix))
 
 

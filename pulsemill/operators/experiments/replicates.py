@@ -2,13 +2,13 @@
 
 Units with equal values are interchangeable, so a resample only has to say how many units it takes
 from each distinct row. Those counts are multinomial for a bootstrap, multivariate hypergeometric
-for a permutation, and Poisson for the Poisson bootstrap. Drawing them is exactly the same as
-drawing units one by one.
+for a permutation, and Poisson for the Poisson bootstrap. Drawing them has exactly the distribution
+of drawing units one by one.
 
-The distinct rows are hashed into blocks of bounded size, and one task draws one block for one chunk
-of replicates. Where a resample has a fixed size, all of a group's tasks first derive the same split
-of that size over the blocks from a shared seed. Seeds depend only on keys, so a retried task, a
-rerun and another cluster all draw the same numbers.
+The distinct rows are hashed into blocks of bounded size, and a draw covers one block and one chunk
+of replicates. Where a resample has a fixed size, all blocks first derive the same split of that
+size from a shared seed. Seeds depend only on keys, so a retried task, a rerun and another cluster
+all draw the same numbers.
 """
 
 import math
@@ -18,20 +18,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pulsemill.functions.measures import named
-from pulsemill.operators.combine import with_group_figures
+from pulsemill.functions.measures import sums
+from pulsemill.operators.combine import MAX_BROADCAST_ROWS, with_group_figures
+from pulsemill.operators.experiments.units import per_arm
 from pulsemill.operators.ranking import frequency_of
-from pulsemill.runtime import materialize_counted, ship_with_tasks
+from pulsemill.runtime import materialize, ship_with_tasks, spread_out
 
 ship_with_tasks(__name__)
 
 BOOTSTRAP, POISSON, PERMUTATION = "bootstrap", "poisson", "permutation"
 
-ROWS_PER_BLOCK = 4_096
+ROWS_PER_BLOCK = 8_192
 _REPLICATES_PER_CHUNK = 500
 _NUMPY_URN_LIMIT = 10**9
 
+_DRAWN = (
+    T.StructType()
+    .add("arm", T.StringType())
+    .add("replicate", T.LongType())
+    .add("sums", T.ArrayType(T.DoubleType()))
+)
+
 
 def replicate_sums(
     units: DataFrame,
@@ -50,93 +59,92 @@ def replicate_sums(
     """
     if scheme not in (BOOTSTRAP, POISSON, PERMUTATION) or replicates < 1:
         raise ValueError(f"cannot draw {replicates} replicates by the scheme {scheme!r}")
-    # An urn holds the units that are drawn from together: one arm, or for a permutation both.
-    arm = "'test'" if scheme == PERMUTATION else "arm"
-    n, urn = frequency_of(units), [*by, "drawn_arm"]
-    cells, size = materialize_counted(
-        units.where(" AND ".join(f"{term} IS NOT NULL" for term in terms.values()))
-        .groupBy(
-            *by,
-            F.expr(f"{arm} AS drawn_arm"),
-            F.array(*(F.expr(f"double({term})") for term in terms.values())).alias("terms"),
-        )
-        .agg(*named({"units": f"sum({n})", "drawn": f"sum(if(arm = {arm}, {n}, 0))"}))
-    )
-    block_count = max(math.ceil(size / rows_per_block), 1)
-    cells = cells.withColumn("block", F.pmod(F.xxhash64("terms"), F.lit(block_count)))
-    blocks = cells.groupBy(*urn, "block").agg(
-        F.expr("sort_array(collect_list(struct(terms, units))) AS cells"),
-        *named({"units": "sum(units)", "drawn": "sum(drawn)"}),
-    )
-    urns = blocks.groupBy(*urn).agg(
-        F.expr("sort_array(collect_list(struct(block, units))) AS blocks"),
-        F.expr("sum(drawn) AS sample_size"),
-    )
-
     step = _REPLICATES_PER_CHUNK
-    tasks = with_group_figures(blocks, urns, urn).selectExpr(
+    chunks = _blocks(units, terms, by, scheme, rows_per_block).selectExpr(
         "*", f"explode(sequence(0, {replicates - 1}, {step})) AS first_replicate"
     )
-    tasks = tasks.select(
-        F.struct(*urn).alias("urn"),
+    draws = chunks.select(
+        F.struct(*by).alias("keys"),
         F.struct(
-            *("cells", "block", "blocks", "sample_size", "first_replicate"),
+            *("arm", "cells", "block", "blocks", "sample_size", "first_replicate"),
             F.expr(f"least({step}, {replicates} - first_replicate) AS replicates"),
-            F.xxhash64(F.lit(seed), *urn, "first_replicate").alias("seed"),
+            F.xxhash64(F.lit(seed), *by, "arm", "first_replicate").alias("seed"),
             F.lit(scheme).alias("scheme"),
-        ).alias("task"),
+        ).alias("draw"),
     )
-    schema = tasks.selectExpr("urn", "bigint(NULL) AS replicate", "array(double(NULL)) AS sums").schema
-    partitions = max(units.sparkSession.sparkContext.defaultParallelism, block_count)
-    drawn = tasks.repartition(partitions).mapInArrow(_draw_blocks, schema)
+    drawn = spread_out(draws).mapInArrow(_draw_blocks, T.StructType([draws.schema["keys"], *_DRAWN]))
+    totals = per_arm({name: f"sum(sums[{at}]) {{in_arm}}" for at, name in enumerate(terms)})
+    return drawn.select("keys.*", *_DRAWN.names).groupBy(*by, "replicate").agg(*totals)
+
 
-    def arm_sum(name: str, at: int) -> str:
-        left_over = f"get(sums, {len(terms) + at})" if scheme == PERMUTATION else "NULL"
-        return f"sum(if(drawn_arm = '{name}', get(sums, {at}), {left_over}))"
+def _blocks(
+    units: DataFrame, terms: Mapping[str, str], by: Sequence[str], scheme: str, rows_per_block: int
+) -> DataFrame:
+    """One row per urn and `block`, with its `cells` and the sizes of all the urn's `blocks`.
 
-    totals = {
-        f"{name}_{term}": arm_sum(name, at)
-        for at, term in enumerate(terms)
-        for name in ("control", "test")
-    }
-    return drawn.select("urn.*", "replicate", "sums").groupBy(*by, "replicate").agg(*named(totals))
+    An urn holds the units from which one `arm` is drawn: its own, or in a permutation everyone.
+    """
+    n, urn = frequency_of(units), [*by, "arm"]
+    drawn_arm = "'test'" if scheme == PERMUTATION else "arm"
+    complete = units.where(" AND ".join(f"{term} IS NOT NULL" for term in terms.values()))
+    cells = materialize(
+        complete.selectExpr(
+            *by,
+            f"{drawn_arm} AS arm",
+            f"CAST(array({', '.join(terms.values())}) AS array<double>) AS terms",
+            f"{n} AS units",
+            f"if(arm = {drawn_arm}, {n}, 0) AS sample_size",
+        )
+        .groupBy(*urn, "terms")
+        .agg(*sums("units", "sample_size"))
+    )
+    block_count = max(math.ceil(cells.count() / rows_per_block), 1)
+    blocks = cells.groupBy(*urn, F.expr(f"pmod(xxhash64(terms), {block_count}) AS block")).agg(
+        *sums("units", "sample_size"),
+        F.expr("sort_array(collect_list(struct(terms, units))) AS cells"),
+    )
+    urns = blocks.groupBy(*urn).agg(
+        *sums("sample_size"), F.expr("sort_array(collect_list(struct(block, units))) AS blocks")
+    )
+    # An urn's row grows with the number of blocks, so fewer such rows may be broadcast.
+    limit = MAX_BROADCAST_ROWS // block_count
+    return with_group_figures(blocks.drop("sample_size"), urns, urn, limit)
 
 
 def _draw_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, packed in enumerate(batch["task"]):
-            task = packed.as_py()
-            sums = _block_sums(task)
-            offsets = np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1]
-            yield pa.record_batch(
-                {
-                    "urn": batch["urn"].take(np.full(len(sums), row)),
-                    "replicate": task["first_replicate"] + np.arange(len(sums)),
-                    "sums": pa.ListArray.from_arrays(offsets, sums.ravel()),
-                }
-            )
-
-
-def _block_sums(task: dict) -> np.ndarray:
-    """A row of term sums per replicate; for a permutation followed by those of the units left."""
-    terms = np.array([cell["terms"] for cell in task["cells"]])
-    units = np.array([cell["units"] for cell in task["cells"]])
-    seed = task["seed"] % 2**64
-    own = np.random.default_rng([seed, 1, task["block"]])
-    if task["scheme"] == POISSON:
-        return own.poisson(units, (task["replicates"], len(units))) @ terms
-
-    draw = draw_with_replacement if task["scheme"] == BOOTSTRAP else draw_without_replacement
-    block_units = {entry["block"]: entry["units"] for entry in task["blocks"]}
-    split = draw(
-        np.random.default_rng([seed, 0]),
-        np.array(list(block_units.values())),
-        np.full(task["replicates"], task["sample_size"]),
-    )
-    taken = draw(own, units, split[:, list(block_units).index(task["block"])])
-    if task["scheme"] == BOOTSTRAP:
-        return taken @ terms
-    return np.hstack([taken @ terms, (units - taken) @ terms])
+        for row, packed in enumerate(batch["draw"]):
+            draw = packed.as_py()
+            for arm, totals in _block_sums(draw).items():
+                count, width = totals.shape
+                offsets = np.arange(count + 1, dtype=np.int32) * width
+                yield pa.record_batch(
+                    {
+                        "keys": batch["keys"].take(np.full(count, row)),
+                        "arm": pa.repeat(arm, count),
+                        "replicate": draw["first_replicate"] + np.arange(count),
+                        "sums": pa.ListArray.from_arrays(offsets, totals.ravel()),
+                    }
+                )
+
+
+def _block_sums(draw: dict) -> dict[str, np.ndarray]:
+    """What one block adds to each arm: a row of term sums per replicate."""
+    terms = np.array([cell["terms"] for cell in draw["cells"]])
+    units = np.array([cell["units"] for cell in draw["cells"]])
+    seed = draw["seed"] % 2**64
+    shared, own = np.random.default_rng([seed, 0]), np.random.default_rng([seed, 1, draw["block"]])
+    if draw["scheme"] == POISSON:
+        return {draw["arm"]: own.poisson(units, (draw["replicates"], len(units))) @ terms}
+
+    sample = draw_with_replacement if draw["scheme"] == BOOTSTRAP else draw_without_replacement
+    block_units = {entry["block"]: entry["units"] for entry in draw["blocks"]}
+    sizes = np.full(draw["replicates"], draw["sample_size"])
+    split = sample(shared, np.array(list(block_units.values())), sizes)
+    taken = sample(own, units, split[:, list(block_units).index(draw["block"])])
+    if draw["scheme"] == BOOTSTRAP:
+        return {draw["arm"]: taken @ terms}
+    return {"test": taken @ terms, "control": (units - taken) @ terms}
 
 
 def draw_with_replacement(
@@ -150,16 +158,16 @@ def draw_without_replacement(
     rng: np.random.Generator, units: np.ndarray, sizes: np.ndarray, limit: int = _NUMPY_URN_LIMIT
 ) -> np.ndarray:
     """As `draw_with_replacement`, but no unit is drawn twice."""
-    taken = np.empty((len(sizes), len(units)), dtype=np.int64)
+    taken = np.empty((len(units), len(sizes)), dtype=np.int64)
     others, missing = units.sum(), sizes.copy()
     for kind, count in enumerate(units):
         others -= count
         if max(count, others) < limit:
-            taken[:, kind] = rng.hypergeometric(count, others, missing)
+            taken[kind] = rng.hypergeometric(count, others, missing)
         else:
-            taken[:, kind] = _large_hypergeometric(rng, count, others, missing)
-        missing -= taken[:, kind]
-    return taken
+            taken[kind] = _large_hypergeometric(rng, count, others, missing)
+        missing -= taken[kind]
+    return taken.T
 
 
 def _large_hypergeometric(

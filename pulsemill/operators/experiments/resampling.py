@@ -5,13 +5,14 @@ the cheapest. After the draws, a group has one row per replicate whatever its nu
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.distributions import normal_cdf, normal_quantile
 from pulsemill.functions.measures import named, sorted_quantile
-from pulsemill.operators.combine import with_group_figures
+from pulsemill.operators.combine import side_by_side, with_group_figures
 from pulsemill.operators.experiments import moments
 from pulsemill.operators.experiments.replicates import (
     BOOTSTRAP,
@@ -34,53 +35,59 @@ def bootstrap_mean_diff(
     alpha: float = ALPHA,
     by: Sequence[str] = BY_EXPERIMENT,
 ) -> DataFrame:
-    """The difference of means with its bias-corrected and accelerated (BCa) interval.
+    """The difference of means with its bias-corrected and accelerated (BCa) interval."""
+    sums = replicate_sums(units, {"users": "1", "total": column}, by, BOOTSTRAP, replicates, seed)
+    draws = sums.groupBy(*by).agg(F.expr(f"sort_array(collect_list({_MEAN_DIFF})) AS draws"))
+    # Draws that equal the observed difference count half.
+    below = "aggregate(draws, 0d, (n, draw) -> n + (1 - sign(rint((draw - mean_diff) * 1e12))) / 2)"
+    bias, acceleration = F.col("bias"), F.col("acceleration")
+
+    def corrected(level: float) -> Column:
+        z = bias + NormalDist().inv_cdf(level)
+        shifted = normal_cdf(bias + F.try_divide(z, 1 - acceleration * z))
+        return F.when(F.col("std_error").isNotNull(), shifted)
+
+    return (
+        side_by_side(_mean_diff_shape(units, column, by), draws, by=by)
+        .withColumn("bias", normal_quantile(F.expr(below) / replicates))
+        .withColumns({"low": corrected(alpha / 2), "high": corrected(1 - alpha / 2)})
+        .select(
+            *by,
+            F.lit(replicates).alias("replicates"),
+            "mean_diff",
+            "std_error",
+            sorted_quantile("draws", "low").alias("ci_low"),
+            sorted_quantile("draws", "high").alias("ci_high"),
+        )
+    )
+
+
+def _mean_diff_shape(units: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """The observed difference of means, its standard error, and the BCa acceleration.
 
     For a mean, the jackknife behind the acceleration reduces to third central moments.
     """
     n = frequency_of(units)
-    powers = {
-        f"power_{k}": f"sum(pow({column}, {k}) * {n}) {{in_arm}}" for k in range(4)
-    }
-    mean = "({arm}_power_1 / {arm}_power_0)"
-    squares = f"greatest({{arm}}_power_2 - {mean} * {{arm}}_power_1, 0)"
-    cubes = f"({{arm}}_power_3 - 3 * {mean} * {{arm}}_power_2 + 2 * pow({mean}, 2) * {{arm}}_power_1)"
+    powers = {f"s{k}": f"sum(pow({column}, {k}) * {n})" for k in range(4)}
+    arms = units.groupBy(*by, "arm").agg(*named(powers))
+    squares, cubes = "abs(s2 - s1 * s1 / s0)", "(s3 - 3 * s1 * s2 / s0 + 2 * pow(s1, 3) / s0 / s0)"
     shape = {
-        "mean": mean,
-        "noise": f"try_divide({squares}, {{arm}}_power_0 * ({{arm}}_power_0 - 1))",
-        "spread": f"{squares} / pow({{arm}}_power_0, 2)",
-        "skew": f"{cubes} / pow({{arm}}_power_0, 3)",
+        "mean": "max(s1 / s0) {in_arm}",
+        "noise": f"max(try_divide({squares}, s0 * (s0 - 1))) {{in_arm}}",
+        "spread": f"max({squares} / pow(s0, 2)) {{in_arm}}",
+        "skew": f"max({cubes} / pow(s0, 3)) {{in_arm}}",
     }
-    observed = (
-        units.groupBy(*by)
-        .agg(*per_arm(powers))
-        .select(*by, *per_arm(shape))
+    acceleration = "try_divide(test_skew - control_skew, 6 * pow(control_spread + test_spread, 1.5))"
+    return (
+        arms.groupBy(*by)
+        .agg(*per_arm(shape))
         .selectExpr(
             *by,
             "test_mean - control_mean AS mean_diff",
             "sqrt(control_noise + test_noise) AS std_error",
-            """coalesce(
-                try_divide(test_skew - control_skew, 6 * pow(control_spread + test_spread, 1.5)), 0
-            ) AS acceleration""",
+            f"coalesce({acceleration}, 0) AS acceleration",
         )
     )
-    sums = replicate_sums(units, {"users": "1", "total": column}, by, BOOTSTRAP, replicates, seed)
-    draws = sums.groupBy(*by).agg(F.expr(f"sort_array(collect_list({_MEAN_DIFF})) AS draws"))
-
-    share_below = F.expr(
-        "aggregate(draws, 0d, (n, draw) -> n + (1 - sign(bround(draw - mean_diff, 12))) / 2)"
-    )
-    result = with_group_figures(observed, draws, by, max_broadcast_rows=0).withColumn(
-        "bias", normal_quantile(share_below / replicates)
-    )
-    for name, level in (("ci_low", alpha / 2), ("ci_high", 1 - alpha / 2)):
-        z = F.col("bias") + normal_quantile(F.lit(level))
-        corrected = F.col("bias") + F.try_divide(z, 1 - F.col("acceleration") * z)
-        limit = F.when(F.col("std_error").isNotNull(), sorted_quantile("draws", "level"))
-        result = result.withColumn("level", normal_cdf(corrected)).withColumn(name, limit)
-    return result.select(
-        *by, F.lit(replicates).alias("replicates"), "mean_diff", "std_error", "ci_low", "ci_high"
-    )
 
 
 def bootstrap_ratio_diff(
@@ -116,7 +123,7 @@ def _ratio_interval(
     }
     intervals = moments.with_pooled_ctr(sums).groupBy(*by).agg(*named(spread))
     observed = moments.with_pooled_ctr(moments.ratio_sums(units, by))
-    return with_group_figures(observed, intervals, by).selectExpr(
+    return side_by_side(observed, intervals, by=by).selectExpr(
         *by,
         f"{replicates} AS replicates",
         "ctr_diff",

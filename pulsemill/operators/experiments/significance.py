@@ -12,7 +12,7 @@ from pulsemill.functions.distributions import (
     with_t_critical,
 )
 from pulsemill.functions.measures import named
-from pulsemill.operators.combine import with_group_figures
+from pulsemill.operators.combine import side_by_side, with_group_figures
 from pulsemill.operators.experiments import moments
 from pulsemill.operators.experiments.units import ALPHA, BY_EXPERIMENT, per_arm
 from pulsemill.operators.ranking import MEDIAN, exact_quantiles, frequency_of, with_running_count
@@ -105,9 +105,8 @@ def variance_check(
 ) -> DataFrame:
     """The arms' moments of a column, with Levene's test and its verdict `equal_variances`."""
     arm_moments = moments.group_moments(units, column, by)
-    checked = with_group_figures(levene_test(units, column, by), arm_moments, by)
-    equal = (F.col("levene_p") >= alpha).alias("equal_variances")
-    return checked.select(*arm_moments.columns, "levene_w", "levene_p", equal)
+    checked = side_by_side(arm_moments, levene_test(units, column, by), by=by)
+    return checked.withColumn("equal_variances", F.col("levene_p") >= alpha)
 
 
 def linearized_t_test(
@@ -213,7 +212,7 @@ def mann_whitney(units: DataFrame, column: str, by: Sequence[str] = BY_EXPERIMEN
 def bucket_tests(buckets: DataFrame, by: Sequence[str] = BY_EXPERIMENT) -> DataFrame:
     """Levene's, Welch's and the rank test on the rates of `bucket_ctr`."""
     ranks = mann_whitney(buckets, "ctr", by).selectExpr(*by, "u_stat", "p_value AS mann_whitney_p")
-    tests = with_group_figures(with_t_test(variance_check(buckets, "ctr", by)), ranks, by)
+    tests = side_by_side(t_test(buckets, "ctr", by), levene_test(buckets, "ctr", by), ranks, by=by)
     return tests.selectExpr(
         *by,
         "control_users AS control_buckets",

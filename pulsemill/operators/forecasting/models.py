@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.operators.combine import union_all
 from pulsemill.operators.forecasting.least_squares import fit_dlt, fit_ktr, fit_lgt
-from pulsemill.runtime import ship_with_tasks
+from pulsemill.runtime import ship_with_tasks, spread_out
 
 ship_with_tasks(__name__)
 
@@ -113,13 +113,11 @@ def fit_models(windows: DataFrame, models: Sequence[Model], only: str = "true")
     predicted values, their `event_effect`, the `spread` of the days ahead, and what was learned.
     Values of the days ahead never reach it.
     """
-    # Windows are small in bytes but costly to fit, so Spark would leave them in too few partitions.
-    spread_out = windows.repartition(windows.sparkSession.sparkContext.defaultParallelism)
-    fits = []
+    windows, fits = spread_out(windows), []
     if folded := [model for model in models if model.family in _SQL_FAMILIES]:
-        fits.append(_fit_by_folding(_per_model(spread_out, folded).where(only)))
+        fits.append(_fit_by_folding(_per_model(windows, folded).where(only)))
     if solved := [model for model in models if model.family in _NUMPY_FAMILIES]:
-        fits.append(_fit_by_solving(_per_model(_with_event_flags(spread_out), solved).where(only)))
+        fits.append(_fit_by_solving(_per_model(_with_event_flags(windows), solved).where(only)))
     return union_all(fits)
 
 

@@ -4,6 +4,7 @@ A row with a `frequency` column stands for that many equal rows. The statistical
 such tables as well as plain ones, and user metrics repeat so much that they are far smaller.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import named
 from pulsemill.operators.combine import with_group_figures
-from pulsemill.runtime import materialize, materialize_counted
+from pulsemill.runtime import materialize
 
 # Up to this many rows, sorting a whole group in one task is cheaper than splitting it.
 MAX_WINDOW_ROWS = 500_000
@@ -43,16 +44,14 @@ def with_running_count(
     `counts` has one row per group and value. If it is large it is cut into ranges of similar size;
     each range is summed on its own and then shifted by the totals of the ranges before it.
     """
-    counts, size = materialize_counted(counts)
+    counts = materialize(counts)
+    size = counts.count()
     if size <= max_window_rows:
         return _accumulate(counts, by, value, count)
 
     # Range borders come from a sample, so they are fixed before the ranges are read twice.
-    ranged = materialize(
-        counts.repartitionByRange(-(-size // max_window_rows), *by, value).withColumn(
-            "_range", F.spark_partition_id()
-        )
-    )
+    ranges = counts.repartitionByRange(math.ceil(size / max_window_rows), *by, value)
+    ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
     subtotals = ranged.groupBy(*piece).agg(F.sum(count).alias("subtotal"))
     offsets = _accumulate(subtotals, by, "_range", "subtotal")

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import DAY, WEEK, Period
-from pulsemill.functions.formatting import change_text, compact_text, percent_text
-from pulsemill.operators.combine import stack
+from pulsemill.functions.formatting import change_text, compact_text, number_text, percent_text
+from pulsemill.operators.combine import stack, union_all
+from pulsemill.operators.daily_metrics import SERVICE_MIXES
 from pulsemill.operators.timeline import fill_date_gaps, to_long, week_over_week
 
 REPORT_DAYS = 14
@@ -55,13 +56,46 @@ def report_lines(series: DataFrame, run_date: date) -> DataFrame:
         WHEN value < previous_value THEN 'down'
         ELSE 'flat'
     END"""
-    return compared.drop(*_DAY_COLUMNS).withColumns(
-        {
-            "direction": F.expr(direction),
-            "value_text": _value_text(),
-            "wow_text": change_text(F.col("wow")),
-        }
+    texts = {"direction": F.expr(direction), "value_text": _value_text()}
+    return compared.drop(*_DAY_COLUMNS).withColumns(texts)
+
+
+def digest(lines: DataFrame, retention: DataFrame, sources: DataFrame) -> DataFrame:
+    """A line of `text` per `section` and `item`.
+
+    It takes the `report_lines`, the one-row retention summary, and one day's mix of sources.
+    """
+
+    def percent(column: str) -> Column:
+        return percent_text(F.col(column))
+
+    def cohort(which: str) -> Column:
+        began = F.date_format(f"{which}_cohort", "' ('MMM dd')'")
+        return F.concat_ws("", percent(f"{which}_retention"), began)
+
+    change = F.when(F.col("wow").isNotNull(), F.concat(change_text(F.col("wow")), F.lit(" WoW")))
+    retention_texts = {
+        "mean_retention": percent("mean_retention"),
+        "best_cohort": cohort("best"),
+        "worst_cohort": cohort("worst"),
+        "spread": number_text("%.1f pp", F.col("spread_pp")),
+        "yesterday_users": compact_text(F.col("yesterday_users")),
+        "returning_users": compact_text(F.col("returning_users")),
+        "returning_share": percent("returning_share"),
+    }
+    source_text = F.format_string(
+        "%s of users (%s): %s feed only, %s messenger only, %s both",
+        percent("dau_share"),
+        compact_text(F.col("total_dau")),
+        *(percent(f"{mix}_share") for mix in SERVICE_MIXES),
+    )
+    retention_lines = to_long(retention.withColumns(retention_texts), [], retention_texts, "string")
+    parts = (
+        lines.select("section", "metric", F.concat_ws(", ", "value_text", change)),
+        retention_lines.select(F.lit("retention"), "metric", "value"),
+        sources.select(F.lit("sources"), "source", source_text),
     )
+    return union_all(part.toDF("section", "item", "text") for part in parts)
 
 
 def _long(weeks: DataFrame) -> DataFrame:

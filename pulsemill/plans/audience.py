@@ -23,17 +23,29 @@ def audience_drop_study(
     For digging further it stores `daily_users` per service over all history, and the `user_days`
     of the drop's month and of any compared days outside it.
     """
-    month, compared = Period.of_month(drop_date), Period.around(drop_date, margin)
-    studied = Period(min(month.first, compared.first), max(month.last, compared.last))
     _, user_days = TableStore(spark, target).replace_all(
         {
-            "daily_users": audience.daily_users_per_service(*logs.read_logs(spark, source)),
-            "user_days": audience.user_activity_daily(*logs.read_logs(spark, source, studied)),
+            "daily_users": daily_users_per_service(spark, source),
+            "user_days": user_activity_daily(spark, source, drop_date, margin),
         }
     )
     return audience.locate_drop(user_days, drop_date, margin)
 
 
+def daily_users_per_service(spark: SparkSession, source: str) -> DataFrame:
+    """Each service's daily active users over all history, in which a drop shows up."""
+    return audience.daily_users_per_service(*logs.read_logs(spark, source))
+
+
+def user_activity_daily(
+    spark: SparkSession, source: str, drop_date: date = DROP_DATE, margin: int = 3
+) -> DataFrame:
+    """Every user's daily activity in both services, in the month of a drop and around it."""
+    month, compared = Period.of_month(drop_date), Period.around(drop_date, margin)
+    studied = Period(min(month.first, compared.first), max(month.last, compared.last))
+    return audience.user_activity_daily(*logs.read_logs(spark, source, studied))
+
+
 def user_activity_hourly(
     spark: SparkSession, source: str, drop_date: date = DROP_DATE, margin: int = 3
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pulsemill.plans.shared_sql import (
 )
 
 _DROP_WEEK = logs("date BETWEEN DATE '2025-08-21' AND DATE '2025-08-27'")
+_DROP_MONTH = logs("date BETWEEN DATE '2025-08-01' AND DATE '2025-08-31'")
 
 AUDIENCE_DROP_STUDY = f"""
 WITH {_DROP_WEEK},
@@ -33,9 +34,9 @@ GROUP BY service, dimension, segment
 """
 
 
-def _user_activity(period: str, start: str) -> str:
+def _user_activity(tables: str, period: str, start: str) -> str:
     return f"""
-    WITH {_DROP_WEEK},
+    WITH {tables},
     timed AS (SELECT *, {start} AS period FROM log),
     attributes AS (
         SELECT period, user_id, {PROFILE} FROM timed
@@ -57,8 +58,12 @@ def _user_activity(period: str, start: str) -> str:
     """
 
 
-USER_ACTIVITY_HOURLY = _user_activity("hour_start", "date_trunc('hour', time)")
-USER_ACTIVITY_DAILY = _user_activity("date", "date")
+USER_ACTIVITY_HOURLY = _user_activity(_DROP_WEEK, "hour_start", "date_trunc('hour', time)")
+USER_ACTIVITY_DAILY = _user_activity(_DROP_MONTH, "date", "date")
+
+DAILY_USERS_PER_SERVICE = f"""
+WITH {ALL_LOGS} SELECT date, service, count(DISTINCT user_id) AS users FROM log GROUP BY ALL
+"""
 
 AUDIENCE_DECOMPOSITION = f"""
 WITH {ALL_LOGS},

@@ -108,6 +108,11 @@ def retention_by_segment(
     return cohorts.retention_by_segment(feed, campaign, (run_date - campaign_date).days)
 
 
+def top_segments(spark: SparkSession, source: str, top: int = 3) -> DataFrame:
+    """The countries and the cities with the most feed users over all history."""
+    return cohorts.top_segments(logs.read_feed(spark, source), cohorts.PLACES, top)
+
+
 def retention_top_segments(
     spark: SparkSession,
     source: str,

@@ -1,6 +1,6 @@
 """The marts, and the tables behind the product dashboard."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +42,7 @@ def dashboard_refresh(
     stored_marts = store.replace_all(marts.all_marts(feed_fact, messenger_fact, users))
     active_marts = [marts.without_empty_rows(mart) for mart in stored_marts]
 
-    daily = _tabs(*active_marts, kpis.viewed_posts(feed))
-    trends = {tab: kpis.kpi_trend(table, run_date) for tab, table in daily.items()}
+    trends = _trends(_tabs(*active_marts, kpis.viewed_posts(feed)), run_date)
 
     viewed = kpis.viewed_posts(logs.read_feed(spark, source, Period.before(run_date, 1)), users)
     sliced = (_yesterday_by_segment(table, run_date) for table in (*active_marts, viewed))
@@ -53,7 +52,7 @@ def dashboard_refresh(
     }
 
     stored_trends, _ = store.replace_all(
-        {"kpi_trends": stack("tab", trends), "kpi_breakdowns": stack("tab", breakdowns)}
+        {"kpi_trends": trends, "kpi_breakdowns": stack("tab", breakdowns)}
     )
     cards = store.replace("kpi_cards", kpis.kpi_cards(stored_trends, run_date, by=["tab"]))
     return cards.where("tab = 'overview'").drop("tab")
@@ -88,6 +87,18 @@ def mart_messenger_daily(
     return stored.drop(*marts.ROLL_UP_COLUMNS)
 
 
+def kpi_cards(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Yesterday's KPIs of all three tabs with their week-over-week change, storing nothing."""
+    feed, messages = logs.read_logs(spark, source, Period.before(run_date))
+    daily = _tabs(
+        marts.mart_app_daily_from_logs(feed, messages),
+        marts.mart_feed_daily(_feed_fact(feed)),
+        marts.mart_messenger_daily(_messenger_fact(messages)),
+        kpis.viewed_posts(feed),
+    )
+    return kpis.kpi_cards(_trends(daily, run_date), run_date, by=["tab"])
+
+
 def kpi_app_trend(
     spark: SparkSession, source: str, run_date: date = RUN_DATE, filters: Filters | None = None
 ) -> DataFrame:
@@ -177,3 +188,7 @@ def _tabs(
         "feed": kpis.kpi_feed(feed_mart, viewed, by),
         "messenger": kpis.kpi_messenger(messenger_mart, by),
     }
+
+
+def _trends(tabs: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+    return stack("tab", {tab: kpis.kpi_trend(daily, run_date) for tab, daily in tabs.items()})

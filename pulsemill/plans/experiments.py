@@ -41,11 +41,16 @@ def experiment_profiles(spark: SparkSession, source: str, phase: str | None = LI
     return units.experiment_profiles(trials.events, trials.feed_since(None))
 
 
+def experiment_user_days(spark: SparkSession, source: str, phase: str | None = None) -> DataFrame:
+    """Every participant's activity and latest attributes on each day of an experiment."""
+    return units.experiment_user_days(Trials(spark, source, phase).events)
+
+
 def arm_daily_metrics(
     spark: SparkSession, source: str, target: str | None = None, phase: str | None = None
 ) -> DataFrame:
     """Each arm's daily users and engagement; stores the `experiment_user_days` behind them."""
-    user_days = units.experiment_user_days(Trials(spark, source, phase).events)
+    user_days = experiment_user_days(spark, source, phase)
     stored = TableStore(spark, target).replace("experiment_user_days", user_days)
     return units.arm_daily_metrics(stored)
 

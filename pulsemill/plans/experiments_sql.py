@@ -92,6 +92,18 @@ JOIN variety USING (experiment, arm, user_id)
 JOIN profiles USING (experiment, arm, user_id)
 """
 
+EXPERIMENT_USER_DAYS = f"""
+WITH {ALL_TRIALS},
+activity AS (
+    SELECT experiment, arm, user_id, date, count(DISTINCT post_id) AS posts,
+        {VIEWS} AS views, {LIKES} AS likes, coalesce(likes / nullif(views, 0), 0) AS ctr
+    FROM arm_rows GROUP BY experiment, arm, user_id, date
+)
+SELECT activity.*, {GENDER} AS gender, {AGE_GROUP} AS age_group, source, os, city, country
+FROM activity JOIN arm_rows USING (experiment, arm, user_id, date)
+QUALIFY row_number() OVER (PARTITION BY experiment, arm, user_id, date ORDER BY {LATEST_FIRST}) = 1
+"""
+
 ARM_DAILY_METRICS = f"""
 WITH {ALL_TRIALS}
 SELECT experiment, arm, date, count(DISTINCT user_id) AS users, {VIEWS} AS views, {LIKES} AS likes,

@@ -6,7 +6,7 @@ same rows for the same `seed`.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsemill.defaults import BASELINE_END
@@ -113,7 +113,9 @@ def variance_check(spark: SparkSession, source: str, phase: str | None = LIVE) -
     trials, metrics = Trials(spark, source, phase), ["views", "likes", "ctr", "smoothed_ctr"]
     values = _metric_values(materialize(trials.tally()), metrics)
     checks = significance.variance_check(values, "value", _PER_METRIC)
-    return trials.complete(checks, metric=metrics)
+    # An arm without views has no smoothed CTR, but its units count all the same.
+    sizes = {name: F.max(name).over(Window.partitionBy("experiment")) for name in SIZES}
+    return trials.complete(checks.withColumns(sizes), metric=metrics)
 
 
 def ctr_t_test(
@@ -140,6 +142,13 @@ def delta_method_test(spark: SparkSession, source: str, phase: str | None = LIVE
     return trials.complete(significance.delta_method_test(trials.units()))
 
 
+def bucket_ctr(
+    spark: SparkSession, source: str, phase: str | None = LIVE, buckets: int = units.BUCKETS
+) -> DataFrame:
+    """Likes, views and their ratio in each hash bucket of each arm."""
+    return units.bucket_ctr(Trials(spark, source, phase).units(), buckets)
+
+
 def bucket_tests(
     spark: SparkSession,
     source: str,
@@ -148,8 +157,8 @@ def bucket_tests(
     buckets: int = units.BUCKETS,
 ) -> DataFrame:
     """Pool users into hash buckets, store their `bucket_ctr`, and compare it with three tests."""
-    trials = Trials(spark, source, phase)
-    rates = TableStore(spark, target).replace("bucket_ctr", units.bucket_ctr(trials.units(), buckets))
+    trials, store = Trials(spark, source, phase), TableStore(spark, target)
+    rates = store.replace("bucket_ctr", units.bucket_ctr(trials.units(), buckets))
     return trials.complete(significance.bucket_tests(rates))
 
 

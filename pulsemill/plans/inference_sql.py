@@ -176,14 +176,17 @@ compared AS (
 SELECT *, {normal_p("z_stat")} AS p_value FROM compared
 """
 
+BUCKET_CTR = f"""
+WITH {LIVE_TRIALS}
+SELECT experiment, arm, bucket, sum(likes)::BIGINT AS likes, sum(views)::BIGINT AS views,
+    sum(likes) / nullif(sum(views), 0) AS ctr
+FROM (SELECT *, {md5_bucket("exp_1", 50)} AS bucket FROM units)
+GROUP BY experiment, arm, bucket
+"""
+
 BUCKET_TESTS = f"""
 WITH {LIVE_TRIALS},
-buckets AS (
-    SELECT experiment, arm, sum(likes) / sum(views) AS value
-    FROM (SELECT *, {md5_bucket("exp_1", 50)} AS bucket FROM units)
-    GROUP BY experiment, arm, bucket
-    HAVING sum(views) > 0
-)
+buckets AS (SELECT experiment, arm, ctr AS value FROM ({BUCKET_CTR}) WHERE views > 0)
 SELECT experiment,
     coalesce(control_users, 0) AS control_buckets, coalesce(test_users, 0) AS test_buckets,
     mean_diff, levene_p, t_stat, dof, p_value AS welch_p, u_stat, rank_p AS mann_whitney_p
@@ -270,9 +273,11 @@ adjusted AS (
     )
 ),
 fits AS (
-    SELECT experiment, variant,
-        {_per_arm("max(theta)", "theta")}, {_per_arm("max(correlation)", "corr")}
-    FROM adjusted GROUP BY ALL
+    SELECT experiment, variant, {_per_arm("max(own_theta)", "own")},
+        if(variant = 'pooled', max(shared_theta), control_own) AS control_theta,
+        if(variant = 'pooled', max(shared_theta), test_own) AS test_theta,
+        {_per_arm("max(correlation)", "corr")}
+    FROM adjusted GROUP BY experiment, variant
 )
 SELECT experiment, variant, control_theta, test_theta, control_corr, test_corr,
     mean_diff, levene_p, t_stat, dof, p_value

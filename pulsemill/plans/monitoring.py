@@ -86,6 +86,12 @@ def detect_anomalies(
     return verdicts.select("slot_start", "metric", *_BAND, "status")
 
 
+def alert_history(spark: SparkSession, source: str, rules: AlertRules | None = None) -> DataFrame:
+    """Every alert that the rules raise over all history, with its deviations and its message."""
+    verdicts = anomalies.with_deviations(detect_anomalies(spark, source, rules))
+    return anomalies.alert_records(verdicts)
+
+
 def city_anomalies(
     spark: SparkSession, source: str, first_day: date = LAUNCH_DATE, run_date: date = RUN_DATE
 ) -> DataFrame:

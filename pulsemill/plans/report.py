@@ -13,6 +13,7 @@ from pulsemill.operators import daily_metrics, facts, report, timeline
 from pulsemill.operators.combine import side_by_side
 from pulsemill.operators.events import active_user_days, both_logs
 from pulsemill.operators.report import REPORT_DAYS
+from pulsemill.runtime import map_concurrently, materialize
 from pulsemill.sources import logs
 from pulsemill.sources.store import TableStore
 
@@ -29,22 +30,24 @@ def daily_report(
     `report_series` behind them, and the sections `report_retention` and `report_sources`.
     """
     store, partition = TableStore(spark, target), f"report_date={run_date}"
-    sections = {
-        "dau": dau_by_service(spark, source, run_date),
-        "new_users": new_users_daily(spark, source, run_date).drop("both_first_time_users"),
-        "activity": _activity(spark, source, run_date),
-        "feed": feed_per_user(spark, source, run_date),
-        "messenger": messenger_daily(spark, source, run_date),
-    }
     series, _, _ = store.replace_all(
         {
-            f"report_series/{partition}": report.report_series(sections),
+            f"report_series/{partition}": _series(spark, source, run_date),
             f"report_retention/{partition}": retention_summary(spark, source, run_date),
             f"report_sources/{partition}": dau_by_source(spark, source, run_date),
         }
     )
-    lines = store.replace(f"report_lines/{partition}", report.report_lines(series, run_date))
-    return lines.drop("wow_text")
+    return store.replace(f"report_lines/{partition}", report.report_lines(series, run_date))
+
+
+def report_digest(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+    """All seven sections of the morning report as lines of text, ready to be posted to a chat."""
+    sections = [
+        report.report_lines(_series(spark, source, run_date), run_date),
+        retention_summary(spark, source, run_date),
+        dau_by_source(spark, source, run_date, days=1),
+    ]
+    return report.digest(*map_concurrently(spark, materialize, sections))
 
 
 def dau_by_service(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -61,9 +64,15 @@ def new_users_daily(spark: SparkSession, source: str, run_date: date = RUN_DATE)
     return report.two_weeks(daily, run_date)
 
 
+def activity_daily(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Two weeks of daily views, likes, CTR and messages."""
+    feed, messages = logs.read_logs(spark, source, Period.before(run_date, REPORT_DAYS))
+    return report.two_weeks(daily_metrics.activity_daily(feed, messages), run_date)
+
+
 def activity_week_overlay(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Daily views, likes, CTR and messages, with last week laid over this week for charting."""
-    return report.period_overlay(_activity(spark, source, run_date), run_date)
+    return report.period_overlay(activity_daily(spark, source, run_date), run_date)
 
 
 def feed_per_user(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -79,13 +88,18 @@ def messenger_daily(spark: SparkSession, source: str, run_date: date = RUN_DATE)
     return report.two_weeks(daily_metrics.messenger_daily(messages), run_date)
 
 
+def cohort_retention_counts(
+    spark: SparkSession, source: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Active users of the eight latest complete cohorts on each day of their first week."""
+    activity = _user_dates(spark, source, Period.before(run_date))
+    cohorts = Period.before(run_date - WEEK, REPORTED_COHORTS)
+    return daily_metrics.cohort_retention_counts(activity, cohorts)
+
+
 def retention_pivot(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Day-1 to day-7 retention of the eight latest complete cohorts, across both services."""
-    counts = daily_metrics.cohort_retention_counts(
-        _user_dates(spark, source, Period.before(run_date)),
-        cohorts=Period.before(run_date - WEEK, REPORTED_COHORTS),
-    )
-    return daily_metrics.retention_pivot(counts)
+    return daily_metrics.retention_pivot(cohort_retention_counts(spark, source, run_date))
 
 
 def retention_summary(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -97,9 +111,11 @@ def retention_summary(spark: SparkSession, source: str, run_date: date = RUN_DAT
     )
 
 
-def dau_by_source(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+def dau_by_source(
+    spark: SparkSession, source: str, run_date: date = RUN_DATE, days: int = 7
+) -> DataFrame:
     """A week of daily active users by traffic source, with shares and the mix of services."""
-    feed, messages = logs.read_logs(spark, source, Period.before(run_date, 7))
+    feed, messages = logs.read_logs(spark, source, Period.before(run_date, days))
     return daily_metrics.source_mix(daily_metrics.dau_by_source(feed, messages))
 
 
@@ -123,9 +139,15 @@ def week_over_week_by_city(
     return timeline.week_over_week(long, Period.before(run_date, 7), place)
 
 
-def _activity(spark: SparkSession, source: str, run_date: date) -> DataFrame:
-    feed, messages = logs.read_logs(spark, source, Period.before(run_date, REPORT_DAYS))
-    return report.two_weeks(daily_metrics.activity_daily(feed, messages), run_date)
+def _series(spark: SparkSession, source: str, run_date: date) -> DataFrame:
+    sections = {
+        "dau": dau_by_service(spark, source, run_date),
+        "new_users": new_users_daily(spark, source, run_date).drop("both_first_time_users"),
+        "activity": activity_daily(spark, source, run_date),
+        "feed": feed_per_user(spark, source, run_date),
+        "messenger": messenger_daily(spark, source, run_date),
+    }
+    return report.report_series(sections)
 
 
 def _user_dates(spark: SparkSession, source: str, period: Period) -> DataFrame:

@@ -121,6 +121,13 @@ SELECT *, value / nullif(previous_value, 0) - 1 AS wow,
 FROM compared
 """
 
+COHORT_RETENTION_COUNTS = f"""
+WITH {_REPORT}
+SELECT cohort, (date - cohort)::INT AS lifetime, count(*) AS users
+FROM user_days WHERE cohort BETWEEN DATE '2025-08-25' AND DATE '2025-09-01' AND lifetime <= 7
+GROUP BY ALL
+"""
+
 _DAY_SHARES = ", ".join(
     f"count(*) FILTER (date = cohort + {day}) / cohort_users AS day_{day}" for day in range(1, 8)
 )

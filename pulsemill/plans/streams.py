@@ -13,12 +13,12 @@ from pulsemill.operators.anomalies import DEFAULT_RULES, AlertRules
 from pulsemill.operators.combine import stack
 from pulsemill.operators.events import both_logs
 from pulsemill.operators.facts import EVENT_COUNTS
-from pulsemill.runtime import map_concurrently, run_concurrently
+from pulsemill.runtime import map_concurrently
 from pulsemill.sources import schemas
 from pulsemill.sources.store import TableStore
 from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming import sinks
-from pulsemill.streaming.runner import Pace, run_stream, stream_feed, stream_messages
+from pulsemill.streaming.runner import Pace, run_streams, stream_feed, stream_messages
 
 # Spark cannot prune columns across a batch handler, so each stream selects its own up front.
 _SLOT_COLUMNS = ("user_id", "time", "action", "is_feed")
@@ -30,7 +30,7 @@ def stream_slot_metrics(
     """Keep the six monitoring metrics of every quarter of an hour current."""
     store = TableStore(spark, target)
     events = _events(spark, source, pace).select(*_SLOT_COLUMNS)
-    run_stream(events, store, "slot_metrics", partial(sinks.restate_slot_metrics, store), pace)
+    run_streams(store, pace, slot_metrics=(events, partial(sinks.restate_slot_metrics, store)))
     return store.read("slot_metrics", schemas.SLOT_METRICS)
 
 
@@ -52,7 +52,7 @@ def stream_alerts(
         sinks.revise_alerts(store, {**DEFAULT_RULES, **(rules or {})})
 
     events = _events(spark, source, pace).select(*_SLOT_COLUMNS)
-    run_stream(events, store, "alerts", handle_batch, pace)
+    run_streams(store, pace, alerts=(events, handle_batch))
     return store.read("alerts", schemas.SLOT_ALERTS)
 
 
@@ -63,12 +63,11 @@ def stream_warehouse(
     warehouse = Warehouse(spark, target)
     feed = stream_feed(spark, source, pace).select("user_id", "post_id", "action", "time")
     messages = stream_messages(spark, source, pace).select("user_id", "receiver_id", "time")
-    on_feed = partial(sinks.restate_feed_facts, warehouse)
-    on_messages = partial(sinks.restate_message_facts, warehouse)
-    run_concurrently(
-        spark,
-        lambda: run_stream(feed, warehouse, "feed_facts", on_feed, pace),
-        lambda: run_stream(messages, warehouse, "message_facts", on_messages, pace),
+    run_streams(
+        warehouse,
+        pace,
+        feed_facts=(feed, partial(sinks.restate_feed_facts, warehouse)),
+        message_facts=(messages, partial(sinks.restate_message_facts, warehouse)),
     )
 
     def events_of(name: str) -> DataFrame:
@@ -88,7 +87,7 @@ def stream_dim_users(
     """Keep every user's latest attributes and `last_seen` time current in `live_users`."""
     store = TableStore(spark, target)
     events = _events(spark, source, pace).select("user_id", "time", *schemas.USER_ATTRIBUTES)
-    run_stream(events, store, "live_users", lambda rows, _: sinks.upsert_live_users(store, rows), pace)
+    run_streams(store, pace, users=(events, lambda rows, _: sinks.upsert_live_users(store, rows)))
     return store.latest("live_users", schemas.LIVE_USERS)
 
 

@@ -162,8 +162,7 @@ def late_rows_reload(spark: SparkSession, source: str, target: str | None = None
     )
     if dates:
         rows = _feed_on(spark, source, dates).unionByName(late)
-        restated = facts.feed_facts(facts.post_contacts(rows))
-        map_concurrently(spark, lambda name: warehouse.load(name, restated[name]), restated)
+        warehouse.load_all(facts.feed_facts(facts.post_contacts(rows)))
     return before.join(stored_user_days(), user_day).select(
         *before.columns, "posts", "views", "likes", "first_view_time", "last_view_time"
     )

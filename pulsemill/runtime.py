@@ -9,8 +9,7 @@ from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -44,11 +43,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows in the same pass."""
-    size = Observation()
-    stored = materialize(df.observe(size, F.expr("count(*) AS rows")))
-    return stored, size.get["rows"]
+def spread_out(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Give every core a share of a table that is small in bytes but costly to process.
+
+    Left alone, Spark sizes partitions by bytes and would keep such a table in very few tasks.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

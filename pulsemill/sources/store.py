@@ -33,10 +33,14 @@ class TableStore:
             return self._empty(schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
-    def read_dates(self, name: str, schema: StructType, dates: Iterable[date]) -> DataFrame:
-        """These existing partitions of a table stored by date, without listing the others."""
+    def read_partitions(
+        self, name: str, schema: StructType, column: str, values: Iterable[date]
+    ) -> DataFrame:
+        """Some existing partitions of a table, without listing the others."""
+        folders = [self.path(f"{name}/{column}={value}") for value in values]
+        if not folders:
+            return self._empty(schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path(name))
-        folders = [self.path(f"{name}/date={day}") for day in dates]
         return reader.parquet(*folders).select(*schema.names)
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

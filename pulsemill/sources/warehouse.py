@@ -1,7 +1,10 @@
 """Where and how the star schema is stored."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from pulsemill.runtime import map_concurrently
 from pulsemill.sources import schemas
 from pulsemill.sources.store import TableStore
 from pulsemill.sources.validation import conform
@@ -37,6 +40,10 @@ class Warehouse(TableStore):
         else:
             self.replace(name, rows)
 
+    def load_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """`load` several tables at once."""
+        map_concurrently(self.spark, lambda name: self.load(name, tables[name]), tables)
+
     def table(self, name: str) -> DataFrame:
         """A table of the star schema as it is stored now."""
         read = self.latest if name == "dim_users" else self.read

@@ -1,5 +1,5 @@
 """Keeping tables current as log files arrive, with Structured Streaming.
 
-No row is dropped for being late. Every micro-batch is handled so that handling it again changes
-nothing, which together with the stream's checkpoint makes each row count exactly once.
+Every micro-batch is handled so that handling it again changes nothing, which together with the
+stream's checkpoint makes each row count exactly once.
 """

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 from pulsemill.sources import logs, schemas
 from pulsemill.sources.store import TableStore
 
+# Takes the rows of a micro-batch and its number.
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,32 +39,25 @@ def stream_messages(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # A file stream takes a folder or a pattern. As a pattern, the path may also be a single file.
-    return reader.parquet(re.sub(r"(.)$", r"[\1]", path)).select(*schema.names)
+    return reader.parquet(re.sub(r"(.)$", r"[\1]", path))
 
 
-def run_stream(
-    stream: DataFrame,
-    store: TableStore,
-    name: str,
-    handle_batch: Callable[[DataFrame, int], None],
-    pace: Pace,
-) -> None:
-    """Pass each micro-batch and its number to `handle_batch`, resuming where the last run stopped.
+def run_streams(store: TableStore, pace: Pace, **streams: tuple[DataFrame, BatchHandler]) -> None:
+    """Feed each named stream to its handler, resuming where the last run stopped.
 
-    The checkpoint lies in the store, because it is only valid together with the stored tables.
+    If one stream fails, all are stopped. The checkpoints lie in the store, because they are only
+    valid together with its tables.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(handle_batch)
-        .option("checkpointLocation", store.path(f"checkpoints/{name}"))
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with ExitStack() as running:
+        queries = []
+        for name, (stream, handle_batch) in streams.items():
+            writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
+            queries.append(writer.start(checkpointLocation=store.path(f"checkpoints/{name}")))
+            running.callback(queries[-1].stop)
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(timeout=1)]

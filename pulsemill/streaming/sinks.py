@@ -1,19 +1,21 @@
 """What a micro-batch does to the stored tables.
 
 Exact distinct counts cannot be updated from totals alone. So each batch is reduced to mergeable
-parts, which are stored under their date and batch number, and the dates it touches are restated
+parts, which are stored under their week and batch number, and the dates it touches are restated
 from all of their parts. State is thus held in tables, not in executor memory, and a row can be
 arbitrarily late.
 """
 
-from pyspark.sql import DataFrame, Observation
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.dates import utc_date
+from pulsemill.functions.dates import DAY, utc_date, week_start
 from pulsemill.operators import anomalies, facts, slots
 from pulsemill.operators.anomalies import IS_ALERT, AlertRules
 from pulsemill.operators.events import latest_row
-from pulsemill.runtime import map_concurrently, materialize
+from pulsemill.runtime import run_concurrently
 from pulsemill.sources import schemas
 from pulsemill.sources.schemas import USER_ATTRIBUTES
 from pulsemill.sources.store import TableStore
@@ -22,22 +24,25 @@ from pulsemill.sources.warehouse import Warehouse
 
 def restate_feed_facts(warehouse: Warehouse, feed: DataFrame, batch_id: int) -> None:
     """Bring both feed facts up to date with a batch of feed rows."""
-    parts = _store_parts(warehouse, "post_contacts", facts.post_contacts(feed), batch_id)
-    _load_all(warehouse, facts.feed_facts(facts.merge_post_contacts(parts)))
+    _, parts = _store_parts(warehouse, "post_contacts", feed, facts.post_contacts(feed), batch_id)
+    warehouse.load_all(facts.feed_facts(facts.merge_post_contacts(parts)))
 
 
 def restate_message_facts(warehouse: Warehouse, messages: DataFrame, batch_id: int) -> None:
     """Bring both messenger facts up to date with a batch of messages."""
-    parts = _store_parts(warehouse, "message_edges", facts.message_edges(messages), batch_id)
-    _load_all(warehouse, facts.message_facts(facts.merge_message_edges(parts)))
+    edges = facts.message_edges(messages)
+    _, parts = _store_parts(warehouse, "message_edges", messages, edges, batch_id)
+    warehouse.load_all(facts.message_facts(facts.merge_message_edges(parts)))
 
 
 def restate_slot_metrics(store: TableStore, events: DataFrame, batch_id: int) -> None:
     """Bring `slot_metrics` up to date with a batch of `both_logs`."""
     visits = slots.slot_visits(events).select("*", utc_date("slot_start"))
-    parts = _store_parts(store, "slot_visits", visits, batch_id)
-    metrics = slots.slot_totals(slots.merge_slot_visits(parts))
-    store.replace_partitions("slot_metrics", metrics.select("*", utc_date("slot_start")))
+    dates, parts = _store_parts(store, "slot_visits", events, visits, batch_id)
+    stored = store.latest("slot_metrics", schemas.SLOT_METRICS)
+    untouched = stored.where(~utc_date("slot_start").isin(dates))
+    metrics = slots.slot_totals(slots.merge_slot_visits(parts)).unionByName(untouched)
+    store.publish("slot_metrics", metrics.hint("rebalance"))
 
 
 def revise_alerts(store: TableStore, rules: AlertRules) -> None:
@@ -46,7 +51,7 @@ def revise_alerts(store: TableStore, rules: AlertRules) -> None:
     The stored history has 96 rows a day whatever the traffic, so all of it is checked again. That
     also withdraws an alert which late rows have shown to be false.
     """
-    history = materialize(store.read("slot_metrics", schemas.SLOT_METRICS))
+    history = store.latest("slot_metrics", schemas.SLOT_METRICS)
     is_closed = F.col("slot_start") < history.select(F.max("slot_start")).scalar()
     verdicts = anomalies.detect_anomalies(slots.fill_silent_slots(history).where(is_closed), rules)
     alerts = verdicts.where(IS_ALERT).withColumnRenamed("status", "direction")
@@ -67,14 +72,19 @@ def upsert_live_users(store: TableStore, events: DataFrame) -> None:
     store.publish("live_users", users.select(*schemas.LIVE_USERS.names))
 
 
-def _store_parts(store: TableStore, name: str, parts: DataFrame, batch_id: int) -> DataFrame:
-    """Store a batch's parts, and return those of all batches on the dates that it touches."""
-    touched, table = Observation(), f"parts/{name}"
-    # At most one value per calendar day.
-    observed = parts.observe(touched, F.expr("collect_set(string(date)) AS dates"))
-    store.replace_partitions(table, observed.withColumn("batch", F.lit(batch_id)), ["date", "batch"])
-    return store.read_dates(table, parts.schema, touched.get["dates"])
-
-
-def _load_all(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
-    map_concurrently(warehouse.spark, lambda name: warehouse.load(name, tables[name]), tables)
+def _store_parts(
+    store: TableStore, name: str, batch: DataFrame, parts: DataFrame, batch_id: int
+) -> tuple[list[date], DataFrame]:
+    """Store a batch's parts; return the dates that it touches, and all batches' parts for them."""
+    table, layout = f"parts/{name}", ["week_start", "batch"]
+    placed = parts.select("*", week_start("date"), F.lit(batch_id).alias("batch"))
+    _, days = run_concurrently(
+        store.spark,
+        lambda: store.replace_partitions(table, placed, layout, sort_by=["date"]),
+        # At most one row per calendar day.
+        batch.select(utc_date()).distinct().collect,
+    )
+    dates = [day.date for day in days]
+    mondays = {day - day.weekday() * DAY for day in dates}
+    weeks = store.read_partitions(table, parts.schema, "week_start", mondays)
+    return dates, weeks.where(F.col("date").isin(dates))

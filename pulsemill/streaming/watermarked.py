@@ -1,0 +1,23 @@
+"""Slot metrics from Spark's own streaming state, for readers who need them fast and final."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pulsemill.operators import slots
+
+
+def closed_slot_metrics(
+    events: DataFrame, watermark: str = "1 hour", length: timedelta = slots.SLOT
+) -> DataFrame:
+    """An append-mode stream with one row per slot, once the `watermark` has passed its end.
+
+    `events` is a stream of `both_logs`. The state is one small row per open slot and user, so user
+    counts are exact without a set of users in any one task. A row later than the watermark finds
+    its slot closed and is not counted; `sinks.restate_slot_metrics` has no such limit.
+    """
+    slot = F.window("time", f"{int(length.total_seconds())} seconds")
+    visits = events.withWatermark("time", watermark).groupBy(slot, "user_id")
+    totals = visits.agg(*slots.visit_counts()).groupBy("window").agg(*slots.metrics())
+    return totals.selectExpr("window.start AS slot_start", *totals.drop("window").columns)

@@ -8,14 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SOURCE_TABLES = (
-    "feed_actions",
-    "message_actions",
-    "late_feed_actions",
-    "stored_users",
-    "experiments",
-    "special_days",
-)
+from tests.building import SOURCE_SCHEMAS
 
 Table = DataFrame | pa.Table
 
@@ -23,7 +16,7 @@ Table = DataFrame | pa.Table
 def run_sql(source: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a source folder."""
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
+        for name in SOURCE_SCHEMAS:
             path = Path(source, f"{name}.parquet")
             files = path / "**" / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
