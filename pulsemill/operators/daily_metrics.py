@@ -4,12 +4,13 @@ A user is active on a day with any row of their own; receiving a message is not
 table has a row for the dates in its input; `report.two_weeks` fills in silent days.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.dates import DAY, WEEK, Period, utc_date
+from pulsemill.functions.dates import WEEK, Period, utc_date
 from pulsemill.functions.labels import or_unknown
 from pulsemill.functions.measures import ctr_or_zero, named, views_and_likes
 from pulsemill.operators.events import both_logs, services_used
@@ -22,7 +23,6 @@ _DAU = {
     "messenger_only_dau": "count_if(NOT in_feed)",
     "both_services_dau": "count_if(in_feed AND in_messenger)",
 }
-_BITS_IN_BIGINT = 64
 
 
 def dau_by_service(user_days: DataFrame) -> DataFrame:
@@ -119,20 +119,20 @@ def cohort_retention_counts(activity: DataFrame, cohorts: Period, horizon: int =
     `activity` has `user_id` and `date` over all history and may repeat them. It is reduced in a
     single shuffle to a user's first day and one bit for each day of interest.
     """
-    watched = Period(cohorts.first, cohorts.last + horizon * DAY)
-    if watched.days > _BITS_IN_BIGINT:
-        raise ValueError(f"cohorts and horizon span {watched.days} days; at most 64 fit")
-    origin = f"DATE '{watched.first}'"
-    day_bit = F.expr(f"shiftleft(1L, datediff(date, {origin}))")
-    users = activity.groupBy("user_id").agg(
-        F.min("date").alias("cohort"),
-        F.bit_or(F.when(watched.has_date(), day_bit)).alias("active_days"),
+    words = math.ceil((cohorts.days + horizon) / 64)
+    bits = (
+        f"bit_or(if(shiftright(day, 6) = {word}, shiftleft(1L, day), 0))" for word in range(words)
+    )
+    users = (
+        activity.withColumn("day", F.datediff("date", F.lit(cohorts.first)))
+        .groupBy("user_id")
+        .agg(F.min("day").alias("first_day"), F.array(*map(F.expr, bits)).alias("active"))
     )
     return (
-        users.where(cohorts.has_date("cohort"))
-        .selectExpr("*", f"explode(sequence(0, {horizon:d})) AS lifetime")
-        .where(f"bit_get(active_days, datediff(cohort, {origin}) + lifetime) = 1")
-        .groupBy("cohort", "lifetime")
+        users.where(F.col("first_day").between(0, cohorts.days - 1))
+        .selectExpr("*", f"posexplode(sequence(first_day, first_day + {horizon})) AS (lifetime, day)")
+        .where("bit_get(active[shiftright(day, 6)], day % 64) = 1")
+        .groupBy(F.date_add(F.lit(cohorts.first), "first_day").alias("cohort"), "lifetime")
         .agg(F.count("*").alias("users"))
     )
 

@@ -31,7 +31,7 @@ def stream_slot_metrics(
     store = TableStore(spark, target)
     events = _events(spark, source, pace).select(*_SLOT_COLUMNS)
     run_streams(store, pace, slot_metrics=(events, partial(sinks.restate_slot_metrics, store)))
-    return store.read("slot_metrics", schemas.SLOT_METRICS)
+    return store.latest("slot_metrics", schemas.SLOT_METRICS)
 
 
 def stream_alerts(

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pulsemill.sources import schemas
@@ -36,8 +37,8 @@ _ATTRIBUTE_VALUES = {
     "age": [24, 25, 40, 41, 55, 56, -1, 0, 255, 999, None],
     "os": ["Android", "iOS", "android", "iOS ", "", None],
     "source": ["ads", "organic", "Ads", "unknown", "", None],
-    "country": ["Northland", "Southland", "Östland", "all", "unknown", None],
-    "city": ["Harbour", "Mill", "null", "", ' a,"b"\\ ', "two\r\nlines", "￮", "\U0001f3d9", None],
+    "country": ["Northland", "Southland", "\u00d6stland", "all", "unknown", None],
+    "city": ["Harbour", "Mill", "null", "", ' a,"b"\\ ', "two\r\nlines", "\uffee", "\U0001f3d9", None],
     "exp_group": [1, 2, 0, 3, 4, -1, None],
 }
 
@@ -78,6 +79,18 @@ def _days(first: str, last: str) -> dict:
     return {"start_date": date.fromisoformat(first), "end_date": date.fromisoformat(last)}
 
 
+def unit_table(
+    spark: SparkSession, control: Iterable, test: Iterable, columns: str = "value double"
+) -> DataFrame:
+    """One experiment whose units are single numbers, or tuples for several columns."""
+    rows = [
+        ("trial", arm, *(unit if isinstance(unit, tuple) else (float(unit),)))
+        for arm, members in (("control", control), ("test", test))
+        for unit in members
+    ]
+    return spark.createDataFrame(rows, f"experiment string, arm string, {columns}")
+
+
 def deliver(folder: Path, **tables: Iterable[dict]) -> str:
     """Add a file to each table of a source folder, an empty one where no rows are given."""
     for name, schema in SOURCE_SCHEMAS.items():
