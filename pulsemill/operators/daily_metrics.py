@@ -130,7 +130,8 @@ def cohort_retention_counts(activity: DataFrame, cohorts: Period, horizon: int =
     )
     return (
         users.where(F.col("first_day").between(0, cohorts.days - 1))
-        .selectExpr("*", f"posexplode(sequence(first_day, first_day + {horizon})) AS (lifetime, day)")
+        .withColumn("lifetime", F.expr(f"explode(sequence(0, {horizon:d}))"))
+        .withColumn("day", F.expr("first_day + lifetime"))
         .where("bit_get(active[shiftright(day, 6)], day % 64) = 1")
         .groupBy(F.date_add(F.lit(cohorts.first), "first_day").alias("cohort"), "lifetime")
         .agg(F.count("*").alias("users"))

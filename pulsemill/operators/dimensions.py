@@ -30,12 +30,9 @@ def upsert_dim_users(stored: DataFrame, batch: DataFrame) -> DataFrame:
         F.max(F.struct("version", "from_batch", *USER_ATTRIBUTES)).alias("winner"),
         F.bool_and("from_batch").alias("is_new"),
     )
-    return winners.select("user_id", "is_new", "winner.*").selectExpr(
-        "user_id",
-        *USER_ATTRIBUTES,
-        "version",
-        "CASE WHEN is_new THEN 'inserted' WHEN from_batch THEN 'updated' ELSE 'kept' END AS outcome",
-    )
+    outcome = "CASE WHEN is_new THEN 'inserted' WHEN from_batch THEN 'updated' ELSE 'kept' END"
+    merged = winners.select("user_id", "is_new", "winner.*")
+    return merged.selectExpr("user_id", *USER_ATTRIBUTES, "version", f"{outcome} AS outcome")
 
 
 def dim_dates(spark: SparkSession, start: date, days: int = 730) -> DataFrame:

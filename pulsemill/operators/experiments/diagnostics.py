@@ -29,7 +29,8 @@ def arm_sizes(units: DataFrame, by: Sequence[str] = BY_EXPERIMENT) -> DataFrame:
 
 def split_check(sizes: DataFrame, alpha: float = ALPHA, max_gap_pct: float = 5.0) -> DataFrame:
     """Whether `arm_sizes` look like a fair half-and-half split in which nobody is in both arms."""
-    gap, total = F.expr("abs(double(control_users - test_users))"), F.expr("control_users + test_users")
+    gap = F.expr("abs(double(control_users - test_users))")
+    total = F.expr("control_users + test_users")
     passed = (
         (F.col("users_in_both") == 0)
         & (F.col("p_value") >= alpha)
@@ -69,7 +70,8 @@ def metric_histogram(
     """Each arm's units in equal bins between the extremes of both arms; empty bins are left out."""
     chart = [*by, "metric"]
     values = materialize(tally(to_long(units, [*by, "arm"], metrics), [*chart, "arm", "value"]))
-    axes = values.groupBy(*chart).agg(*named({"low": "min(value)", "span": "max(value) - min(value)"}))
+    extent = {"low": "min(value)", "span": "max(value) - min(value)"}
+    axes = values.groupBy(*chart).agg(*named(extent))
     # The nudge keeps a value that lies on an edge from slipping into the bin below.
     position = f"floor({bins:d} * (value - low) / span + 1e-9)"
     return (
@@ -130,5 +132,5 @@ def approx_arm_quantiles(
             F.percentile_approx("value", levels, accuracy).alias("quartiles"),
         )
     )
-    quartiles = {name: f"quartiles[{at}]" for at, name in enumerate(QUARTILES)}
-    return summary.select(*by, "arm", "metric", "users", "min_value", *named(quartiles), "max_value")
+    quartiles = named({name: f"quartiles[{at}]" for at, name in enumerate(QUARTILES)})
+    return summary.select(*by, "arm", "metric", "users", "min_value", *quartiles, "max_value")

@@ -72,7 +72,8 @@ def replicate_sums(
             F.lit(scheme).alias("scheme"),
         ).alias("draw"),
     )
-    drawn = spread_out(draws).mapInArrow(_draw_blocks, T.StructType([draws.schema["keys"], *_DRAWN]))
+    schema = T.StructType([draws.schema["keys"], *_DRAWN])
+    drawn = spread_out(draws).mapInArrow(_draw_blocks, schema)
     totals = per_arm({name: f"sum(sums[{at}]) {{in_arm}}" for at, name in enumerate(terms)})
     return drawn.select("keys.*", *_DRAWN.names).groupBy(*by, "replicate").agg(*totals)
 

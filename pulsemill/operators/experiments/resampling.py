@@ -77,7 +77,7 @@ def _mean_diff_shape(units: DataFrame, column: str, by: Sequence[str]) -> DataFr
         "spread": f"max({squares} / pow(s0, 2)) {{in_arm}}",
         "skew": f"max({cubes} / pow(s0, 3)) {{in_arm}}",
     }
-    acceleration = "try_divide(test_skew - control_skew, 6 * pow(control_spread + test_spread, 1.5))"
+    skewness = "try_divide(test_skew - control_skew, pow(control_spread + test_spread, 1.5))"
     return (
         arms.groupBy(*by)
         .agg(*per_arm(shape))
@@ -85,7 +85,7 @@ def _mean_diff_shape(units: DataFrame, column: str, by: Sequence[str]) -> DataFr
             *by,
             "test_mean - control_mean AS mean_diff",
             "sqrt(control_noise + test_noise) AS std_error",
-            f"coalesce({acceleration}, 0) AS acceleration",
+            f"coalesce({skewness} / 6, 0) AS acceleration",
         )
     )
 
@@ -218,8 +218,8 @@ def aa_pvalues(
 def pvalue_ecdf(
     pvalues: DataFrame, bins: int = 30, alpha: float = ALPHA, by: Sequence[str] = BY_EXPERIMENT
 ) -> DataFrame:
-    """Density and cumulative share of p-values in equal bins from 1, and the share below `alpha`."""
-    up_to_edges = (f"count_if(p_value <= {edge} / {bins}) / count(*)" for edge in range(1, bins + 1))
+    """Density and cumulative share of p-values in equal bins, and the share below `alpha`."""
+    up_to_edges = (f"avg(int(p_value <= {edge} / {bins}))" for edge in range(1, bins + 1))
     curves = pvalues.groupBy(*by).agg(
         F.expr(f"array(0d, {', '.join(up_to_edges)}) AS shares"),
         F.expr(f"count_if(p_value < {alpha}d) / count(*) AS false_positive_rate"),

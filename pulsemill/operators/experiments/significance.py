@@ -112,7 +112,7 @@ def variance_check(
 def linearized_t_test(
     scored: DataFrame, by: Sequence[str] = BY_EXPERIMENT, alpha: float = ALPHA
 ) -> DataFrame:
-    """The decision test on `linearized_likes`: pooled if the variances pass as equal, else Welch."""
+    """The decision test on `linearized_likes`: pooled if variances pass as equal, else Welch."""
     equal = F.col("equal_variances")
     tests = with_t_test(variance_check(scored, "linearized_likes", by, alpha), pooled=equal)
     return tests.select(

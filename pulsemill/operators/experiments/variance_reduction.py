@@ -11,12 +11,7 @@ from pulsemill.functions.measures import ctr_or_zero, named, sums, views_and_lik
 from pulsemill.operators.combine import with_group_figures
 from pulsemill.operators.events import latest_row
 from pulsemill.operators.experiments.significance import variance_check, with_t_test
-from pulsemill.operators.experiments.units import (
-    BY_EXPERIMENT,
-    UNIT,
-    experiment_units,
-    per_arm,
-)
+from pulsemill.operators.experiments.units import BY_EXPERIMENT, UNIT, experiment_units, per_arm
 from pulsemill.operators.segments import DIMENSIONS, with_demographics
 from pulsemill.runtime import materialize
 from pulsemill.sources.schemas import PROFILE
@@ -86,9 +81,9 @@ def pre_period_covariate(
     units = (
         with_demographics(latest_row(events, [*UNIT, "start_date"], PROFILE))
         .select(*UNIT, "start_date", peers)
-        .join(segment_ctr, ["start_date", "peers"], "left")
         .join(ctr_per("user_id", "user_ctr"), ["start_date", "user_id"], "left")
     )
+    units = with_group_figures(units, segment_ctr, ["start_date", "peers"])
     return with_group_figures(units, overall, ["start_date"]).selectExpr(
         *UNIT,
         "coalesce(user_ctr, segment_ctr, overall_ctr) AS hist_ctr",

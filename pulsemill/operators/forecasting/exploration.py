@@ -28,9 +28,9 @@ def weekday_profile(series: DataFrame, without: str = "flashmob") -> DataFrame:
 def seasonal_matrix(series: DataFrame) -> DataFrame:
     """Each series in blocks of seven days from its first date, with a column per weekday."""
     age = F.datediff("date", F.min("date").over(Window.partitionBy(*SERIES)))
-    cells = {name: f"max(if(weekday(date) = {day}, value, NULL))" for day, name in enumerate(WEEKDAYS)}
     blocks = series.withColumn("block_start", F.date_sub("date", age % 7))
-    return blocks.groupBy(*SERIES, "block_start").agg(*named(cells))
+    by_weekday = blocks.withColumn("weekday", F.get(F.lit(list(WEEKDAYS)), F.weekday("date")))
+    return by_weekday.groupBy(*SERIES, "block_start").pivot("weekday", list(WEEKDAYS)).max("value")
 
 
 def correlations(daily: DataFrame, variables: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -214,5 +214,5 @@ def fit_ktr(values: np.ndarray, regressors: np.ndarray) -> Fit:
 
 
 def _spread(carry_over: np.ndarray) -> np.ndarray:
-    """Standard errors ahead, when an error moves the prediction k days on by `carry_over[k - 1]`."""
+    """Standard errors ahead, given how much of an error is carried 1, 2, ... days on."""
     return np.sqrt(1 + np.cumsum(carry_over**2) - carry_over**2)

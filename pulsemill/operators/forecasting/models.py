@@ -143,7 +143,7 @@ def _fit_by_folding(tasks: DataFrame) -> DataFrame:
 
     Repeating the last value is the same model with the rate fixed at 1.
     """
-    rates = "if(family = 'ets', transform(sequence(1, 20), k -> k / 20), array(1d))"
+    rates = "if(family = 'ets', transform(sequence(1, 19), k -> k / 20), array(1d))"
     best_rate = f"""array_min(transform({rates}, alpha -> aggregate(
         train.value,
         named_struct('sse', 0d, 'level', double(train[0].value)),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import DAY, Period, iso_weekday, utc_date
+from pulsemill.operators.combine import union_all
 from pulsemill.operators.events import both_logs
 from pulsemill.operators.timeline import calendar, fill_date_gaps, to_long
 
@@ -32,7 +33,7 @@ def daily_load(feed: DataFrame, messages: DataFrame, period: Period, dimension:
     )
     # A row outside the period gives the overall series its zeros even if the logs are empty.
     anchor = calendar(feed.sparkSession, Period.of_day(period.first - DAY))
-    filled = fill_date_gaps(daily.unionByName(anchor, allowMissingColumns=True), period, [dimension])
+    filled = fill_date_gaps(union_all([daily, anchor]), period, [dimension])
     segment = f"coalesce(concat('{dimension}=', {dimension}), '{OVERALL}') AS segment"
     return filled.selectExpr(segment, "date", "actions", "users")
 

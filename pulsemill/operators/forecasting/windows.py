@@ -56,14 +56,14 @@ def holdout_windows(series: DataFrame, held_out: int = HORIZON) -> DataFrame:
 
 def backtest_windows(series: DataFrame, backtest: Backtest) -> DataFrame:
     """A window per series, `window_type` and `fold`; folds are numbered from 1."""
-    spare_days = f"size(days) - {backtest.train_days + backtest.horizon}"
+    spare = f"(size(days) - {backtest.train_days + backtest.horizon})"
     folds = (
         _pack(series)
-        .where(f"{spare_days} >= 0")
-        .selectExpr("*", f"explode(sequence(1, int(({spare_days}) div {backtest.step}) + 1)) AS fold")
+        .where(f"{spare} >= 0")
+        .withColumn("fold", F.expr(f"explode(sequence(1, int({spare} div {backtest.step}) + 1))"))
         .withColumn("window_type", F.explode(F.lit(list(backtest.window_types))))
     )
-    last = f"{backtest.train_days} + ({spare_days}) % {backtest.step} + (fold - 1) * {backtest.step}"
+    last = f"{backtest.train_days} + {spare} % {backtest.step} + (fold - 1) * {backtest.step}"
     length = f"if(window_type = '{ROLLING}', {backtest.train_days}, {last})"
     return folds.selectExpr(
         *SERIES,

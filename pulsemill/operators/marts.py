@@ -20,7 +20,7 @@ ROLL_UP_COLUMNS = ("like_delay_sum", "like_delay_users", "message_gap_sum", "mes
 
 _IS_NEW = "int(lifetime = 0)"
 _IS_BACK = "int(lifetime = 7)"
-_NEW_A_WEEK_AGO = None
+_NEW_A_WEEK_AGO = None  # Counted from the echoes in `_roll_up`.
 
 
 def mart_app_daily(
@@ -74,8 +74,10 @@ def mart_app_daily_from_logs(
 
 def mart_feed_daily(feed_fact: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Feed users, new and returning users, activity, and the mean of users' times to like."""
-    activity = {"views": "views", "likes": "likes", "posts": "posts"}
-    audience = {
+    measures = {
+        "views": "views",
+        "likes": "likes",
+        "posts": "posts",
         "feed_users": "1",
         "feed_new_users_lifetime_0": _IS_NEW,
         "feed_users_lifetime_7d": _IS_BACK,
@@ -85,9 +87,8 @@ def mart_feed_daily(feed_fact: DataFrame, users: DataFrame | None = None) -> Dat
         "like_delay_sum": "avg_view_to_like_seconds",
         "like_delay_users": "int(avg_view_to_like_seconds IS NOT NULL)",
     }
-    mart = _roll_up(feed_fact, users, activity | audience | delay)
-    average = ratio_or_zero(*delay).alias("avg_view_to_like_seconds")
-    return mart.select(*mart.drop(*audience, *delay).columns, average, *audience, *delay)
+    mart = _roll_up(feed_fact, users, measures | delay)
+    return mart.withColumn("avg_view_to_like_seconds", ratio_or_zero(*delay))
 
 
 def mart_messenger_daily(messenger_fact: DataFrame, users: DataFrame | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from pulsemill.operators.timeline import to_long
 from pulsemill.runtime import map_concurrently, materialize
 from pulsemill.sources import logs
 from pulsemill.sources.schemas import PROFILE
-from pulsemill.sources.store import TableStore
+from pulsemill.sources.warehouse import Warehouse
 
 
 def dashboard_refresh(
@@ -34,13 +34,14 @@ def dashboard_refresh(
 
     The tables `kpi_cards`, `kpi_trends` and `kpi_breakdowns` hold all three tabs in long form.
     """
-    store = TableStore(spark, target)
+    store = Warehouse(spark, target)
     feed, messages = logs.read_logs(spark, source, Period.before(run_date))
     feed_fact, messenger_fact, users = map_concurrently(
         spark, materialize, [_feed_fact(feed), _messenger_fact(messages), _profiles(feed, messages)]
     )
-    stored_marts = store.replace_all(marts.all_marts(feed_fact, messenger_fact, users))
-    active_marts = [marts.without_empty_rows(mart) for mart in stored_marts]
+    fresh_marts = marts.all_marts(feed_fact, messenger_fact, users)
+    store.load_all(fresh_marts)
+    active_marts = [marts.without_empty_rows(store.table(name)) for name in fresh_marts]
 
     trends = _trends(_tabs(*active_marts, kpis.viewed_posts(feed)), run_date)
 
@@ -64,7 +65,7 @@ def mart_app_daily(
     """Refresh the app mart: daily audience by service, cohorts and activity by user attributes."""
     feed, messages = logs.read_logs(spark, source, Period.before(run_date))
     mart = marts.mart_app_daily_from_logs(feed, messages, _profiles(feed, messages))
-    return TableStore(spark, target).replace("mart_app_daily", mart)
+    return _refresh(spark, target, "mart_app_daily", mart)
 
 
 def mart_feed_daily(
@@ -73,8 +74,7 @@ def mart_feed_daily(
     """Refresh the feed mart: daily users, cohorts, activity and time to like by user attributes."""
     feed, messages = logs.read_logs(spark, source, Period.before(run_date))
     mart = marts.mart_feed_daily(_feed_fact(feed), _profiles(feed, messages))
-    stored = TableStore(spark, target).replace("mart_feed_daily", mart)
-    return stored.drop(*marts.ROLL_UP_COLUMNS)
+    return _refresh(spark, target, "mart_feed_daily", mart)
 
 
 def mart_messenger_daily(
@@ -83,8 +83,7 @@ def mart_messenger_daily(
     """Refresh the messenger mart: daily senders, receivers, cohorts and pace by user attributes."""
     feed, messages = logs.read_logs(spark, source, Period.before(run_date))
     mart = marts.mart_messenger_daily(_messenger_fact(messages), _profiles(feed, messages))
-    stored = TableStore(spark, target).replace("mart_messenger_daily", mart)
-    return stored.drop(*marts.ROLL_UP_COLUMNS)
+    return _refresh(spark, target, "mart_messenger_daily", mart)
 
 
 def kpi_cards(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -115,8 +114,9 @@ def kpi_feed_daily(
 ) -> DataFrame:
     """The KPIs of the feed tab for every complete day with feed users."""
     period = Period.before(run_date)
-    feed = logs.read_feed(spark, source, period)
-    users = _labelled_users(*logs.read_logs(spark, source, period), filters) if filters else None
+    feed, users = logs.read_feed(spark, source, period), None
+    if filters:
+        users = materialize(_labelled_users(*logs.read_logs(spark, source, period), filters))
     mart = filter_segments(marts.mart_feed_daily(_feed_fact(feed), users), filters)
     viewed = filter_segments(kpis.viewed_posts(feed, users), filters)
     return kpis.kpi_feed(mart, viewed).where("users > 0")
@@ -151,6 +151,12 @@ def source_os_matrix(spark: SparkSession, source: str, run_date: date = RUN_DATE
     return kpis.source_os_matrix(mart, run_date - DAY)
 
 
+def _refresh(spark: SparkSession, target: str | None, name: str, mart: DataFrame) -> DataFrame:
+    warehouse = Warehouse(spark, target)
+    warehouse.load(name, mart)
+    return warehouse.table(name).drop(*marts.ROLL_UP_COLUMNS)
+
+
 def _feed_fact(feed: DataFrame) -> DataFrame:
     return facts.fact_daily_feed(facts.post_contacts(feed))
 

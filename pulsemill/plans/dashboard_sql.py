@@ -120,15 +120,17 @@ FROM yesterday JOIN earlier USING (metric)
 KPI_APP_TREND = f"""
 WITH {_APP_ROWS},
 labelled AS (SELECT * REPLACE (coalesce(source, 'unknown') AS source) FROM app_rows),
-spine AS (SELECT * FROM (SELECT DISTINCT source FROM labelled), {dates("2025-07-11", "2025-09-08")}),
+spine AS (
+    SELECT * FROM (SELECT DISTINCT source FROM labelled), {dates("2025-07-11", "2025-09-08")}
+),
 daily AS (
     SELECT source, date, {_OVERVIEW_LONG}
     FROM spine LEFT JOIN labelled USING (source, date)
     GROUP BY source, date
 )
 SELECT daily.*, earlier.value AS previous_value
-FROM daily JOIN daily AS earlier
-    ON (earlier.source, earlier.metric, earlier.date) = (daily.source, daily.metric, daily.date - 30)
+FROM daily JOIN daily AS earlier USING (source, metric)
+WHERE earlier.date = daily.date - 30
 """
 
 KPI_BREAKDOWN = f"""

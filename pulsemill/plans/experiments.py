@@ -64,7 +64,7 @@ def split_check(
 
 
 def covariate_balance(spark: SparkSession, source: str, phase: str | None = LIVE) -> DataFrame:
-    """Whether the arms have the same mix of new users, demographics, systems, sources and places."""
+    """Whether the arms are alike in new users, demographics, systems, sources and places."""
     trials = Trials(spark, source, phase)
     attributes = units.unit_attributes(trials.events, trials.feed_since(None))
     return diagnostics.covariate_balance(attributes, ["user_status", *DIMENSIONS])

@@ -19,7 +19,7 @@ def md5_bucket(salt: str, buckets: int) -> str:
 
 
 def integral(integrand: str) -> str:
-    """The integral of an expression in `u` over (0, 1), by the two-point Gauss rule on 500 parts."""
+    """The integral of an expression in `u` over (0, 1), by a composite two-point Gauss rule."""
     nodes = "[(i // 2 + 0.5 + (i % 2 - 0.5) / sqrt(3)) / 500 FOR i IN range(1000)]"
     return f"list_avg([{integrand} FOR u IN {nodes}])"
 
@@ -107,7 +107,8 @@ QUALIFY row_number() OVER (PARTITION BY experiment, arm, user_id, date ORDER BY
 ARM_DAILY_METRICS = f"""
 WITH {ALL_TRIALS}
 SELECT experiment, arm, date, count(DISTINCT user_id) AS users, {VIEWS} AS views, {LIKES} AS likes,
-    likes / nullif(views, 0) AS ctr, views / users AS views_per_user, likes / users AS likes_per_user
+    likes / nullif(views, 0) AS ctr,
+    views / users AS views_per_user, likes / users AS likes_per_user
 FROM arm_rows
 GROUP BY experiment, arm, date
 """

@@ -27,7 +27,7 @@ class Trials:
         self.events = units.arm_events(self.feed_since(self._span.first), self.listed)
 
     def feed_since(self, first: date | None) -> DataFrame:
-        """The rows of all groups from that day, or from the beginning, to the last experiment's end."""
+        """All groups' rows from that day, or from the beginning, to the last experiment's end."""
         return logs.read_feed(self._spark, self._source, Period(first, self._span.last))
 
     def units(self) -> DataFrame:

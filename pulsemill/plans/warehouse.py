@@ -38,7 +38,7 @@ def warehouse_backfill(
 
     stored = dict(zip(tables, map_concurrently(spark, warehouse.table, tables)))
     users = stored["dim_users"].select("user_id", *PROFILE)
-    warehouse.replace_all(
+    warehouse.load_all(
         marts.all_marts(stored["fact_daily_feed"], stored["fact_daily_messenger"], users)
     )
     return stack("table_name", {name: _describe(name, table) for name, table in stored.items()})
@@ -123,14 +123,16 @@ def dim_users(
 def dim_users_upsert(
     spark: SparkSession, source: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Merge yesterday's users into the unmerged `stored_users`, keeping each highest version.
+    """Merge yesterday's users into the stored ones, keeping each user's highest version.
 
-    The result becomes a new snapshot, so the previous one stays readable throughout.
+    Stored are the unmerged `stored_users` and whatever the warehouse already holds. The result
+    becomes a new snapshot, so the previous one stays readable throughout.
     """
+    warehouse = Warehouse(spark, target)
     feed, messages = logs.read_logs(spark, source, Period.before(run_date, 1))
     batch = conform("dim_users", dimensions.dim_users(feed, messages, run_date), DIM_USERS)
-    merged = dimensions.upsert_dim_users(logs.read_stored_users(spark, source), batch)
-    return Warehouse(spark, target).publish("dim_users", merged)
+    stored = logs.read_stored_users(spark, source).unionByName(warehouse.table("dim_users"))
+    return warehouse.publish("dim_users", dimensions.upsert_dim_users(stored, batch))
 
 
 def late_rows_reload(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

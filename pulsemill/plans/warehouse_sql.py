@@ -71,7 +71,7 @@ FROM sizes
 
 
 def _paced_feed(key: str, delay_key: str) -> str:
-    """Feed rows with the `gap` since the like action of that key, and the `delay` to a like."""
+    """Feed rows with the `gap` since that key's last such action, and the `delay` to a like."""
     return f"""
     SELECT *,
         epoch(time) - epoch(lag(time) OVER (PARTITION BY date, {key}, action ORDER BY time)) AS gap,

@@ -32,9 +32,16 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        # Use all cores even for a few megabytes.
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Compile each piece of generated code once per process.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Listing a local folder is quicker than starting a job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }

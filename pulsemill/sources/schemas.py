@@ -1,4 +1,4 @@
-"""The schemas of the source tables and of the star schema."""
+"""The schemas of the source tables, the star schema, the marts and the streamed tables."""
 
 from pyspark.sql import types as T
 
@@ -104,6 +104,50 @@ DIM_DATES = _table(
     week_number=INT,
 )
 
+
+def _mart(*counts: str, **others: T.DataType) -> T.StructType:
+    grain = {name: _LOGGED_ATTRIBUTES[name] for name in PROFILE}
+    return _table(date=DATE, **grain, **dict.fromkeys(counts, BIGINT), **others)
+
+
+MART_APP_DAILY = _mart(
+    "total_users",
+    "feed_only_users",
+    "messenger_only_users",
+    "both_services_users",
+    "messenger_users",
+    "new_users_lifetime_0",
+    "users_lifetime_7d",
+    "new_users_7_days_ago",
+    "views",
+    "likes",
+    "messages_sent",
+)
+MART_FEED_DAILY = _mart(
+    "views",
+    "likes",
+    "posts",
+    avg_view_to_like_seconds=DOUBLE,
+    feed_users=BIGINT,
+    feed_new_users_lifetime_0=BIGINT,
+    feed_users_lifetime_7d=BIGINT,
+    feed_new_users_7_days_ago=BIGINT,
+    like_delay_sum=DOUBLE,
+    like_delay_users=BIGINT,
+)
+MART_MESSENGER_DAILY = _mart(
+    "total_senders",
+    "total_receivers",
+    "all_receivers",
+    "new_users_lifetime_0",
+    "users_lifetime_7d",
+    "new_messenger_users_7_days_ago",
+    "messages_sent",
+    avg_time_between_messages_sent=DOUBLE,
+    message_gap_sum=DOUBLE,
+    message_gap_users=BIGINT,
+)
+
 SLOT_METRICS = _table(
     slot_start=TIMESTAMP,
     users_feed=BIGINT,

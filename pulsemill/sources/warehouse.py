@@ -1,4 +1,4 @@
-"""Where and how the star schema is stored."""
+"""Where and how the star schema and its marts are stored."""
 
 from collections.abc import Mapping
 
@@ -16,6 +16,9 @@ SCHEMAS = {
     "fact_user_connections": schemas.FACT_USER_CONNECTIONS,
     "dim_users": schemas.DIM_USERS,
     "dim_dates": schemas.DIM_DATES,
+    "mart_app_daily": schemas.MART_APP_DAILY,
+    "mart_feed_daily": schemas.MART_FEED_DAILY,
+    "mart_messenger_daily": schemas.MART_MESSENGER_DAILY,
 }
 
 # What identifies a row of each fact within its date. Files are sorted by it.
@@ -28,10 +31,10 @@ FACT_KEYS = {
 
 
 class Warehouse(TableStore):
-    """Four facts partitioned by date, the user dimension as snapshots, and the date dimension."""
+    """Four facts by date, the user dimension as snapshots, the date dimension and three marts."""
 
     def load(self, name: str, df: DataFrame) -> None:
-        """Check names and types, then store `df`: in a fact its dates, in a dimension all rows."""
+        """Check names and types, then store `df`: in a fact as its dates, elsewhere as all."""
         rows = conform(name, df, SCHEMAS[name])
         if name in FACT_KEYS:
             self.replace_partitions(name, rows, sort_by=FACT_KEYS[name])
@@ -45,6 +48,6 @@ class Warehouse(TableStore):
         map_concurrently(self.spark, lambda name: self.load(name, tables[name]), tables)
 
     def table(self, name: str) -> DataFrame:
-        """A table of the star schema as it is stored now."""
+        """A table of the warehouse as it is stored now."""
         read = self.latest if name == "dim_users" else self.read
         return read(name, SCHEMAS[name])

@@ -32,13 +32,14 @@ PLAIN_USER = {
 }
 
 # Deliberately dirty values, made up for the tests. The first two of each are the ordinary ones.
+_ODD_TEXTS = ["null", "", ' a,"b"\\ ', "two\r\nlines", "\uffee", "\U0001f3d9"]
 _ATTRIBUTE_VALUES = {
     "gender": [0, 1, 2, None],
     "age": [24, 25, 40, 41, 55, 56, -1, 0, 255, 999, None],
     "os": ["Android", "iOS", "android", "iOS ", "", None],
     "source": ["ads", "organic", "Ads", "unknown", "", None],
     "country": ["Northland", "Southland", "\u00d6stland", "all", "unknown", None],
-    "city": ["Harbour", "Mill", "null", "", ' a,"b"\\ ', "two\r\nlines", "\uffee", "\U0001f3d9", None],
+    "city": ["Harbour", "Mill", *_ODD_TEXTS, None],
     "exp_group": [1, 2, 0, 3, 4, -1, None],
 }
 

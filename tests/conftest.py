@@ -41,6 +41,12 @@ def silent(tmp_path_factory: pytest.TempPathFactory) -> str:
     return deliver(tmp_path_factory.mktemp("silent"), **lists)
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def source(request: pytest.FixtureRequest) -> str:
+    """The sample tables and the awkward ones in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def target(tmp_path: Path) -> str:
     """An unused folder for a job's tables."""

@@ -70,18 +70,8 @@ def test_a_drop_is_traced_to_its_city(make_logs):
     assert found["os", "iOS"]["relative_change"] == -0.5
 
 
-@pytest.mark.parametrize("source", ["sample", "awkward"])
-@pytest.mark.parametrize(
-    ("job", "statement", "keys", "estimates"),
-    [
-        (jobs.approx_active_users, "EXACT_ACTIVE_USERS", ("service", "date"), ("dau", "wau")),
-        (jobs.approx_post_reach, "EXACT_POST_REACH", ("post_id",), ("unique_viewers", "unique_likers")),
-    ],
-)
-def test_estimates_lie_near_the_exact_counts(request, spark, source, job, statement, keys, estimates):
-    source = request.getfixturevalue(source)
-    estimated = keyed(job(spark, source), *keys)
-    exact = keyed(run_sql(source, getattr(audience_sql, statement)), *keys)
+def assert_near(estimated, exact, keys, estimates):
+    estimated, exact = keyed(estimated, *keys), keyed(exact, *keys)
     assert estimated.keys() == exact.keys()
     for key, row in exact.items():
         for name, count in row.items():
@@ -89,8 +79,20 @@ def test_estimates_lie_near_the_exact_counts(request, spark, source, job, statem
             assert estimated[key][name] == near
 
 
+def test_active_users_are_estimated_closely(spark, source):
+    exact = run_sql(source, audience_sql.EXACT_ACTIVE_USERS)
+    assert_near(jobs.approx_active_users(spark, source), exact, ["service", "date"], ["dau", "wau"])
+
+
+def test_reach_is_estimated_closely(spark, source):
+    exact = run_sql(source, audience_sql.EXACT_POST_REACH)
+    estimates = ["unique_viewers", "unique_likers"]
+    assert_near(jobs.approx_post_reach(spark, source), exact, ["post_id"], estimates)
+
+
 def test_a_viral_post_is_estimated_closely(spark):
-    feed = spark.range(600_000).selectExpr("id % 200000 AS user_id", "1 AS post_id", "'view' action")
+    viewers = spark.range(600_000).selectExpr("id % 200000 AS user_id")
+    feed = viewers.selectExpr("user_id", "1 AS post_id", "'view' AS action")
     post = only_row(sketches.approx_post_reach(feed))
     assert post["unique_viewers"] == pytest.approx(200_000, rel=0.05)
     assert post["unique_likers"] == 0

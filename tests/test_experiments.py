@@ -50,7 +50,8 @@ def test_interval_effect_size_and_power(spark):
     result = only_row(significance.with_effect_size(tests))
     critical, error = 2.0859634473, 2**0.5
     assert result["dof"] == pytest.approx(20)
-    assert (result["ci_low"], result["ci_high"]) == pytest.approx(3 + critical * error * np.r_[-1, 1])
+    assert result["ci_low"] == pytest.approx(3 - critical * error)
+    assert result["ci_high"] == pytest.approx(3 + critical * error)
     assert result["cohens_d"] == pytest.approx(3 / 11**0.5)
 
     rng = np.random.default_rng(0)
@@ -61,7 +62,8 @@ def test_interval_effect_size_and_power(spark):
 @pytest.mark.parametrize("as_tally", [False, True])
 def test_constant_arms_give_no_statistic(spark, as_tally):
     table = unit_table(spark, [0.1] * 7, [0.3] * 3)
-    result = only_row(significance.t_test(tally(table, table.columns) if as_tally else table, "value"))
+    table = tally(table, table.columns) if as_tally else table
+    result = only_row(significance.t_test(table, "value"))
     assert result["mean_diff"] == pytest.approx(0.2)
     assert (result["control_variance"], result["t_stat"], result["p_value"]) == (0, None, None)
 
@@ -105,9 +107,7 @@ def test_cuped_finds_an_effect_that_the_plain_test_misses(spark):
     assert pooled["p_value"] < 0.001 < 0.3 < only_row(significance.t_test(table, "y"))["p_value"]
 
 
-@pytest.mark.parametrize("source", ["sample", "awkward"])
-def test_ctr_t_test_agrees_with_its_own_interval(request, spark, source):
-    source = request.getfixturevalue(source)
+def test_ctr_t_test_agrees_with_its_own_interval(spark, source):
     result = inference.ctr_t_test(spark, source).toArrow()
     expected = run_sql(source, inference_sql.CTR_T_STATISTICS)
     assert_same_rows(result.select(expected.column_names), expected)
@@ -119,10 +119,9 @@ def test_ctr_t_test_agrees_with_its_own_interval(request, spark, source):
             assert 0 <= row["achieved_power"] <= 1
 
 
-@pytest.mark.parametrize("source", ["sample", "awkward"])
-def test_approximate_quartiles_are_values_near_their_rank(request, spark, source):
-    source = request.getfixturevalue(source)
-    arms = run_sql(source, experiments_sql.EXPERIMENT_UNITS).to_pandas().groupby(["experiment", "arm"])
+def test_approximate_quartiles_are_values_near_their_rank(spark, source):
+    all_units = run_sql(source, experiments_sql.EXPERIMENT_UNITS).to_pandas()
+    arms = all_units.groupby(["experiment", "arm"])
     rows = records(experiments.approx_arm_quantiles(spark, source))
     assert len(rows) == 3 * len(arms)
     for row in rows:

@@ -15,11 +15,6 @@ SERIES = ["metric", "segment"]
 START = date(2025, 1, 1)
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def source(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def history(source):
     return values_by_series(source, forecasts_sql.COUNTRY_SERIES)
@@ -40,8 +35,8 @@ def series_table(spark, segments, event_days=()):
         for segment, values in segments.items()
         for day, value in enumerate(values)
     ]
-    schema = "metric string, segment string, date date, value long, events array<string>, audience long"
-    return spark.createDataFrame(rows, schema)
+    day = "date date, value long, events array<string>, audience long"
+    return spark.createDataFrame(rows, f"metric string, segment string, {day}")
 
 
 def smooth(values, alpha):
@@ -95,7 +90,7 @@ def test_local_global_trend_follows_from_its_parameters(spark, source, history):
         assert list(rows.prediction) == pytest.approx(path[-7:])
         assert fit.sse == pytest.approx(((values[1:] - path[:-7]) ** 2).sum())
         assert fit.sse <= least_smoothing_error(values)
-        assert all(0 <= fit[name] <= 1 for name in ("alpha", "beta", "local_weight", "global_power"))
+        assert fit[["alpha", "beta", "local_weight", "global_power"]].between(0, 1).all()
 
 
 def test_damped_trend_follows_from_its_parameters(spark, source, history):
@@ -227,7 +222,9 @@ def test_folds_end_with_the_series_and_short_series_have_none(spark):
 
 def test_intervals_cover_about_nine_in_ten_held_out_days(spark):
     rng = np.random.default_rng(6)
-    noisy = {str(n): 1_000 + rng.normal(0, 8, 70).cumsum() + rng.normal(0, 20, 70) for n in range(150)}
+    noisy = {
+        str(n): 1_000 + rng.normal(0, 8, 70).cumsum() + rng.normal(0, 20, 70) for n in range(150)
+    }
     cut = windows.holdout_windows(series_table(spark, noisy))
     fits = models.fit_models(cut, [models.ETS, models.LGT, models.DLT, Model("ktr")])
     rows = evaluation.predictions(fits).toPandas()

@@ -73,7 +73,8 @@ def test_a_total_outage_alerts_once(spark, outage, target):
 
 def test_rules_are_set_per_metric_and_a_rerun_withdraws_alerts(spark, outage, target):
     monitoring.alert_run(spark, outage, target)
-    monitoring.alert_run(spark, outage, target, rules={"views": AlertRule(8, window=9, smoothing=1)})
+    lenient = AlertRule(threshold=8, window=9, smoothing=1)
+    monitoring.alert_run(spark, outage, target, rules={"views": lenient})
     assert set(keyed(spark.read.parquet(f"{target}/alerts"), "metric")) == {"users_feed", "likes"}
 
 

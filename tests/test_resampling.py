@@ -85,7 +85,9 @@ def test_draws_depend_on_the_seed_but_not_on_the_partitioning(spark, rng):
     assert not sums(table, 1).exceptAll(sums(table, 2)).isEmpty()
 
 
-@pytest.mark.parametrize(("units", "limit"), [([5, 0, 9, 2], 1), ([3 * 10**9, 7, 8 * 10**9], 10**9)])
+@pytest.mark.parametrize(
+    ("units", "limit"), [([5, 0, 9, 2], 1), ([3 * 10**9, 7, 8 * 10**9], 10**9)]
+)
 def test_urns_beyond_the_numpy_limit_are_drawn_exactly(rng, units, limit):
     units = np.array(units)
     total, size = int(units.sum()), int(units.sum()) // 3

@@ -87,9 +87,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_concurrent_actions_all_finish_before_an_error_is_raised(spark):
-    finished = []
+    finished, rows = [], spark.range(3)
     with pytest.raises(ZeroDivisionError):
-        runtime.run_concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
+        runtime.run_concurrently(spark, lambda: 1 / 0, lambda: finished.append(rows.count()))
     assert finished == [3]
 
 
@@ -141,5 +141,6 @@ def test_a_csv_file_that_does_not_fit_fails(spark, tmp_path, content):
 def test_a_csv_range_can_span_months(spark, tmp_path):
     rows = [message(n, 0, day) for n, day in enumerate(["2025-07-30", "2025-07-31", "2025-08-02"])]
     source = deliver(tmp_path, message_actions=rows)
-    exported = tables.export_csv(spark, source, first_day=date(2025, 7, 31), last_day=date(2025, 8, 1))
+    days = {"first_day": date(2025, 7, 31), "last_day": date(2025, 8, 1)}
+    exported = tables.export_csv(spark, source, **days)
     assert only_row(exported)["user_id"] == 1

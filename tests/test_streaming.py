@@ -75,8 +75,8 @@ def test_late_rows_withdraw_a_false_alert(spark, tmp_path, target):
     rules = dict.fromkeys(DEFAULT_RULES, AlertRule(window=2))
     usual = [view(1, slot - age * DAY) for age in (1, 2)]
     source = deliver(folder, feed_actions=[*usual, view(1, "2025-08-10 12:15")])
-    alerts = keyed(streams.stream_alerts(spark, source, target, rules=rules), "slot_start", "metric")
-    assert set(alerts) == {(slot, "users_feed"), (slot, "views")}
+    alerts = streams.stream_alerts(spark, source, target, rules=rules)
+    assert set(keyed(alerts, "slot_start", "metric")) == {(slot, "users_feed"), (slot, "views")}
 
     deliver(folder, feed_actions=[view(1, slot)])
     assert streams.stream_alerts(spark, source, target, rules=rules).isEmpty()

@@ -8,8 +8,8 @@ import pytest
 from pulsemill.defaults import RUN_DATE
 from pulsemill.functions.dates import DAY
 from pulsemill.operators import dimensions, facts, marts
-from pulsemill.plans import warehouse as jobs
 from pulsemill.plans import dashboard_sql, warehouse_sql
+from pulsemill.plans import warehouse as jobs
 from pulsemill.sources import logs
 from pulsemill.sources.warehouse import FACT_KEYS, Warehouse
 from tests.building import awkward_tables, deliver, like, message, view
@@ -93,10 +93,19 @@ def test_date_dimension(spark):
 
 def test_merging_a_batch_again_changes_nothing(spark, awkward):
     batch = dimensions.dim_users(*logs.read_logs(spark, awkward), RUN_DATE)
-    once = dimensions.upsert_dim_users(logs.read_stored_users(spark, awkward), batch).drop("outcome")
+    stored = logs.read_stored_users(spark, awkward)
+    once = dimensions.upsert_dim_users(stored, batch).drop("outcome")
     assert_same_rows(dimensions.upsert_dim_users(once, batch).drop("outcome"), once)
 
 
+def test_upserts_of_successive_days_lose_no_user(spark, tmp_path, target):
+    feed = [view(1, "2025-09-07"), view(2, "2025-09-08")]
+    source = deliver(tmp_path / "source", feed_actions=feed)
+    jobs.dim_users_upsert(spark, source, target, RUN_DATE - DAY)
+    merged = jobs.dim_users_upsert(spark, source, target).select("user_id", "outcome")
+    assert dict(merged.collect()) == {1: "kept", 2: "inserted"}
+
+
 def test_a_repeated_backfill_stores_each_table_once(spark, last_days, target):
     for _ in range(2):
         jobs.warehouse_backfill(spark, last_days, target)
@@ -132,7 +141,7 @@ def test_an_empty_extract_fails_alone_and_says_why(spark, tmp_path, target):
     )
     jobs.warehouse_daily_load(spark, source, target)
     log = keyed(spark.read.parquet(f"{target}/load_log"), "table_name")
-    outcomes = {name: (row["status"], row["reason"], row["rows_after"]) for name, row in log.items()}
+    outcomes = {key: (row["status"], row["reason"], row["rows_after"]) for key, row in log.items()}
     assert outcomes == {
         "fact_daily_feed": ("loaded", None, 1),
         "fact_daily_posts": ("loaded", None, 1),
