@@ -56,20 +56,38 @@ class Period:
 
     def has_date(self, column: str = "date") -> Column:
         """Whether a date column lies in the period."""
-        return _within(column, self.first, self.last and self.last + DAY)
+        return self._contains(column, "DATE '{}'")
 
     def has_time(self, column: str = "time") -> Column:
         """Whether a timestamp lies in the period, as plain comparisons that reach the scan."""
-        start = self.first and midnight(self.first)
-        return _within(column, start, self.last and midnight(self.last + DAY))
+        return self._contains(column, "TIMESTAMP '{} 00:00:00Z'")
+
+    def _contains(self, column: str, start_of_day: str) -> Column:
+        checks = ["true"]
+        if self.first:
+            checks.append(f"{column} >= {start_of_day.format(self.first)}")
+        if self.last and self.last < date.max:
+            checks.append(f"{column} < {start_of_day.format(self.last + DAY)}")
+        return F.expr(" AND ".join(checks))
 
 
 ALL_TIME = Period()
 
 
-def _within(column: str, start: date | None, stop: date | None) -> Column:
-    from_start = F.col(column) >= start if start else F.lit(True)
-    return from_start & (F.col(column) < stop) if stop else from_start
+@dataclass(frozen=True)
+class DaySet:
+    """Some UTC days that need not be adjacent, at least one. It selects rows as a `Period` does."""
+
+    days: frozenset[date]
+
+    def has_date(self, column: str = "date") -> Column:
+        """Whether a date column is one of the days."""
+        return F.col(column).isin(sorted(self.days))
+
+    def has_time(self, column: str = "time") -> Column:
+        """Whether a timestamp lies on one of the days."""
+        span = Period(min(self.days), max(self.days))
+        return span.has_time(column) & utc_date(column).isin(sorted(self.days))
 
 
 def midnight(day: date) -> datetime:

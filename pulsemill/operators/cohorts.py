@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import Period, utc_date
 from pulsemill.functions.measures import ctr, named, sums, views_and_likes
+from pulsemill.operators.combine import columns_except
 from pulsemill.operators.events import both_logs, earliest_row, service_name
 from pulsemill.operators.segments import SEGMENT, by_segment, largest_segments, with_demographics
 from pulsemill.runtime import materialize
@@ -104,7 +105,7 @@ def first_day_comparison(feed: DataFrame, campaign: Campaign) -> DataFrame:
     )
     per_user = {f"{name}_per_user": f"{name} / users" for name in ("posts", "views", "likes")}
     cohorts = totals.select("*", ctr(), *named(per_user))
-    return _medians(cohorts, campaign, [], cohorts.drop("cohort").columns, prefix="")
+    return _medians(cohorts, campaign, [], columns_except(cohorts, "cohort"), prefix="")
 
 
 def cohort_matrix(feed: DataFrame, campaign: Campaign, horizon: int) -> DataFrame:
@@ -213,7 +214,7 @@ def _cohort_day_contacts(feed: DataFrame, campaign: Campaign) -> DataFrame:
 
 def _with_lifetime(user_days: DataFrame, members: DataFrame, horizon: int) -> DataFrame:
     return (
-        user_days.join(members, members.drop("cohort").columns)
+        user_days.join(members, columns_except(members, "cohort"))
         .withColumn("lifetime", F.datediff("date", "cohort"))
         .where(F.col("lifetime").between(0, horizon))
     )
@@ -233,7 +234,7 @@ def _segment_retention(
     shares = _with_cohort_size(cells, SEGMENT).selectExpr("*", "users / cohort_size AS retention")
     keys = [*SEGMENT, "lifetime", *carried]
     medians = _medians(shares.where("retention IS NOT NULL"), campaign, keys, ["retention"])
-    return medians.select(*SEGMENT, *medians.drop(*SEGMENT).columns)
+    return medians.select(*SEGMENT, *columns_except(medians, *SEGMENT))
 
 
 def _medians(

@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import named
-from pulsemill.runtime import materialize
+from pulsemill.runtime import has_at_most, materialize
 
 # Per-group figures are a few numbers wide, so this many rows are some megabytes.
 MAX_BROADCAST_ROWS = 100_000
 
 
+def columns_except(df: DataFrame, *names: str) -> list[str]:
+    """The other columns of a table, in order."""
+    return [column for column in df.columns if column not in names]
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
@@ -29,7 +34,8 @@ def side_by_side(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     This is a full join of them all in one shuffle, and null keys match.
     """
     rows = union_all(tables)
-    return rows.groupBy(*by).agg(*named({name: f"max({name})" for name in rows.drop(*by).columns}))
+    merged = {name: f"max({name})" for name in columns_except(rows, *by)}
+    return rows.groupBy(*by).agg(*named(merged))
 
 
 def with_group_figures(
@@ -44,8 +50,8 @@ def with_group_figures(
     If they are few they are broadcast, and the rows do not move at all. Otherwise both sides are
     shuffled, and adaptive execution splits the large groups.
     """
-    group = F.struct(*by).alias("_group")
-    figures = materialize(figures.select(group, *figures.drop(*by).columns))
-    if figures.count() <= max_broadcast_rows:
+    group = f"struct({', '.join(by)}) AS _group"
+    figures = materialize(figures.selectExpr(group, *columns_except(figures, *by)))
+    if has_at_most(figures, max_broadcast_rows):
         figures = F.broadcast(figures)
-    return rows.select("*", group).join(figures, "_group", "left").drop("_group")
+    return rows.selectExpr("*", group).join(figures, "_group", "left").drop("_group")

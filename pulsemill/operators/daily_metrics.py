@@ -5,9 +5,10 @@ table has a row for the dates in its input; `report.two_weeks` fills in silent d
 """
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import WEEK, Period, utc_date
@@ -81,14 +82,20 @@ def new_users_daily(user_days: DataFrame) -> DataFrame:
 
 def activity_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Views, likes, their ratio and messages per date."""
-    daily = (
-        both_logs(feed, messages)
-        .groupBy(utc_date())
-        .agg(*views_and_likes(), F.expr("count_if(NOT is_feed) AS messages"))
-    )
+    daily = both_logs(feed, messages).groupBy(utc_date()).agg(*_activity_counts())
     return daily.select("date", "views", "likes", ctr_or_zero(), "messages")
 
 
+def activity_by_segment(feed: DataFrame, messages: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Users, views, likes and messages per date and text attributes, null shown as unknown."""
+    daily = both_logs(feed, messages).groupBy(*map(or_unknown, by), utc_date())
+    return daily.agg(F.count_distinct("user_id").alias("users"), *_activity_counts())
+
+
+def _activity_counts() -> list[Column]:
+    return [*views_and_likes(), F.expr("count_if(NOT is_feed) AS messages")]
+
+
 def feed_per_user(feed_fact: DataFrame) -> DataFrame:
     """The average feed user of each date; every user weighs the same."""
     means = {f"{name}_per_user": f"avg({name})" for name in ("posts", "views", "likes", "ctr")}

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsemill.operators.combine import columns_except
 from pulsemill.operators.experiments.units import BY_EXPERIMENT, per_arm
 from pulsemill.operators.ranking import frequency_of
 
@@ -84,7 +85,7 @@ def cumulative_ratio_sums(user_days: DataFrame, by: Sequence[str] = BY_EXPERIMEN
     daily = running.groupBy(*by, "date").agg(*per_arm(changes))
     so_far = Window.partitionBy(*by).orderBy("date")
     return daily.withColumns(
-        {name: F.sum(name).over(so_far) for name in daily.drop(*by, "date").columns}
+        {name: F.sum(name).over(so_far) for name in columns_except(daily, *by, "date")}
     )
 
 

@@ -104,6 +104,8 @@ def _blocks(
         *sums("units", "sample_size"),
         F.expr("sort_array(collect_list(struct(terms, units))) AS cells"),
     )
+    if block_count == 1:
+        return blocks.selectExpr("*", "array(struct(block, units)) AS blocks")
     urns = blocks.groupBy(*urn).agg(
         *sums("sample_size"), F.expr("sort_array(collect_list(struct(block, units))) AS blocks")
     )

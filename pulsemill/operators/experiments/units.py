@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.dates import utc_date
 from pulsemill.functions.hashing import hash_bucket
 from pulsemill.functions.measures import ctr, ctr_or_zero, named, sums, views_and_likes
-from pulsemill.operators.combine import with_group_figures
+from pulsemill.operators.combine import columns_except, with_group_figures
 from pulsemill.operators.events import latest_row
 from pulsemill.operators.ranking import frequency_of
 from pulsemill.operators.segments import DIMENSIONS, SEGMENT, by_segment, with_demographics
@@ -92,7 +92,7 @@ def with_ctr_metrics(
     own_rate = F.expr("if(arm = 'control', control_rate, test_rate)")
     smoothed = F.try_divide(F.col("likes") + own_rate * prior_views, F.col("views") + prior_views)
     return with_group_figures(units, rates, by).select(
-        *units.drop("ctr").columns,
+        *columns_except(units, "ctr"),
         ctr_or_zero(),
         smoothed.alias("smoothed_ctr"),
         F.expr("likes - views * control_rate AS linearized_likes"),

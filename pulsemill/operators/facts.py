@@ -58,7 +58,7 @@ def fact_daily_feed(contacts: DataFrame) -> DataFrame:
         F.count("*").alias("posts"),
         F.try_divide(F.sum(delay * weight), F.sum(weight)).alias("avg_view_to_like_seconds"),
     )
-    return user_days.withColumns(_feed_pace()).select(*schemas.FACT_DAILY_FEED.names)
+    return user_days.withColumns(_feed_pace()).selectExpr(*schemas.FACT_DAILY_FEED.names)
 
 
 def fact_daily_posts(contacts: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def fact_daily_posts(contacts: DataFrame) -> DataFrame:
         F.expr("count_if(likes > 0) AS unique_likers"),
     )
     delay = {"avg_view_to_like_seconds": seconds_until("first_view_time", "first_like_time")}
-    return post_days.withColumns(_feed_pace() | delay).select(*schemas.FACT_DAILY_POSTS.names)
+    return post_days.withColumns(_feed_pace() | delay).selectExpr(*schemas.FACT_DAILY_POSTS.names)
 
 
 def _combined_contacts() -> list[Column]:
@@ -107,7 +107,7 @@ def merge_message_edges(parts: DataFrame) -> DataFrame:
 
 def fact_user_connections(edges: DataFrame) -> DataFrame:
     """Who wrote to whom on each date, and how often."""
-    return edges.select(*schemas.FACT_USER_CONNECTIONS.names)
+    return edges.selectExpr(*schemas.FACT_USER_CONNECTIONS.names)
 
 
 def fact_daily_messenger(edges: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def fact_daily_messenger(edges: DataFrame) -> DataFrame:
         totals[f"users_{side}"] = f"count(*) {on_side}"
         pace[f"avg_time_between_{count}"] = mean_gap(first, last, count)
     user_days = ends.groupBy("date", "user_id").agg(*named(totals))
-    return user_days.withColumns(pace).select(*schemas.FACT_DAILY_MESSENGER.names)
+    return user_days.withColumns(pace).selectExpr(*schemas.FACT_DAILY_MESSENGER.names)
 
 
 def feed_facts(contacts: DataFrame) -> dict[str, DataFrame]:

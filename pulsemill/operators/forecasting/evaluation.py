@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import named
+from pulsemill.operators.combine import columns_except
 from pulsemill.operators.forecasting.models import (
     DLT,
     LAST_VALUE,
@@ -22,6 +23,7 @@ from pulsemill.operators.forecasting.windows import (
     Backtest,
     backtest_windows,
     future_windows,
+    holdout_windows,
 )
 
 _ERROR = "abs(actual - prediction)"
@@ -62,7 +64,7 @@ def predictions(fits: DataFrame, with_training: bool = False, coverage: float =
     Each has `actual`, `prediction`, its `event_effect`, and an interval that widens with the
     horizon. The window's parameters, `sse`, `bic` and training dates are repeated on its rows.
     """
-    keys = fits.drop("train", "ahead", "fit").columns
+    keys = columns_except(fits, "train", "ahead", "fit")
     first = "0" if with_training else "size(train)"
     days = (
         fits.select("*", *named(_WINDOW_FIGURES))
@@ -108,6 +110,11 @@ def forecast_future(
     return predictions(fit_models(future_windows(series, horizon), models))
 
 
+def holdout_forecast(series: DataFrame, models: Sequence[Model], days: int = HORIZON) -> DataFrame:
+    """The fitted and held-out `predictions` of models that never see the last `days` days."""
+    return predictions(fit_models(holdout_windows(series, days), models), with_training=True)
+
+
 def forecast_errors(predicted: DataFrame, by: Sequence[str]) -> DataFrame:
     """Seven error measures over each group's predictions.
 

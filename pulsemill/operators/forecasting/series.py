@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.dates import DAY, Period, iso_weekday, utc_date
-from pulsemill.operators.combine import union_all
+from pulsemill.functions.dates import Period, iso_weekday, utc_date
 from pulsemill.operators.events import both_logs
-from pulsemill.operators.timeline import calendar, fill_date_gaps, to_long
+from pulsemill.operators.timeline import fill_date_gaps, to_long, with_anchor_row
 
 SERIES = ("metric", "segment")
 OVERALL = "all"
@@ -31,9 +30,7 @@ def daily_load(feed: DataFrame, messages: DataFrame, period: Period, dimension:
         .groupBy(dimension, "date")
         .agg(F.sum("actions").alias("actions"), F.count("*").alias("users"))
     )
-    # A row outside the period gives the overall series its zeros even if the logs are empty.
-    anchor = calendar(feed.sparkSession, Period.of_day(period.first - DAY))
-    filled = fill_date_gaps(union_all([daily, anchor]), period, [dimension])
+    filled = fill_date_gaps(with_anchor_row(daily), period, [dimension])
     segment = f"coalesce(concat('{dimension}=', {dimension}), '{OVERALL}') AS segment"
     return filled.selectExpr(segment, "date", "actions", "users")
 

@@ -83,23 +83,30 @@ def kpi_messenger(messenger_mart: DataFrame, by: Sequence[str] = ()) -> DataFram
     return messenger_mart.groupBy("date", *by).agg(*named(_MESSENGER))
 
 
+def kpi_values(kpis: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A table of KPIs with one row per `metric`; `is_count` tells counts from ratios."""
+    metrics = {name: kind for name, kind in kpis.dtypes if name not in ("date", *by)}
+    counts = [name for name, kind in metrics.items() if kind == "bigint"]
+    long = to_long(kpis, [*by, "date"], metrics)
+    return long.withColumn("is_count", F.col("metric").isin(counts))
+
+
 def kpi_trend(
-    kpis: DataFrame, run_date: date, by: Sequence[str] = (), days: int = TREND_DAYS
+    values: DataFrame, run_date: date, by: Sequence[str] = (), days: int = TREND_DAYS
 ) -> DataFrame:
-    """Each KPI over the last `days` complete days, beside its value `days` days earlier.
+    """`kpi_values` over the last `days` complete days, beside those `days` days earlier.
 
     On a day without activity counts are 0 and ratios are null.
     """
-    metrics = kpis.drop("date", *by).dtypes
-    ratios = [name for name, data_type in metrics if data_type == "double"]
-    filled = fill_date_gaps(kpis, Period.before(run_date, 2 * days), by, leave_null=ratios)
-    long = to_long(filled, [*by, "date"], [name for name, _ in metrics])
-    return with_previous_value(long, days, by).where(Period.before(run_date, days).has_date())
+    keys, both_periods = [*by, "metric", "is_count"], Period.before(run_date, 2 * days)
+    filled = fill_date_gaps(values, both_periods, keys, filler="if(is_count, 0, NULL)")
+    trend = with_previous_value(filled, days, keys).where(Period.before(run_date, days).has_date())
+    return trend.select(*by, "date", "metric", "value", "previous_value")
 
 
 def kpi_cards(trend: DataFrame, run_date: date, by: Sequence[str] = ()) -> DataFrame:
     """Each KPI of a `kpi_trend` for yesterday, against the same weekday a week before."""
-    cards = week_over_week(trend, Period.before(run_date, 1), by)
+    cards = week_over_week(trend, Period.before(run_date, 1), [*by, "metric"])
     return cards.select(*by, "metric", "value", "previous_value", "wow")
 
 

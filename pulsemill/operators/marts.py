@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import utc_date
 from pulsemill.functions.measures import IS_LIKE, IS_VIEW, named, ratio_or_zero, sums
+from pulsemill.operators.combine import columns_except
 from pulsemill.operators.events import services_used
 
 # The sums and counts behind the two averages. They serve further roll-ups, not readers.
@@ -143,7 +144,7 @@ def _roll_up(
     attributes = []
     if users is not None:
         days = days.join(users, "user_id", "left")
-        attributes = users.drop("user_id").columns
+        attributes = columns_except(users, "user_id")
     totals = {
         name: f"sum(if(is_echo, {_IS_NEW}, 0))"
         if formula is _NEW_A_WEEK_AGO

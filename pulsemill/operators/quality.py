@@ -1,17 +1,15 @@
-"""Data-quality checks on the values of a table.
+"""Data-quality profiles of a table.
 
-The profiles follow from one table of value frequencies, in which a value that fills a third of a
-column is a single row.
+They follow from one table of value frequencies, in which a value that fills a third of a column is
+a single row.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsemill.functions.measures import named
-from pulsemill.operators.combine import with_group_figures
+from pulsemill.operators.combine import columns_except, with_group_figures
 from pulsemill.operators.ranking import QUARTILES, exact_quantiles, tally
 from pulsemill.runtime import materialize, run_concurrently
 
@@ -30,14 +28,6 @@ _SIGN_COUNTS = {
 }
 
 
-def out_of_range(ranges: Mapping[str, tuple[int, int]]) -> Column:
-    """The names of the columns outside their inclusive range, or null if none is. Nulls fit."""
-    offenders = (
-        F.when(~F.col(name).between(low, high), name) for name, (low, high) in ranges.items()
-    )
-    return F.nullif(F.concat_ws(",", *offenders), F.lit(""))
-
-
 def count_values(df: DataFrame) -> DataFrame:
     """Per column, the filled, missing, distinct and repeated values, and zeros and negatives.
 
@@ -67,7 +57,7 @@ def profile_table(df: DataFrame) -> DataFrame:
         .join(_top_values(values.where(_has_type(df, T.StringType))), "position", "left")
     )
     return profile.select(
-        *counts.drop("position").columns,
+        *columns_except(counts, "position"),
         *("mean_value", "std_value", "min_value", *QUARTILES, "max_value"),
         *("top_value", "top_count"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import named
 from pulsemill.operators.combine import with_group_figures
-from pulsemill.runtime import materialize
+from pulsemill.runtime import has_at_most, materialize
 
 # Up to this many rows, sorting a whole group in one task is cheaper than splitting it.
 MAX_WINDOW_ROWS = 500_000
@@ -45,12 +45,11 @@ def with_running_count(
     each range is summed on its own and then shifted by the totals of the ranges before it.
     """
     counts = materialize(counts)
-    size = counts.count()
-    if size <= max_window_rows:
+    if has_at_most(counts, max_window_rows):
         return _accumulate(counts, by, value, count)
 
     # Range borders come from a sample, so they are fixed before the ranges are read twice.
-    ranges = counts.repartitionByRange(math.ceil(size / max_window_rows), *by, value)
+    ranges = counts.repartitionByRange(math.ceil(counts.count() / max_window_rows), *by, value)
     ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
     subtotals = ranged.groupBy(*piece).agg(F.sum(count).alias("subtotal"))

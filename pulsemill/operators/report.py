@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import DAY, WEEK, Period
 from pulsemill.functions.formatting import change_text, compact_text, number_text, percent_text
-from pulsemill.operators.combine import stack, union_all
+from pulsemill.operators.combine import columns_except, stack, union_all
 from pulsemill.operators.daily_metrics import SERVICE_MIXES
 from pulsemill.operators.timeline import fill_date_gaps, to_long, week_over_week
 
@@ -24,7 +24,7 @@ def two_weeks(daily: DataFrame, run_date: date) -> DataFrame:
     return filled.selectExpr(
         "date",
         f"if(date >= DATE '{run_date - WEEK}', 'current', 'previous') AS week_status",
-        *daily.drop("date").columns,
+        *columns_except(daily, "date"),
     )
 
 
@@ -50,7 +50,7 @@ def report_series(sections: Mapping[str, DataFrame]) -> DataFrame:
 
 def report_lines(series: DataFrame, run_date: date) -> DataFrame:
     """Yesterday's value of each of the `report_series` against a week before, ready to print."""
-    compared = week_over_week(series, Period.before(run_date, 1), keys=["section"])
+    compared = week_over_week(series, Period.before(run_date, 1), keys=["section", "metric"])
     direction = """CASE
         WHEN value > previous_value THEN 'up'
         WHEN value < previous_value THEN 'down'
@@ -99,7 +99,7 @@ def digest(lines: DataFrame, retention: DataFrame, sources: DataFrame) -> DataFr
 
 
 def _long(weeks: DataFrame) -> DataFrame:
-    return to_long(weeks, _DAY_COLUMNS, weeks.drop(*_DAY_COLUMNS).columns)
+    return to_long(weeks, _DAY_COLUMNS, columns_except(weeks, *_DAY_COLUMNS))
 
 
 def _value_text() -> Column:

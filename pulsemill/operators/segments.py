@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.labels import age_group, gender_label, or_unknown
+from pulsemill.operators.combine import columns_except
 
 DIMENSIONS = ("gender", "age_group", "source", "os", "country", "city")
 SEGMENT = ("dimension", "segment")
@@ -35,7 +36,7 @@ def by_segment(
 ) -> DataFrame:
     """Each row once per dimension, so that one aggregate breaks a measure down by all in turn."""
     pairs = ", ".join(f"'{name}', {name}" for name in dimensions)
-    others = [column for column in labelled.columns if column not in dimensions]
+    others = columns_except(labelled, *dimensions)
     long = labelled.selectExpr(
         *others, f"stack({len(dimensions)}, {pairs}) AS (dimension, segment)"
     )

@@ -97,12 +97,16 @@ def same_slot_history(
     feed: DataFrame, messages: DataFrame, slot: datetime, days: int = 60, length: timedelta = SLOT
 ) -> DataFrame:
     """The metrics of `slot` and of the same time on the days before it, always `days` rows."""
-    last = int(as_utc(slot).timestamp())
-    opens = last % SECONDS_PER_DAY
-    in_slot = second_of_day().between(opens, opens + int(length.total_seconds()) - 1)
-    events = both_logs(feed, messages).where(history_period(slot, days).has_time() & in_slot)
-    first = last - (days - 1) * SECONDS_PER_DAY
-    seconds = feed.sparkSession.range(first, last + 1, SECONDS_PER_DAY, numPartitions=1)
+    last, step = int(as_utc(slot).timestamp()), int(length.total_seconds())
+    starts = range(last - (days - 1) * SECONDS_PER_DAY, last + 1, SECONDS_PER_DAY)
+    # The time of day rejects rows cheaply, but only plain ranges let the scan skip row groups.
+    in_slot = second_of_day().between(last % SECONDS_PER_DAY, last % SECONDS_PER_DAY + step - 1)
+    ranges = " OR ".join(
+        f"time >= timestamp_seconds({start}) AND time < timestamp_seconds({start + step})"
+        for start in starts
+    )
+    events = both_logs(feed, messages).where(in_slot & F.expr(ranges))
+    seconds = feed.sparkSession.range(starts.start, starts.stop, starts.step, numPartitions=1)
     return _on_slots(seconds, slot_totals(slot_visits(events, length)))
 
 

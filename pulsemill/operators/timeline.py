@@ -4,12 +4,14 @@ A daily table has one row per date and key, so a window over one key holds at mo
 """
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import Period
-from pulsemill.functions.measures import named, relative_change
+from pulsemill.functions.measures import relative_change
+from pulsemill.operators.combine import columns_except, union_all
 
 
 def calendar(spark: SparkSession, period: Period) -> DataFrame:
@@ -19,35 +21,36 @@ def calendar(spark: SparkSession, period: Period) -> DataFrame:
 
 
 def fill_date_gaps(
-    daily: DataFrame, period: Period, keys: Sequence[str] = (), leave_null: Collection[str] = ()
+    daily: DataFrame, period: Period, keys: Sequence[str] = (), filler: str = "0"
 ) -> DataFrame:
     """Exactly one row for every date of `period` and every key that occurs in `daily`.
 
-    On added days all measures are 0, except those in `leave_null`. Rows outside the period are
-    dropped, but their keys still count.
+    On added days every measure is `filler`, which is SQL that may use the keys. Rows outside the
+    period are dropped, but their keys still count.
     """
     if keys:
         # Each row stands in for the gap after it, and a key's first row also for the gap before.
-        in_order = Window.partitionBy(*keys).orderBy("date")
-        own_start = F.when(F.lag("date").over(in_order).isNotNull(), F.col("date"))
-        own_end = F.date_sub(F.lead("date").over(in_order), 1)
-        spans = daily.select(
+        in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date)"
+        spans = daily.selectExpr(
             "*",
-            F.greatest(own_start, F.lit(period.first)).alias("_first"),
-            F.least(own_end, F.lit(period.last)).alias("_last"),
-        )
-        days = spans.where("_first <= _last").selectExpr(
-            "*", "explode(sequence(_first, _last)) AS _day"
-        )
+            f"greatest(nvl2(lag(date) {in_order}, date, NULL), DATE '{period.first}') AS _first",
+            f"least(date_sub(lead(date) {in_order}, 1), DATE '{period.last}') AS _last",
+        ).where("_first <= _last")
+        days = spans.selectExpr("*", "explode(sequence(_first, _last)) AS _day")
     else:
         days = calendar(daily.sparkSession, period).toDF("_day")
         days = days.join(daily, F.expr("_day = date"), "left")
-    measures = {
-        name: f"if(_day = date, {name}, {'NULL' if name in leave_null else 0})"
-        for name in daily.columns
-        if name != "date" and name not in keys
-    }
-    return days.select(*keys, F.col("_day").alias("date"), *named(measures))
+    measures = columns_except(daily, *keys, "date")
+    filled = (f"if(_day = date, {name}, {filler}) AS {name}" for name in measures)
+    return days.selectExpr(*keys, "_day AS date", *filled)
+
+
+def with_anchor_row(daily: DataFrame) -> DataFrame:
+    """Add a row of nulls that is dated before any period.
+
+    `fill_date_gaps` then fills the keys that derive from this row even if `daily` is empty.
+    """
+    return union_all([daily, calendar(daily.sparkSession, Period.of_day(date.min))])
 
 
 def to_long(
@@ -58,13 +61,13 @@ def to_long(
     return wide.selectExpr(*keep, f"stack({len(metrics)}, {pairs}) AS (metric, value)")
 
 
-def with_previous_value(long: DataFrame, days: int, keys: Sequence[str] = ()) -> DataFrame:
-    """Add each metric's value `days` days earlier. The table must have no gaps."""
-    in_order = Window.partitionBy(*keys, "metric").orderBy("date")
+def with_previous_value(long: DataFrame, days: int, keys: Sequence[str]) -> DataFrame:
+    """Add each key's `value` of `days` days earlier. The table must have no gaps."""
+    in_order = Window.partitionBy(*keys).orderBy("date")
     return long.withColumn("previous_value", F.lag("value", days).over(in_order))
 
 
-def week_over_week(long: DataFrame, shown: Period, keys: Sequence[str] = ()) -> DataFrame:
+def week_over_week(long: DataFrame, shown: Period, keys: Sequence[str]) -> DataFrame:
     """The days of `shown`, each with the value a week earlier and the relative change `wow`."""
     compared = with_previous_value(long, 7, keys).where(shown.has_date())
     return compared.withColumn("wow", relative_change("value", "previous_value"))

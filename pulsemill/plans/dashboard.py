@@ -1,10 +1,12 @@
-"""The marts, and the tables behind the product dashboard."""
+"""The marts, and the tables behind the product dashboard.
+
+`filters` narrows a job to users in some segments, such as {"os": ["iOS"], "gender": ["female"]}.
+"""
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsemill.defaults import RUN_DATE
 from pulsemill.functions.dates import DAY, Period
@@ -20,7 +22,7 @@ from pulsemill.operators.segments import (
     filter_segments,
     with_demographics,
 )
-from pulsemill.operators.timeline import to_long
+from pulsemill.operators.timeline import with_anchor_row
 from pulsemill.runtime import map_concurrently, materialize
 from pulsemill.sources import logs
 from pulsemill.sources.schemas import PROFILE
@@ -28,33 +30,31 @@ from pulsemill.sources.warehouse import Warehouse
 
 
 def dashboard_refresh(
-    spark: SparkSession, source: str, target: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Rebuild the marts and every tab's cards, trends and breakdowns; return the overview cards.
 
     The tables `kpi_cards`, `kpi_trends` and `kpi_breakdowns` hold all three tabs in long form.
+    Given a `warehouse` that is loaded through yesterday, only yesterday is read from the logs.
     """
-    store = Warehouse(spark, target)
-    feed, messages = logs.read_logs(spark, source, Period.before(run_date))
-    feed_fact, messenger_fact, users = map_concurrently(
-        spark, materialize, [_feed_fact(feed), _messenger_fact(messages), _profiles(feed, messages)]
-    )
-    fresh_marts = marts.all_marts(feed_fact, messenger_fact, users)
+    if warehouse:
+        feed_fact, messenger_fact, users, viewed = _stored(Warehouse(spark, warehouse), run_date)
+    else:
+        feed_fact, messenger_fact, users, viewed = _extracted(spark, source, run_date)
+    store, fresh_marts = Warehouse(spark, target), marts.all_marts(feed_fact, messenger_fact, users)
     store.load_all(fresh_marts)
-    active_marts = [marts.without_empty_rows(store.table(name)) for name in fresh_marts]
-
-    trends = _trends(_tabs(*active_marts, kpis.viewed_posts(feed)), run_date)
+    stored_marts = [marts.without_empty_rows(store.table(name)) for name in fresh_marts]
 
-    viewed = kpis.viewed_posts(logs.read_feed(spark, source, Period.before(run_date, 1)), users)
-    sliced = (_yesterday_by_segment(table, run_date) for table in (*active_marts, viewed))
-    breakdowns = {
-        tab: to_long(table, ["date", *SEGMENT], table.drop("date", *SEGMENT).columns)
-        for tab, table in _tabs(*sliced, by=SEGMENT).items()
-    }
+    viewers = kpis.viewed_posts(logs.read_feed(spark, source, Period.before(run_date, 1)), users)
+    sliced = (_yesterday_by_segment(table, run_date) for table in (*stored_marts, viewers))
+    breakdowns = _values(_tabs(*sliced, by=SEGMENT), by=SEGMENT).drop("is_count")
+    trends = _trends(_tabs(*stored_marts, viewed), run_date)
+    stored_trends, _ = store.replace_all({"kpi_trends": trends, "kpi_breakdowns": breakdowns})
 
-    stored_trends, _ = store.replace_all(
-        {"kpi_trends": trends, "kpi_breakdowns": stack("tab", breakdowns)}
-    )
     cards = store.replace("kpi_cards", kpis.kpi_cards(stored_trends, run_date, by=["tab"]))
     return cards.where("tab = 'overview'").drop("tab")
 
@@ -86,16 +86,20 @@ def mart_messenger_daily(
     return _refresh(spark, target, "mart_messenger_daily", mart)
 
 
-def kpi_cards(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+def kpi_cards(
+    spark: SparkSession, source: str, run_date: date = RUN_DATE, filters: Filters | None = None
+) -> DataFrame:
     """Yesterday's KPIs of all three tabs with their week-over-week change, storing nothing."""
     feed, messages = logs.read_logs(spark, source, Period.before(run_date))
-    daily = _tabs(
-        marts.mart_app_daily_from_logs(feed, messages),
-        marts.mart_feed_daily(_feed_fact(feed)),
-        marts.mart_messenger_daily(_messenger_fact(messages)),
-        kpis.viewed_posts(feed),
+    users = _users_to_filter(spark, source, run_date, filters)
+    tables = (
+        marts.mart_app_daily_from_logs(feed, messages, users),
+        marts.mart_feed_daily(_feed_fact(feed), users),
+        marts.mart_messenger_daily(_messenger_fact(messages), users),
+        kpis.viewed_posts(logs.read_feed(spark, source, Period.before(run_date, 8)), users),
     )
-    return kpis.kpi_cards(_trends(daily, run_date), run_date, by=["tab"])
+    tabs = _tabs(*(filter_segments(table, filters) for table in tables))
+    return kpis.kpi_cards(_trends(tabs, run_date), run_date, by=["tab"])
 
 
 def kpi_app_trend(
@@ -106,17 +110,15 @@ def kpi_app_trend(
     users = _labelled_users(feed, messages, {"source", *(filters or {})})
     mart = filter_segments(marts.mart_app_daily_from_logs(feed, messages, users), filters)
     daily = kpis.kpi_app(mart.withColumn("source", or_unknown("source")), by=["source"])
-    return kpis.kpi_trend(daily, run_date, by=["source"])
+    return kpis.kpi_trend(kpis.kpi_values(daily, by=["source"]), run_date, by=["source"])
 
 
 def kpi_feed_daily(
     spark: SparkSession, source: str, run_date: date = RUN_DATE, filters: Filters | None = None
 ) -> DataFrame:
     """The KPIs of the feed tab for every complete day with feed users."""
-    period = Period.before(run_date)
-    feed, users = logs.read_feed(spark, source, period), None
-    if filters:
-        users = materialize(_labelled_users(*logs.read_logs(spark, source, period), filters))
+    feed = logs.read_feed(spark, source, Period.before(run_date))
+    users = _users_to_filter(spark, source, run_date, filters)
     mart = filter_segments(marts.mart_feed_daily(_feed_fact(feed), users), filters)
     viewed = filter_segments(kpis.viewed_posts(feed, users), filters)
     return kpis.kpi_feed(mart, viewed).where("users > 0")
@@ -126,9 +128,8 @@ def kpi_messenger_daily(
     spark: SparkSession, source: str, run_date: date = RUN_DATE, filters: Filters | None = None
 ) -> DataFrame:
     """The KPIs of the messenger tab for every complete day with messages."""
-    period = Period.before(run_date)
-    messages = logs.read_messages(spark, source, period)
-    users = _labelled_users(*logs.read_logs(spark, source, period), filters) if filters else None
+    messages = logs.read_messages(spark, source, Period.before(run_date))
+    users = _users_to_filter(spark, source, run_date, filters)
     mart = filter_segments(marts.mart_messenger_daily(_messenger_fact(messages), users), filters)
     return kpis.kpi_messenger(mart).where("senders + receivers > 0")
 
@@ -143,14 +144,36 @@ def kpi_breakdown(
     return kpis.kpi_app(sliced, SEGMENT).drop("date")
 
 
-def source_os_matrix(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
+def source_os_matrix(
+    spark: SparkSession, source: str, run_date: date = RUN_DATE, filters: Filters | None = None
+) -> DataFrame:
     """Yesterday's users as a matrix of traffic source by operating system."""
-    users = _profiles(*logs.read_logs(spark, source, Period.before(run_date)))
-    feed, messages = logs.read_logs(spark, source, Period.before(run_date, 1))
-    mart = marts.mart_app_daily_from_logs(feed, messages, users.select("user_id", "source", "os"))
+    history = logs.read_logs(spark, source, Period.before(run_date))
+    yesterday = logs.read_logs(spark, source, Period.before(run_date, 1))
+    users = _labelled_users(*history, {"source", "os", *(filters or {})})
+    mart = filter_segments(marts.mart_app_daily_from_logs(*yesterday, users), filters)
     return kpis.source_os_matrix(mart, run_date - DAY)
 
 
+def _extracted(spark: SparkSession, source: str, run_date: date) -> list[DataFrame]:
+    """Both user facts, the users, and the posts viewed on each day of the trends, from the logs."""
+    feed, messages = logs.read_logs(spark, source, Period.before(run_date))
+    shared = [_feed_fact(feed), _messenger_fact(messages), _profiles(feed, messages)]
+    recent = logs.read_feed(spark, source, Period.before(run_date, 2 * kpis.TREND_DAYS))
+    return [*map_concurrently(spark, materialize, shared), kpis.viewed_posts(recent)]
+
+
+def _stored(warehouse: Warehouse, run_date: date) -> list[DataFrame]:
+    """The tables of `_extracted`, from the warehouse."""
+    is_complete = Period.before(run_date).has_date()
+    return [
+        warehouse.table("fact_daily_feed").where(is_complete),
+        warehouse.table("fact_daily_messenger").where(is_complete),
+        warehouse.table("dim_users").select("user_id", *PROFILE),
+        warehouse.table("fact_daily_posts").where("views > 0"),
+    ]
+
+
 def _refresh(spark: SparkSession, target: str | None, name: str, mart: DataFrame) -> DataFrame:
     warehouse = Warehouse(spark, target)
     warehouse.load(name, mart)
@@ -175,10 +198,20 @@ def _labelled_users(feed: DataFrame, messages: DataFrame, dimensions: Collection
     return users.select("user_id", *(name for name in DIMENSIONS if name in dimensions))
 
 
+def _users_to_filter(
+    spark: SparkSession, source: str, run_date: date, filters: Filters | None
+) -> DataFrame | None:
+    """Users with the filtered dimensions; without filters no attributes are needed at all."""
+    if not filters:
+        return None
+    feed, messages = logs.read_logs(spark, source, Period.before(run_date))
+    return materialize(_labelled_users(feed, messages, filters))
+
+
 def _yesterday_by_segment(
     table: DataFrame, run_date: date, filters: Filters | None = None
 ) -> DataFrame:
-    yesterday = with_demographics(table.where(F.col("date") == run_date - DAY))
+    yesterday = with_demographics(table.where(Period.before(run_date, 1).has_date()))
     return by_segment(filter_segments(yesterday, filters))
 
 
@@ -196,5 +229,10 @@ def _tabs(
     }
 
 
+def _values(tabs: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    return stack("tab", {tab: kpis.kpi_values(table, by) for tab, table in tabs.items()})
+
+
 def _trends(tabs: Mapping[str, DataFrame], run_date: date) -> DataFrame:
-    return stack("tab", {tab: kpis.kpi_trend(daily, run_date) for tab, daily in tabs.items()})
+    values = _values({tab: with_anchor_row(daily) for tab, daily in tabs.items()})
+    return kpis.kpi_trend(values, run_date, by=["tab"])

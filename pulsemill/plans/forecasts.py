@@ -153,13 +153,9 @@ def forecast_dlt_holdout(
 ) -> DataFrame:
     """Fit both damped trend models without the last days; return fitted and held-out values."""
     daily = series.as_series(_load(spark, source, first_day, run_date, dimension))
-    fits = models.fit_models(
-        windows.holdout_windows(daily, held_out), [models.DLT, models.DLT_LOGLINEAR]
-    )
+    path = evaluation.holdout_forecast(daily, [models.DLT, models.DLT_LOGLINEAR], held_out)
     learned = _parameters("intercept", "slope", "alpha", "beta")
-    return evaluation.predictions(fits, with_training=True).select(
-        *SERIES, "trend", "date", "held_out", "actual", *learned, *_INTERVAL
-    )
+    return path.select(*SERIES, "trend", "date", "held_out", "actual", *learned, *_INTERVAL)
 
 
 def forecast_with_regressors(

@@ -15,6 +15,7 @@ from pulsemill.operators.anomalies import (
     AlertRule,
     AlertRules,
 )
+from pulsemill.operators.combine import columns_except
 from pulsemill.operators.events import both_logs, service_name
 from pulsemill.operators.timeline import fill_date_gaps
 from pulsemill.runtime import materialize
@@ -74,7 +75,7 @@ def same_slot_bounds(
     rules = dict.fromkeys(DEFAULT_RULES, AlertRule(threshold))
     verdicts = anomalies.detect_anomalies(_slot_history(spark, source, slot, rules), rules)
     bounds = _charted(verdicts, slot).drop("status")
-    return bounds.select("metric", *bounds.drop("metric").columns)
+    return bounds.select("metric", *columns_except(bounds, "metric"))
 
 
 def detect_anomalies(

@@ -3,12 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsemill.defaults import RUN_DATE
 from pulsemill.functions.dates import DAY, WEEK, Period, utc_date
-from pulsemill.functions.labels import or_unknown
-from pulsemill.functions.measures import views_and_likes
 from pulsemill.operators import daily_metrics, facts, report, timeline
 from pulsemill.operators.combine import side_by_side
 from pulsemill.operators.events import active_user_days, both_logs
@@ -124,19 +121,11 @@ def week_over_week_by_city(
 ) -> DataFrame:
     """Every city's daily users, views, likes and messages against the week before."""
     period, place = Period.before(run_date, REPORT_DAYS), ["country", "city"]
-    daily = (
-        both_logs(*logs.read_logs(spark, source, period))
-        .groupBy(*map(or_unknown, place), utc_date())
-        .agg(
-            F.count_distinct("user_id").alias("users"),
-            *views_and_likes(),
-            F.expr("count_if(NOT is_feed) AS messages"),
-        )
-    )
+    daily = daily_metrics.activity_by_segment(*logs.read_logs(spark, source, period), by=place)
     filled = timeline.fill_date_gaps(daily, period, place)
-    metrics = daily.drop(*place, "date").columns
+    metrics = ["users", "views", "likes", "messages"]
     long = timeline.to_long(filled, [*place, "date"], metrics, value_type="bigint")
-    return timeline.week_over_week(long, Period.before(run_date, 7), place)
+    return timeline.week_over_week(long, Period.before(run_date, 7), [*place, "metric"])
 
 
 def _series(spark: SparkSession, source: str, run_date: date) -> DataFrame:

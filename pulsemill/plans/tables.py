@@ -10,8 +10,8 @@ from pulsemill.functions.dates import DAY, Period, month_start, utc_date
 from pulsemill.functions.measures import named
 from pulsemill.operators import quality
 from pulsemill.operators.combine import stack
-from pulsemill.runtime import run_concurrently
 from pulsemill.sources import logs
+from pulsemill.sources.copying import copy_table
 from pulsemill.sources.csv_files import read_csv, write_csv
 from pulsemill.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 from pulsemill.sources.store import TableStore
@@ -32,13 +32,7 @@ def copy_table_checked(spark: SparkSession, source: str, target: str | None = No
 
     store, by_month = TableStore(spark, target), ["month_start"]
     feed = logs.read_feed(spark, source).select("*", month_start(utc_date()))
-    offenders = quality.out_of_range(CODE_RANGES)
-    rejects = feed.where(offenders.isNotNull()).withColumn("offending_columns", offenders)
-    copied, rejected = run_concurrently(
-        spark,
-        lambda: store.replace("feed_copy", feed.where(offenders.isNull()), by_month),
-        lambda: store.replace("feed_rejects", rejects, by_month),
-    )
+    copied, rejected = copy_table(store, "feed", feed, CODE_RANGES, by_month)
 
     counted = {"source_rows": feed, "copied_rows": copied, "rejected_rows": rejected}
     months = stack("counted", {name: rows.select(*by_month) for name, rows in counted.items()})

@@ -1,14 +1,14 @@
 """Building the star schema and keeping it current."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.defaults import CALENDAR_START, RUN_DATE
-from pulsemill.functions.dates import DAY, Period, utc_date
+from pulsemill.functions.dates import DAY, DaySet, Period, utc_date
 from pulsemill.operators import dimensions, facts, marts
 from pulsemill.operators.combine import stack
 from pulsemill.runtime import map_concurrently, materialize
@@ -163,7 +163,7 @@ def late_rows_reload(spark: SparkSession, source: str, target: str | None = None
         )
     )
     if dates:
-        rows = _feed_on(spark, source, dates).unionByName(late)
+        rows = logs.read_feed(spark, source, DaySet(frozenset(dates))).unionByName(late)
         warehouse.load_all(facts.feed_facts(facts.post_contacts(rows)))
     return before.join(stored_user_days(), user_day).select(
         *before.columns, "posts", "views", "likes", "first_view_time", "last_view_time"
@@ -180,11 +180,6 @@ def _extract(spark: SparkSession, source: str, period: Period) -> dict[str, Data
     }
 
 
-def _feed_on(spark: SparkSession, source: str, dates: Sequence[date]) -> DataFrame:
-    feed = logs.read_feed(spark, source, Period(min(dates), max(dates)))
-    return feed.where(utc_date().isin(list(dates)))
-
-
 def _store(spark: SparkSession, target: str | None, name: str, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse(spark, target)
     warehouse.load(name, rows)

@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
     It is the session's `spark.checkpoint.dir`. Only a session on a single machine may leave that
-    unset, and then gets a temporary folder.
+    unset, and then gets a temporary folder. Either way it becomes the folder for checkpoints.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -43,6 +43,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def has_at_most(stored: DataFrame, rows: int) -> bool:
+    """Whether a stored table has no more than that many rows; reading stops once it has."""
+    return stored.offset(rows).isEmpty()
+
+
 def spread_out(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Give every core a share of a table that is small in bytes but costly to process.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulsemill.functions.dates import ALL_TIME, Period
+from pulsemill.functions.dates import ALL_TIME, DaySet, Period
 from pulsemill.sources import schemas
 
 FEED = "feed_actions"
@@ -21,7 +21,7 @@ def read_events(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    period: Period = ALL_TIME,
+    period: Period | DaySet = ALL_TIME,
     file_format: str = "parquet",
 ) -> DataFrame:
     """The rows of an event log whose `time` lies in `period`.
@@ -32,10 +32,10 @@ def read_events(
     events = spark.read.schema(schema).option("timeZone", "UTC").load(path, format=file_format)
     if "date" in events.columns:
         events = events.where(period.has_date())
-    return events.where(period.has_time()).select(*schema.names)
+    return events.where(period.has_time()).selectExpr(*schema.names)
 
 
-def read_feed(spark: SparkSession, source: str, period: Period = ALL_TIME) -> DataFrame:
+def read_feed(spark: SparkSession, source: str, period: Period | DaySet = ALL_TIME) -> DataFrame:
     """Views and likes."""
     return read_events(spark, table_path(source, FEED), schemas.FEED_ACTIONS, period)
 

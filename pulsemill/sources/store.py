@@ -4,7 +4,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemill.runtime import map_concurrently, new_run_folder
@@ -31,7 +30,7 @@ class TableStore:
         """A stored table; one that was never written is empty."""
         if not self._exists(name):
             return self._empty(schema)
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def read_partitions(
         self, name: str, schema: StructType, column: str, values: Iterable[date]
@@ -41,13 +40,12 @@ class TableStore:
         if not folders:
             return self._empty(schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path(name))
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders).selectExpr(*schema.names)
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `df` the whole table, and return it as stored."""
-        df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(
-            self.path(name), mode="overwrite"
-        )
+        writer = df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite")
         return self.read(name, df.schema)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -117,5 +115,6 @@ class TableStore:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _empty(self, schema: StructType) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return self.spark.range(0).select(*nulls)
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema)
+        # The limit lets the optimizer drop the table from whatever plan it becomes part of.
+        return self.spark.range(0).selectExpr(*nulls).toDF(*schema.names).limit(0)

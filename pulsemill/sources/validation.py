@@ -36,7 +36,7 @@ def require_schema(name: str, actual: StructType, expected: StructType) -> None:
 def conform(name: str, df: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema` in its order, matched by name and never cast."""
     require_schema(name, df.schema, schema)
-    return df.select(*schema.names)
+    return df.selectExpr(*schema.names)
 
 
 def validate_table(df: DataFrame, schema: StructType) -> list[str]:

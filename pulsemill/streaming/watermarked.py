@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.operators import slots
+from pulsemill.operators.combine import columns_except
 
 
 def closed_slot_metrics(
@@ -20,4 +21,4 @@ def closed_slot_metrics(
     slot = F.window("time", f"{int(length.total_seconds())} seconds")
     visits = events.withWatermark("time", watermark).groupBy(slot, "user_id")
     totals = visits.agg(*slots.visit_counts()).groupBy("window").agg(*slots.metrics())
-    return totals.selectExpr("window.start AS slot_start", *totals.drop("window").columns)
+    return totals.selectExpr("window.start AS slot_start", *columns_except(totals, "window"))

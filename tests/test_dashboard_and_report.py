@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulsemill.defaults import RUN_DATE
 from pulsemill.functions.dates import DAY, Period
 from pulsemill.operators.timeline import fill_date_gaps
-from pulsemill.plans import dashboard, dashboard_sql, report, report_sql
+from pulsemill.plans import dashboard, dashboard_sql, report, report_sql, warehouse
 from tests.building import deliver, like, message, view
 from tests.comparing import assert_same_rows, keyed, only_row, records, run_sql
 
@@ -31,12 +31,12 @@ def three_users(tmp_path_factory):
 
 def test_gaps_are_filled_for_every_key(spark):
     day = date(2025, 8, 1)
-    rows = [("a", day + DAY, 5, 0.5), ("a", day + 9 * DAY, 1, 1.0), (None, day - DAY, 7, 0.1)]
-    daily = spark.createDataFrame(rows, "key string, date date, n bigint, share double")
-    filled = fill_date_gaps(daily, Period(day, day + 2 * DAY), ["key"], leave_null=["share"])
-    values = {key: (row["n"], row["share"]) for key, row in keyed(filled, "key", "date").items()}
-    silent = {(key, day + offset * DAY): (0, None) for key in ("a", None) for offset in range(3)}
-    assert values == silent | {("a", day + DAY): (5, 0.5)}
+    rows = [("a", day + DAY, 5), ("a", day + 9 * DAY, 1), (None, day - DAY, 7), ("b", day, None)]
+    daily = spark.createDataFrame(rows, "key string, date date, n bigint")
+    filled = keyed(fill_date_gaps(daily, Period(day, day + 2 * DAY), ["key"]), "key", "date")
+    silent = {(key, day + offset * DAY): 0 for key in ("a", "b", None) for offset in range(3)}
+    expected = silent | {("a", day + DAY): 5, ("b", day): None}
+    assert {key: row["n"] for key, row in filled.items()} == expected
 
 
 def test_filters_narrow_every_tab(spark, three_users):
@@ -48,6 +48,10 @@ def test_filters_narrow_every_tab(spark, three_users):
     feed = keyed(dashboard.kpi_feed_daily(spark, three_users, filters=women), "date")
     assert (feed[YESTERDAY]["users"], feed[YESTERDAY]["unique_posts"]) == (1, 1)
 
+    cards = keyed(dashboard.kpi_cards(spark, three_users, filters=women), "tab", "metric")
+    assert (cards["feed", "unique_posts"]["wow"], cards["messenger", "senders"]["value"]) == (0, 0)
+    assert only_row(dashboard.source_os_matrix(spark, three_users, filters=women))["ios_users"] == 1
+
     unknown = {"os": ["unknown"]}
     messenger = only_row(dashboard.kpi_messenger_daily(spark, three_users, filters=unknown))
     assert (messenger["senders"], messenger["receivers"]) == (0, 1)
@@ -83,6 +87,15 @@ def test_a_refresh_stores_all_tabs_and_replaces_the_last(spark, awkward, three_u
     assert all(row["sum(value)"] == shown[row["tab"], row["metric"]]["value"] for row in totals)
 
 
+def test_a_refresh_from_the_warehouse_equals_one_from_the_logs(spark, three_users, tmp_path):
+    stored, direct = str(tmp_path / "warehouse"), str(tmp_path / "direct")
+    warehouse.warehouse_daily_load(spark, three_users, stored)
+    dashboard.dashboard_refresh(spark, three_users, stored, warehouse=stored)
+    dashboard.dashboard_refresh(spark, three_users, direct)
+    for name in ("kpi_trends", "kpi_breakdowns"):
+        assert_same_rows(*(spark.read.parquet(f"{root}/{name}") for root in (stored, direct)))
+
+
 def test_each_date_keeps_one_report(spark, awkward, target):
     for run_date in (YESTERDAY, RUN_DATE, RUN_DATE):
         report.daily_report(spark, awkward, target, run_date)

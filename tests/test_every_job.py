@@ -2,6 +2,7 @@
 
 import importlib
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
@@ -11,13 +12,16 @@ import pytest
 
 from pulsemill.cli import jobs
 from tests.comparing import assert_same_rows, records, run_sql
+from tests.plan_checks import plan_of, scale_hazards
 
 JOBS = jobs()
+CASE = "pulsemill.test.case"
 
 
 class Outcome(NamedTuple):
     rows: pa.Table
     expected: pa.Table | None
+    plans: list[str]
 
 
 def statement_of(name: str) -> str | None:
@@ -26,19 +30,40 @@ def statement_of(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def plans(spark) -> Iterator[dict[str, list[str]]]:
+    """The plans of everything that is materialized or written, by the case that does it."""
+    recorded = defaultdict(list)
+
+    def recording(method):
+        def record_and_call(df):
+            recorded[spark.sparkContext.getLocalProperty(CASE)].append(plan_of(df))
+            return method(df)
+
+        return record_and_call
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(frame, "checkpoint", recording(frame.checkpoint))
+        patched.setattr(frame, "write", property(recording(frame.write.fget)))
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, plans) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, run a few at a time, as one small job leaves most cores idle."""
 
     def run(name: str, source: str) -> Outcome:
-        rows, statement = JOBS[name](spark, source).toArrow(), statement_of(name)
-        return Outcome(rows, statement and run_sql(source, statement))
+        spark.sparkContext.setLocalProperty(CASE, name + source)
+        result, statement = JOBS[name](spark, source), statement_of(name)
+        used = [*plans[name + source], plan_of(result)]
+        return Outcome(result.toArrow(), statement and run_sql(source, statement), used)
 
     selected = (item for item in request.session.items if item.module is request.module)
-    cases = [(item.callspec.params["name"], item.callspec.params["source"]) for item in selected]
+    cases = ((item.callspec.params["name"], item.callspec.params["source"]) for item in selected)
     pool = ThreadPoolExecutor(4)
     yield {
         (name, source): pool.submit(run, name, request.getfixturevalue(source))
-        for name, source in cases
+        for name, source in dict.fromkeys(cases)
     }
     pool.shutdown(cancel_futures=True)
 
@@ -46,7 +71,7 @@ def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("source", ["sample", "awkward", "silent"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_gives_what_its_statement_gives(outcomes, name, source):
-    rows, expected = outcomes[name, source].result()
+    rows, expected, _ = outcomes[name, source].result()
     numbers = [value for row in records(rows) for value in row.values() if isinstance(value, float)]
     assert all(map(math.isfinite, numbers))
     # The awkward logs have a silent day, so none of their series is strictly positive.
@@ -54,3 +79,10 @@ def test_job_gives_what_its_statement_gives(outcomes, name, source):
     assert rows.num_rows > 0 or may_be_empty
     if expected is not None:
         assert_same_rows(rows, expected)
+
+
+@pytest.mark.parametrize("source", ["sample"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_has_no_plan_that_fails_at_scale(outcomes, name, source):
+    for plan in outcomes[name, source].result().plans:
+        assert not scale_hazards(plan), plan
