@@ -1,6 +1,7 @@
 """The command line: `python -m pulsemill JOB SOURCE [options]`.
 
-A job's options are its keyword arguments, and its help is its docstring.
+A job's options are its keyword arguments, and its help is its docstring. Only here is the clock
+read: `--run-date` and `--now` default to the present.
 """
 
 import argparse
@@ -10,7 +11,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame
@@ -83,7 +84,9 @@ _PARSERS: dict[Any, Callable[[str], Any]] = {
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, annotation = "--" + parameter.name.replace("_", "-"), parameter.annotation
-    common = {"default": parameter.default, "help": "default: %(default)s"}
+    now = datetime.now(UTC)
+    default = {"now": now, "run_date": now.date()}.get(parameter.name, parameter.default)
+    common = {"default": default, "help": "default: %(default)s"}
     if annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
     else:

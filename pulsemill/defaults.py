@@ -1,7 +1,7 @@
 """The dates that jobs use when the caller names none.
 
 No job reads the clock, so any run can be repeated later with the same result. A scheduler passes
-its own `run_date` or `now`.
+its own `run_date` or `now`, and the command line passes the present.
 """
 
 from datetime import UTC, date, datetime

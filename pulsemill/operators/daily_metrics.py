@@ -26,6 +26,16 @@ _DAU = {
 }
 
 
+def condense_history(user_days: DataFrame, since: date) -> DataFrame:
+    """The `active_user_days` from `since` on, and of the earlier ones only what makes a user old.
+
+    That is the first day on which they used each combination of services, so at most three rows.
+    """
+    recent_date = F.when(F.col("date") >= since, F.col("date"))
+    kept = user_days.groupBy("user_id", "in_feed", "in_messenger", recent_date)
+    return kept.agg(F.min("date").alias("date")).select(*user_days.columns)
+
+
 def dau_by_service(user_days: DataFrame) -> DataFrame:
     """`active_user_days` counted per date, and split by the services used."""
     return user_days.groupBy("date").agg(*named(_DAU))

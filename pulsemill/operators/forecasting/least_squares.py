@@ -27,6 +27,7 @@ class Fit(NamedTuple):
     effects: each regressor's part of the path, a column per regressor.
     spread: the standard error of each day ahead, in units of the training error.
     complexity: the effective number of learned parameters.
+    parameters: what was learned, apart from the regressors' `coefficients`.
     """
 
     path: np.ndarray
@@ -119,7 +120,7 @@ def _lasso(gram: np.ndarray, moments: np.ndarray, strength: float) -> np.ndarray
             own = np.maximum(reduced[:, j, j], 1e-9)
             wanted = pull[:, j] - (reduced[:, j] * weights).sum(axis=1) + own * weights[:, j]
             weights[:, j] = np.sign(wanted) * np.maximum(abs(wanted) - strength, 0) / own
-        if np.allclose(weights, before, rtol=1e-6):
+        if (abs(weights - before) <= 1e-6 * abs(before)).all():
             break
     weights = weights[..., None]
     return np.concatenate([free[..., :1] - free[..., 1:] @ weights, weights], axis=1)

@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsemill.functions.measures import named
-from pulsemill.operators.combine import columns_except, with_group_figures
+from pulsemill.operators.combine import side_by_side, union_all, with_group_figures
 from pulsemill.operators.ranking import QUARTILES, exact_quantiles, tally
-from pulsemill.runtime import materialize, run_concurrently
+from pulsemill.runtime import map_concurrently, materialize, run_concurrently
 
-# Columns of all types are profiled together. Each value is kept exactly, in the slot of its type.
-_SLOTS = {"whole": "bigint", "real": "double", "text": "string"}
+_BY_COLUMN = ["position"]
 
 _COUNTS = {
     "filled_count": "sum(if(is_filled, frequency, 0))",
     "missing_count": "sum(if(is_filled, 0, frequency))",
     "distinct_count": "count_if(is_filled)",
-    "duplicate_count": "sum(frequency) - count(*)",
+    "duplicate_count": "sum(frequency - 1)",
 }
 _SIGN_COUNTS = {
     "zero_count": "sum(if(number = 0, frequency, 0))",
     "negative_count": "sum(if(number < 0, frequency, 0))",
 }
+_TOP = {"top_value": "min_by(text, struct(-frequency, text))", "top_count": "max(frequency)"}
 
 
 def count_values(df: DataFrame) -> DataFrame:
@@ -39,96 +39,71 @@ def count_values(df: DataFrame) -> DataFrame:
 def profile_table(df: DataFrame) -> DataFrame:
     """`count_values`, plus moments and exact quartiles of numbers and the most frequent text."""
     spark = df.sparkSession
-    values, repeats = run_concurrently(
-        spark,
-        lambda: materialize(_value_frequencies(df)),
-        lambda: materialize(_duplicate_rows(df)),
+    values, repeats = map_concurrently(
+        spark, materialize, [_value_frequencies(df), _duplicate_rows(df)]
     )
     numbers = values.where("number IS NOT NULL")
     moments, quartiles = run_concurrently(
         spark,
         lambda: _moments(numbers),
-        lambda: exact_quantiles(numbers, "number", QUARTILES, ["position"]),
+        lambda: exact_quantiles(numbers, "number", QUARTILES, _BY_COLUMN),
     )
     counts = _counts(df, values, repeats)
-    profile = (
-        counts.join(moments, "position", "left")
-        .join(quartiles, "position", "left")
-        .join(_top_values(values.where(_has_type(df, T.StringType))), "position", "left")
-    )
-    return profile.select(
-        *columns_except(counts, "position"),
-        *("mean_value", "std_value", "min_value", *QUARTILES, "max_value"),
-        *("top_value", "top_count"),
-    )
-
-
-def _has_type(df: DataFrame, kind: type) -> Column:
-    positions = [at for at, field in enumerate(df.schema) if isinstance(field.dataType, kind)]
-    return F.col("position").isin(positions)
+    tops = values.where("text IS NOT NULL").groupBy(*_BY_COLUMN).agg(*named(_TOP))
+    statistics = ["mean_value", "std_value", "min_value", *QUARTILES, "max_value", *_TOP]
+    profile = side_by_side(counts, moments, quartiles, tops, by=_BY_COLUMN)
+    return profile.select(*counts.columns, *statistics).drop("position")
 
 
 def _by_position(df: DataFrame) -> DataFrame:
+    """The table with names that need no quoting and clash with nothing."""
     return df.toDF(*(f"c{position}" for position in range(len(df.columns))))
 
 
 def _duplicate_rows(df: DataFrame) -> DataFrame:
-    rows = _by_position(df)
-    return tally(rows, rows.columns).selectExpr("coalesce(sum(frequency - 1), 0) AS duplicate_rows")
+    distinct_rows = tally(_by_position(df).selectExpr("struct(*) AS row"), ["row"])
+    return distinct_rows.selectExpr("coalesce(sum(frequency - 1), 0) AS duplicate_rows")
 
 
 def _value_frequencies(df: DataFrame) -> DataFrame:
-    cells = []
-    for position, field in enumerate(df.schema):
-        slot, value = _slot_of(f"c{position}", field.dataType)
-        slots = (f"{kind}({value if name == slot else 'NULL'})" for name, kind in _SLOTS.items())
-        cells.append(f"{position}, {', '.join(slots)}")
-    long = _by_position(df).selectExpr(
-        f"stack({len(cells)}, {', '.join(cells)}) AS (position, {', '.join(_SLOTS)})"
-    )
-    number = F.when(_has_type(df, T.NumericType), F.expr("coalesce(real, whole, double(text))"))
-    return tally(long, long.columns).select(
-        "position",
-        "text",
-        "frequency",
-        number.alias("number"),
-        F.expr("whole IS NOT NULL OR real IS NOT NULL OR text IS NOT NULL AS is_filled"),
-    )
+    """Each column is counted in its own type, by a scan that reads that column alone."""
+    rows = _by_position(df)
 
+    def frequencies(position: int, data_type: T.DataType) -> DataFrame:
+        value = f"c{position}"
+        return tally(rows, [value]).selectExpr(
+            f"{position} AS position",
+            f"{value} IS NOT NULL AS is_filled",
+            f"double({value if isinstance(data_type, T.NumericType) else 'NULL'}) AS number",
+            f"string({value if isinstance(data_type, T.StringType) else 'NULL'}) AS text",
+            "frequency",
+        )
 
-def _slot_of(column: str, data_type: T.DataType) -> tuple[str, str]:
-    if isinstance(data_type, T.IntegralType):
-        return "whole", column
-    if isinstance(data_type, T.TimestampType):
-        return "whole", f"unix_micros({column})"
-    if isinstance(data_type, T.FloatType | T.DoubleType):
-        return "real", column
-    return "text", column
+    return union_all(frequencies(at, field.dataType) for at, field in enumerate(df.schema))
 
 
 def _counts(df: DataFrame, values: DataFrame, repeats: DataFrame) -> DataFrame:
-    names = df.sparkSession.range(0, len(df.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("position"),
-        F.get(F.lit(df.columns), F.col("id").cast("int")).alias("column_name"),
-    )
-    counts = values.groupBy("position").agg(*named(_COUNTS | _SIGN_COUNTS))
-    is_number = _has_type(df, T.NumericType)
-    return (
-        names.join(counts, "position", "left")
-        .fillna(0)
-        .select(
-            *names.columns,
-            *_COUNTS,
-            repeats.scalar().alias("duplicate_rows"),
-            *(F.when(is_number, F.col(name)).alias(name) for name in _SIGN_COUNTS),
-        )
+    # These rows count nothing, but give every column of an empty table its line.
+    positions = df.sparkSession.range(0, len(df.columns), numPartitions=1).toDF("position")
+    counts = union_all([values, positions]).groupBy(*_BY_COLUMN).agg(*named(_COUNTS | _SIGN_COUNTS))
+    return counts.fillna(0).select(
+        "position",
+        F.get(F.lit(df.columns), F.col("position").cast("int")).alias("column_name"),
+        *_COUNTS,
+        repeats.scalar().alias("duplicate_rows"),
+        *(F.when(_is_numeric(df), F.col(name)).alias(name) for name in _SIGN_COUNTS),
     )
 
 
+def _is_numeric(df: DataFrame) -> Column:
+    types = enumerate(field.dataType for field in df.schema)
+    return F.col("position").isin([at for at, kind in types if isinstance(kind, T.NumericType)])
+
+
 def _moments(numbers: DataFrame) -> DataFrame:
     # Two passes, because ids can be huge against their spread.
     mean = "sum(number * frequency) / sum(frequency)"
-    means = numbers.groupBy("position").agg(F.expr(f"{mean} AS mean"))
+    means = numbers.groupBy(*_BY_COLUMN).agg(F.expr(f"{mean} AS mean"))
     squares = "sum(frequency * pow(number - mean, 2))"
     moments = {
         "mean_value": mean,
@@ -136,9 +111,4 @@ def _moments(numbers: DataFrame) -> DataFrame:
         "min_value": "min(number)",
         "max_value": "max(number)",
     }
-    return with_group_figures(numbers, means, ["position"]).groupBy("position").agg(*named(moments))
-
-
-def _top_values(texts: DataFrame) -> DataFrame:
-    top = {"top_value": "min_by(text, struct(-frequency, text))", "top_count": "max(frequency)"}
-    return texts.where("is_filled").groupBy("position").agg(*named(top))
+    return with_group_figures(numbers, means, _BY_COLUMN).groupBy(*_BY_COLUMN).agg(*named(moments))

@@ -16,7 +16,10 @@ from pulsemill.operators.combine import with_group_figures
 from pulsemill.runtime import has_at_most, materialize
 
 # Up to this many rows, sorting a whole group in one task is cheaper than splitting it.
-MAX_WINDOW_ROWS = 500_000
+MAX_WINDOW_ROWS = 250_000
+
+# Beyond this many ranges, each grows instead.
+_MAX_RANGES = 20_000
 
 MEDIAN = {"median": Fraction(1, 2)}
 QUARTILES = {"q25": Fraction(1, 4), "q50": Fraction(1, 2), "q75": Fraction(3, 4)}
@@ -48,8 +51,9 @@ def with_running_count(
     if has_at_most(counts, max_window_rows):
         return _accumulate(counts, by, value, count)
 
+    pieces = min(math.ceil(counts.count() / max_window_rows), _MAX_RANGES)
+    ranges = counts.repartitionByRange(pieces, *by, value)
     # Range borders come from a sample, so they are fixed before the ranges are read twice.
-    ranges = counts.repartitionByRange(math.ceil(counts.count() / max_window_rows), *by, value)
     ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]
     subtotals = ranged.groupBy(*piece).agg(F.sum(count).alias("subtotal"))

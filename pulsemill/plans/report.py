@@ -27,24 +27,17 @@ def daily_report(
     `report_series` behind them, and the sections `report_retention` and `report_sources`.
     """
     store, partition = TableStore(spark, target), f"report_date={run_date}"
-    series, _, _ = store.replace_all(
-        {
-            f"report_series/{partition}": _series(spark, source, run_date),
-            f"report_retention/{partition}": retention_summary(spark, source, run_date),
-            f"report_sources/{partition}": dau_by_source(spark, source, run_date),
-        }
-    )
+    tables = _report_tables(spark, source, run_date)
+    series, _, _ = store.replace_all({f"{name}/{partition}": tables[name] for name in tables})
     return store.replace(f"report_lines/{partition}", report.report_lines(series, run_date))
 
 
 def report_digest(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """All seven sections of the morning report as lines of text, ready to be posted to a chat."""
-    sections = [
-        report.report_lines(_series(spark, source, run_date), run_date),
-        retention_summary(spark, source, run_date),
-        dau_by_source(spark, source, run_date, days=1),
-    ]
-    return report.digest(*map_concurrently(spark, materialize, sections))
+    tables = _report_tables(spark, source, run_date)
+    series, retention, sources = map_concurrently(spark, materialize, tables.values())
+    yesterday = Period.before(run_date, 1).has_date()
+    return report.digest(report.report_lines(series, run_date), retention, sources.where(yesterday))
 
 
 def dau_by_service(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -89,9 +82,7 @@ def cohort_retention_counts(
     spark: SparkSession, source: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Active users of the eight latest complete cohorts on each day of their first week."""
-    activity = _user_dates(spark, source, Period.before(run_date))
-    cohorts = Period.before(run_date - WEEK, REPORTED_COHORTS)
-    return daily_metrics.cohort_retention_counts(activity, cohorts)
+    return _retention_counts(_user_dates(spark, source, Period.before(run_date)), run_date)
 
 
 def retention_pivot(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -101,18 +92,14 @@ def retention_pivot(spark: SparkSession, source: str, run_date: date = RUN_DATE)
 
 def retention_summary(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """Mean, best and worst day-7 retention, and how much of yesterday's audience was returning."""
+    history = _user_dates(spark, source, Period.before(run_date))
     recent = _user_dates(spark, source, Period(run_date - DAY - WEEK, run_date - DAY))
-    return side_by_side(
-        daily_metrics.retention_summary(retention_pivot(spark, source, run_date)),
-        daily_metrics.returning_audience(recent, run_date - DAY),
-    )
+    return _retention_section(history, recent, run_date)
 
 
-def dau_by_source(
-    spark: SparkSession, source: str, run_date: date = RUN_DATE, days: int = 7
-) -> DataFrame:
+def dau_by_source(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """A week of daily active users by traffic source, with shares and the mix of services."""
-    feed, messages = logs.read_logs(spark, source, Period.before(run_date, days))
+    feed, messages = logs.read_logs(spark, source, Period.before(run_date, 7))
     return daily_metrics.source_mix(daily_metrics.dau_by_source(feed, messages))
 
 
@@ -128,15 +115,37 @@ def week_over_week_by_city(
     return timeline.week_over_week(long, Period.before(run_date, 7), [*place, "metric"])
 
 
-def _series(spark: SparkSession, source: str, run_date: date) -> DataFrame:
+def _report_tables(spark: SparkSession, source: str, run_date: date) -> dict[str, DataFrame]:
+    """What the report is made of. All history is read once, for every section that needs it."""
+    history = active_user_days(*logs.read_logs(spark, source, Period.before(run_date)))
+    user_days = materialize(daily_metrics.condense_history(history, _cohorts(run_date).first))
+    new_users = daily_metrics.new_users_daily(user_days).drop("both_first_time_users")
     sections = {
-        "dau": dau_by_service(spark, source, run_date),
-        "new_users": new_users_daily(spark, source, run_date).drop("both_first_time_users"),
+        "dau": report.two_weeks(daily_metrics.dau_by_service(user_days), run_date),
+        "new_users": report.two_weeks(new_users, run_date),
         "activity": activity_daily(spark, source, run_date),
         "feed": feed_per_user(spark, source, run_date),
         "messenger": messenger_daily(spark, source, run_date),
     }
-    return report.report_series(sections)
+    return {
+        "report_series": report.report_series(sections),
+        "report_retention": _retention_section(user_days, user_days, run_date),
+        "report_sources": dau_by_source(spark, source, run_date),
+    }
+
+
+def _cohorts(run_date: date) -> Period:
+    return Period.before(run_date - WEEK, REPORTED_COHORTS)
+
+
+def _retention_counts(history: DataFrame, run_date: date) -> DataFrame:
+    return daily_metrics.cohort_retention_counts(history, _cohorts(run_date))
+
+
+def _retention_section(history: DataFrame, recent: DataFrame, run_date: date) -> DataFrame:
+    pivot = daily_metrics.retention_pivot(_retention_counts(history, run_date))
+    returning = daily_metrics.returning_audience(recent, run_date - DAY)
+    return side_by_side(daily_metrics.retention_summary(pivot), returning)
 
 
 def _user_dates(spark: SparkSession, source: str, period: Period) -> DataFrame:

@@ -14,7 +14,7 @@ from pulsemill.operators.combine import stack
 from pulsemill.runtime import map_concurrently, materialize
 from pulsemill.sources import logs
 from pulsemill.sources.schemas import DIM_USERS, PROFILE
-from pulsemill.sources.validation import conform, validate_table
+from pulsemill.sources.validation import ValidationError, conform, validate_table
 from pulsemill.sources.warehouse import SCHEMAS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -45,13 +45,18 @@ def warehouse_backfill(
 
 
 def warehouse_daily_load(
-    spark: SparkSession, source: str, target: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    strict: bool = False,
 ) -> DataFrame:
     """Load yesterday into the warehouse at `target`, validating each table on its own.
 
     A table whose extract fails validation stays as it was and holds up no other; the reason is
-    logged and kept in the `load_log` table. A table that has never been backfilled first gets the
-    days before yesterday. Running the same date again leaves the same rows.
+    logged and kept in the `load_log` table, and with `strict` the job then ends in an error. A
+    table that has never been backfilled first gets the days before yesterday. Running the same
+    date again leaves the same rows.
     """
     warehouse = Warehouse(spark, target)
     _load_missing_history(warehouse, _extract(spark, source, Period.before(run_date - DAY)))
@@ -60,8 +65,11 @@ def warehouse_daily_load(
     outcomes = map_concurrently(
         spark, lambda name: _load_extract(warehouse, name, extracts[name]), extracts
     )
-    log = stack("table_name", dict(zip(extracts, outcomes)))
-    return warehouse.replace(f"load_log/run_date={run_date}", log).drop("reason")
+    lines = stack("table_name", dict(zip(extracts, outcomes)))
+    log = warehouse.replace(f"load_log/run_date={run_date}", lines)
+    if strict and not log.where("status = 'failed'").isEmpty():
+        raise ValidationError(f"some tables were not loaded; see {warehouse.path('load_log')}")
+    return log.drop("reason")
 
 
 def fact_daily_feed(

@@ -1,7 +1,7 @@
 """The command line."""
 
 import inspect
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -31,6 +31,12 @@ def test_options_take_their_types_from_the_job():
     assert rules == {"users_feed": AlertRule(threshold=4.5, window=14)}
 
 
+def test_the_present_is_the_default_time():
+    before = datetime.now(UTC)
+    assert before <= parse("alert_run", "in").now <= datetime.now(UTC)
+    assert before.date() <= parse("daily_report", "in").run_date <= datetime.now(UTC).date()
+
+
 @pytest.mark.parametrize("rules", ['{"clicks": {}}', '{"views": {"window": 0}}', "views"])
 def test_bad_rules_are_refused(rules):
     with pytest.raises(SystemExit):

@@ -11,6 +11,7 @@ from pulsemill.operators import dimensions, facts, marts
 from pulsemill.plans import dashboard_sql, warehouse_sql
 from pulsemill.plans import warehouse as jobs
 from pulsemill.sources import logs
+from pulsemill.sources.validation import ValidationError
 from pulsemill.sources.warehouse import FACT_KEYS, Warehouse
 from tests.building import awkward_tables, deliver, like, message, view
 from tests.comparing import assert_same_rows, keyed, only_row, run_sql
@@ -139,7 +140,8 @@ def test_an_empty_extract_fails_alone_and_says_why(spark, tmp_path, target):
         feed_actions=[view(1, "2025-09-08")],
         message_actions=[message(2, 3, "2025-09-07")],
     )
-    jobs.warehouse_daily_load(spark, source, target)
+    with pytest.raises(ValidationError, match="some tables were not loaded"):
+        jobs.warehouse_daily_load(spark, source, target, strict=True)
     log = keyed(spark.read.parquet(f"{target}/load_log"), "table_name")
     outcomes = {key: (row["status"], row["reason"], row["rows_after"]) for key, row in log.items()}
     assert outcomes == {
