@@ -17,7 +17,7 @@ from pulsemill.runtime import map_concurrently
 from pulsemill.sources import schemas
 from pulsemill.sources.store import TableStore
 from pulsemill.sources.warehouse import Warehouse
-from pulsemill.streaming import sinks
+from pulsemill.streaming import sinks, users
 from pulsemill.streaming.runner import Pace, run_streams, stream_feed, stream_messages
 
 # Spark cannot prune columns across a batch handler, so each stream selects its own up front.
@@ -82,13 +82,22 @@ def stream_warehouse(
 
 
 def stream_dim_users(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    merge_every: int = 16,
 ) -> DataFrame:
-    """Keep every user's latest attributes and `last_seen` time current in `live_users`."""
+    """Keep every user's latest attributes and `last_seen` time current in `live_users`.
+
+    The table is rewritten every `merge_every` batches and at the end of a run. In between,
+    `streaming.users.current_users` also sees the batches that are waiting.
+    """
     store = TableStore(spark, target)
     events = _events(spark, source, pace).select("user_id", "time", *schemas.USER_ATTRIBUTES)
-    run_streams(store, pace, users=(events, lambda rows, _: sinks.upsert_live_users(store, rows)))
-    return store.latest("live_users", schemas.LIVE_USERS)
+    handle_batch = partial(users.take_in_users, store, merge_every=merge_every)
+    run_streams(store, pace, live_users=(events, handle_batch))
+    return users.merge_waiting_users(store)
 
 
 def _events(spark: SparkSession, source: str, pace: Pace) -> DataFrame:

@@ -74,10 +74,11 @@ def _paced_feed(key: str, delay_key: str) -> str:
     """Feed rows with the `gap` since that key's last such action, and the `delay` to a like."""
     return f"""
     SELECT *,
-        epoch(time) - epoch(lag(time) OVER (PARTITION BY date, {key}, action ORDER BY time)) AS gap,
-        epoch(min(time) FILTER (action = 'like') OVER (PARTITION BY date, {delay_key}))
-            - epoch(min(time) FILTER (action = 'view') OVER (PARTITION BY date, {delay_key}))
-            AS delay
+        epoch(time - lag(time) OVER (PARTITION BY date, {key}, action ORDER BY time)) AS gap,
+        epoch(
+            min(time) FILTER (action = 'like') OVER (PARTITION BY date, {delay_key})
+                - min(time) FILTER (action = 'view') OVER (PARTITION BY date, {delay_key})
+        ) AS delay
     FROM feed"""
 
 
@@ -119,7 +120,7 @@ def _message_side(side: str, owner: str, peer: str) -> str:
         avg(gap) AS avg_time_between_messages_{side}
     FROM (
         SELECT date, time, {owner} AS owner, {peer} AS peer,
-            epoch(time) - epoch(lag(time) OVER (PARTITION BY date, {owner} ORDER BY time)) AS gap
+            epoch(time - lag(time) OVER (PARTITION BY date, {owner} ORDER BY time)) AS gap
         FROM messages
     )
     GROUP BY date, owner"""

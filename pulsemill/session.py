@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_THROUGHPUT_FLAGS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master `spark-submit` names; `settings` win over the defaults."""
@@ -32,7 +34,7 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms4g",
+        "spark.driver.extraJavaOptions": f"-Xms{memory} {_THROUGHPUT_FLAGS}",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
         # Use all cores even for a few megabytes.

@@ -33,7 +33,7 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def read_partitions(
-        self, name: str, schema: StructType, column: str, values: Iterable[date]
+        self, name: str, schema: StructType, column: str, values: Iterable[date | int]
     ) -> DataFrame:
         """Some existing partitions of a table, without listing the others."""
         folders = [self.path(f"{name}/{column}={value}") for value in values]
@@ -77,7 +77,7 @@ class TableStore:
         A snapshot counts only once it is marked complete. So `df` may read the previous one, and
         that one stays current if the write stops half way. Older snapshots are kept.
         """
-        number = max(self._snapshot_numbers(name), default=0) + 1
+        number = max(self.numbered(name, "snapshot"), default=0) + 1
         snapshot = f"{name}/snapshot={number}"
         df.write.parquet(self.path(snapshot), mode="errorifexists")
         self.mark_complete(snapshot)
@@ -85,7 +85,7 @@ class TableStore:
 
     def latest(self, name: str, schema: StructType) -> DataFrame:
         """The newest complete snapshot of a table; empty before the first."""
-        for number in sorted(self._snapshot_numbers(name), reverse=True):
+        for number in self.numbered(name, "snapshot"):
             if self.is_complete(f"{name}/snapshot={number}"):
                 return self.read(f"{name}/snapshot={number}", schema)
         return self._empty(schema)
@@ -99,11 +99,12 @@ class TableStore:
         """Whether `mark_complete` was reached for a folder."""
         return self._exists(f"{name}/{_COMPLETE}")
 
-    def _snapshot_numbers(self, name: str) -> list[int]:
+    def numbered(self, name: str, label: str) -> list[int]:
+        """The numbers of a table's sub-folders `<label>=<number>`, greatest first."""
         file_system, folder = self._locate(name)
         entries = file_system.listStatus(folder) if file_system.exists(folder) else []
         parts = (entry.getPath().getName().partition("=") for entry in entries)
-        return [int(number) for key, _, number in parts if key == "snapshot"]
+        return sorted((int(number) for key, _, number in parts if key == label), reverse=True)
 
     def _exists(self, name: str) -> bool:
         file_system, path = self._locate(name)

@@ -39,7 +39,8 @@ def stream_messages(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would pass over a new file whose modification time is over a week old.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # A file stream takes a folder or a pattern. As a pattern, the path may also be a single file.

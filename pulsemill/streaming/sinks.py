@@ -1,4 +1,4 @@
-"""What a micro-batch does to the stored tables.
+"""What a micro-batch does to the stored facts, slot metrics and alerts.
 
 Exact distinct counts cannot be updated from totals alone. So each batch is reduced to mergeable
 parts, which are stored under their week and batch number, and the dates it touches are restated
@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from pulsemill.functions.dates import DAY, utc_date, week_start
 from pulsemill.operators import anomalies, facts, slots
 from pulsemill.operators.anomalies import IS_ALERT, AlertRules
-from pulsemill.operators.events import latest_row
 from pulsemill.runtime import run_concurrently
 from pulsemill.sources import schemas
-from pulsemill.sources.schemas import USER_ATTRIBUTES
 from pulsemill.sources.store import TableStore
 from pulsemill.sources.warehouse import Warehouse
 
@@ -58,20 +56,6 @@ def revise_alerts(store: TableStore, rules: AlertRules) -> None:
     store.replace("alerts", alerts.select(*schemas.SLOT_ALERTS.names))
 
 
-def upsert_live_users(store: TableStore, events: DataFrame) -> None:
-    """Merge a batch of `both_logs` into `live_users`.
-
-    A stored user competes with the batch as the log row that it came from. So a late row cannot
-    overwrite newer attributes, and merging a batch twice is the same as merging it once.
-    """
-    stored = store.latest("live_users", schemas.LIVE_USERS).withColumnRenamed("last_seen", "time")
-    rows = events.unionByName(stored, allowMissingColumns=True)
-    users = latest_row(rows, ["user_id"], USER_ATTRIBUTES).withColumns(
-        {"last_seen": F.col("time"), "version": F.date_add(utc_date(), 1)}
-    )
-    store.publish("live_users", users.select(*schemas.LIVE_USERS.names))
-
-
 def _store_parts(
     store: TableStore, name: str, batch: DataFrame, parts: DataFrame, batch_id: int
 ) -> tuple[list[date], DataFrame]:

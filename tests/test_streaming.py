@@ -1,5 +1,8 @@
 """Streams end up with the batch result, however the rows are cut, ordered and replayed."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -11,8 +14,10 @@ from pulsemill.operators.anomalies import DEFAULT_RULES, AlertRule
 from pulsemill.operators.events import both_logs
 from pulsemill.plans import streams, streams_sql, warehouse_sql
 from pulsemill.sources import logs
+from pulsemill.sources.schemas import LIVE_USERS, SLOT_METRICS
+from pulsemill.sources.store import TableStore
 from pulsemill.sources.warehouse import FACT_KEYS, Warehouse
-from pulsemill.streaming import sinks
+from pulsemill.streaming import sinks, users
 from pulsemill.streaming.runner import Pace, stream_feed, stream_messages
 from pulsemill.streaming.watermarked import closed_slot_metrics
 from tests.building import awkward_tables, deliver, message, view
@@ -22,10 +27,10 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 # Each job, and the last thing it does with a micro-batch.
 LAST_STEPS = {
-    "stream_slot_metrics": "restate_slot_metrics",
-    "stream_alerts": "revise_alerts",
-    "stream_warehouse": "restate_feed_facts",
-    "stream_dim_users": "upsert_live_users",
+    "stream_slot_metrics": sinks.restate_slot_metrics,
+    "stream_alerts": sinks.revise_alerts,
+    "stream_warehouse": sinks.restate_feed_facts,
+    "stream_dim_users": users.take_in_users,
 }
 
 
@@ -45,7 +50,7 @@ def deliveries():
 
 @pytest.mark.parametrize("name", LAST_STEPS)
 def test_batches_late_rows_and_a_replay_change_nothing(spark, tmp_path, target, monkeypatch, name):
-    job, folder = getattr(streams, name), tmp_path / "source"
+    job, step, folder = getattr(streams, name), LAST_STEPS[name], tmp_path / "source"
     older, newer, late = deliveries()
     source = deliver(folder, **older)
     job(spark, source, target)
@@ -53,12 +58,12 @@ def test_batches_late_rows_and_a_replay_change_nothing(spark, tmp_path, target,
     deliver(folder)
     deliver(folder, **late)
 
-    def stop_before_commit(*arguments, step=getattr(sinks, LAST_STEPS[name])):
-        step(*arguments)
+    def stop_before_commit(*arguments, **options):
+        step(*arguments, **options)
         raise ConnectionError("stopped")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(sinks, LAST_STEPS[name], stop_before_commit)
+        patched.setattr(f"{step.__module__}.{step.__name__}", stop_before_commit)
         job(spark, source, target, FILE_BY_FILE)
     assert not spark.streams.active
 
@@ -82,6 +87,52 @@ def test_late_rows_withdraw_a_false_alert(spark, tmp_path, target):
     assert streams.stream_alerts(spark, source, target, rules=rules).isEmpty()
 
 
+def test_waiting_users_are_visible_and_merged_once(spark, make_logs, target):
+    store = TableStore(spark, target)
+    batches = [
+        [view(1, "2025-08-01", city="Mill")],
+        [view(1, "2025-08-03", city="Ford"), view(2, "2025-08-03")],
+        [view(1, "2025-08-02", city="Late")],
+    ]
+    for batch_id, rows in enumerate(batches):
+        users.take_in_users(store, make_logs(rows)[0], batch_id, merge_every=3)
+
+    def cities(table):
+        return dict(table.select("user_id", "city").collect())
+
+    assert cities(store.latest("live_users", LIVE_USERS)) == {1: "Mill"}
+    assert cities(users.current_users(store)) == {1: "Ford", 2: "Harbour"}
+    users.take_in_users(store, make_logs([view(3, "2025-08-04")])[0], 3, merge_every=3)
+    assert cities(users.merge_waiting_users(store)) == {1: "Ford", 2: "Harbour", 3: "Harbour"}
+    assert store.numbered("live_users", "snapshot") == [2, 1]
+
+
+def test_a_running_stream_picks_up_files_however_old_they_look(spark, tmp_path, target):
+    folder, store = tmp_path / "source", TableStore(spark, target)
+    source = deliver(folder, feed_actions=[view(1, "2025-08-01")])
+    deliver(tmp_path / "archive", feed_actions=[view(2, "2025-08-02")])
+    (archived,) = (tmp_path / "archive" / "feed_actions.parquet").iterdir()
+    os.utime(archived, (0, 0))
+
+    def wait_for_slots(count):
+        deadline = time.monotonic() + 120
+        while store.latest("slot_metrics", SLOT_METRICS).count() < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.stream_slot_metrics, spark, source, target, Pace("1 second"))
+        try:
+            wait_for_slots(1)
+            (folder / "feed_actions.parquet" / "restored.parquet").hardlink_to(archived)
+            wait_for_slots(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_logs_in_date_folders_can_be_streamed(spark, make_logs, tmp_path):
     rows = make_logs([view(1, "2025-08-01"), view(2, "2025-08-02")], [message(3, 1, "2025-08-02")])
     for name, log in zip((logs.FEED, logs.MESSAGES), rows):
