@@ -120,4 +120,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if output:
         result.write.parquet(output, mode="errorifexists")
         result = spark.read.parquet(output)
-    result.show(shown, truncate=60)
+    result.show(shown, truncate=False)

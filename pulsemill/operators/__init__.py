@@ -1 +1,5 @@
-"""DataFrame-in, DataFrame-out analytics. No operator knows a path or a clock."""
+"""DataFrame-in, DataFrame-out analytics. No operator knows a path or a clock.
+
+Column names that are passed as arguments become part of SQL expressions, so they must be plain
+identifiers. An operator that needs an intermediate result twice computes it when it is called.
+"""

@@ -48,8 +48,7 @@ def assign_groups(
 def arm_events(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     """The feed rows of each experiment's two groups and days, with `arm` and `date` added.
 
-    Spark knows the size of the experiment list from its files and broadcasts it while it is small,
-    so the log is not shuffled here.
+    There are few groups to shuffle by, so broadcast `experiments` once its size is checked.
     """
     arms = experiments.selectExpr(
         "experiment",

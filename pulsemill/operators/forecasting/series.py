@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.dates import Period, iso_weekday, utc_date
 from pulsemill.operators.events import both_logs
 from pulsemill.operators.timeline import fill_date_gaps, to_long, with_anchor_row
+from pulsemill.sources.schemas import USER_ATTRIBUTES
 
 SERIES = ("metric", "segment")
 OVERALL = "all"
@@ -20,6 +21,8 @@ def daily_load(feed: DataFrame, messages: DataFrame, period: Period, dimension:
     Segments are named 'all' and like 'city=Name'. Each service's users are counted separately and
     added, because someone who uses both loads both.
     """
+    if dimension not in USER_ATTRIBUTES:
+        raise ValueError(f"cannot segment by {dimension}; choose from {', '.join(USER_ATTRIBUTES)}")
     events = both_logs(feed, messages).where(period.has_time()).select("*", utc_date())
     visit = ["date", "is_feed", "user_id"]
     visits = events.groupingSets([[*visit, dimension], visit], *visit, dimension).agg(
@@ -45,7 +48,8 @@ def with_events(load: DataFrame, special_days: DataFrame, period: Period) -> Dat
         .groupBy("date")
         .agg(F.expr("sort_array(collect_set(kind)) AS events"))
     )
-    marked = load.join(covered, "date", "left")
+    # At most one row per day of the period.
+    marked = load.join(F.broadcast(covered), "date", "left")
     return marked.selectExpr(*load.columns, "coalesce(events, array()) AS events")
 
 

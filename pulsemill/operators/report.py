@@ -13,9 +13,17 @@ from pulsemill.operators.daily_metrics import SERVICE_MIXES
 from pulsemill.operators.timeline import fill_date_gaps, to_long, week_over_week
 
 REPORT_DAYS = 14
+SECTIONS = ("dau", "new_users", "activity", "retention", "feed", "messenger", "sources")
 
 _DAY_COLUMNS = ("date", "week_status")
 _SHOWN_AS_PERCENT = ("ctr", "ctr_per_user")
+_RATES = (
+    "posts_per_user",
+    "views_per_user",
+    "likes_per_user",
+    "sender_to_receiver_ratio",
+    "messages_per_sender",
+)
 
 
 def two_weeks(daily: DataFrame, run_date: date) -> DataFrame:
@@ -61,7 +69,7 @@ def report_lines(series: DataFrame, run_date: date) -> DataFrame:
 
 
 def digest(lines: DataFrame, retention: DataFrame, sources: DataFrame) -> DataFrame:
-    """A line of `text` per `section` and `item`.
+    """A line of `text` per `section` and `item`, in reading order.
 
     It takes the `report_lines`, the one-row retention summary, and one day's mix of sources.
     """
@@ -73,6 +81,8 @@ def digest(lines: DataFrame, retention: DataFrame, sources: DataFrame) -> DataFr
         began = F.date_format(f"{which}_cohort", "' ('MMM dd')'")
         return F.concat_ws("", percent(f"{which}_retention"), began)
 
+    as_rate = F.when(F.col("metric").isin(*_RATES), number_text("%.2f", F.col("value")))
+    shown = as_rate.otherwise(F.col("value_text"))
     change = F.when(F.col("wow").isNotNull(), F.concat(change_text(F.col("wow")), F.lit(" WoW")))
     retention_texts = {
         "mean_retention": percent("mean_retention"),
@@ -91,11 +101,12 @@ def digest(lines: DataFrame, retention: DataFrame, sources: DataFrame) -> DataFr
     )
     retention_lines = to_long(retention.withColumns(retention_texts), [], retention_texts, "string")
     parts = (
-        lines.select("section", "metric", F.concat_ws(", ", "value_text", change)),
+        lines.select("section", "metric", F.concat_ws(", ", shown, change)),
         retention_lines.select(F.lit("retention"), "metric", "value"),
         sources.select(F.lit("sources"), "source", source_text),
     )
-    return union_all(part.toDF("section", "item", "text") for part in parts)
+    texts = union_all(part.toDF("section", "item", "text") for part in parts)
+    return texts.orderBy(F.array_position(F.lit(list(SECTIONS)), F.col("section")), "item")
 
 
 def _long(weeks: DataFrame) -> DataFrame:

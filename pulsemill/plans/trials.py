@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import DAY, Period
 from pulsemill.functions.measures import ctr_or_zero
+from pulsemill.operators.combine import MAX_BROADCAST_ROWS
 from pulsemill.operators.experiments import units, variance_reduction
 from pulsemill.operators.ranking import tally
 from pulsemill.sources import logs
@@ -21,10 +22,13 @@ class Trials:
     def __init__(self, spark: SparkSession, source: str, phase: str | None = None) -> None:
         self._spark, self._source = spark, source
         self.listed = logs.read_experiments(spark, source, phase)
+        size, first, last = self.listed.selectExpr(
+            "count(*)", "min(start_date)", "max(greatest(start_date, end_date))"
+        ).first()
         # Dates in a join condition cannot prune the scan of the log, but these two literals do.
-        dates = self.listed.selectExpr("min(start_date)", "max(greatest(start_date, end_date))")
-        self._span = Period(*dates.first())
-        self.events = units.arm_events(self.feed_since(self._span.first), self.listed)
+        self._span = Period(first, last)
+        self._lookup = F.broadcast(self.listed) if size <= MAX_BROADCAST_ROWS else self.listed
+        self.events = units.arm_events(self.feed_since(first), self._lookup)
 
     def feed_since(self, first: date | None) -> DataFrame:
         """All groups' rows from that day, or from the beginning, to the last experiment's end."""
@@ -42,7 +46,7 @@ class Trials:
         """Each unit's CTR in the week before its experiment."""
         first = self._span.first and self._span.first - variance_reduction.HISTORY_DAYS * DAY
         history = self.feed_since(first)
-        return variance_reduction.pre_period_covariate(self.events, history, self.listed)
+        return variance_reduction.pre_period_covariate(self.events, history, self._lookup)
 
     def complete(self, results: DataFrame, **values: list[str]) -> DataFrame:
         """Add rows, with counts of 0 and otherwise null, for experiments that have no units.

@@ -14,8 +14,15 @@ from tests.building import awkward_tables, deliver
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session far from UTC, since no result may depend on the session's time zone."""
-    settings = local_settings(8) | {"spark.sql.session.timeZone": "Pacific/Marquesas"}
+    """A session that hides no fault.
+
+    It is far from UTC, since no result may depend on the time zone. And it broadcasts nothing of
+    its own accord, so that small test tables get the plans of large ones.
+    """
+    settings = local_settings(8) | {
+        "spark.sql.session.timeZone": "Pacific/Marquesas",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     session = build_session("pulsemill tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -115,6 +115,7 @@ def test_the_digest_puts_all_seven_sections_into_words(spark, three_users):
     assert len({section for section, _ in texts}) == 7
     assert texts["dau", "total_dau"] == "2, +100.0% WoW"
     assert texts["activity", "ctr"] == "33.3%"
+    assert texts["feed", "views_per_user"] == "1.50, +50.0% WoW"
     assert texts["retention", "best_cohort"] == "100.0% (Sep 01)"
     assert texts["retention", "returning_share"] == "50.0%"
     assert texts["sources", "organic"] == (
