@@ -1,7 +1,7 @@
 """Acquisition cohorts, and how a campaign's cohort compares with earlier ones.
 
-The log is always reduced to user-days before it meets the cohort members, so a very active user
-is no hot join key. Medians run over cohorts, of which there is one per week.
+The log is reduced to user-days, or salted, before it meets the cohort members, so a very active
+user is no hot join key. Medians run over cohorts, of which there is one per week.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import Period, utc_date
 from pulsemill.functions.measures import ctr, named, sums, views_and_likes
-from pulsemill.operators.combine import columns_except
+from pulsemill.operators.combine import columns_except, salted_join
 from pulsemill.operators.events import both_logs, earliest_row, service_name
 from pulsemill.operators.segments import SEGMENT, by_segment, largest_segments, with_demographics
 from pulsemill.runtime import materialize
@@ -95,9 +95,8 @@ def first_day_user_metrics(feed: DataFrame, campaign: Campaign) -> DataFrame:
 
 def first_day_comparison(feed: DataFrame, campaign: Campaign) -> DataFrame:
     """The target cohort's first day beside the median first day of the previous cohorts."""
-    first_days = _cohort_day_contacts(feed, campaign).join(
-        cohort_members(feed, campaign), ["user_id", "cohort"], "left_semi"
-    )
+    contacts, members = _cohort_day_contacts(feed, campaign), cohort_members(feed, campaign)
+    first_days = salted_join(contacts, members, ["user_id", "cohort"], "post_id", "left_semi")
     totals = first_days.groupBy("cohort").agg(
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("post_id").alias("posts"),

@@ -12,6 +12,8 @@ from pulsemill.runtime import has_at_most, materialize
 # Per-group figures are a few numbers wide, so this many rows are some megabytes.
 MAX_BROADCAST_ROWS = 100_000
 
+_SALTS = 1_024
+
 
 def columns_except(df: DataFrame, *names: str) -> list[str]:
     """The other columns of a table, in order."""
@@ -55,3 +57,18 @@ def with_group_figures(
     if has_at_most(figures, max_broadcast_rows):
         figures = F.broadcast(figures)
     return rows.selectExpr("*", group).join(figures, "_group", "left").drop("_group")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str
+) -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a `lookup` that has one row per key.
+
+    A key's rows are spread over many tasks by the hash of `spread_by`. Its lookup row is copied
+    only to the salts that occur, so ordinary keys are hardly multiplied. `how` is 'inner', 'left'
+    or 'left_semi'.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {_SALTS}) AS _salt")
+    piece = [*keys, "_salt"]
+    copies = salted.select(*piece).distinct().join(lookup, list(keys))
+    return salted.join(copies, piece, how).drop("_salt")

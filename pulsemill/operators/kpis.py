@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.dates import Period, utc_date
 from pulsemill.functions.labels import or_unknown
 from pulsemill.functions.measures import IS_VIEW, named
+from pulsemill.operators.combine import salted_join
 from pulsemill.operators.timeline import (
     fill_date_gaps,
     to_long,
@@ -65,7 +66,9 @@ def kpi_app(app_mart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def viewed_posts(feed: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Which posts were viewed on which date; with `users`, also the viewers' attributes."""
     views = feed.where(IS_VIEW).select(utc_date(), "user_id", "post_id")
-    return views if users is None else views.distinct().join(users, "user_id", "left")
+    if users is None:
+        return views
+    return salted_join(views.distinct(), users, ["user_id"], "post_id", "left")
 
 
 def kpi_feed(feed_mart: DataFrame, viewed: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -40,7 +40,8 @@ def new_run_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, so that several readers do not each rerun it."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renamed columns are new to Spark, so it can tell them from their origins in a later join.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def has_at_most(stored: DataFrame, rows: int) -> bool:

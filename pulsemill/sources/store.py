@@ -52,24 +52,10 @@ class TableStore:
         """`replace` several independent tables at once."""
         return map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
-    def replace_partitions(
-        self,
-        name: str,
-        df: DataFrame,
-        partition_by: Sequence[str] = ("date",),
-        sort_by: Sequence[str] = (),
-    ) -> None:
-        """Replace the partitions that `df` has rows for and leave all others as they are.
-
-        Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        """
-        (
-            df.hint("rebalance", *partition_by)
-            .sortWithinPartitions(*partition_by, *sort_by)
-            .write.partitionBy(*partition_by)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(name), mode="overwrite")
-        )
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+        """Replace the partitions that `df` has rows for and leave all others as they are."""
+        writer = df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(name), mode="overwrite")
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write `df` as the table's next snapshot, and return it as stored.

@@ -37,7 +37,10 @@ class Warehouse(TableStore):
         """Check names and types, then store `df`: in a fact as its dates, elsewhere as all."""
         rows = conform(name, df, SCHEMAS[name])
         if name in FACT_KEYS:
-            self.replace_partitions(name, rows, sort_by=FACT_KEYS[name])
+            # Ranges give a quiet date one file and spread a busy one over many tasks.
+            order = ["date", *FACT_KEYS[name]]
+            clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            self.replace_partitions(name, clustered, ["date"])
         elif name == "dim_users":
             self.publish(name, rows)
         else:

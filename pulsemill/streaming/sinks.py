@@ -62,9 +62,10 @@ def _store_parts(
     """Store a batch's parts; return the dates that it touches, and all batches' parts for them."""
     table, layout = f"parts/{name}", ["week_start", "batch"]
     placed = parts.select("*", week_start("date"), F.lit(batch_id).alias("batch"))
+    in_order = placed.sortWithinPartitions(*layout, "date")
     _, days = run_concurrently(
         store.spark,
-        lambda: store.replace_partitions(table, placed, layout, sort_by=["date"]),
+        lambda: store.replace_partitions(table, in_order, layout),
         # At most one row per calendar day.
         batch.select(utc_date()).distinct().collect,
     )

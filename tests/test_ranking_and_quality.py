@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from pulsemill.operators import quality, ranking
-from pulsemill.operators.combine import with_group_figures
-from tests.comparing import keyed
+from pulsemill.operators.combine import salted_join, with_group_figures
+from tests.comparing import assert_same_rows, keyed
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,14 @@ def test_group_figures_are_broadcast_only_while_few(values, groups, limit, hinte
     assert sizes == {(key, len(numbers) + 1) for key, numbers in groups.items()}
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, id % 50) AS user_id", "id % 700 AS post")
+    lookup = spark.range(0, 60, 2).selectExpr("id AS user_id", "-id AS detail")
+    salted = salted_join(rows, lookup, ["user_id"], "post", how)
+    assert_same_rows(salted, rows.join(lookup, "user_id", how))
+
+
 def test_a_profile_is_exact_for_any_type_and_name(spark):
     large = 2**60
     rows = [

@@ -59,8 +59,8 @@ def test_writing_a_date_again_replaces_only_that_date(spark, target):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "date date, n int")
 
-    store.replace_partitions("daily", rows((first, 1), (second, 2), (second, 3)))
-    store.replace_partitions("daily", rows((second, 4)))
+    store.replace_partitions("daily", rows((first, 1), (second, 2), (second, 3)), ["date"])
+    store.replace_partitions("daily", rows((second, 4)), ["date"])
     assert_same_rows(store.read("daily", rows().schema), rows((first, 1), (second, 4)))
 
 
