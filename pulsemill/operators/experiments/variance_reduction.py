@@ -13,7 +13,7 @@ from pulsemill.operators.events import latest_row
 from pulsemill.operators.experiments.significance import variance_check, with_t_test
 from pulsemill.operators.experiments.units import BY_EXPERIMENT, UNIT, experiment_units, per_arm
 from pulsemill.operators.segments import DIMENSIONS, with_demographics
-from pulsemill.runtime import materialize
+from pulsemill.runtime import map_concurrently, materialize
 from pulsemill.sources.schemas import PROFILE
 
 HISTORY_DAYS = 7
@@ -65,12 +65,16 @@ def pre_period_covariate(
     )
     # Structs are equal where both have null, so missing attributes match each other.
     peers = F.struct(*DIMENSIONS).alias("peers")
-    history = materialize(
+    earlier = (
         with_demographics(feed.select("*", utc_date()).join(history_days, "date"))
         .groupBy("start_date", "user_id", *DIMENSIONS)
         .agg(*views_and_likes())
         .select("start_date", "user_id", peers, "views", "likes")
     )
+    latest = with_demographics(latest_row(events, [*UNIT, "start_date"], PROFILE))
+    history, units = map_concurrently(
+        feed.sparkSession, materialize, [earlier, latest.select(*UNIT, "start_date", peers)]
+    )
 
     def ctr_per(key: str, name: str) -> DataFrame:
         totals = history.groupBy("start_date", key).agg(*sums("views", "likes"))
@@ -78,11 +82,7 @@ def pre_period_covariate(
 
     segment_ctr = ctr_per("peers", "segment_ctr")
     overall = segment_ctr.groupBy("start_date").agg(F.avg("segment_ctr").alias("overall_ctr"))
-    units = (
-        with_demographics(latest_row(events, [*UNIT, "start_date"], PROFILE))
-        .select(*UNIT, "start_date", peers)
-        .join(ctr_per("user_id", "user_ctr"), ["start_date", "user_id"], "left")
-    )
+    units = units.join(ctr_per("user_id", "user_ctr"), ["start_date", "user_id"], "left")
     units = with_group_figures(units, segment_ctr, ["start_date", "peers"])
     return with_group_figures(units, overall, ["start_date"]).selectExpr(
         *UNIT,

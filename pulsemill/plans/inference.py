@@ -184,7 +184,8 @@ def post_stratified_mean(spark: SparkSession, source: str, phase: str | None = L
 def cuped_test(spark: SparkSession, source: str, phase: str | None = LIVE) -> DataFrame:
     """Test user CTR after removing what each user's CTR of the week before explains."""
     trials = Trials(spark, source, phase)
-    return trials.complete(_cuped(trials, trials.units()), variant=["per_arm", "pooled"])
+    tests = variance_reduction.cuped_test(_with_history(trials, trials.units()), "ctr", "hist_ctr")
+    return trials.complete(tests, variant=["per_arm", "pooled"])
 
 
 def bootstrap_mean_diff(
@@ -266,13 +267,18 @@ def experiment_test_comparison(
         lambda: materialize(units.bucket_ctr(unit_table)),
     )
 
+    def cuped() -> DataFrame:
+        rates = _with_history(trials, unit_table)
+        adjusted = variance_reduction.cuped_adjust(rates, "ctr", "hist_ctr")
+        return significance.t_test(adjusted.where("variant = 'per_arm'"), "adjusted")
+
     def bucket_ranks() -> DataFrame:
         means = significance.t_test(buckets, "ctr").select("experiment", "mean_diff")
         return significance.mann_whitney(buckets, "ctr").join(means, "experiment")
 
     # Each method's estimate, and how to run it.
     methods = {
-        "cuped": ("mean_diff", lambda: _cuped(trials, unit_table).where("variant = 'per_arm'")),
+        "cuped": ("mean_diff", cuped),
         "welch_ctr": ("mean_diff", lambda: significance.t_test(cells, "ctr")),
         "welch_smoothed_ctr": ("mean_diff", lambda: significance.t_test(cells, "smoothed_ctr")),
         "linearized": ("mean_diff", lambda: significance.linearized_t_test(cells)),
@@ -311,7 +317,7 @@ def _metric_values(cells: DataFrame, metrics: list[str]) -> DataFrame:
     return to_long(units.with_ctr_metrics(cells), ["experiment", "arm", "frequency"], metrics)
 
 
-def _cuped(trials: Trials, unit_table: DataFrame) -> DataFrame:
+def _with_history(trials: Trials, unit_table: DataFrame) -> DataFrame:
+    """Each unit's `ctr` in its experiment and `hist_ctr` before it."""
     paired = unit_table.join(trials.covariates(), list(UNIT))
-    rates = materialize(paired.select("experiment", "arm", ctr_or_zero(), "hist_ctr"))
-    return variance_reduction.cuped_test(rates, "ctr", "hist_ctr")
+    return materialize(paired.select("experiment", "arm", ctr_or_zero(), "hist_ctr"))
