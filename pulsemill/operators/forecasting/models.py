@@ -61,8 +61,8 @@ class Model:
             raise ValueError(f"there is no model family {self.family!r}")
         if self.family != "dlt":
             return
-        if self.trend not in ("linear", "loglinear") or not 0 <= (self.damping or -1) <= 1:
-            raise ValueError(f"{self} needs a linear or loglinear trend and a damping up to 1")
+        if self.trend not in ("linear", "loglinear") or not 0 < (self.damping or 0) <= 1:
+            raise ValueError(f"{self} needs a linear or loglinear trend and a damping in (0, 1]")
         if (self.uses_events or self.uses_audience) != (self.penalty in PENALTIES):
             raise ValueError(f"{self} needs one of {PENALTIES} if and only if it has regressors")
 

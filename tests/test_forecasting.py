@@ -183,6 +183,24 @@ def test_the_forecast_uses_the_top_of_its_leaderboard(spark, source, history, ta
             assert rows.prediction.between(values[-28:].min() / 2, 1.5 * values[-28:].max()).all()
 
 
+def test_the_leaderboard_scores_smoothing_as_a_plain_loop_does(spark, source, history):
+    def fitted(values):
+        return min((smooth(values, step / 20) for step in range(1, 20)), key=lambda fit: fit[0])
+
+    board = forecasts.model_leaderboard(spark, source).toPandas()
+    for key, rows in board.groupby(SERIES):
+        assert sorted(rows["rank"]) == list(range(1, len(rows) + 1))
+        if key[1] != "all":
+            continue
+        values, row = history[key], rows.set_index("model").loc["ets"]
+        assert row.bic == pytest.approx(70 * np.log(fitted(values)[0] / 70) + np.log(70))
+        for window_type, length in (("expanding", 70), ("rolling", 28)):
+            levels = [fitted(values[:end][-length:])[1] for end in range(28, 70, 7)]
+            predicted, actual = np.repeat(levels, 7), values[28:]
+            assert row[f"{window_type}_smape"] == pytest.approx(smape(actual, predicted))
+            assert row[f"{window_type}_mae"] == pytest.approx(abs(actual - predicted).mean())
+
+
 def test_every_model_recovers_a_constant_and_trend_models_a_line(spark):
     series = series_table(spark, {"flat": [40] * 35, "line": 100 + 3 * np.arange(35)})
     predicted = evaluation.forecast_future(series, models.STANDARD_MODELS)

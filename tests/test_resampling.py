@@ -208,6 +208,25 @@ def test_sizing(spark, sample, trials, rng, target):
     assert_same_rows(baseline.select("user_id"), run_sql(sample, earlier))
 
 
+def test_degenerate_experiments_get_nulls_and_not_errors(spark, awkward):
+    def results(job):
+        return keyed(job(spark, awkward, replicates=200), "experiment")
+
+    undefined = {
+        inference.experiment_sizing: "power",
+        inference.bootstrap_mean_diff: "ci_low",
+        inference.bootstrap_ratio_diff: "significant",
+        inference.poisson_bootstrap: "diff_std",
+    }
+    for job, column in undefined.items():
+        rows = results(job)
+        assert rows["ordinary"][column] is not None
+        assert {rows[name][column] for name in ("nobody", "one_arm", "no_control_views")} == {None}
+    permuted = results(inference.permutation_test)
+    assert (permuted["nobody"]["test_users"], permuted["one_arm"]["p_value"]) == (0, None)
+    assert permuted["no_control_views"]["p_value"] == 1
+
+
 def test_centred_arms_without_an_effect_reject_at_the_significance_level(spark, rng):
     table = unit_table(spark, rng.normal(0, 1, 300), rng.normal(2, 1, 300))
     no_effect = spark.createDataFrame([("trial", 0.0)], "experiment string, effect double")
