@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Actions are matched exactly: any other spelling is activity, but neither a view nor a like.
 IS_VIEW = "action = 'view'"
 IS_LIKE = "action = 'like'"
+VIEWS_AND_LIKES = {"views": f"count_if({IS_VIEW})", "likes": f"count_if({IS_LIKE})"}
 
 
 def named(formulas: Mapping[str, str]) -> list[Column]:
@@ -17,7 +18,7 @@ def named(formulas: Mapping[str, str]) -> list[Column]:
 
 def views_and_likes() -> list[Column]:
     """Aggregates that count feed rows as `views` and `likes`."""
-    return named({"views": f"count_if({IS_VIEW})", "likes": f"count_if({IS_LIKE})"})
+    return named(VIEWS_AND_LIKES)
 
 
 def sums(*columns: str) -> list[Column]:

@@ -1,7 +1,7 @@
 """Acquisition cohorts, and how a campaign's cohort compares with earlier ones.
 
-The log is reduced to user-days, or salted, before it meets the cohort members, so a very active
-user is no hot join key. Medians run over cohorts, of which there is one per week.
+The log is reduced to user-days, or salted, before rows are brought together by user, so a very
+active user is no hot key. Medians run over cohorts, of which there is one per week.
 """
 
 from collections.abc import Sequence
@@ -109,9 +109,8 @@ def first_day_comparison(feed: DataFrame, campaign: Campaign) -> DataFrame:
 
 def cohort_matrix(feed: DataFrame, campaign: Campaign, horizon: int) -> DataFrame:
     """Retention and engagement of each compared cohort at lifetimes of 0 to `horizon` days."""
-    user_days = feed.groupBy("user_id", utc_date()).agg(*views_and_likes())
     cells = (
-        _with_lifetime(user_days, cohort_members(feed, campaign), horizon)
+        _member_days(feed, campaign, horizon)
         .groupBy("cohort", "lifetime")
         .agg(F.count("*").alias("users"), *sums("views", "likes"))
     )
@@ -135,9 +134,8 @@ def cohort_comparison(matrix: DataFrame, campaign: Campaign) -> DataFrame:
 
 def rolling_retention(feed: DataFrame, campaign: Campaign, horizon: int = 14) -> DataFrame:
     """The median share of a cohort that is seen at a lifetime or later, within the horizon."""
-    user_days = feed.select("user_id", utc_date()).distinct()
     reaches = (
-        _with_lifetime(user_days, cohort_members(feed, campaign), horizon)
+        _member_days(feed, campaign, horizon)
         .groupBy("user_id", "cohort")
         .agg(F.max("lifetime").alias("reach"))
     )
@@ -153,8 +151,7 @@ def retention_by_segment(
     feed: DataFrame, campaign: Campaign, horizon: int, dimensions: Sequence[str] = ("gender", "os")
 ) -> DataFrame:
     """Median retention within each segment. A row counts in the segment that it names itself."""
-    user_days = with_demographics(feed).select("user_id", utc_date(), *dimensions).distinct()
-    member_days = _with_lifetime(user_days, cohort_members(feed, campaign), horizon)
+    member_days = _member_days(with_demographics(feed), campaign, horizon, dimensions)
     return _segment_retention(by_segment(member_days, dimensions), campaign)
 
 
@@ -188,8 +185,8 @@ def retention_top_segments(
 
     entries = earliest_row(visits.where("time IS NOT NULL"), ["user_id", "dimension"], ["segment"])
     members = _in_compared_cohorts(entries, campaign).join(top, list(SEGMENT), "left_semi")
-    member_days = _with_lifetime(visits.join(top, list(SEGMENT)), members.drop("segment"), horizon)
-    return _segment_retention(member_days, campaign, carried=["segment_users"])
+    kept = visits.join(top, list(SEGMENT)).join(members.drop("segment"), ["user_id", "dimension"])
+    return _segment_retention(_with_lifetime(kept, horizon), campaign, carried=["segment_users"])
 
 
 def _acquiring_rows(feed: DataFrame, campaign: Campaign) -> DataFrame:
@@ -211,12 +208,21 @@ def _cohort_day_contacts(feed: DataFrame, campaign: Campaign) -> DataFrame:
     )
 
 
-def _with_lifetime(user_days: DataFrame, members: DataFrame, horizon: int) -> DataFrame:
-    return (
-        user_days.join(members, columns_except(members, "cohort"))
-        .withColumn("lifetime", F.datediff("date", "cohort"))
-        .where(F.col("lifetime").between(0, horizon))
+def _member_days(
+    feed: DataFrame, campaign: Campaign, horizon: int, attributes: Sequence[str] = ()
+) -> DataFrame:
+    """Views and likes per member, lifetime and `attributes`, in one pass over the feed."""
+    user_days = feed.groupBy("user_id", utc_date(), *attributes).agg(
+        F.bool_or(campaign.is_source()).alias("from_source"), *views_and_likes()
     )
+    cohort = F.expr("min(if(from_source, date, NULL))").over(Window.partitionBy("user_id"))
+    members = user_days.withColumn("cohort", cohort).where(campaign.compares(F.col("cohort")))
+    return _with_lifetime(members, horizon)
+
+
+def _with_lifetime(member_days: DataFrame, horizon: int) -> DataFrame:
+    aged = member_days.withColumn("lifetime", F.datediff("date", "cohort"))
+    return aged.where(F.col("lifetime").between(0, horizon))
 
 
 def _with_cohort_size(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,11 +1,12 @@
 """First steps on the raw logs that many operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import utc_date
+from pulsemill.functions.measures import named, sums
 
 
 def both_logs(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -30,27 +31,34 @@ def active_user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return both_logs(feed, messages).groupBy(utc_date(), "user_id").agg(*services_used())
 
 
-def latest_row(events: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def latest_row(
+    events: DataFrame, keys: Sequence[str], columns: Sequence[str], **totals: str
+) -> DataFrame:
     """Per key, the `time` and `columns` of its latest row.
 
-    Ties go to the greatest of `columns` in turn, null lowest, so row order never matters.
+    Ties go to the greatest of `columns` in turn, null lowest, so row order never matters. `totals`
+    names additive SQL aggregates over all of a key's rows, to be computed in the same pass.
     """
-    return _extreme_row(F.max, events, keys, ["time", *columns])
+    return _extreme_row(F.max, events, keys, ["time", *columns], totals)
 
 
 def earliest_row(
     events: DataFrame, keys: Sequence[str], columns: Sequence[str], prefer: Sequence[str] = ()
 ) -> DataFrame:
     """The mirror image of `latest_row`. Rows with lesser `prefer` win whatever their time."""
-    return _extreme_row(F.min, events, keys, [*prefer, "time", *columns])
+    return _extreme_row(F.min, events, keys, [*prefer, "time", *columns], {})
 
 
 def _extreme_row(
-    extreme: Callable[..., Column], events: DataFrame, keys: Sequence[str], order: Sequence[str]
+    extreme: Callable[..., Column],
+    events: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, str],
 ) -> DataFrame:
     # The extreme of a struct needs a sort. Attributes seldom change, so a hash aggregate first
     # leaves only one row per key and set of attributes to be sorted.
     attributes = [column for column in order if column != "time"]
-    variants = events.groupBy(*keys, *attributes).agg(extreme("time").alias("time"))
-    winners = variants.groupBy(*keys).agg(extreme(F.struct(*order)).alias("winner"))
-    return winners.select(*keys, "winner.*")
+    variants = events.groupBy(*keys, *attributes).agg(extreme("time").alias("time"), *named(totals))
+    winners = variants.groupBy(*keys).agg(extreme(F.struct(*order)).alias("winner"), *sums(*totals))
+    return winners.select(*keys, "winner.*", *totals)

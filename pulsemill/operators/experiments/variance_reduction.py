@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import utc_date
 from pulsemill.functions.labels import gender_label
-from pulsemill.functions.measures import ctr_or_zero, named, sums, views_and_likes
+from pulsemill.functions.measures import VIEWS_AND_LIKES, ctr_or_zero, named, sums, views_and_likes
 from pulsemill.operators.combine import with_group_figures
 from pulsemill.operators.events import latest_row
 from pulsemill.operators.experiments.significance import variance_check, with_t_test
-from pulsemill.operators.experiments.units import BY_EXPERIMENT, UNIT, experiment_units, per_arm
+from pulsemill.operators.experiments.units import BY_EXPERIMENT, UNIT, per_arm
 from pulsemill.operators.segments import DIMENSIONS, with_demographics
 from pulsemill.runtime import map_concurrently, materialize
 from pulsemill.sources.schemas import PROFILE
@@ -35,8 +35,7 @@ def post_stratified_mean(
         "stratum", (F.col("size") / sizes.select(F.sum("size")).scalar()).alias("weight")
     )
     strata = (
-        experiment_units(events)
-        .join(latest_row(events, UNIT, [attribute]), list(UNIT))
+        latest_row(events, UNIT, [attribute], **VIEWS_AND_LIKES)
         .groupBy("experiment", "arm", stratum)
         .agg(F.count("*").alias("users"), F.avg(ctr_or_zero()).alias("mean"))
     )
@@ -52,7 +51,7 @@ def post_stratified_mean(
 def pre_period_covariate(
     events: DataFrame, feed: DataFrame, experiments: DataFrame, days: int = HISTORY_DAYS
 ) -> DataFrame:
-    """Each unit's CTR in the `days` days before its experiment, `hist_ctr`, and its `basis`.
+    """Each unit's `ctr`, its `hist_ctr` in the `days` days before the start, and that `basis`.
 
     The basis is 'user' for those with rows of their own then. Others get the CTR of the rows with
     the same six attributes ('segment') or, failing that, the mean over all segments ('overall').
@@ -71,10 +70,9 @@ def pre_period_covariate(
         .agg(*views_and_likes())
         .select("start_date", "user_id", peers, "views", "likes")
     )
-    latest = with_demographics(latest_row(events, [*UNIT, "start_date"], PROFILE))
-    history, units = map_concurrently(
-        feed.sparkSession, materialize, [earlier, latest.select(*UNIT, "start_date", peers)]
-    )
+    latest = latest_row(events, [*UNIT, "start_date"], PROFILE, **VIEWS_AND_LIKES)
+    current = with_demographics(latest).select(*UNIT, "start_date", peers, ctr_or_zero())
+    history, units = map_concurrently(feed.sparkSession, materialize, [earlier, current])
 
     def ctr_per(key: str, name: str) -> DataFrame:
         totals = history.groupBy("start_date", key).agg(*sums("views", "likes"))
@@ -86,6 +84,7 @@ def pre_period_covariate(
     units = with_group_figures(units, segment_ctr, ["start_date", "peers"])
     return with_group_figures(units, overall, ["start_date"]).selectExpr(
         *UNIT,
+        "ctr",
         "coalesce(user_ctr, segment_ctr, overall_ctr) AS hist_ctr",
         """CASE
             WHEN user_ctr IS NOT NULL THEN 'user'

@@ -97,4 +97,4 @@ def approx_arm_quantiles(spark: SparkSession, source: str, phase: str | None = N
 
 def pre_period_covariate(spark: SparkSession, source: str, phase: str | None = LIVE) -> DataFrame:
     """Every participant's CTR of the week before, taken from similar users if they have none."""
-    return Trials(spark, source, phase).covariates()
+    return Trials(spark, source, phase).covariates().drop("ctr")

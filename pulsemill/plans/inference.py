@@ -184,7 +184,7 @@ def post_stratified_mean(spark: SparkSession, source: str, phase: str | None = L
 def cuped_test(spark: SparkSession, source: str, phase: str | None = LIVE) -> DataFrame:
     """Test user CTR after removing what each user's CTR of the week before explains."""
     trials = Trials(spark, source, phase)
-    tests = variance_reduction.cuped_test(_with_history(trials, trials.units()), "ctr", "hist_ctr")
+    tests = variance_reduction.cuped_test(materialize(trials.covariates()), "ctr", "hist_ctr")
     return trials.complete(tests, variant=["per_arm", "pooled"])
 
 
@@ -268,7 +268,7 @@ def experiment_test_comparison(
     )
 
     def cuped() -> DataFrame:
-        rates = _with_history(trials, unit_table)
+        rates = materialize(trials.covariates())
         adjusted = variance_reduction.cuped_adjust(rates, "ctr", "hist_ctr")
         return significance.t_test(adjusted.where("variant = 'per_arm'"), "adjusted")
 
@@ -315,9 +315,3 @@ def _split(trials: Trials, unit_table: DataFrame, alpha: float) -> DataFrame:
 
 def _metric_values(cells: DataFrame, metrics: list[str]) -> DataFrame:
     return to_long(units.with_ctr_metrics(cells), ["experiment", "arm", "frequency"], metrics)
-
-
-def _with_history(trials: Trials, unit_table: DataFrame) -> DataFrame:
-    """Each unit's `ctr` in its experiment and `hist_ctr` before it."""
-    paired = unit_table.join(trials.covariates(), list(UNIT))
-    return materialize(paired.select("experiment", "arm", ctr_or_zero(), "hist_ctr"))

@@ -43,7 +43,7 @@ class Trials:
         return tally_units(self.units())
 
     def covariates(self) -> DataFrame:
-        """Each unit's CTR in the week before its experiment."""
+        """Each unit's CTR during its experiment and in the week before."""
         first = self._span.first and self._span.first - variance_reduction.HISTORY_DAYS * DAY
         history = self.feed_since(first)
         return variance_reduction.pre_period_covariate(self.events, history, self._lookup)
