@@ -216,4 +216,4 @@ def fit_ktr(values: np.ndarray, regressors: np.ndarray) -> Fit:
 
 def _spread(carry_over: np.ndarray) -> np.ndarray:
     """Standard errors ahead, given how much of an error is carried 1, 2, ... days on."""
-    return np.sqrt(1 + np.cumsum(carry_over**2) - carry_over**2)
+    return np.sqrt(np.cumsum(np.append(1, carry_over) ** 2)[:-1])

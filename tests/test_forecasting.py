@@ -261,6 +261,22 @@ def test_a_planted_effect_is_recovered(penalty):
     assert (fit.coefficients[1] == 0) == (penalty == "lasso")
 
 
+@pytest.mark.parametrize("days", [2, 3, 9, 70, 400])
+def test_fits_stay_finite_on_wild_series_and_useless_flags(days):
+    rng = np.random.default_rng(days)
+    always, first_day = np.ones(days + 7), np.arange(days + 7) == 0
+    flags = np.column_stack([always, always, first_day, 0 * always])
+    collapse = np.append(np.full(days - 1, 1e12), 1)
+    for values in (np.ones(days), collapse, collapse[::-1], np.ceil(rng.lognormal(0, 6, days))):
+        fits = [
+            least_squares.fit_lgt(values, flags),
+            least_squares.fit_lgt(values, flags[:, :0]),
+            least_squares.fit_ktr(values, flags),
+            *(least_squares.fit_dlt(values, flags, "linear", 1, p) for p in models.PENALTIES),
+        ]
+        assert all(np.isfinite(fit.path).all() and (fit.spread >= 1).all() for fit in fits)
+
+
 def test_kernel_regression_follows_a_changing_level_and_effect():
     days = np.arange(91)
     flags = (days % 4 == 0).astype(float)[:, None]
