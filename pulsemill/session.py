@@ -20,7 +20,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_THROUGHPUT_FLAGS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+_THROUGHPUT_FLAGS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=768m"
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,6 +35,7 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": f"-Xms{memory} {_THROUGHPUT_FLAGS}",
+        "spark.buffer.pageSize": "4m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
         # Use all cores even for a few megabytes.
