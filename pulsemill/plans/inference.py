@@ -78,13 +78,15 @@ def experiment_readout(
     target: str | None = None,
     phase: str | None = None,
     alpha: float = ALPHA,
+    experiment_list: str | None = None,
 ) -> DataFrame:
     """Decide each experiment: check the split, then t-test the linearized likes.
 
     A failed split is reported and does not suppress the test. Stores the scored
     `experiment_units`, a `unit_profile` of their values, and the returned `experiment_readout`.
+    `experiment_list` is the path of a list to use instead of the source's own.
     """
-    trials, store = Trials(spark, source, phase), TableStore(spark, target)
+    trials, store = Trials(spark, source, phase, experiment_list), TableStore(spark, target)
     scored = units.with_ctr_metrics(materialize(trials.units()))
 
     def decide() -> DataFrame:

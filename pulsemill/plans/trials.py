@@ -17,11 +17,21 @@ LIVE = "ab"
 
 
 class Trials:
-    """The listed experiments, or those of one phase, and the feed rows of their arms."""
+    """The listed experiments, or those of one phase, and the feed rows of their arms.
 
-    def __init__(self, spark: SparkSession, source: str, phase: str | None = None) -> None:
+    The list is the source's own unless `experiment_list` is the path of another.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        phase: str | None = None,
+        experiment_list: str | None = None,
+    ) -> None:
         self._spark, self._source = spark, source
-        self.listed = logs.read_experiments(spark, source, phase)
+        path = experiment_list or logs.table_path(source, logs.EXPERIMENTS)
+        self.listed = logs.read_experiments(spark, path, phase)
         size, first, last = self.listed.selectExpr(
             "count(*)", "min(start_date)", "max(greatest(start_date, end_date))"
         ).first()

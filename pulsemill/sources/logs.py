@@ -10,6 +10,7 @@ from pulsemill.sources import schemas
 FEED = "feed_actions"
 MESSAGES = "message_actions"
 LATE_FEED = "late_feed_actions"
+EXPERIMENTS = "experiments"
 
 
 def table_path(source: str, name: str) -> str:
@@ -62,9 +63,9 @@ def read_stored_users(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.schema(schemas.DIM_USERS).parquet(table_path(source, "stored_users"))
 
 
-def read_experiments(spark: SparkSession, source: str, phase: str | None = None) -> DataFrame:
-    """The experiment list, or its entries of one phase."""
-    listed = spark.read.schema(schemas.EXPERIMENTS).parquet(table_path(source, "experiments"))
+def read_experiments(spark: SparkSession, path: str, phase: str | None = None) -> DataFrame:
+    """An experiment list, or its entries of one phase."""
+    listed = spark.read.schema(schemas.EXPERIMENTS).parquet(path)
     return listed.where(F.col("phase") == phase) if phase else listed
 
 

@@ -6,7 +6,7 @@ import pytest
 from pulsemill.operators.experiments import diagnostics, significance, units, variance_reduction
 from pulsemill.operators.ranking import tally
 from pulsemill.plans import experiments, experiments_sql, inference, inference_sql
-from tests.building import unit_table
+from tests.building import deliver, experiment, unit_table
 from tests.comparing import assert_same_rows, keyed, only_row, records, run_sql
 
 
@@ -142,3 +142,11 @@ def test_the_readout_stores_its_units_and_their_profile(spark, awkward, target):
     assert profile["likes"]["zero_count"] == expected["likes"].to_pylist().count(0)
     assert profile["linearized_likes"]["missing_count"] == expected["linearized_likes"].null_count
     assert profile["user_id"]["duplicate_rows"] == 0
+
+
+def test_the_readout_takes_another_experiment_list(spark, awkward, tmp_path):
+    swapped = experiment("swapped", "ab", (2, 1), "2025-08-02", "2025-08-08")
+    other_list = f"{deliver(tmp_path, experiments=[swapped])}/experiments.parquet"
+    readout = only_row(inference.experiment_readout(spark, awkward, experiment_list=other_list))
+    usual = keyed(run_sql(awkward, inference_sql.EXPERIMENT_READOUT), "experiment")["ordinary"]
+    assert readout["ctr_diff"] == pytest.approx(-usual["ctr_diff"])
