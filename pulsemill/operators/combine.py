@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.measures import named
 from pulsemill.runtime import has_at_most, materialize
 
-# Per-group figures are a few numbers wide, so this many rows are some megabytes.
+# A broadcast row is a key and a few numbers, so this many usually come to some megabytes.
 MAX_BROADCAST_ROWS = 100_000
 
 _SALTS = 1_024

@@ -57,7 +57,10 @@ def user_activity_hourly(
 def audience_decomposition(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Split every week into new, retained and dormant users, for five audiences."""
+    """Split every week into new, retained and dormant users, for five audiences.
+
+    The result is also stored as `audience_weeks`.
+    """
     weeks = audience.weekly_lifecycle(audience.audience_weeks(*logs.read_logs(spark, source)))
     return TableStore(spark, target).replace("audience_weeks", weeks)
 

@@ -1,12 +1,17 @@
-"""The command line."""
+"""Starting jobs: the command line, and what executors need."""
 
 import inspect
+import subprocess
+import sys
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark import cloudpickle
 
 from pulsemill import cli
 from pulsemill.operators.anomalies import AlertRule
+from pulsemill.operators.experiments import replicates
+from pulsemill.operators.forecasting import models
 from pulsemill.plans import report
 from pulsemill.streaming.runner import Pace
 from tests.comparing import assert_same_rows
@@ -49,3 +54,9 @@ def test_a_job_prints_and_saves_its_result(spark, awkward, target, monkeypatch,
     assert "2025-08-19" in capsys.readouterr().out
     expected = report.dau_by_service(spark, awkward, date(2025, 8, 20))
     assert_same_rows(spark.read.parquet(target), expected)
+
+
+def test_task_code_needs_no_package_on_the_executors():
+    shipped = cloudpickle.dumps([models._fit_batch, replicates._draw_blocks])
+    load = "import pickle, sys; sys.modules['pulsemill'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True, timeout=120)

@@ -86,6 +86,19 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_materialized_table_is_read_from_the_shared_folder_alone(spark):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            evaluated.add(batch.num_rows)
+            yield batch
+
+    stored = runtime.materialize(spark.range(100).mapInArrow(count_rows, "id long"))
+    assert (stored.count(), stored.where("id < 10").count(), evaluated.value) == (100, 10, 100)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 def test_concurrent_actions_all_finish_before_an_error_is_raised(spark):
     finished, rows = [], spark.range(3)
     with pytest.raises(ZeroDivisionError):
