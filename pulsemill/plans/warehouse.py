@@ -204,6 +204,10 @@ def _load_history(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None
 
 def _load_missing_history(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
     missing = {name: table for name, table in tables.items() if not warehouse.is_complete(name)}
+    if "dim_users" in missing and warehouse.numbered("dim_users", "snapshot"):
+        # An earlier merge may hold users who are in no log.
+        merged = dimensions.upsert_dim_users(warehouse.table("dim_users"), missing["dim_users"])
+        missing["dim_users"] = merged
     _load_history(warehouse, missing)
 
 

@@ -134,6 +134,17 @@ def test_nightly_loads_equal_a_rebuild_even_after_a_stop(spark, last_days, targe
     assert earlier.items() < files_of(target, "fact_daily_feed").items()
 
 
+def test_a_first_nightly_load_keeps_users_that_were_merged_before(spark, tmp_path, target):
+    source = deliver(
+        tmp_path / "source",
+        feed_actions=[view(1, "2025-09-01"), view(2, "2025-09-08")],
+        stored_users=[{"user_id": 3, "version": date(2025, 7, 1)}],
+    )
+    jobs.dim_users_upsert(spark, source, target)
+    jobs.warehouse_daily_load(spark, source, target)
+    assert set(keyed(Warehouse(spark, target).table("dim_users"), "user_id")) == {1, 2, 3}
+
+
 def test_an_empty_extract_fails_alone_and_says_why(spark, tmp_path, target):
     source = deliver(
         tmp_path / "source",
