@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import named
@@ -12,6 +12,12 @@ from pulsemill.runtime import has_at_most, materialize
 # A broadcast row is a key and a few numbers, so this many usually come to some megabytes.
 MAX_BROADCAST_ROWS = 100_000
 
+# The session setting that bounds what is broadcast, and its default.
+BROADCAST_SETTING = "spark.pulsemill.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 32 << 20
+
+# What a row needs in a hash table besides its values.
+_ROW_OVERHEAD_BYTES = 48
 _SALTS = 1_024
 
 
@@ -40,6 +46,19 @@ def side_by_side(*tables: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*by).agg(*named(merged))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes a table may have and still be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within `broadcast_limit`, counting every byte of its texts."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("long") + _ROW_OVERHEAD_BYTES
+    unnamed = stored.toDF(*(f"_{number}" for number in range(len(stored.columns))))
+    (size,) = unnamed.agg(F.sum(row_bytes)).first()
+    return (size or 0) <= broadcast_limit(stored.sparkSession)
+
+
 def with_group_figures(
     rows: DataFrame,
     figures: DataFrame,
