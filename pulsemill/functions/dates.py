@@ -3,6 +3,7 @@
 Days and slots are derived from epoch seconds, so no result depends on the session's time zone.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from typing import Self
@@ -14,6 +15,8 @@ SECONDS_PER_DAY = 86_400
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)
 
+_DATE, _MIDNIGHT = "DATE '{}'", "TIMESTAMP '{} 00:00:00Z'"
+
 
 @dataclass(frozen=True)
 class Period:
@@ -54,21 +57,18 @@ class Period:
             raise ValueError("an open period has no length")
         return (self.last - self.first).days + 1
 
+    @property
+    def spans(self) -> tuple[Self]:
+        """The period as the only span of a `DaySet`."""
+        return (self,)
+
     def has_date(self, column: str = "date") -> Column:
         """Whether a date column lies in the period."""
-        return self._contains(column, "DATE '{}'")
+        return _within_any(self.spans, column, _DATE)
 
     def has_time(self, column: str = "time") -> Column:
         """Whether a timestamp lies in the period, as plain comparisons that reach the scan."""
-        return self._contains(column, "TIMESTAMP '{} 00:00:00Z'")
-
-    def _contains(self, column: str, start_of_day: str) -> Column:
-        checks = ["true"]
-        if self.first:
-            checks.append(f"{column} >= {start_of_day.format(self.first)}")
-        if self.last and self.last < date.max:
-            checks.append(f"{column} < {start_of_day.format(self.last + DAY)}")
-        return F.expr(" AND ".join(checks))
+        return _within_any(self.spans, column, _MIDNIGHT)
 
 
 ALL_TIME = Period()
@@ -76,18 +76,45 @@ ALL_TIME = Period()
 
 @dataclass(frozen=True)
 class DaySet:
-    """Some UTC days that need not be adjacent, at least one. It selects rows as a `Period` does."""
+    """Some UTC days that need not be adjacent. It selects rows as a `Period` does."""
+
+    spans: tuple[Period, ...]
 
-    days: frozenset[date]
+    @classmethod
+    def of(cls, days: Iterable[date]) -> Self:
+        """Just those days."""
+        return cls.covering(map(Period.of_day, days))
+
+    @classmethod
+    def covering(cls, periods: Iterable[Period]) -> Self:
+        """The days of any of some closed periods."""
+        spans: list[Period] = []
+        for period in sorted(periods, key=lambda each: each.first):
+            if spans and period.first - spans[-1].last <= DAY:
+                spans[-1] = Period(spans[-1].first, max(spans[-1].last, period.last))
+            else:
+                spans.append(period)
+        return cls(tuple(spans))
 
     def has_date(self, column: str = "date") -> Column:
         """Whether a date column is one of the days."""
-        return F.col(column).isin(sorted(self.days))
+        return _within_any(self.spans, column, _DATE)
 
     def has_time(self, column: str = "time") -> Column:
         """Whether a timestamp lies on one of the days."""
-        span = Period(min(self.days), max(self.days))
-        return span.has_time(column) & utc_date(column).isin(sorted(self.days))
+        return _within_any(self.spans, column, _MIDNIGHT)
+
+
+def _within_any(periods: Iterable[Period], column: str, start_of_day: str) -> Column:
+    def within(period: Period) -> str:
+        checks = ["true"]
+        if period.first:
+            checks.append(f"{column} >= {start_of_day.format(period.first)}")
+        if period.last and period.last < date.max:
+            checks.append(f"{column} < {start_of_day.format(period.last + DAY)}")
+        return " AND ".join(checks)
+
+    return F.expr(" OR ".join(["false", *map(within, periods)]))
 
 
 def midnight(day: date) -> datetime:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import Period, utc_date
 from pulsemill.functions.measures import ctr, named, sums, views_and_likes
-from pulsemill.operators.combine import columns_except, salted_join
+from pulsemill.operators.combine import columns_except, salted_join, with_group_figures
 from pulsemill.operators.events import both_logs, earliest_row, service_name
 from pulsemill.operators.segments import SEGMENT, by_segment, largest_segments, with_demographics
 from pulsemill.runtime import materialize
@@ -67,13 +67,15 @@ def campaign_profile(feed: DataFrame, campaign: Campaign) -> DataFrame:
         .groupBy("user_id", "gender", "age", "os", "country", "city")
         .agg(*views_and_likes())
     )
-    segments = (
+    segments = materialize(
         by_segment(with_demographics(visitors), ["gender", "age_group", "os", "country", "city"])
         .groupBy(*SEGMENT)
         .agg(F.count_distinct("user_id").alias("users"), *sums("views", "likes"))
     )
-    share = F.col("users") / F.sum("users").over(Window.partitionBy("dimension"))
-    return segments.select(*SEGMENT, "users", share.alias("user_share"), "views", "likes", ctr())
+    totals = segments.groupBy("dimension").agg(F.sum("users").alias("total"))
+    return with_group_figures(segments, totals, ["dimension"]).select(
+        *SEGMENT, "users", F.expr("users / total AS user_share"), "views", "likes", ctr()
+    )
 
 
 def cohort_members(feed: DataFrame, campaign: Campaign) -> DataFrame:

@@ -3,14 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import named
-from pulsemill.runtime import has_at_most, materialize
-
-# A broadcast row is a key and a few numbers, so this many usually come to some megabytes.
-MAX_BROADCAST_ROWS = 100_000
+from pulsemill.runtime import materialize
 
 # The session setting that bounds what is broadcast, and its default.
 BROADCAST_SETTING = "spark.pulsemill.maxBroadcastBytes"
@@ -51,33 +48,36 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether a stored table is within `broadcast_limit`, counting every byte of its texts."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("long") + _ROW_OVERHEAD_BYTES
-    unnamed = stored.toDF(*(f"_{number}" for number in range(len(stored.columns))))
-    (size,) = unnamed.agg(F.sum(row_bytes)).first()
-    return (size or 0) <= broadcast_limit(stored.sparkSession)
+def measure(df: DataFrame) -> tuple[DataFrame, bool]:
+    """`materialize` a table, and tell from the same pass whether it is within `broadcast_limit`."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*df.columns))) + _ROW_OVERHEAD_BYTES
+    size = Observation()
+    stored = materialize(df.observe(size, F.sum(row_bytes).alias("bytes")))
+    return stored, (size.get["bytes"] or 0) <= broadcast_limit(df.sparkSession)
 
 
-def with_group_figures(
-    rows: DataFrame,
-    figures: DataFrame,
-    by: Sequence[str],
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every row the figures of its group, such as its arm's mean. Null keys match.
 
-    A window would send a whole arm to one task. Here the figures are computed and counted first.
-    If they are few they are broadcast, and the rows do not move at all. Otherwise both sides are
+    A window would send a whole arm to one task. Here the figures are computed and measured first.
+    If they are small they are broadcast, and the rows do not move at all. Otherwise both sides are
     shuffled, and adaptive execution splits the large groups.
     """
     group = f"struct({', '.join(by)}) AS _group"
-    figures = materialize(figures.selectExpr(group, *columns_except(figures, *by)))
-    if has_at_most(figures, max_broadcast_rows):
+    figures, is_small = measure(figures.selectExpr(group, *columns_except(figures, *by)))
+    if is_small:
         figures = F.broadcast(figures)
     return rows.selectExpr("*", group).join(figures, "_group", "left").drop("_group")
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left join to a table with one row per key: broadcast if it is small, and salted if not."""
+    lookup, is_small = measure(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    return salted_join(rows, lookup, keys, spread_by, "left")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str
 ) -> DataFrame:

@@ -1,12 +1,13 @@
 """The Spark session and the source folders that the tests share."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemill.operators.combine import BROADCAST_SETTING
 from pulsemill.session import build_session, local_settings
 from pulsemill.sources import logs
 from tests.building import awkward_tables, deliver
@@ -60,6 +61,13 @@ def target(tmp_path: Path) -> str:
     return str(tmp_path / "target")
 
 
+@pytest.fixture
+def limit_broadcasts(spark: SparkSession) -> Iterator[Callable[[int], None]]:
+    """Sets how many bytes may be broadcast during a test."""
+    yield lambda limit: spark.conf.set(BROADCAST_SETTING, str(limit))
+    spark.conf.unset(BROADCAST_SETTING)
+
+
 @pytest.fixture
 def make_logs(
     spark: SparkSession, tmp_path_factory: pytest.TempPathFactory

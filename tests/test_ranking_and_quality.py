@@ -48,9 +48,11 @@ def test_exact_quantiles(values, groups, method, limit):
         assert [row[name] for name in ranking.QUARTILES] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("limit", "hinted"), [(3, True), (2, False)])
-def test_group_figures_are_broadcast_only_while_few(values, groups, limit, hinted):
-    joined = with_group_figures(values, values.groupBy("key").count(), ["key"], limit)
+@pytest.mark.parametrize(("width", "hinted"), [(10, True), (2_000, False)])
+def test_group_figures_are_broadcast_by_bytes(values, groups, limit_broadcasts, width, hinted):
+    limit_broadcasts(5_000)
+    figures = values.groupBy("key").count().selectExpr("*", f"repeat('x', {width}) AS label")
+    joined = with_group_figures(values, figures, ["key"])
     assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString()) == hinted
     sizes = {tuple(row) for row in joined.select("key", "count").collect()}
     assert sizes == {(key, len(numbers) + 1) for key, numbers in groups.items()}
