@@ -12,6 +12,7 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from types import ModuleType
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame
@@ -49,11 +50,11 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
@@ -76,6 +77,7 @@ _PARSERS: dict[Any, Callable[[str], Any]] = {
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    Sequence[str]: lambda text: text.split(","),
     Filters: json.loads,
     AlertRules: _rules,
     Pace: _pace,
@@ -94,14 +96,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=_PARSERS[without_none], **common)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="pulsemill", description="Run a product analytics job.")
     parser.add_argument("--local", action="store_true", help="run on this machine's cores")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
     parser.add_argument("--output", metavar="PATH", help="a new folder for the result, as Parquet")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("source", help="the folder with the source tables")
@@ -110,13 +112,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run one job and show the start of its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     name, local, shown, output = (options.pop(key) for key in ("job", "local", "show", "output"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = build_session(f"pulsemill {name}", local_settings(os.cpu_count()) if local else None)
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if output:
         result.write.parquet(output, mode="errorifexists")
         result = spark.read.parquet(output)

@@ -7,11 +7,10 @@ of drawing units one by one.
 
 The distinct rows are hashed into blocks of bounded size, and a draw covers one block and one chunk
 of replicates. Where a resample has a fixed size, all blocks first derive the same split of that
-size from a shared seed. Seeds depend only on keys, so a retried task, a rerun and another cluster
-all draw the same numbers.
+size from a shared seed. Blocks and seeds depend only on a group's own keys and values, so a retried
+task, a rerun, another cluster and a run with other groups beside it all draw the same numbers.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsemill.functions.measures import sums
-from pulsemill.operators.combine import MAX_BROADCAST_ROWS, with_group_figures
+from pulsemill.operators.combine import with_group_figures
 from pulsemill.operators.experiments.units import per_arm
 from pulsemill.operators.ranking import frequency_of
 from pulsemill.runtime import materialize, ship_with_tasks, spread_out
@@ -57,17 +56,12 @@ def replicate_sums(
     each arm with replacement at its own size, `POISSON` weighs each unit by a Poisson(1) number,
     and `PERMUTATION` deals all units to the arms anew at the same sizes.
     """
-    if scheme not in (BOOTSTRAP, POISSON, PERMUTATION) or replicates < 1:
-        raise ValueError(f"cannot draw {replicates} replicates by the scheme {scheme!r}")
-    step = _REPLICATES_PER_CHUNK
-    chunks = _blocks(units, terms, by, scheme, rows_per_block).selectExpr(
-        "*", f"explode(sequence(0, {replicates - 1}, {step})) AS first_replicate"
-    )
-    draws = chunks.select(
+    if scheme not in (BOOTSTRAP, POISSON, PERMUTATION):
+        raise ValueError(f"cannot draw replicates by the scheme {scheme!r}")
+    draws = in_chunks(_blocks(units, terms, by, scheme, rows_per_block), replicates).select(
         F.struct(*by).alias("keys"),
         F.struct(
-            *("arm", "cells", "block", "blocks", "sample_size", "first_replicate"),
-            F.expr(f"least({step}, {replicates} - first_replicate) AS replicates"),
+            *("arm", "cells", "block", "blocks", "sample_size", "first_replicate", "replicates"),
             F.xxhash64(F.lit(seed), *by, "arm", "first_replicate").alias("seed"),
             F.lit(scheme).alias("scheme"),
         ).alias("draw"),
@@ -78,6 +72,16 @@ def replicate_sums(
     return drawn.select("keys.*", *_DRAWN.names).groupBy(*by, "replicate").agg(*totals)
 
 
+def in_chunks(blocks: DataFrame, replicates: int) -> DataFrame:
+    """Each block once per chunk of replicates, with its `first_replicate` and `replicates`."""
+    if replicates < 1:
+        raise ValueError(f"cannot draw {replicates} replicates")
+    step = _REPLICATES_PER_CHUNK
+    firsts = f"explode(sequence(0, {replicates - 1}, {step})) AS first_replicate"
+    size = f"least({step}, {replicates} - first_replicate) AS replicates"
+    return blocks.selectExpr("*", firsts).selectExpr("*", size)
+
+
 def _blocks(
     units: DataFrame, terms: Mapping[str, str], by: Sequence[str], scheme: str, rows_per_block: int
 ) -> DataFrame:
@@ -99,19 +103,19 @@ def _blocks(
         .groupBy(*urn, "terms")
         .agg(*sums("units", "sample_size"))
     )
-    block_count = max(math.ceil(cells.count() / rows_per_block), 1)
-    blocks = cells.groupBy(*urn, F.expr(f"pmod(xxhash64(terms), {block_count}) AS block")).agg(
-        *sums("units", "sample_size"),
-        F.expr("sort_array(collect_list(struct(terms, units))) AS cells"),
+    counts = cells.groupBy(*urn).agg(F.expr(f"ceil(count(*) / {rows_per_block:d}) AS block_count"))
+    blocks = (
+        with_group_figures(cells, counts, urn)
+        .groupBy(*urn, F.expr("pmod(xxhash64(terms), block_count) AS block"))
+        .agg(
+            *sums("units", "sample_size"),
+            F.expr("sort_array(collect_list(struct(terms, units))) AS cells"),
+        )
     )
-    if block_count == 1:
-        return blocks.selectExpr("*", "array(struct(block, units)) AS blocks")
     urns = blocks.groupBy(*urn).agg(
         *sums("sample_size"), F.expr("sort_array(collect_list(struct(block, units))) AS blocks")
     )
-    # An urn's row grows with the number of blocks, so fewer such rows may be broadcast.
-    limit = MAX_BROADCAST_ROWS // block_count
-    return with_group_figures(blocks.drop("sample_size"), urns, urn, limit)
+    return with_group_figures(blocks.drop("sample_size"), urns, urn)
 
 
 def _draw_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

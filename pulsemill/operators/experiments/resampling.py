@@ -4,9 +4,11 @@ Each operator reads `units` more than once, so pass a stored or materialized tab
 the cheapest. After the draws, a group has one row per replicate whatever its number of users.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +16,55 @@ from pulsemill.functions.distributions import normal_cdf, normal_quantile
 from pulsemill.functions.measures import named, sorted_quantile
 from pulsemill.operators.combine import side_by_side, with_group_figures
 from pulsemill.operators.experiments import moments
+from pulsemill.operators.experiments import ordered_replicates as ordered
 from pulsemill.operators.experiments.replicates import (
     BOOTSTRAP,
     PERMUTATION,
     POISSON,
     replicate_sums,
 )
-from pulsemill.operators.experiments.significance import SIZES, linearized_welch_test, with_t_test
+from pulsemill.operators.experiments.significance import (
+    SIZES,
+    linearized_welch_test,
+    rank_p_value,
+    with_t_test,
+)
 from pulsemill.operators.experiments.units import ALPHA, BY_EXPERIMENT, per_arm
 from pulsemill.operators.ranking import frequency_of
 
 _MEAN_DIFF = "try_divide(test_total, test_users) - try_divide(control_total, control_users)"
+_VARIANCE = moments.sample_variance(
+    "{arm}_squares - try_divide(pow({arm}_total, 2), {arm}_users)", scale="{arm}_squares"
+)
+_ARM_MOMENTS = {"mean": "try_divide({arm}_total, {arm}_users)", "variance": _VARIANCE}
+_POWER_SUMS = dict(zip(("users", "total", "squares"), map(ordered.power_sum, range(3))))
+
+TESTS = ("welch", "pooled", "mann_whitney")
+
+
+@dataclass(frozen=True)
+class Statistic:
+    """A figure of one arm: a `per_arm` formula on its `users`, `total`, `squares` and `terms`."""
+
+    formula: str
+    terms: Mapping[str, Callable[[ordered.Resample], np.ndarray]]
+
+
+def quantile_statistic(name: str, level: float) -> Statistic:
+    """An arm's exact, linearly interpolated quantile."""
+    formula = f"if({{arm}}_users > 0, {{arm}}_{name}, NULL)"
+    return Statistic(formula, {name: ordered.quantile(level)})
+
+
+STATISTICS = {
+    "mean": Statistic(_ARM_MOMENTS["mean"], {}),
+    "std": Statistic(f"if({{arm}}_users > 1, sqrt({_VARIANCE}), NULL)", {}),
+    "q10": quantile_statistic("q10", 0.1),
+    "q25": quantile_statistic("q25", 0.25),
+    "median": quantile_statistic("median", 0.5),
+    "q75": quantile_statistic("q75", 0.75),
+    "q90": quantile_statistic("q90", 0.9),
+}
 
 
 def bootstrap_mean_diff(
@@ -90,6 +130,40 @@ def _mean_diff_shape(units: DataFrame, column: str, by: Sequence[str]) -> DataFr
     )
 
 
+def bootstrap_statistics(
+    units: DataFrame,
+    column: str,
+    statistics: Mapping[str, Statistic],
+    replicates: int = 9_999,
+    seed: int = 0,
+    alpha: float = ALPHA,
+    by: Sequence[str] = BY_EXPERIMENT,
+) -> DataFrame:
+    """Each `statistic` of both arms, and their difference with its percentile interval.
+
+    The interval is null unless both arms have two units.
+    """
+    terms = _POWER_SUMS | dict(term for each in statistics.values() for term in each.terms.items())
+    sums = ordered.ordered_replicate_sums(
+        units, column, ordered.of_each_arm(terms), by, replicates, seed
+    )
+    figures = [
+        F.struct(F.lit(name).alias("statistic"), *per_arm({"value": statistic.formula}))
+        for name, statistic in statistics.items()
+    ]
+    observed = f"FILTER (WHERE replicate = {ordered.OBSERVED})"
+    drawn = f"FILTER (WHERE replicate > {ordered.OBSERVED} AND least({', '.join(SIZES)}) >= 2)"
+    summary = {
+        "control_value": f"max(control_value) {observed}",
+        "test_value": f"max(test_value) {observed}",
+        "difference": f"max(test_value - control_value) {observed}",
+        "ci_low": f"percentile(test_value - control_value, {alpha / 2}d) {drawn}",
+        "ci_high": f"percentile(test_value - control_value, {1 - alpha / 2}d) {drawn}",
+    }
+    values = sums.select("*", F.inline(F.array(*figures)))
+    return values.groupBy(*by, "statistic").agg(*named(summary))
+
+
 def bootstrap_ratio_diff(
     units: DataFrame,
     replicates: int = 10_000,
@@ -172,26 +246,22 @@ def resampled_power(
     alpha: float = ALPHA,
     center: bool = False,
     by: Sequence[str] = BY_EXPERIMENT,
+    pooled: bool = False,
 ) -> DataFrame:
-    """How often Welch's test finds each group's `effect` when it is added to a redrawn test arm.
+    """How often a t-test finds each group's `effect` when it is added to a redrawn test arm.
 
     The effect comes on top of the difference that the arms already show, unless `center` removes
-    that first.
+    that first. The test is Welch's unless `pooled`.
     """
     shifts = effects.selectExpr(*by, "effect AS shift")
     if center:
         shifts = with_group_figures(shifts, moments.group_moments(units, column, by), by)
         shifts = shifts.selectExpr(*by, "shift - (test_mean - control_mean) AS shift")
     terms = {"users": "1", "total": column, "squares": f"pow({column}, 2)"}
-    squares = "{arm}_squares - pow({arm}_total, 2) / {arm}_users"
-    arm_moments = {
-        "mean": "{arm}_total / {arm}_users",
-        "variance": moments.sample_variance(squares, scale="{arm}_squares"),
-    }
     redrawn = replicate_sums(units, terms, by, BOOTSTRAP, replicates, seed)
     shifted = (
         with_group_figures(redrawn, shifts, by)
-        .select("*", *per_arm(arm_moments))
+        .select("*", *per_arm(_ARM_MOMENTS))
         .withColumn("test_mean", F.expr("test_mean + shift"))
     )
     outcomes = {
@@ -200,7 +270,39 @@ def resampled_power(
         "mean_effect": "avg(mean_diff)",
         "effect_std": "stddev_pop(mean_diff)",
     }
-    return with_t_test(shifted).groupBy(*by).agg(*named(outcomes))
+    return with_t_test(shifted, pooled).groupBy(*by).agg(*named(outcomes))
+
+
+def power_by_test(
+    units: DataFrame,
+    column: str,
+    effects: DataFrame,
+    tests: Sequence[str] = TESTS,
+    replicates: int = 10_000,
+    seed: int = 0,
+    alpha: float = ALPHA,
+    by: Sequence[str] = BY_EXPERIMENT,
+) -> DataFrame:
+    """`resampled_power` of several `TESTS`, each a `method`, on the very same replicates.
+
+    An undefined test counts as a p of 1. Groups without two units in each arm are left out.
+    """
+    if unknown := set(tests) - set(TESTS):
+        raise ValueError(f"there is no test {', '.join(sorted(unknown))}")
+    shifted = with_group_figures(units, effects, by).withColumn(
+        column, F.expr(f"{column} + if(arm = 'test', effect, 0)")
+    )
+    terms = ordered.of_each_arm(_POWER_SUMS) | ordered.RANK_TERMS
+    redrawn = (
+        ordered.ordered_replicate_sums(shifted, column, terms, by, replicates, seed)
+        .where((F.col("replicate") > ordered.OBSERVED) & (F.least(*SIZES) >= 2))
+        .select("*", *per_arm(_ARM_MOMENTS), F.explode(F.lit(list(tests))).alias("method"))
+    )
+    method = F.col("method")
+    p_value = F.when(method == "mann_whitney", rank_p_value()).otherwise(F.col("p_value"))
+    tested = with_t_test(redrawn, method == "pooled").withColumn("p", F.coalesce(p_value, F.lit(1)))
+    outcomes = {"power": f"avg(int(p < {alpha}d))", "mean_p_value": "avg(p)"}
+    return tested.groupBy(*by, "method").agg(*named(outcomes))
 
 
 def aa_pvalues(

@@ -20,6 +20,8 @@ from pulsemill.operators.ranking import MEDIAN, exact_quantiles, frequency_of, w
 SIZES = ("control_users", "test_users")
 T_TEST = ("mean_diff", "t_stat", "dof", "p_value")
 
+_PAIRS = "nullif(double(control_users) * test_users, 0)"
+
 _POOLED_DOF = "double(control_users + test_users - 2)"
 _POOLED_VARIANCE = f"""try_divide(
     if(control_users = 1, 0, (control_users - 1) * control_variance)
@@ -192,21 +194,18 @@ def mann_whitney(units: DataFrame, column: str, by: Sequence[str] = BY_EXPERIMEN
         "distinct_values": "count(*)",
     }
     ranked = with_running_count(counts, by, column, count="control_count")
-    pairs, n = "nullif(double(control_users) * test_users, 0)", "double(control_users + test_users)"
-    variance = f"{pairs} / 12 * ({n} + 1 - try_divide(ties, {n} * ({n} - 1)))"
-    z = f"try_divide(greatest(abs(wins - {pairs} / 2) - 0.5, 0), sqrt({variance}))"
-    effects = {"common_language": f"wins / {pairs}", "rank_biserial": f"2 * wins / {pairs} - 1"}
-    return (
-        ranked.groupBy(*by)
-        .agg(*named(totals))
-        .select(
-            *by,
-            *SIZES,
-            F.expr(f"if({pairs} IS NULL, NULL, wins) AS u_stat"),
-            normal_two_sided_p(F.expr(f"if(distinct_values > 1, {z}, NULL)")).alias("p_value"),
-            *named(effects),
-        )
-    )
+    effects = {"common_language": f"wins / {_PAIRS}", "rank_biserial": f"2 * wins / {_PAIRS} - 1"}
+    u_stat = F.expr(f"if({_PAIRS} IS NULL, NULL, wins) AS u_stat")
+    rank_sums = ranked.groupBy(*by).agg(*named(totals))
+    return rank_sums.select(*by, *SIZES, u_stat, rank_p_value().alias("p_value"), *named(effects))
+
+
+def rank_p_value() -> Column:
+    """The rank test's p from the `SIZES`, `wins`, `ties` and the number of `distinct_values`."""
+    n = "double(control_users + test_users)"
+    variance = f"{_PAIRS} / 12 * ({n} + 1 - try_divide(ties, {n} * ({n} - 1)))"
+    z = f"try_divide(greatest(abs(wins - {_PAIRS} / 2) - 0.5, 0), sqrt({variance}))"
+    return normal_two_sided_p(F.expr(f"if(distinct_values > 1, {z}, NULL)"))
 
 
 def bucket_tests(buckets: DataFrame, by: Sequence[str] = BY_EXPERIMENT) -> DataFrame:

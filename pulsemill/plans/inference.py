@@ -4,6 +4,7 @@ Every job covers all listed experiments, or all of one `phase`, at once. Resampl
 same rows for the same `seed`.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,11 +45,12 @@ def experiment_sizing(
     replicates: int = 10_000,
     seed: int = 0,
     baseline_end: date = BASELINE_END,
+    pooled: bool = False,
 ) -> DataFrame:
     """Whether each experiment's users suffice to detect `ctr_change`, by resampling them.
 
     Stores every user's `baseline_ctr` through `baseline_end`, the `split_check` that the result
-    should be read with, and the returned `experiment_sizing`.
+    should be read with, and the returned `experiment_sizing`. The test is Welch's unless `pooled`.
     """
     trials, store = Trials(spark, source), TableStore(spark, target)
     baseline = units.baseline_ctr(logs.read_feed(spark, source, Period(last=baseline_end)))
@@ -61,8 +63,9 @@ def experiment_sizing(
         lambda: materialize(tally_units(unit_table)),
     )
     effects = resampling.linearized_mde(cells, ctr_change)
+    scored = units.with_ctr_metrics(cells)
     power = resampling.resampled_power(
-        units.with_ctr_metrics(cells), "linearized_likes", effects, replicates, seed, alpha
+        scored, "linearized_likes", effects, replicates, seed, alpha, pooled=pooled
     )
     sizing = (
         split.select("experiment", *SIZES)
@@ -72,6 +75,33 @@ def experiment_sizing(
     return store.replace("experiment_sizing", sizing)
 
 
+def power_by_test(
+    spark: SparkSession,
+    source: str,
+    tests: Sequence[str] = resampling.TESTS,
+    ctr_change: float = 0.01,
+    alpha: float = ALPHA,
+    replicates: int = 10_000,
+    seed: int = 0,
+    wanted_power: float = 0.8,
+) -> DataFrame:
+    """How often each of several tests of the linearized likes would detect `ctr_change`."""
+    trials = Trials(spark, source)
+    cells = materialize(trials.tally())
+    effects, scored = resampling.linearized_mde(cells, ctr_change), units.with_ctr_metrics(cells)
+    power = resampling.power_by_test(
+        scored, "linearized_likes", effects, tests, replicates, seed, alpha
+    )
+    methods = F.explode(F.lit(list(tests))).alias("method")
+    compared = (
+        trials.complete(moments.ratio_sums(cells))
+        .select("experiment", methods, *SIZES)
+        .join(effects.withColumnRenamed("effect", "mde_linearized"), "experiment", "left")
+        .join(power, ["experiment", "method"], "left")
+    )
+    return compared.withColumn("sufficient", F.col("power") > wanted_power)
+
+
 def experiment_readout(
     spark: SparkSession,
     source: str,
@@ -203,6 +233,28 @@ def bootstrap_mean_diff(
     return trials.complete(result, replicates=[replicates])
 
 
+def bootstrap_by_statistic(
+    spark: SparkSession,
+    source: str,
+    phase: str | None = LIVE,
+    statistics: Sequence[str] = ("q25", "median", "q75", "std"),
+    confidence: float = 1 - ALPHA,
+    replicates: int = 9_999,
+    seed: int = 0,
+) -> DataFrame:
+    """Bootstrap intervals for differences in the quantiles or spread of user CTR.
+
+    They catch a change that helps some users and harms others, which leaves the mean alone.
+    """
+    if unknown := set(statistics) - resampling.STATISTICS.keys():
+        raise ValueError(f"there is no statistic {', '.join(sorted(unknown))}")
+    trials = Trials(spark, source, phase)
+    rated = trials.units().select("*", ctr_or_zero())
+    chosen = {name: resampling.STATISTICS[name] for name in statistics}
+    result = resampling.bootstrap_statistics(rated, "ctr", chosen, replicates, seed, 1 - confidence)
+    return trials.complete(result, statistic=list(chosen))
+
+
 def bootstrap_ratio_diff(
     spark: SparkSession,
     source: str,

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pulsemill.operators.experiments import ordered_replicates as ordered
 from pulsemill.operators.experiments import replicates, resampling
 from pulsemill.operators.experiments.replicates import BOOTSTRAP, PERMUTATION, POISSON
 from pulsemill.plans import experiments_sql, inference, inference_sql
@@ -270,3 +271,118 @@ def test_the_comparison_repeats_each_single_test(spark, awkward):
     assert compared.keys() == expected.keys()
     for key, row in compared.items():
         assert list(row.values())[2:] == pytest.approx(expected[key]), key
+
+
+def test_an_unrelated_experiment_changes_no_draw(spark, rng):
+    alone = unit_table(spark, rng.poisson(4, 50), rng.poisson(5, 50))
+    large = spark.range(400).selectExpr("'other'", "if(id < 200, 'control', 'test')", "double(id)")
+    by, terms, ranks = ["experiment"], {"total": "value"}, ordered.RANK_TERMS
+    for draw in (
+        lambda units: replicates.replicate_sums(units, terms, by, PERMUTATION, 200, 0, 8),
+        lambda units: replicates.replicate_sums(units, terms, by, BOOTSTRAP, 200, 0, 8),
+        lambda units: ordered.ordered_replicate_sums(units, "value", ranks, by, 200, 0, 8),
+    ):
+        assert_same_rows(draw(alone.union(large)).where("experiment = 'trial'"), draw(alone))
+
+
+@pytest.mark.parametrize("groups", [2, 20])
+def test_blocks_grow_linearly_with_the_groups(spark, groups):
+    units = spark.range(groups * 100).selectExpr("id div 100 AS g", "'test' AS arm", "id AS value")
+    assert replicates._blocks(units, {"total": "value"}, ["g"], BOOTSTRAP, 25).count() == 4 * groups
+
+
+def pair_wins(control, test):
+    """Row by row, the pairs that test wins and half of the tied ones, and the tie correction."""
+    wins, ties = [], []
+    for low, high in zip(np.sort(control), test):
+        wins.append((np.searchsorted(low, high) + np.searchsorted(low, high, "right")).sum() / 2)
+        counts = np.unique(np.concatenate([low, high]), return_counts=True)[1]
+        ties.append((counts**3 - counts).sum())
+    return np.array(wins), np.array(ties)
+
+
+@pytest.mark.parametrize("rows_per_block", [replicates.ROWS_PER_BLOCK, 3])
+def test_ranks_and_quantiles_add_up_over_any_blocks(spark, rng, rows_per_block):
+    control, test = rng.poisson(6, 40), rng.poisson(9, 30)
+    terms = ordered.RANK_TERMS | ordered.of_each_arm({"q": ordered.quantile(0.3)})
+    sums = ordered.ordered_replicate_sums(
+        unit_table(spark, control, test), "value", terms, ["experiment"], 6_001, 0, rows_per_block
+    ).toPandas()
+    sums = sums.set_index("replicate").sort_index()[["wins", "ties", "test_q"]]
+
+    def plainly(control, test):
+        return np.column_stack([*pair_wins(control, test), np.quantile(test, 0.3, axis=1)])
+
+    assert list(sums.index) == list(range(ordered.OBSERVED, 6_001))
+    assert sums.iloc[0].to_numpy() == pytest.approx(plainly(control[None], test[None])[0])
+    expected = plainly(redraw(rng, control), redraw(rng, test))
+    assert sums[1:].mean().to_numpy() == pytest.approx(expected.mean(axis=0), rel=0.02)
+    assert sums[1:].std().to_numpy() == pytest.approx(expected.std(axis=0), rel=0.08)
+
+
+def test_intervals_of_quartiles_and_spread(spark, sample, trials, rng):
+    results = keyed(inference.bootstrap_by_statistic(spark, sample), "experiment", "statistic")
+
+    def statistics(values):
+        quartiles = np.quantile(values, [0.25, 0.5, 0.75], axis=-1)
+        return np.array([*quartiles, np.std(values, axis=-1, ddof=1)])
+
+    for name, arms in trials.items():
+        control, test = (arm.ctr.to_numpy() for arm in arms)
+        drawn = statistics(redraw(rng, test)) - statistics(redraw(rng, control))
+        for number, statistic in enumerate(["q25", "median", "q75", "std"]):
+            row = results[name, statistic]
+            assert row["control_value"] == pytest.approx(statistics(control)[number])
+            assert row["test_value"] == pytest.approx(statistics(test)[number])
+            assert row["difference"] == row["test_value"] - row["control_value"]
+            bounds = np.quantile(drawn[number], [0.015, 0.035, 0.965, 0.985])
+            assert bounds[0] - 1e-9 <= row["ci_low"] <= bounds[1] + 1e-9
+            assert bounds[2] - 1e-9 <= row["ci_high"] <= bounds[3] + 1e-9
+
+
+def test_the_power_of_each_test(spark, sample, trials, rng):
+    results = keyed(inference.power_by_test(spark, sample), "experiment", "method")
+    for name, (control, test) in trials.items():
+        effect = 0.01 * control.views.mean()
+        drawn = redraw(rng, control.linearized_likes), redraw(rng, test.linearized_likes) + effect
+        wins, ties = pair_wins(*drawn)
+        pairs, n = len(control) * len(test), len(control) + len(test)
+        z = (abs(wins - pairs / 2) - 0.5) / np.sqrt(pairs / 12 * (n + 1 - ties / n / (n - 1)))
+        by_rank = np.array([min(2 * NORMAL.cdf(-value), 1) for value in z])
+        for method, p in {"welch": welch_p(*drawn), "mann_whitney": by_rank}.items():
+            row = results[name, method]
+            assert row["mde_linearized"] == pytest.approx(effect)
+            assert row["power"] == pytest.approx(np.mean(p < 0.05), abs=0.03)
+            assert row["mean_p_value"] == pytest.approx(p.mean(), abs=0.03)
+            assert row["sufficient"] == (row["power"] > 0.8)
+
+
+def test_pooling_overstates_the_power_where_the_small_arm_is_the_noisy_one(spark, rng):
+    control, test = rng.normal(0, 1, 300), rng.normal(0, 4, 60)
+    control, test = control - control.mean(), test - test.mean()
+    table = unit_table(spark, control, test)
+    effects = spark.createDataFrame([("trial", 0.8)], "experiment string, effect double")
+    drawn = redraw(rng, control), redraw(rng, test) + 0.8
+    variance = (299 * drawn[0].var(axis=1, ddof=1) + 59 * drawn[1].var(axis=1, ddof=1)) / 358
+    t = (drawn[1].mean(axis=1) - drawn[0].mean(axis=1)) / np.sqrt(variance * (1 / 300 + 1 / 60))
+    expected = {"welch": np.mean(welch_p(*drawn) < 0.05), "pooled": np.mean(abs(t) > 1.9666)}
+    assert expected["pooled"] > expected["welch"] + 0.2
+
+    compared = keyed(resampling.power_by_test(table, "value", effects), "method")
+    for method, power in expected.items():
+        alone = resampling.resampled_power(table, "value", effects, pooled=method == "pooled")
+        assert only_row(alone)["power"] == pytest.approx(power, abs=0.03)
+        assert compared[method]["power"] == pytest.approx(power, abs=0.03)
+
+
+def test_degenerate_experiments_have_rows_but_no_power_or_interval(spark, awkward):
+    power = keyed(inference.power_by_test(spark, awkward, replicates=50), "experiment", "method")
+    assert len(power) == 7 * 3
+    for name in ("one_arm", "no_control_views", "nobody"):
+        assert power[name, "pooled"]["power"] is power[name, "pooled"]["sufficient"] is None
+    intervals = inference.bootstrap_by_statistic(spark, awkward, replicates=50)
+    rows = keyed(intervals, "experiment", "statistic")
+    assert list(rows["no_control_views", "median"].values())[2:] == [0, 0, 0, None, None]
+    assert list(rows["no_control_views", "std"].values())[2:] == [None] * 5
+    assert rows["one_arm", "std"]["control_value"] > 0
+    assert rows["one_arm", "q25"]["test_value"] is None
