@@ -69,7 +69,36 @@ def metric_histogram(
 ) -> DataFrame:
     """Each arm's units in equal bins between the extremes of both arms; empty bins are left out."""
     chart = [*by, "metric"]
-    values = materialize(tally(to_long(units, [*by, "arm"], metrics), [*chart, "arm", "value"]))
+    values = tally(to_long(units, [*by, "arm"], metrics), [*chart, "arm", "value"])
+    return _histogram(values, chart, ["arm"], bins)
+
+
+def segment_histogram(
+    profiles: DataFrame,
+    metric: str,
+    dimensions: Sequence[str],
+    bins: int = 50,
+    top_cities: int = 10,
+    by: Sequence[str] = BY_EXPERIMENT,
+) -> DataFrame:
+    """`metric_histogram` within every segment, on bins that a dimension's segments share.
+
+    Of the cities, only the largest are shown.
+    """
+    segments = by_segment(profiles.withColumnRenamed(metric, "value"), dimensions)
+    values = materialize(tally(segments, [*by, *SEGMENT, "arm", "value"]))
+    cities, segment = values.where("dimension = 'city'"), [*by, *SEGMENT]
+    largest = largest_segments(tally(cities, segment), "frequency", top_cities, by)
+    marked = with_group_figures(values, largest.selectExpr(*segment, "true AS is_large"), segment)
+    shown = marked.where("is_large OR dimension <> 'city'")
+    return _histogram(shown, [*by, "dimension"], ["segment", "arm"], bins)
+
+
+def _histogram(
+    values: DataFrame, chart: Sequence[str], series: Sequence[str], bins: int
+) -> DataFrame:
+    """The bins of a tally of `value`. All `series` of a `chart` have the same ones."""
+    values = materialize(values)
     extent = {"low": "min(value)", "span": "max(value) - min(value)"}
     axes = values.groupBy(*chart).agg(*named(extent))
     # The nudge keeps a value that lies on an edge from slipping into the bin below.
@@ -77,7 +106,7 @@ def metric_histogram(
     return (
         with_group_figures(values, axes, chart)
         .withColumn("bin", F.expr(f"int(if(span = 0, 0, least({position}, {bins - 1})))"))
-        .groupBy(*chart, "arm", "bin")
+        .groupBy(*chart, *series, "bin")
         .agg(
             F.expr(f"max(low + span * bin / {bins}) AS bin_low"),
             F.expr(f"max(low + span * (bin + 1) / {bins}) AS bin_high"),

@@ -45,19 +45,20 @@ def assign_groups(
     return users.withColumn(name, hash_bucket("user_id", salt, groups))
 
 
-def arm_events(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """The feed rows of each experiment's two groups and days, with `arm` and `date` added.
-
-    There are few groups to shuffle by, so broadcast `experiments` once its size is checked.
-    """
-    arms = experiments.selectExpr(
+def arm_days(experiments: DataFrame) -> DataFrame:
+    """A row for each experiment, `arm` and `date`, with the arm's `exp_group`."""
+    arms = experiments.where("start_date <= end_date").selectExpr(
         "experiment",
         "start_date",
         "end_date",
         "stack(2, 'control', control_group, 'test', test_group) AS (arm, exp_group)",
     )
-    in_groups = feed.select("*", utc_date()).join(arms, "exp_group")
-    return in_groups.where("date BETWEEN start_date AND end_date")
+    return arms.selectExpr("*", "explode(sequence(start_date, end_date)) AS date")
+
+
+def arm_events(feed: DataFrame, days: DataFrame) -> DataFrame:
+    """The feed rows of the `arm_days`. A row meets only the experiments that run on its date."""
+    return feed.select("*", utc_date()).join(days, ["exp_group", "date"])
 
 
 def experiment_units(events: DataFrame) -> DataFrame:
@@ -98,16 +99,16 @@ def with_ctr_metrics(
     )
 
 
-def unit_attributes(events: DataFrame, feed: DataFrame) -> DataFrame:
+def unit_attributes(events: DataFrame, feed: DataFrame, **totals: str) -> DataFrame:
     """Each unit's latest attributes, and its `user_status`: 'existing' before the start, or 'new'.
 
-    `feed` must reach back over all history.
+    `feed` must reach back over all history. `totals` are added as in `latest_row`.
     """
     first_seen = feed.groupBy("user_id").agg(F.min("time").alias("first_time"))
-    latest = with_demographics(latest_row(events, [*UNIT, "start_date"], PROFILE))
+    latest = with_demographics(latest_row(events, [*UNIT, "start_date"], PROFILE, **totals))
     status = F.when(utc_date("first_time") < F.col("start_date"), "existing").otherwise("new")
     return latest.join(first_seen, "user_id", "left").select(
-        *UNIT, *DIMENSIONS, status.alias("user_status")
+        *UNIT, *DIMENSIONS, status.alias("user_status"), *totals
     )
 
 

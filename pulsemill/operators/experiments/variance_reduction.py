@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pulsemill.functions.dates import utc_date
 from pulsemill.functions.labels import gender_label
 from pulsemill.functions.measures import VIEWS_AND_LIKES, ctr_or_zero, named, sums, views_and_likes
-from pulsemill.operators.combine import with_group_figures
+from pulsemill.operators.combine import look_up, union_all, with_group_figures
 from pulsemill.operators.events import latest_row
 from pulsemill.operators.experiments.significance import variance_check, with_t_test
 from pulsemill.operators.experiments.units import BY_EXPERIMENT, UNIT, per_arm
 from pulsemill.operators.segments import DIMENSIONS, with_demographics
-from pulsemill.runtime import map_concurrently, materialize
+from pulsemill.runtime import materialize
 from pulsemill.sources.schemas import PROFILE
 
 HISTORY_DAYS = 7
@@ -48,31 +48,30 @@ def post_stratified_mean(
     return weighted.groupBy("experiment", "arm").agg(*named(means))
 
 
-def pre_period_covariate(
-    events: DataFrame, feed: DataFrame, experiments: DataFrame, days: int = HISTORY_DAYS
-) -> DataFrame:
-    """Each unit's `ctr`, its `hist_ctr` in the `days` days before the start, and that `basis`.
+def history_days(experiments: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """A row for each `start_date` and each `date` of the `days` days before it."""
+    earlier = f"explode(sequence(start_date - {days:d}, start_date - 1)) AS date"
+    return experiments.select("start_date").distinct().selectExpr("*", earlier)
+
+
+def pre_period_covariate(events: DataFrame, feed: DataFrame, days: DataFrame) -> DataFrame:
+    """Each unit's `ctr`, its `hist_ctr` on the `history_days`, and that `basis`.
 
     The basis is 'user' for those with rows of their own then. Others get the CTR of the rows with
     the same six attributes ('segment') or, failing that, the mean over all segments ('overall').
     Experiments that start on the same day share their history.
     """
-    history_days = (
-        experiments.select("start_date")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(start_date - {days:d}, start_date - 1)) AS date")
-    )
     # Structs are equal where both have null, so missing attributes match each other.
     peers = F.struct(*DIMENSIONS).alias("peers")
     earlier = (
-        with_demographics(feed.select("*", utc_date()).join(history_days, "date"))
+        with_demographics(feed.select("*", utc_date()).join(days, "date"))
         .groupBy("start_date", "user_id", *DIMENSIONS)
         .agg(*views_and_likes())
         .select("start_date", "user_id", peers, "views", "likes")
     )
     latest = latest_row(events, [*UNIT, "start_date"], PROFILE, **VIEWS_AND_LIKES)
     current = with_demographics(latest).select(*UNIT, "start_date", peers, ctr_or_zero())
-    history, units = map_concurrently(feed.sparkSession, materialize, [earlier, current])
+    history = materialize(earlier)
 
     def ctr_per(key: str, name: str) -> DataFrame:
         totals = history.groupBy("start_date", key).agg(*sums("views", "likes"))
@@ -80,9 +79,12 @@ def pre_period_covariate(
 
     segment_ctr = ctr_per("peers", "segment_ctr")
     overall = segment_ctr.groupBy("start_date").agg(F.avg("segment_ctr").alias("overall_ctr"))
-    units = units.join(ctr_per("user_id", "user_ctr"), ["start_date", "user_id"], "left")
-    units = with_group_figures(units, segment_ctr, ["start_date", "peers"])
-    return with_group_figures(units, overall, ["start_date"]).selectExpr(
+    own_ctr = ctr_per("user_id", "user_ctr")
+    units = materialize(current.join(own_ctr, ["start_date", "user_id"], "left"))
+    newcomers = units.where("user_ctr IS NULL")
+    newcomers = look_up(newcomers, segment_ctr, ["start_date", "peers"], spread_by="user_id")
+    newcomers = with_group_figures(newcomers, overall, ["start_date"])
+    return union_all([units.where("user_ctr IS NOT NULL"), newcomers]).selectExpr(
         *UNIT,
         "ctr",
         "coalesce(user_ctr, segment_ctr, overall_ctr) AS hist_ctr",

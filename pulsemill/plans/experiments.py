@@ -6,7 +6,7 @@ Every job covers all listed experiments, or all of one `phase`, at once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.functions.measures import ctr_or_zero
+from pulsemill.functions.measures import VIEWS_AND_LIKES, ctr_or_zero
 from pulsemill.operators.experiments import diagnostics, units
 from pulsemill.operators.experiments.units import UNIT
 from pulsemill.operators.segments import DIMENSIONS
@@ -38,7 +38,7 @@ def experiment_units(spark: SparkSession, source: str, phase: str | None = None)
 def experiment_profiles(spark: SparkSession, source: str, phase: str | None = LIVE) -> DataFrame:
     """Every participant's latest attributes and activity, and whether they are new to the feed."""
     trials = Trials(spark, source, phase)
-    return units.experiment_profiles(trials.events, trials.feed_since(None))
+    return units.experiment_profiles(trials.events, trials.whole_feed())
 
 
 def experiment_user_days(spark: SparkSession, source: str, phase: str | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def split_check(
 def covariate_balance(spark: SparkSession, source: str, phase: str | None = LIVE) -> DataFrame:
     """Whether the arms are alike in new users, demographics, systems, sources and places."""
     trials = Trials(spark, source, phase)
-    attributes = units.unit_attributes(trials.events, trials.feed_since(None))
+    attributes = units.unit_attributes(trials.events, trials.whole_feed())
     return diagnostics.covariate_balance(attributes, ["user_status", *DIMENSIONS])
 
 
@@ -84,6 +84,23 @@ def metric_histogram(
     return diagnostics.metric_histogram(activity, metrics, bins, by=["experiment", "facet"])
 
 
+def ctr_histogram_by_segment(
+    spark: SparkSession, source: str, phase: str | None = LIVE, bins: int = 50
+) -> DataFrame:
+    """User CTR within every attribute and every pair of views and likes thirds, per arm.
+
+    It shows which users are behind an arm's second peak.
+    """
+    trials = Trials(spark, source, phase)
+    profiles = materialize(
+        units.unit_attributes(trials.events, trials.whole_feed(), **VIEWS_AND_LIKES)
+    )
+    thirds = diagnostics.quantile_segments(profiles)
+    rated = thirds.select("*", ctr_or_zero(), F.col("combined_segment").alias("views_likes"))
+    dimensions = ["user_status", *DIMENSIONS, "views_likes"]
+    return diagnostics.segment_histogram(rated, "ctr", dimensions, bins)
+
+
 def quantile_segments(spark: SparkSession, source: str, phase: str | None = LIVE) -> DataFrame:
     """Participants in low, medium and high thirds of views and likes within their arm."""
     return diagnostics.quantile_segments(materialize(Trials(spark, source, phase).units()))

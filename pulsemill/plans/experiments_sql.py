@@ -68,6 +68,8 @@ def trials(condition: str) -> str:
     )"""
 
 
+_DIMENSIONS = ("gender", "age_group", "source", "os", "country", "city")
+
 ALL_TRIALS = trials("true")
 LIVE_TRIALS = trials("phase = 'ab'")
 
@@ -137,7 +139,7 @@ COVARIATE_BALANCE = f"""
 WITH {LIVE_TRIALS},
 labelled AS (
     SELECT experiment, arm,
-        {segments("user_status", "gender", "age_group", "source", "os", "country", "city")}
+        {segments("user_status", *_DIMENSIONS)}
     FROM profiles
 ),
 kept AS (
@@ -215,3 +217,32 @@ LEFT JOIN own USING (experiment, user_id)
 LEFT JOIN alike USING (experiment, peers)
 LEFT JOIN overall USING (experiment)
 """
+
+CTR_HISTOGRAM_BY_SEGMENT = f"""
+WITH {LIVE_TRIALS},
+labelled AS (
+    SELECT experiment, arm, ctr, {segments("user_status", *_DIMENSIONS, "views_likes")}
+    FROM profiles
+    JOIN units USING (experiment, arm, user_id)
+    JOIN (
+        SELECT experiment, arm, user_id, combined_segment AS views_likes FROM ({QUANTILE_SEGMENTS})
+    ) USING (experiment, arm, user_id)
+),
+kept AS (
+    SELECT experiment, dimension, segment FROM labelled GROUP BY experiment, dimension, segment
+    QUALIFY dimension <> 'city' OR row_number() OVER (
+        PARTITION BY experiment, dimension ORDER BY count(*) DESC, segment
+    ) <= 10
+),
+binned AS (
+    SELECT *, min(ctr) OVER chart AS lo, max(ctr) OVER chart AS hi,
+        if(hi = lo, 0, least(floor(50 * (ctr - lo) / (hi - lo) + 1e-9), 49))::INT AS bin
+    FROM labelled JOIN kept USING (experiment, dimension, segment)
+    WINDOW chart AS (PARTITION BY experiment, dimension)
+)
+SELECT experiment, dimension, segment, arm, bin,
+    lo + bin * (hi - lo) / 50 AS bin_low, lo + (bin + 1) * (hi - lo) / 50 AS bin_high,
+    count(*) AS users
+FROM binned
+GROUP BY ALL
+"""

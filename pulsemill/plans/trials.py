@@ -1,20 +1,22 @@
 """The inputs that all experiment jobs start from."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.functions.dates import DAY, Period
+from pulsemill.functions.dates import DaySet, Period
 from pulsemill.functions.measures import ctr_or_zero
-from pulsemill.operators.combine import MAX_BROADCAST_ROWS
+from pulsemill.operators.combine import broadcast_limit
 from pulsemill.operators.experiments import units, variance_reduction
+from pulsemill.operators.experiments.variance_reduction import HISTORY_DAYS
 from pulsemill.operators.ranking import tally
 from pulsemill.sources import logs
 
 # The phase in which the treatment is switched on.
 LIVE = "ab"
 
+# What a row of `arm_days` needs in a hash table besides the experiment's name.
+_ARM_DAY_BYTES = 120
+
 
 class Trials:
     """The listed experiments, or those of one phase, and the feed rows of their arms.
@@ -32,17 +34,24 @@ class Trials:
         self._spark, self._source = spark, source
         path = experiment_list or logs.table_path(source, logs.EXPERIMENTS)
         self.listed = logs.read_experiments(spark, path, phase)
-        size, first, last = self.listed.selectExpr(
-            "count(*)", "min(start_date)", "max(greatest(start_date, end_date))"
-        ).first()
-        # Dates in a join condition cannot prune the scan of the log, but these two literals do.
-        self._span = Period(first, last)
-        self._lookup = F.broadcast(self.listed) if size <= MAX_BROADCAST_ROWS else self.listed
-        self.events = units.arm_events(self.feed_since(first), self._lookup)
-
-    def feed_since(self, first: date | None) -> DataFrame:
-        """All groups' rows from that day, or from the beginning, to the last experiment's end."""
-        return logs.read_feed(self._spark, self._source, Period(first, self._span.last))
+        # Dates and groups in a join condition cannot prune the scan of the log, but literals do.
+        # What is collected for them is at most a calendar's worth of ends, and the groups in use.
+        days = f"greatest(datediff(end_date, start_date) + 1, {HISTORY_DAYS})"
+        starts = self.listed.groupBy("start_date").agg(
+            F.expr("max(greatest(start_date, end_date)) AS end_date"),
+            F.expr("array_union(collect_set(control_group), collect_set(test_group)) AS groups"),
+            F.expr(f"sum(2L * {days} * (octet_length(experiment) + {_ARM_DAY_BYTES})) AS bytes"),
+        )
+        self._starts = starts.collect()
+        running = DaySet.covering(Period(row.start_date, row.end_date) for row in self._starts)
+        groups = sorted({group for row in self._starts for group in row.groups})
+        feed = logs.read_feed(spark, source, running).where(F.col("exp_group").isin(groups))
+        self.events = units.arm_events(feed, self._as_lookup(units.arm_days(self.listed)))
+
+    def whole_feed(self) -> DataFrame:
+        """All groups' rows from the beginning to the last experiment's end."""
+        last = max((row.end_date for row in self._starts), default=None)
+        return logs.read_feed(self._spark, self._source, Period(last=last))
 
     def units(self) -> DataFrame:
         """Views and likes per experiment, arm and user."""
@@ -54,9 +63,10 @@ class Trials:
 
     def covariates(self) -> DataFrame:
         """Each unit's CTR during its experiment and in the week before."""
-        first = self._span.first and self._span.first - variance_reduction.HISTORY_DAYS * DAY
-        history = self.feed_since(first)
-        return variance_reduction.pre_period_covariate(self.events, history, self._lookup)
+        weeks = DaySet.covering(Period.before(row.start_date, HISTORY_DAYS) for row in self._starts)
+        history = logs.read_feed(self._spark, self._source, weeks)
+        days = self._as_lookup(variance_reduction.history_days(self.listed))
+        return variance_reduction.pre_period_covariate(self.events, history, days)
 
     def complete(self, results: DataFrame, **values: list[str]) -> DataFrame:
         """Add rows, with counts of 0 and otherwise null, for experiments that have no units.
@@ -70,6 +80,10 @@ class Trials:
         rows = wanted.join(results, wanted.columns, "left").select(*results.columns)
         return rows.fillna(counts) if counts else rows
 
+    def _as_lookup(self, days: DataFrame) -> DataFrame:
+        is_small = sum(row.bytes for row in self._starts) <= broadcast_limit(self._spark)
+        return F.broadcast(days) if is_small else days
+
 
 def tally_units(unit_table: DataFrame) -> DataFrame:
     """`Trials.tally` of a unit table that is already at hand."""
