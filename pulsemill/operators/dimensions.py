@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.functions.dates import DAY, Period, iso_weekday
+from pulsemill.functions.dates import DAY, Period, iso_weekday, utc_date
 from pulsemill.operators.events import both_logs, latest_row
 from pulsemill.operators.timeline import calendar
 from pulsemill.sources.schemas import USER_ATTRIBUTES
@@ -35,6 +35,24 @@ def upsert_dim_users(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return merged.selectExpr("user_id", *USER_ATTRIBUTES, "version", f"{outcome} AS outcome")
 
 
+def restate_dim_users(
+    stored: DataFrame, feed: DataFrame, messages: DataFrame, users: DataFrame, user_days: DataFrame
+) -> DataFrame:
+    """The dimension after some `users` got more rows on days that are loaded already.
+
+    The logs hold all rows of those days. They decide a user's attributes unless `user_days` shows
+    that the user acted on a later date. No version falls.
+    """
+    latest = latest_row(both_logs(feed, messages), ["user_id"], USER_ATTRIBUTES)
+    last_days = user_days.groupBy("user_id").agg(F.max("date").alias("date"))
+    deciding = latest.select("*", utc_date()).join(users, "user_id", "left_semi")
+    batch = deciding.join(last_days, ["user_id", "date"], "left_semi").join(
+        stored.select("user_id", "version"), "user_id", "left"
+    )
+    versioned = batch.withColumn("version", F.greatest("version", F.date_add("date", 1)))
+    return upsert_dim_users(stored, versioned.select(*stored.columns))
+
+
 def dim_dates(spark: SparkSession, start: date, days: int = 730) -> DataFrame:
     """One row per calendar day, with ISO weekday and week number."""
     return calendar(spark, Period(start, start + (days - 1) * DAY)).select(

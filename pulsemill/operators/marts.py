@@ -4,9 +4,12 @@ A mart is grouped by date and by every column of `users` except `user_id`; users
 carry nulls. Every measure is additive or comes with its sum and count, so a mart can be rolled up
 further to any coarser grain. Each row also has a successor seven days later that states how many
 users were new, which keeps the denominator of retention even where nobody came back.
+
+Where `users` brings each user's `first_date`, the facts need hold only the dates that are wanted
+and those a week before them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.dates import utc_date
 from pulsemill.functions.measures import IS_LIKE, IS_VIEW, named, ratio_or_zero, sums
 from pulsemill.operators.combine import columns_except
-from pulsemill.operators.events import services_used
+from pulsemill.operators.events import both_logs, services_used
 
 # The sums and counts behind the two averages. They serve further roll-ups, not readers.
 ROLL_UP_COLUMNS = ("like_delay_sum", "like_delay_users", "message_gap_sum", "message_gap_users")
@@ -23,6 +26,32 @@ _IS_NEW = "int(lifetime = 0)"
 _IS_BACK = "int(lifetime = 7)"
 _NEW_A_WEEK_AGO = None  # Counted from the echoes in `_roll_up`.
 
+# The totals by which marts are audited, and what they add up in each mart.
+_TOTALS = ("users", "new_users", "day_7_users", "new_users_7_days_ago", "event_count")
+_TOTALLED = {
+    "mart_app_daily": (
+        "total_users",
+        "new_users_lifetime_0",
+        "users_lifetime_7d",
+        "new_users_7_days_ago",
+        "views + likes + messages_sent",
+    ),
+    "mart_feed_daily": (
+        "feed_users",
+        "feed_new_users_lifetime_0",
+        "feed_users_lifetime_7d",
+        "feed_new_users_7_days_ago",
+        "views + likes",
+    ),
+    "mart_messenger_daily": (
+        "total_senders",
+        "new_users_lifetime_0",
+        "users_lifetime_7d",
+        "new_messenger_users_7_days_ago",
+        "messages_sent",
+    ),
+}
+
 
 def mart_app_daily(
     feed_fact: DataFrame, messenger_fact: DataFrame, users: DataFrame | None = None
@@ -125,6 +154,36 @@ def all_marts(
     }
 
 
+def user_histories(feed: DataFrame, messages: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """All that a mart needs from the past: one row per user, from one pass over each log.
+
+    It has the user's latest `attributes` and first dates: `first_in_feed`, `first_in_messenger`,
+    sending or receiving, and `first_in_app`.
+    """
+    received = (f"if(acts, {name}, NULL) AS {name}" for name in attributes)
+    ends = messages.selectExpr("*", "stack(2, user_id, true, receiver_id, false) AS (who, acts)")
+    events = both_logs(
+        feed.selectExpr("user_id", "true AS acts", "time", *attributes),
+        ends.selectExpr("who AS user_id", "acts", "time", *received),
+    )
+    variants = events.groupBy("user_id", "acts", "is_feed", *attributes).agg(
+        F.min("time").alias("first_time"), F.max("time").alias("time")
+    )
+    day, is_feed = utc_date("first_time"), F.col("is_feed")
+    firsts = {"feed": F.when(is_feed, day), "messenger": F.when(~is_feed, day), "app": day}
+    users = variants.groupBy("user_id").agg(
+        *(F.min(days).alias(f"first_in_{service}") for service, days in firsts.items()),
+        F.max(F.struct("acts", "time", *attributes)).alias("latest"),
+    )
+    return users.select("*", *(f"latest.{name}" for name in attributes)).drop("latest")
+
+
+def daily_totals(name: str, mart: DataFrame) -> DataFrame:
+    """A mart's rows, users, cohorts and events per date, under names that all marts share."""
+    totals = {total: f"sum({measure})" for total, measure in zip(_TOTALS, _TOTALLED[name])}
+    return mart.groupBy("date").agg(F.count("*").alias("row_count"), *named(totals))
+
+
 def without_empty_rows(mart: DataFrame) -> DataFrame:
     """The rows of a mart that have users, or a cohort from a week before."""
     counts = [name for name, data_type in mart.dtypes if data_type == "bigint"]
@@ -139,12 +198,13 @@ def _roll_up(
     Each user-day is echoed a week later, which takes the place of joining the mart to itself. A
     user has one row a day, so neither the window nor the join has hot keys.
     """
-    first_day = F.min("date").over(Window.partitionBy("user_id"))
-    days = user_days.withColumn("lifetime", F.datediff("date", first_day))
-    attributes = []
+    days, attributes = user_days, []
+    if users is None or "first_date" not in users.columns:
+        days = days.withColumn("first_date", F.min("date").over(Window.partitionBy("user_id")))
     if users is not None:
         days = days.join(users, "user_id", "left")
-        attributes = columns_except(users, "user_id")
+        attributes = columns_except(users, "user_id", "first_date")
+    days = days.withColumn("lifetime", F.datediff("date", "first_date"))
     totals = {
         name: f"sum(if(is_echo, {_IS_NEW}, 0))"
         if formula is _NEW_A_WEEK_AGO

@@ -1,4 +1,4 @@
-"""Copying, exporting and profiling the raw logs."""
+"""Ingesting, copying, exporting and profiling the raw logs."""
 
 from datetime import date
 
@@ -10,25 +10,71 @@ from pulsemill.functions.dates import DAY, Period, month_start, utc_date
 from pulsemill.functions.measures import named
 from pulsemill.operators import quality
 from pulsemill.operators.combine import stack
+from pulsemill.runtime import map_concurrently, run_concurrently
 from pulsemill.sources import logs
 from pulsemill.sources.copying import copy_table
 from pulsemill.sources.csv_files import read_csv, write_csv
+from pulsemill.sources.dated_log import LATE, ON_TIME, DatedLog
+from pulsemill.sources.files import require_columns
 from pulsemill.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 from pulsemill.sources.store import TableStore
-from pulsemill.sources.validation import require_schema
 
 # The typed copy of the feed keeps these codes in one unsigned byte each.
 CODE_RANGES = {"gender": (0, 255), "age": (0, 255), "exp_group": (0, 255)}
 
+# The tables that a source folder may have beside its logs.
+_SIDE_TABLES = ("experiments.parquet", "special_days.parquet", "stored_users.parquet")
+
+
+def ingest_logs_by_date(
+    spark: SparkSession, source: str, target: str | None = None, delivery: str | None = None
+) -> DataFrame:
+    """Add both logs and late feed rows, unchanged, to a store in `date=` folders; list its days.
+
+    The store is a source folder for every other job, and those then read only their own days.
+    `delivery` is the path of the late rows, by default the source's if it has any. Files that the
+    store has already are passed over, and nothing is written if any file lacks a column.
+    """
+    store, origin = TableStore(spark, target), TableStore(spark, source)
+    feed, messages = (DatedLog(store, name, schema) for name, schema in logs.SCHEMAS.items())
+    offered = [
+        (feed, logs.table_path(source, logs.FEED), ON_TIME),
+        (messages, logs.table_path(source, logs.MESSAGES), ON_TIME),
+    ]
+    if delivery or origin.exists(f"{logs.LATE_FEED}.parquet"):
+        offered.append((feed, delivery or logs.table_path(source, logs.LATE_FEED), LATE))
+    examined = map_concurrently(spark, lambda offer: DatedLog.examine(*offer), offered)
+
+    def add_to(log: DatedLog) -> None:
+        for (addressee, _, _), rows in zip(offered, examined):
+            if addressee is log:
+                log.add(rows)
+
+    def copy_side_tables() -> None:
+        present = filter(origin.exists, _SIDE_TABLES)
+        store.replace_all({name: spark.read.parquet(origin.path(name)) for name in present})
+        # The late rows are part of the stored feed, so none is left waiting.
+        store.create(f"{logs.LATE_FEED}.parquet")
+
+    run_concurrently(spark, lambda: add_to(feed), lambda: add_to(messages), copy_side_tables)
+    figures = {
+        "row_count": "count(*)",
+        "late_rows": f"count_if(kind = '{LATE}')",
+        "users": "count(DISTINCT user_id)",
+        "first_time": "min(time)",
+        "last_time": "max(time)",
+    }
+    stored = {"feed": feed.read_with_kind(), "messenger": messages.read_with_kind()}
+    return stack("service", stored).groupBy("service", "date").agg(*named(figures))
+
 
 def copy_table_checked(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Copy the feed log into a typed table, set aside rows that do not fit, and reconcile by month.
 
-    Nothing is written if the log's files lack a column or store it with another type. Rejected
-    rows are kept whole in `feed_rejects`, with the `offending_columns`.
+    Nothing is written if any file of the log lacks a column or stores it with another type.
+    Rejected rows are kept whole in `feed_rejects`, with the `offending_columns`.
     """
-    as_stored = spark.read.parquet(logs.table_path(source, logs.FEED)).schema
-    require_schema(logs.FEED, as_stored, FEED_ACTIONS)
+    require_columns(spark, logs.table_path(source, logs.FEED), FEED_ACTIONS)
 
     store, by_month = TableStore(spark, target), ["month_start"]
     feed = logs.read_feed(spark, source).select("*", month_start(utc_date()))

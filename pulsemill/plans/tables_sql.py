@@ -1,4 +1,17 @@
-"""The results of the copy, export and profile jobs in plain DuckDB SQL."""
+"""The results of the ingest, copy, export and profile jobs in plain DuckDB SQL."""
+
+INGEST_LOGS_BY_DATE = """
+SELECT service, time::DATE AS date, count(*) AS row_count, count(*) FILTER (is_late) AS late_rows,
+    count(DISTINCT user_id) AS users, min(time) AS first_time, max(time) AS last_time
+FROM (
+    SELECT 'feed' AS service, false AS is_late, user_id, time FROM feed_actions
+    UNION ALL
+    SELECT 'feed', true, user_id, time FROM late_feed_actions
+    UNION ALL
+    SELECT 'messenger', false, user_id, time FROM message_actions
+)
+GROUP BY ALL
+"""
 
 COPY_TABLE_CHECKED = """
 SELECT date_trunc('month', time)::DATE AS month_start, count(*) AS source_rows,

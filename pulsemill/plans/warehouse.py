@@ -4,21 +4,28 @@ import logging
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.defaults import CALENDAR_START, RUN_DATE
-from pulsemill.functions.dates import DAY, DaySet, Period, utc_date
+from pulsemill.functions.dates import ALL_TIME, DAY, Period, utc_date
 from pulsemill.operators import dimensions, facts, marts
 from pulsemill.operators.combine import stack
-from pulsemill.runtime import map_concurrently, materialize
+from pulsemill.plans.loading import FEED_FACTS, LOADED, Loader, dates_of, rebuild_marts
+from pulsemill.runtime import map_concurrently, run_concurrently
 from pulsemill.sources import logs
-from pulsemill.sources.schemas import DIM_USERS, PROFILE
-from pulsemill.sources.validation import ValidationError, conform, validate_table
-from pulsemill.sources.warehouse import SCHEMAS, Warehouse
+from pulsemill.sources.dated_log import LATE
+from pulsemill.sources.schemas import FEED_ACTIONS
+from pulsemill.sources.validation import ValidationError, validate_table
+from pulsemill.sources.warehouse import FACT_KEYS, MARTS, SCHEMAS, Warehouse
 
 logger = logging.getLogger(__name__)
 
+_LOAD_LOG = """array<struct<
+    table_name string, status string, extracted_rows bigint,
+    rows_before bigint, rows_after bigint, reason string
+>>"""
+
 
 def warehouse_backfill(
     spark: SparkSession,
@@ -29,19 +36,18 @@ def warehouse_backfill(
 ) -> DataFrame:
     """Build the star schema and its marts from all complete days, and report what is stored.
 
-    Every write replaces what an earlier attempt left, so a stopped run is simply started again.
+    Nothing is written if a file of those days lacks a column. Every write replaces what an earlier
+    attempt left, so a stopped run is simply started again. Later dates in the target stay as they
+    are, and are in neither the marts nor the report.
     """
-    warehouse = Warehouse(spark, target)
-    tables = _extract(spark, source, Period.before(run_date))
-    tables["dim_dates"] = dimensions.dim_dates(spark, calendar_start)
-    _load_history(warehouse, tables)
-
-    stored = dict(zip(tables, map_concurrently(spark, warehouse.table, tables)))
-    users = stored["dim_users"].select("user_id", *PROFILE)
-    warehouse.load_all(
-        marts.all_marts(stored["fact_daily_feed"], stored["fact_daily_messenger"], users)
-    )
-    return stack("table_name", {name: _describe(name, table) for name, table in stored.items()})
+    warehouse, period = Warehouse(spark, target), Period.before(run_date)
+    loader = Loader(source, warehouse)
+    loader.require(period)
+    tables = loader.extract(period) | {"dim_dates": dimensions.dim_dates(spark, calendar_start)}
+    loader.load_history(tables)
+    rebuild_marts(warehouse, period)
+    lines = map_concurrently(spark, lambda name: _describe(warehouse, name, period), tables)
+    return stack("table_name", dict(zip(tables, lines)))
 
 
 def warehouse_daily_load(
@@ -50,28 +56,90 @@ def warehouse_daily_load(
     target: str | None = None,
     run_date: date = RUN_DATE,
     strict: bool = False,
+    refresh_marts: bool = False,
 ) -> DataFrame:
     """Load yesterday into the warehouse at `target`, validating each table on its own.
 
-    A table whose extract fails validation stays as it was and holds up no other; the reason is
-    logged and kept in the `load_log` table, and with `strict` the job then ends in an error. A
-    table that has never been backfilled first gets the days before yesterday. Running the same
-    date again leaves the same rows.
+    A table fails if its extract is empty, or if a file lacks a column that it needs or has another
+    type. It then stays as it was and holds up no other; the reason is logged and kept in the
+    `load_log` table, and with `strict` the job ends in an error. A table that has never been
+    backfilled first gets the days before yesterday. Running the same date again, also after a
+    stop, leaves the same rows and gives the same report.
     """
-    warehouse = Warehouse(spark, target)
-    _load_missing_history(warehouse, _extract(spark, source, Period.before(run_date - DAY)))
-
-    extracts = _extract(spark, source, Period.before(run_date, 1))
-    outcomes = map_concurrently(
-        spark, lambda name: _load_extract(warehouse, name, extracts[name]), extracts
+    warehouse, day = Warehouse(spark, target), run_date - DAY
+    loader, history = Loader(source, warehouse), Period.before(day)
+    reasons = loader.problems(history, loader.without_history())
+    if missing := [name for name in loader.without_history() if name not in reasons]:
+        loader.load_history(loader.merged(loader.extract(history, missing)))
+
+    reasons |= loader.problems(Period.of_day(day))
+    extracts, sizes = run_concurrently(
+        spark,
+        lambda: loader.extract(Period.of_day(day), [n for n in LOADED if n not in reasons]),
+        lambda: _sizes(dict(zip(LOADED, map_concurrently(spark, warehouse.table, LOADED))), day),
     )
-    lines = stack("table_name", dict(zip(extracts, outcomes)))
+    faults = map_concurrently(spark, lambda n: validate_table(extracts[n], SCHEMAS[n]), extracts)
+    reasons |= {name: "; ".join(found) for name, found in zip(extracts, faults) if found}
+    for name, reason in reasons.items():
+        logger.warning("%s was not loaded: %s", name, reason)
+
+    first_attempt = f"rows_before/run_date={run_date}"
+    if not warehouse.exists(first_attempt):
+        warehouse.write_note(first_attempt, {name: total for name, (total, _) in sizes.items()})
+    valid = {name: extract for name, extract in extracts.items() if name not in reasons}
+    warehouse.load_all(loader.merged(valid))
+
+    lines = _load_lines(warehouse, day, valid, reasons, warehouse.read_note(first_attempt), sizes)
     log = warehouse.replace(f"load_log/run_date={run_date}", lines)
-    if strict and not log.where("status = 'failed'").isEmpty():
+    if refresh_marts:
+        rebuild_marts(warehouse)
+    if strict and reasons:
         raise ValidationError(f"some tables were not loaded; see {warehouse.path('load_log')}")
     return log.drop("reason")
 
 
+def marts_follow_loads(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_date: date = RUN_DATE,
+    delivery: str | None = None,
+) -> DataFrame:
+    """Take a warehouse through a backfill, a nightly load and late rows, and audit its marts.
+
+    Each stage refreshes the three marts, whose totals per date are then kept in `mart_log`. A
+    stage that is logged there is not run again, so the job resumes after a stop. `delivery` is the
+    path of late feed rows, by default the source's; those of the run date wait for its own load.
+    """
+    warehouse, period = Warehouse(spark, target), Period.before(run_date)
+    path = delivery or logs.table_path(source, logs.LATE_FEED)
+    received = warehouse.late_feed.examine(path, LATE)
+
+    def backfill() -> DataFrame:
+        warehouse_backfill(spark, source, warehouse.root, run_date - DAY)
+        return _mart_totals(warehouse)
+
+    def nightly() -> DataFrame:
+        warehouse_daily_load(spark, source, warehouse.root, run_date)
+        rebuild_marts(warehouse, period)
+        return _mart_totals(warehouse)
+
+    def late() -> DataFrame:
+        rows = logs.read_events(spark, path, FEED_ACTIONS, period)
+        warehouse.late_feed.add(received)
+        Loader(source, warehouse).restate(rows, dates_of(rows))
+        rebuild_marts(warehouse, period)
+        return _mart_totals(warehouse)
+
+    log = f"mart_log/run_date={run_date}"
+    totals = {
+        "backfill": warehouse.once(f"{log}/load=backfill", backfill),
+        "nightly": warehouse.once(f"{log}/load=nightly", nightly),
+        "late": warehouse.once(f"{log}/load=late_{received.checksum:x}", late),
+    }
+    return stack("stage", totals)
+
+
 def fact_daily_feed(
     spark: SparkSession,
     source: str,
@@ -80,8 +148,7 @@ def fact_daily_feed(
     days: int | None = None,
 ) -> DataFrame:
     """Store each user's daily feed activity, for all complete days or the last `days`."""
-    contacts = facts.post_contacts(logs.read_feed(spark, source, Period.before(run_date, days)))
-    return _store(spark, target, "fact_daily_feed", facts.fact_daily_feed(contacts))
+    return _store_fact(spark, source, target, "fact_daily_feed", Period.before(run_date, days))
 
 
 def fact_daily_posts(
@@ -92,8 +159,7 @@ def fact_daily_posts(
     days: int | None = None,
 ) -> DataFrame:
     """Store each post's daily reach and pace, for all complete days or the last `days`."""
-    contacts = facts.post_contacts(logs.read_feed(spark, source, Period.before(run_date, days)))
-    return _store(spark, target, "fact_daily_posts", facts.fact_daily_posts(contacts))
+    return _store_fact(spark, source, target, "fact_daily_posts", Period.before(run_date, days))
 
 
 def fact_daily_messenger(
@@ -104,8 +170,7 @@ def fact_daily_messenger(
     days: int | None = None,
 ) -> DataFrame:
     """Store what each user sent and received daily, for all complete days or the last `days`."""
-    edges = facts.message_edges(logs.read_messages(spark, source, Period.before(run_date, days)))
-    return _store(spark, target, "fact_daily_messenger", facts.fact_daily_messenger(edges))
+    return _store_fact(spark, source, target, "fact_daily_messenger", Period.before(run_date, days))
 
 
 def fact_user_connections(
@@ -116,16 +181,18 @@ def fact_user_connections(
     days: int | None = None,
 ) -> DataFrame:
     """Store who wrote to whom each day, for all complete days or the last `days`."""
-    edges = facts.message_edges(logs.read_messages(spark, source, Period.before(run_date, days)))
-    return _store(spark, target, "fact_user_connections", facts.fact_user_connections(edges))
+    period = Period.before(run_date, days)
+    return _store_fact(spark, source, target, "fact_user_connections", period)
 
 
 def dim_users(
     spark: SparkSession, source: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Rebuild the user dimension: everyone's latest attributes over all complete days."""
-    feed, messages = logs.read_logs(spark, source, Period.before(run_date))
-    return _store(spark, target, "dim_users", dimensions.dim_users(feed, messages, run_date))
+    warehouse = Warehouse(spark, target)
+    feed, messages = Loader(source, warehouse).read_logs(Period.before(run_date))
+    warehouse.load("dim_users", dimensions.dim_users(feed, messages, run_date))
+    return warehouse.table("dim_users")
 
 
 def dim_users_upsert(
@@ -134,108 +201,119 @@ def dim_users_upsert(
     """Merge yesterday's users into the stored ones, keeping each user's highest version.
 
     Stored are the unmerged `stored_users` and whatever the warehouse already holds. The result
-    becomes a new snapshot, so the previous one stays readable throughout.
+    becomes a new snapshot, so the previous one stays readable throughout. Nothing is merged if a
+    file of yesterday lacks one of the users' columns or has another type.
     """
-    warehouse = Warehouse(spark, target)
-    feed, messages = logs.read_logs(spark, source, Period.before(run_date, 1))
-    batch = conform("dim_users", dimensions.dim_users(feed, messages, run_date), DIM_USERS)
+    warehouse, yesterday = Warehouse(spark, target), Period.before(run_date, 1)
+    loader = Loader(source, warehouse)
+    loader.require(yesterday, ["dim_users"])
+    batch = dimensions.dim_users(*loader.read_logs(yesterday), run_date)
     stored = logs.read_stored_users(spark, source).unionByName(warehouse.table("dim_users"))
     return warehouse.publish("dim_users", dimensions.upsert_dim_users(stored, batch))
 
 
-def late_rows_reload(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def late_rows_reload(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    delivery: str | None = None,
+    refresh_marts: bool = False,
+) -> DataFrame:
     """Restate both feed facts on the dates that late rows touch, and show the changed user-days.
 
-    Those dates are rebuilt from the feed log and all late rows, never added to, so a repeated
-    reload doubles nothing. Facts that have never been backfilled are first built from the log.
+    `delivery` is the path of the late rows, by default the source's. The warehouse keeps them, so
+    every later rebuild of their dates has them too, and it keeps the figures from before them, so
+    the same delivery again changes nothing and gives the same report. Facts that have never been
+    backfilled are first built from the log. A stored user dimension follows the late rows.
     """
-    warehouse = Warehouse(spark, target)
-    late = logs.read_late_feed(spark, source)
-    on_time = facts.feed_facts(facts.post_contacts(logs.read_feed(spark, source)))
-    _load_missing_history(warehouse, on_time)
-
-    # At most one value per calendar day.
-    dates = sorted(row.date for row in late.select(utc_date()).distinct().collect())
-    user_day = ["date", "user_id"]
-
-    def stored_user_days() -> DataFrame:
-        return warehouse.table("fact_daily_feed").where(F.col("date").isin(dates))
-
-    touched = late.select(utc_date(), "user_id").distinct()
-    before = materialize(
-        touched.join(stored_user_days(), user_day, "left").selectExpr(
+    warehouse, user_day = Warehouse(spark, target), ["date", "user_id"]
+    loader, path = Loader(source, warehouse), delivery or logs.table_path(source, logs.LATE_FEED)
+    received = warehouse.late_feed.examine(path, LATE)
+    if missing := loader.without_history(FEED_FACTS):
+        loader.require(ALL_TIME, missing)
+        loader.load_history(loader.extract(ALL_TIME, missing))
+    late = logs.read_events(spark, path, FEED_ACTIONS)
+    dates = dates_of(late)
+
+    def figures_before() -> DataFrame:
+        touched = late.select(utc_date(), "user_id").distinct()
+        return touched.join(warehouse.on_dates("fact_daily_feed", dates), user_day, "left").select(
             *user_day,
-            "views IS NULL AS is_new",
-            "coalesce(views, 0) AS views_before",
-            "coalesce(likes, 0) AS likes_before",
+            F.expr("views IS NULL AS is_new"),
+            F.expr("coalesce(views, 0) AS views_before"),
+            F.expr("coalesce(likes, 0) AS likes_before"),
         )
-    )
-    if dates:
-        rows = logs.read_feed(spark, source, DaySet(frozenset(dates))).unionByName(late)
-        warehouse.load_all(facts.feed_facts(facts.post_contacts(rows)))
-    return before.join(stored_user_days(), user_day).select(
-        *before.columns, "posts", "views", "likes", "first_view_time", "last_view_time"
-    )
 
+    def changes() -> DataFrame:
+        return before.join(warehouse.on_dates("fact_daily_feed", dates), user_day).select(
+            *before.columns, "posts", "views", "likes", "first_view_time", "last_view_time"
+        )
 
-def _extract(spark: SparkSession, source: str, period: Period) -> dict[str, DataFrame]:
-    """The facts and users of a period, as a load on the following day sees them."""
-    feed, messages = logs.read_logs(spark, source, period)
-    return {
-        **facts.feed_facts(facts.post_contacts(feed)),
-        **facts.message_facts(facts.message_edges(messages)),
-        "dim_users": dimensions.dim_users(feed, messages, version=period.last + DAY),
-    }
+    partition = f"delivery={received.checksum:x}"
+    before = warehouse.once(f"before_late_rows/{partition}", figures_before)
+    warehouse.late_feed.add(received)
+    loader.restate(late, dates)
+    if refresh_marts:
+        rebuild_marts(warehouse)
+    return warehouse.once(f"late_row_changes/{partition}", changes)
 
 
-def _store(spark: SparkSession, target: str | None, name: str, rows: DataFrame) -> DataFrame:
+def _store_fact(
+    spark: SparkSession, source: str, target: str | None, name: str, period: Period
+) -> DataFrame:
     warehouse = Warehouse(spark, target)
-    warehouse.load(name, rows)
-    return warehouse.table(name)
+    if name in FEED_FACTS:
+        tables = facts.feed_facts(facts.post_contacts(Loader(source, warehouse).read_feed(period)))
+    else:
+        tables = facts.message_facts(facts.message_edges(logs.read_messages(spark, source, period)))
+    warehouse.load(name, tables[name])
+    return warehouse.table(name).where(period.has_date())
+
 
+def _sizes(tables: Mapping[str, DataFrame], day: date) -> dict[str, tuple[int, int]]:
+    """Each table's rows and how many of them a load of `day` replaces, all in one action."""
+    replaced = {
+        name: table.select((F.col("date") == day if name in FACT_KEYS else F.lit(True)).alias("is"))
+        for name, table in tables.items()
+    }
+    counts = stack("name", replaced).groupBy("name").agg(F.count("*"), F.count_if("is")).collect()
+    return dict.fromkeys(tables, (0, 0)) | {name: (total, part) for name, total, part in counts}
 
-def _load_history(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
-    def load(name: str) -> None:
-        warehouse.load(name, tables[name])
-        warehouse.mark_complete(name)
 
-    map_concurrently(warehouse.spark, load, tables)
+def _load_lines(
+    warehouse: Warehouse,
+    day: date,
+    loaded: Mapping[str, DataFrame],
+    reasons: Mapping[str, str],
+    rows_before: Mapping[str, int],
+    sizes: Mapping[str, tuple[int, int]],
+) -> DataFrame:
+    """The lines of the load log. Only what was just written is counted anew."""
+    written = {name: warehouse.on_dates(name, [day]) for name in FACT_KEYS}
+    written["dim_users"] = warehouse.table("dim_users")
+    written["extracted_users"] = loaded.get("dim_users", written["dim_users"].limit(0))
+    now = {name: total for name, (total, _) in _sizes(written, day).items()}
 
+    def line(name: str) -> Column:
+        extracted = now[name if name in FACT_KEYS else "extracted_users"] if name in loaded else 0
+        total, replaced = sizes[name]
+        status, rows_after = "loaded" if name in loaded else "failed", total - replaced + now[name]
+        values = name, status, extracted, rows_before[name], rows_after, reasons.get(name)
+        return F.struct(*map(F.lit, values))
 
-def _load_missing_history(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> None:
-    missing = {name: table for name, table in tables.items() if not warehouse.is_complete(name)}
-    if "dim_users" in missing and warehouse.numbered("dim_users", "snapshot"):
-        # An earlier merge may hold users who are in no log.
-        merged = dimensions.upsert_dim_users(warehouse.table("dim_users"), missing["dim_users"])
-        missing["dim_users"] = merged
-    _load_history(warehouse, missing)
+    lines = F.array(*map(line, LOADED)).cast(_LOAD_LOG)
+    return warehouse.spark.range(1, numPartitions=1).select(F.inline(lines))
 
 
-def _load_extract(warehouse: Warehouse, name: str, extract: DataFrame) -> DataFrame:
-    """Validate and load one table, and return its line of the load log."""
-    extract, stored = materialize(extract), warehouse.table(name)
-    rows_before = stored.count()
-    reason = "; ".join(validate_table(extract, SCHEMAS[name]))
-    if reason:
-        logger.warning("%s was not loaded: %s", name, reason)
-    elif name == "dim_users":
-        warehouse.load(name, dimensions.upsert_dim_users(stored, extract))
-    else:
-        warehouse.load(name, extract)
-    return warehouse.table(name).select(
-        F.lit("failed" if reason else "loaded").alias("status"),
-        F.lit(extract.count()).cast("bigint").alias("extracted_rows"),
-        F.lit(rows_before).cast("bigint").alias("rows_before"),
-        F.count("*").alias("rows_after"),
-        F.lit(reason or None).cast("string").alias("reason"),
-    )
+def _mart_totals(warehouse: Warehouse) -> DataFrame:
+    return stack("mart", {name: marts.daily_totals(name, warehouse.table(name)) for name in MARTS})
 
 
-def _describe(name: str, table: DataFrame) -> DataFrame:
-    dated_by = "version" if name == "dim_users" else "date"
+def _describe(warehouse: Warehouse, name: str, period: Period) -> DataFrame:
+    table, dated_by = warehouse.table(name), "version" if name == "dim_users" else "date"
     events = facts.EVENT_COUNTS.get(name)
     event_count = f"coalesce(sum({events}), 0)" if events else "bigint(NULL)"
-    return table.selectExpr(
+    return (table.where(period.has_date()) if name in FACT_KEYS else table).selectExpr(
         "count(*) AS row_count",
         f"min({dated_by}) AS first_date",
         f"max({dated_by}) AS last_date",

@@ -181,3 +181,51 @@ FROM (
 GROUP BY ALL
 HAVING bool_or(is_late)
 """
+
+
+def _mart_totals(stage: str, last_day: str, with_late_rows: bool) -> str:
+    """What the marts hold per date once these rows are loaded, straight from the logs."""
+    return f"""(
+    WITH log AS (
+        SELECT *, time::DATE AS date
+        FROM (
+            SELECT *, 'mart_feed_daily' AS own_mart FROM feed_actions
+            UNION ALL BY NAME
+            SELECT *, 'mart_feed_daily' AS own_mart FROM late_feed_actions WHERE {with_late_rows}
+            UNION ALL BY NAME
+            SELECT *, 'mart_messenger_daily' AS own_mart FROM message_actions
+        )
+        WHERE date <= DATE '{last_day}'
+    ),
+    {USERS},
+    presence AS (
+        SELECT unnest([own_mart, 'mart_app_daily']) AS mart, date, user_id, true AS acted,
+            action IN ('view', 'like') OR receiver_id IS NOT NULL AS is_event
+        FROM log
+        UNION ALL
+        SELECT unnest([own_mart, 'mart_app_daily']), date, receiver_id, false, false
+        FROM log WHERE receiver_id IS NOT NULL
+    ),
+    user_days AS (
+        SELECT mart, date, user_id, bool_or(acted OR mart = 'mart_app_daily') AS counted,
+            count(*) FILTER (is_event) AS events,
+            date - min(date) OVER (PARTITION BY mart, user_id) AS lifetime
+        FROM presence GROUP BY mart, date, user_id
+    )
+    SELECT '{stage}' AS stage, mart, date + shift AS date,
+        count(DISTINCT ({PROFILE})) AS row_count,
+        count(*) FILTER (shift = 0 AND counted) AS users,
+        count(*) FILTER (shift = 0 AND lifetime = 0) AS new_users,
+        count(*) FILTER (shift = 0 AND lifetime = 7) AS day_7_users,
+        count(*) FILTER (shift = 7 AND lifetime = 0) AS new_users_7_days_ago,
+        sum(if(shift = 0, events, 0))::BIGINT AS event_count
+    FROM (SELECT *, unnest([0, 7]) AS shift FROM user_days LEFT JOIN users USING (user_id))
+    GROUP BY 1, 2, 3
+    )"""
+
+
+MARTS_FOLLOW_LOADS = f"""
+{_mart_totals("backfill", "2025-09-07", with_late_rows=False)}
+UNION ALL {_mart_totals("nightly", "2025-09-08", with_late_rows=False)}
+UNION ALL {_mart_totals("late", "2025-09-08", with_late_rows=True)}
+"""

@@ -1,17 +1,22 @@
 """Readers for a source folder, which holds each table as `<name>.parquet` (a file or a folder)."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemill.functions.dates import ALL_TIME, DaySet, Period
 from pulsemill.sources import schemas
+from pulsemill.sources.files import FILE_ID
 
 FEED = "feed_actions"
 MESSAGES = "message_actions"
 LATE_FEED = "late_feed_actions"
 EXPERIMENTS = "experiments"
 
+SCHEMAS = {FEED: schemas.FEED_ACTIONS, MESSAGES: schemas.MESSAGE_ACTIONS}
+
 
 def table_path(source: str, name: str) -> str:
     """Where a source folder keeps a table."""
@@ -24,15 +29,18 @@ def read_events(
     schema: StructType,
     period: Period | DaySet = ALL_TIME,
     file_format: str = "parquet",
+    idle_files: Collection[str] = (),
 ) -> DataFrame:
     """The rows of an event log whose `time` lies in `period`.
 
     Times stored without a zone are read as UTC. If the log is laid out in `date=` folders, by the
-    UTC date of `time`, folders outside the period are not read.
+    UTC date of `time`, folders outside the period are not read. Nor are the `idle_files`.
     """
     events = spark.read.schema(schema).option("timeZone", "UTC").load(path, format=file_format)
     if "date" in events.columns:
         events = events.where(period.has_date())
+    if idle_files:
+        events = events.where(f"{FILE_ID} NOT IN ({', '.join(map(repr, idle_files))})")
     return events.where(period.has_time()).selectExpr(*schema.names)
 
 
@@ -41,13 +49,15 @@ def read_feed(spark: SparkSession, source: str, period: Period | DaySet = ALL_TI
     return read_events(spark, table_path(source, FEED), schemas.FEED_ACTIONS, period)
 
 
-def read_messages(spark: SparkSession, source: str, period: Period = ALL_TIME) -> DataFrame:
+def read_messages(
+    spark: SparkSession, source: str, period: Period | DaySet = ALL_TIME
+) -> DataFrame:
     """Sent messages."""
     return read_events(spark, table_path(source, MESSAGES), schemas.MESSAGE_ACTIONS, period)
 
 
 def read_logs(
-    spark: SparkSession, source: str, period: Period = ALL_TIME
+    spark: SparkSession, source: str, period: Period | DaySet = ALL_TIME
 ) -> tuple[DataFrame, DataFrame]:
     """The feed and the messages of the same period."""
     return read_feed(spark, source, period), read_messages(spark, source, period)

@@ -1,7 +1,11 @@
-"""A folder of Parquet tables, with three ways to write that are each safe to repeat."""
+"""A folder of Parquet tables, with ways to write that are each safe to repeat."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import closing
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,15 +32,16 @@ class TableStore:
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A stored table; one that was never written is empty."""
-        if not self._exists(name):
+        if not self.exists(name):
             return self._empty(schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def read_partitions(
-        self, name: str, schema: StructType, column: str, values: Iterable[date | int]
+        self, name: str, schema: StructType, column: str, values: Iterable[date | int | str]
     ) -> DataFrame:
-        """Some existing partitions of a table, without listing the others."""
-        folders = [self.path(f"{name}/{column}={value}") for value in values]
+        """Some partitions of a table, as far as they exist, without listing the others."""
+        wanted = [f"{name}/{column}={value}" for value in values] if self.exists(name) else []
+        folders = [self.path(partition) for partition in wanted if self.exists(partition)]
         if not folders:
             return self._empty(schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path(name))
@@ -52,10 +57,16 @@ class TableStore:
         """`replace` several independent tables at once."""
         return map_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+    def replace_partitions(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str],
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         """Replace the partitions that `df` has rows for and leave all others as they are."""
         writer = df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite")
+        writer.options(**options or {}).parquet(self.path(name), mode="overwrite")
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write `df` as the table's next snapshot, and return it as stored.
@@ -76,6 +87,43 @@ class TableStore:
                 return self.read(f"{name}/snapshot={number}", schema)
         return self._empty(schema)
 
+    def once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The table as it was first stored in full; `compute` is only called until then."""
+        if not self.is_complete(name):
+            self.replace(name, compute())
+            self.mark_complete(name)
+        return self.spark.read.parquet(self.path(name))
+
+    def write_note(self, name: str, value: Any) -> None:
+        """Keep a small value as a new JSON file, which appears whole or not at all."""
+        file_system, path = self._locate(name)
+        _, draft = self._locate(f"staging/{uuid.uuid4().hex}")
+        stream = file_system.create(draft)
+        stream.write(json.dumps(value).encode())
+        stream.close()
+        self._move(file_system, draft, path)
+
+    def read_note(self, name: str) -> Any:
+        """The value of a note, or None if there is none."""
+        file_system, path = self._locate(name)
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def move_partitions(self, staged: str, name: str, prefix: str) -> None:
+        """Add the files of a staged table to the same partitions of another, under a prefix."""
+        file_system, pattern = self._locate(f"{staged}/*=*/*.parquet")
+        for entry in file_system.globStatus(pattern) or []:
+            file = entry.getPath()
+            _, place = self._locate(f"{name}/{file.getParent().getName()}/{prefix}{file.getName()}")
+            self._move(file_system, file, place)
+
+    def create(self, name: str) -> None:
+        """Make a folder, unless it is there."""
+        file_system, folder = self._locate(name)
+        file_system.mkdirs(folder)
+
     def mark_complete(self, name: str) -> None:
         """Record that everything meant for a folder has been written."""
         file_system, marker = self._locate(f"{name}/{_COMPLETE}")
@@ -83,7 +131,7 @@ class TableStore:
 
     def is_complete(self, name: str) -> bool:
         """Whether `mark_complete` was reached for a folder."""
-        return self._exists(f"{name}/{_COMPLETE}")
+        return self.exists(f"{name}/{_COMPLETE}")
 
     def numbered(self, name: str, label: str) -> list[int]:
         """The numbers of a table's sub-folders `<label>=<number>`, greatest first."""
@@ -92,10 +140,17 @@ class TableStore:
         parts = (entry.getPath().getName().partition("=") for entry in entries)
         return sorted((int(number) for key, _, number in parts if key == label), reverse=True)
 
-    def _exists(self, name: str) -> bool:
+    def exists(self, name: str) -> bool:
+        """Whether there is a folder or note of that name."""
         file_system, path = self._locate(name)
         return file_system.exists(path)
 
+    @staticmethod
+    def _move(file_system: Any, file: Any, place: Any) -> None:
+        file_system.mkdirs(place.getParent())
+        if not file_system.rename(file, place):
+            raise OSError(f"could not move {file} to {place}")
+
     def _locate(self, name: str) -> tuple:
         """The Hadoop file system and path of a name, so that any scheme Spark reads will do."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))

@@ -1,11 +1,14 @@
 """Where and how the star schema and its marts are stored."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulsemill.runtime import map_concurrently
+from pulsemill.runtime import map_concurrently, materialize
 from pulsemill.sources import schemas
+from pulsemill.sources.dated_log import DatedLog
 from pulsemill.sources.store import TableStore
 from pulsemill.sources.validation import conform
 
@@ -29,23 +32,59 @@ FACT_KEYS = {
     "fact_user_connections": ("sender_id", "receiver_id"),
 }
 
+MARTS = ("mart_app_daily", "mart_feed_daily", "mart_messenger_daily")
+
 
 class Warehouse(TableStore):
-    """Four facts by date, the user dimension as snapshots, the date dimension and three marts."""
+    """Four facts by date, the user dimension as snapshots, the date dimension and three marts.
+
+    It also keeps `late_feed`, the late rows that it has accepted, since they are in no log.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        super().__init__(spark, root)
+        self.late_feed = DatedLog(self, "accepted_late_rows", schemas.FEED_ACTIONS)
+        self._buckets = self.read_note("fact_buckets") or 1
+
+    def divide_dates(self, buckets: int) -> None:
+        """Keep each date of a fact in so many folders by key, so that an upsert rewrites less.
+
+        This is settled before the first load, and every later writer follows it.
+        """
+        if buckets != self._buckets:
+            if self._buckets > 1 or any(map(self.exists, FACT_KEYS)):
+                raise ValueError(f"the facts at {self.root} have {self._buckets} bucket(s) a date")
+            self.write_note("fact_buckets", buckets)
+            self._buckets = buckets
 
     def load(self, name: str, df: DataFrame) -> None:
         """Check names and types, then store `df`: in a fact as its dates, elsewhere as all."""
         rows = conform(name, df, SCHEMAS[name])
         if name in FACT_KEYS:
-            # Ranges give a quiet date one file and spread a busy one over many tasks.
-            order = ["date", *FACT_KEYS[name]]
-            clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            self.replace_partitions(name, clustered, ["date"])
+            folders = ["date", "bucket"] if self._buckets > 1 else ["date"]
+            if self._buckets > 1:
+                rows = rows.withColumn("bucket", self._bucket(name))
+            # Rebalancing gives a quiet date one file and spreads a busy one over many tasks.
+            spread = rows.hint("rebalance", *folders)
+            in_order = spread.sortWithinPartitions(*folders, *FACT_KEYS[name])
+            self.replace_partitions(name, in_order, folders)
         elif name == "dim_users":
             self.publish(name, rows)
         else:
             self.replace(name, rows)
 
+    def upsert(self, name: str, rows: DataFrame, dates: Collection[date]) -> None:
+        """Add or replace rows of a fact on those dates, rewriting only the folders they fall in."""
+        if self.exists(name):
+            rows, folders = materialize(rows), dates
+            if self._buckets > 1:
+                # At most one row per calendar day and bucket.
+                touched = rows.select("date", self._bucket(name)).distinct().collect()
+                folders = [f"{day}/bucket={bucket}" for day, bucket in touched]
+            stored = self.read_partitions(name, SCHEMAS[name], "date", folders)
+            rows = rows.unionByName(stored.join(rows, ["date", *FACT_KEYS[name]], "left_anti"))
+        self.load(name, rows)
+
     def load_all(self, tables: Mapping[str, DataFrame]) -> None:
         """`load` several tables at once."""
         map_concurrently(self.spark, lambda name: self.load(name, tables[name]), tables)
@@ -54,3 +93,10 @@ class Warehouse(TableStore):
         """A table of the warehouse as it is stored now."""
         read = self.latest if name == "dim_users" else self.read
         return read(name, SCHEMAS[name])
+
+    def on_dates(self, name: str, dates: Collection[date]) -> DataFrame:
+        """Some dates of a fact, without listing the others."""
+        return self.read_partitions(name, SCHEMAS[name], "date", dates)
+
+    def _bucket(self, name: str) -> Column:
+        return F.pmod(F.xxhash64(FACT_KEYS[name][0]), self._buckets)

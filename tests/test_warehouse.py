@@ -6,15 +6,17 @@ from pathlib import Path
 import pytest
 
 from pulsemill.defaults import RUN_DATE
-from pulsemill.functions.dates import DAY
+from pulsemill.functions.dates import DAY, Period
 from pulsemill.operators import dimensions, facts, marts
 from pulsemill.plans import dashboard_sql, warehouse_sql
 from pulsemill.plans import warehouse as jobs
+from pulsemill.plans.loading import Loader
 from pulsemill.sources import logs
 from pulsemill.sources.validation import ValidationError
 from pulsemill.sources.warehouse import FACT_KEYS, Warehouse
 from tests.building import awkward_tables, deliver, like, message, view
 from tests.comparing import assert_same_rows, keyed, only_row, run_sql
+from tests.plan_checks import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +118,20 @@ def test_a_repeated_backfill_stores_each_table_once(spark, last_days, target):
         assert_same_rows(stored, run_sql(last_days, getattr(dashboard_sql, name.upper())))
 
 
+def test_later_dates_in_the_target_are_not_reported(spark, last_days, target):
+    jobs.warehouse_backfill(spark, last_days, target, RUN_DATE + DAY)
+    for job in (jobs.warehouse_backfill, jobs.fact_daily_posts):
+        expected = run_sql(last_days, getattr(warehouse_sql, job.__name__.upper()))
+        assert_same_rows(job(spark, last_days, target), expected)
+    mart = Warehouse(spark, target).table("mart_app_daily")
+    assert_same_rows(mart, run_sql(last_days, dashboard_sql.MART_APP_DAILY))
+
+
+def test_both_facts_of_a_log_come_from_one_stored_reduction(spark, last_days, target):
+    extracts = Loader(last_days, Warehouse(spark, target)).extract(Period.before(RUN_DATE))
+    assert not any("FileScan" in plan_of(extract) for extract in extracts.values())
+
+
 def test_nightly_loads_equal_a_rebuild_even_after_a_stop(spark, last_days, target, monkeypatch):
     jobs.warehouse_daily_load(spark, last_days, target, RUN_DATE - DAY)
     earlier = files_of(target, "fact_daily_feed")
@@ -128,7 +144,9 @@ def test_nightly_loads_equal_a_rebuild_even_after_a_stop(spark, last_days, targe
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(Warehouse, "load", stop_at_posts)
         jobs.warehouse_daily_load(spark, last_days, target)
-    jobs.warehouse_daily_load(spark, last_days, target)
+    for _ in range(2):
+        report = jobs.warehouse_daily_load(spark, last_days, target)
+        assert_same_rows(report, run_sql(last_days, warehouse_sql.WAREHOUSE_DAILY_LOAD))
 
     assert_equals_a_rebuild(spark, last_days, target)
     assert earlier.items() < files_of(target, "fact_daily_feed").items()
