@@ -115,9 +115,12 @@ def fact_daily_messenger(edges: DataFrame) -> DataFrame:
 
     Each edge is handed to both of its ends, so one aggregate yields both sides without a join.
     """
-    ends = edges.selectExpr(
-        "*", "stack(2, 'sent', sender_id, 'received', receiver_id) AS (side, user_id)"
-    )
+    both_ends = "stack(2, 'sent', sender_id, 'received', receiver_id) AS (side, user_id)"
+    return roll_up_sides(edges.selectExpr("*", both_ends))
+
+
+def roll_up_sides(ends: DataFrame) -> DataFrame:
+    """`fact_daily_messenger` of edges that each name a `user_id` and that user's `side`."""
     totals, pace = {}, {}
     for side in ("sent", "received"):
         first, last, count = f"first_{side}_time", f"last_{side}_time", f"messages_{side}"

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import (
@@ -30,23 +30,13 @@ _METRICS = {
 _COUNTS = [name for name in _METRICS if name != "ctr"]
 
 
-def visit_counts() -> list[Column]:
-    """Aggregates over one user's rows of `both_logs` in one slot."""
-    return [
+def slot_visits(events: DataFrame, length: timedelta = SLOT) -> DataFrame:
+    """`both_logs` reduced to one row per slot and user."""
+    return events.groupBy(floor_time(length).alias("slot_start"), "user_id").agg(
         F.expr("count_if(is_feed) AS feed_actions"),
         *views_and_likes(),
         F.expr("count_if(NOT is_feed) AS messages"),
-    ]
-
-
-def metrics() -> list[Column]:
-    """Aggregates over the `visit_counts` of a slot's users."""
-    return named(_METRICS)
-
-
-def slot_visits(events: DataFrame, length: timedelta = SLOT) -> DataFrame:
-    """`both_logs` reduced to one row per slot and user."""
-    return events.groupBy(floor_time(length).alias("slot_start"), "user_id").agg(*visit_counts())
+    )
 
 
 def merge_slot_visits(parts: DataFrame) -> DataFrame:
@@ -57,7 +47,7 @@ def merge_slot_visits(parts: DataFrame) -> DataFrame:
 
 def slot_totals(visits: DataFrame) -> DataFrame:
     """The metrics of every slot that has `slot_visits`; user counts are exact."""
-    return visits.groupBy("slot_start").agg(*metrics())
+    return visits.groupBy("slot_start").agg(*named(_METRICS))
 
 
 def slot_metrics(feed: DataFrame, messages: DataFrame, length: timedelta = SLOT) -> DataFrame:
@@ -82,6 +72,12 @@ def fill_silent_slots(slots: DataFrame, length: timedelta = SLOT) -> DataFrame:
     return _on_slots(seconds, slots)
 
 
+def closed_slots(slots: DataFrame, length: timedelta = SLOT) -> DataFrame:
+    """`fill_silent_slots` without the latest slot, which may still be filling."""
+    latest = slots.select(F.max("slot_start")).scalar()
+    return fill_silent_slots(slots, length).where(F.col("slot_start") < latest)
+
+
 def last_complete_slot(now: datetime, length: timedelta = SLOT) -> datetime:
     """The start of the latest slot that has ended by `now`."""
     now = as_utc(now)

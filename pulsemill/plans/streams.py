@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from pulsemill.operators.anomalies import DEFAULT_RULES, AlertRules
 from pulsemill.operators.combine import stack
+from pulsemill.operators.dimensions import upsert_dim_users
 from pulsemill.operators.events import both_logs
 from pulsemill.operators.facts import EVENT_COUNTS
-from pulsemill.runtime import map_concurrently
+from pulsemill.plans.loading import rebuild_marts
+from pulsemill.runtime import map_concurrently, materialize, run_concurrently
 from pulsemill.sources import schemas
 from pulsemill.sources.store import TableStore
 from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming import sinks, users
-from pulsemill.streaming.runner import Pace, run_streams, stream_feed, stream_messages
+from pulsemill.streaming.runner import Pace, run_stream, stream_feed, stream_messages
 
 # Spark cannot prune columns across a batch handler, so each stream selects its own up front.
 _SLOT_COLUMNS = ("user_id", "time", "action", "is_feed")
+_FACT_COLUMNS = (*_SLOT_COLUMNS, "post_id", "receiver_id")
 
 
 def stream_slot_metrics(
@@ -30,7 +33,7 @@ def stream_slot_metrics(
     """Keep the six monitoring metrics of every quarter of an hour current."""
     store = TableStore(spark, target)
     events = _events(spark, source, pace).select(*_SLOT_COLUMNS)
-    run_streams(store, pace, slot_metrics=(events, partial(sinks.restate_slot_metrics, store)))
+    run_stream(store, "slot_metrics", events, partial(sinks.restate_slot_metrics, store), pace)
     return store.latest("slot_metrics", schemas.SLOT_METRICS)
 
 
@@ -52,23 +55,45 @@ def stream_alerts(
         sinks.revise_alerts(store, {**DEFAULT_RULES, **(rules or {})})
 
     events = _events(spark, source, pace).select(*_SLOT_COLUMNS)
-    run_streams(store, pace, alerts=(events, handle_batch))
+    run_stream(store, "alerts", events, handle_batch, pace)
     return store.read("alerts", schemas.SLOT_ALERTS)
 
 
 def stream_warehouse(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    pace: Pace = Pace(),
+    buckets: int | None = None,
+    refresh_marts: bool = False,
 ) -> DataFrame:
-    """Keep the four daily facts current, and report their stored rows and events per date."""
+    """Keep the four daily facts current, and report their stored rows and events per date.
+
+    A batch recomputes only the users and posts that it touches, and rewrites the folders that hold
+    their rows: a date each or, in a warehouse begun with `buckets`, that fraction of a date. With
+    `refresh_marts`, every batch also updates `dim_users` and rebuilds the marts.
+    """
     warehouse = Warehouse(spark, target)
-    feed = stream_feed(spark, source, pace).select("user_id", "post_id", "action", "time")
-    messages = stream_messages(spark, source, pace).select("user_id", "receiver_id", "time")
-    run_streams(
-        warehouse,
-        pace,
-        feed_facts=(feed, partial(sinks.restate_feed_facts, warehouse)),
-        message_facts=(messages, partial(sinks.restate_message_facts, warehouse)),
-    )
+    if buckets:
+        warehouse.divide_dates(buckets)
+
+    def handle_batch(events: DataFrame, batch_id: int) -> None:
+        events = materialize(events)
+        run_concurrently(
+            spark,
+            lambda: sinks.restate_feed_facts(warehouse, events.where("is_feed"), batch_id),
+            lambda: sinks.restate_message_facts(warehouse, events.where("NOT is_feed"), batch_id),
+        )
+        if refresh_marts:
+            state = TableStore(spark, warehouse.path("parts"))
+            users.upsert_users(state, events, batch_id)
+            seen = users.live_users(state).drop("last_seen")
+            warehouse.load("dim_users", upsert_dim_users(warehouse.table("dim_users"), seen))
+            rebuild_marts(warehouse)
+
+    attributes = schemas.USER_ATTRIBUTES if refresh_marts else ()
+    events = _events(spark, source, pace).select(*_FACT_COLUMNS, *attributes)
+    run_stream(warehouse, "facts", events, handle_batch, pace)
 
     def events_of(name: str) -> DataFrame:
         return warehouse.table(name).selectExpr("date", f"{EVENT_COUNTS[name]} AS events")
@@ -86,18 +111,17 @@ def stream_dim_users(
     source: str,
     target: str | None = None,
     pace: Pace = Pace(),
-    merge_every: int = 16,
+    compact_every: int = users.COMPACT_EVERY,
 ) -> DataFrame:
-    """Keep every user's latest attributes and `last_seen` time current in `live_users`.
+    """Keep every user's latest attributes and `last_seen` time current, batch by batch.
 
-    The table is rewritten every `merge_every` batches and at the end of a run. In between,
-    `streaming.users.current_users` also sees the batches that are waiting.
+    Read the dimension, also while the stream runs, with `streaming.users.live_users`.
     """
     store = TableStore(spark, target)
     events = _events(spark, source, pace).select("user_id", "time", *schemas.USER_ATTRIBUTES)
-    handle_batch = partial(users.take_in_users, store, merge_every=merge_every)
-    run_streams(store, pace, live_users=(events, handle_batch))
-    return users.merge_waiting_users(store)
+    handle_batch = partial(users.upsert_users, store, compact_every=compact_every)
+    run_stream(store, "live_users", events, handle_batch, pace)
+    return users.live_users(store)
 
 
 def _events(spark: SparkSession, source: str, pace: Pace) -> DataFrame:

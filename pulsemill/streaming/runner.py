@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,18 +46,17 @@ def _stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> D
     return reader.parquet(re.sub(r"(.)$", r"[\1]", path))
 
 
-def run_streams(store: TableStore, pace: Pace, **streams: tuple[DataFrame, BatchHandler]) -> None:
-    """Feed each named stream to its handler, resuming where the last run stopped.
+def run_stream(
+    store: TableStore, name: str, stream: DataFrame, handle_batch: BatchHandler, pace: Pace
+) -> None:
+    """Feed a stream to its handler, resuming where the last run of that name stopped.
 
-    If one stream fails, all are stopped. The checkpoints lie in the store, because they are only
-    valid together with its tables.
+    The checkpoint lies in the store, because it is only valid together with the store's tables.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with ExitStack() as running:
-        queries = []
-        for name, (stream, handle_batch) in streams.items():
-            writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
-            queries.append(writer.start(checkpointLocation=store.path(f"checkpoints/{name}")))
-            running.callback(queries[-1].stop)
-        while queries:
-            queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+    writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
+    query = writer.start(checkpointLocation=store.path(f"checkpoints/{name}"))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

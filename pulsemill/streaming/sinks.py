@@ -1,46 +1,70 @@
 """What a micro-batch does to the stored facts, slot metrics and alerts.
 
 Exact distinct counts cannot be updated from totals alone. So each batch is reduced to mergeable
-parts, which are stored under their week and batch number, and the dates it touches are restated
-from all of their parts. State is thus held in tables, not in executor memory, and a row can be
-arbitrarily late.
+parts, and the slots, user-days and post-days that it touches are restated from all of their parts.
+State is thus held in tables, not in executor memory, and a row can be arbitrarily late.
 """
 
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.dates import DAY, utc_date, week_start
+from pulsemill.functions.dates import DaySet, second_of_day, utc_date
 from pulsemill.operators import anomalies, facts, slots
 from pulsemill.operators.anomalies import IS_ALERT, AlertRules
-from pulsemill.runtime import run_concurrently
+from pulsemill.operators.combine import union_all
+from pulsemill.runtime import map_concurrently, materialize
 from pulsemill.sources import schemas
 from pulsemill.sources.store import TableStore
 from pulsemill.sources.warehouse import Warehouse
+from pulsemill.streaming.parts import store_part
 
 
 def restate_feed_facts(warehouse: Warehouse, feed: DataFrame, batch_id: int) -> None:
     """Bring both feed facts up to date with a batch of feed rows."""
-    _, parts = _store_parts(warehouse, "post_contacts", feed, facts.post_contacts(feed), batch_id)
-    warehouse.load_all(facts.feed_facts(facts.merge_post_contacts(parts)))
+
+    def roll_up(parts: DataFrame) -> dict[str, DataFrame]:
+        of_users, of_posts = (facts.merge_post_contacts(parts.where(f"end = {n}")) for n in (0, 1))
+        return {
+            "fact_daily_feed": facts.fact_daily_feed(of_users),
+            "fact_daily_posts": facts.fact_daily_posts(of_posts),
+        }
+
+    def delivered_late(dates: list[date]) -> DataFrame:
+        return facts.post_contacts(warehouse.late_feed.read(DaySet.of(dates)))
+
+    ends, contacts = {"user_id": "user", "post_id": "post"}, facts.post_contacts(feed)
+    _restate_facts(warehouse, "post_contacts", contacts, ends, batch_id, roll_up, delivered_late)
 
 
 def restate_message_facts(warehouse: Warehouse, messages: DataFrame, batch_id: int) -> None:
     """Bring both messenger facts up to date with a batch of messages."""
-    edges = facts.message_edges(messages)
-    _, parts = _store_parts(warehouse, "message_edges", messages, edges, batch_id)
-    warehouse.load_all(facts.message_facts(facts.merge_message_edges(parts)))
+
+    def roll_up(parts: DataFrame) -> dict[str, DataFrame]:
+        sent, received = (facts.merge_message_edges(parts.where(f"end = {n}")) for n in (0, 1))
+        sides = sent.selectExpr("*", "'sent' AS side", "sender_id AS user_id").union(
+            received.selectExpr("*", "'received'", "receiver_id")
+        )
+        return {
+            "fact_daily_messenger": facts.roll_up_sides(sides),
+            "fact_user_connections": facts.fact_user_connections(sent),
+        }
+
+    ends, edges = {"sender_id": "user", "receiver_id": "user"}, facts.message_edges(messages)
+    _restate_facts(warehouse, "message_edges", edges, ends, batch_id, roll_up)
 
 
 def restate_slot_metrics(store: TableStore, events: DataFrame, batch_id: int) -> None:
     """Bring `slot_metrics` up to date with a batch of `both_logs`."""
     visits = slots.slot_visits(events).select("*", utc_date("slot_start"))
-    dates, parts = _store_parts(store, "slot_visits", events, visits, batch_id)
+    slot_of_day = F.floor(second_of_day("slot_start") / slots.SLOT.total_seconds())
+    _, fresh, earlier = store_part(store, "slot_visits", visits, slot_of_day, batch_id)
+    restated = slots.slot_totals(slots.merge_slot_visits(fresh.unionByName(earlier)))
     stored = store.latest("slot_metrics", schemas.SLOT_METRICS)
-    untouched = stored.where(~utc_date("slot_start").isin(dates))
-    metrics = slots.slot_totals(slots.merge_slot_visits(parts)).unionByName(untouched)
-    store.publish("slot_metrics", metrics.hint("rebalance"))
+    untouched = stored.join(fresh.select("slot_start").distinct(), "slot_start", "left_anti")
+    store.publish("slot_metrics", restated.unionByName(untouched).hint("rebalance"))
 
 
 def revise_alerts(store: TableStore, rules: AlertRules) -> None:
@@ -50,26 +74,41 @@ def revise_alerts(store: TableStore, rules: AlertRules) -> None:
     also withdraws an alert which late rows have shown to be false.
     """
     history = store.latest("slot_metrics", schemas.SLOT_METRICS)
-    is_closed = F.col("slot_start") < history.select(F.max("slot_start")).scalar()
-    verdicts = anomalies.detect_anomalies(slots.fill_silent_slots(history).where(is_closed), rules)
+    verdicts = anomalies.detect_anomalies(slots.closed_slots(history), rules)
     alerts = verdicts.where(IS_ALERT).withColumnRenamed("status", "direction")
     store.replace("alerts", alerts.select(*schemas.SLOT_ALERTS.names))
 
 
-def _store_parts(
-    store: TableStore, name: str, batch: DataFrame, parts: DataFrame, batch_id: int
-) -> tuple[list[date], DataFrame]:
-    """Store a batch's parts; return the dates that it touches, and all batches' parts for them."""
-    table, layout = f"parts/{name}", ["week_start", "batch"]
-    placed = parts.select("*", week_start("date"), F.lit(batch_id).alias("batch"))
-    in_order = placed.sortWithinPartitions(*layout, "date")
-    _, days = run_concurrently(
-        store.spark,
-        lambda: store.replace_partitions(table, in_order, layout),
-        # At most one row per calendar day.
-        batch.select(utc_date()).distinct().collect,
+def _restate_facts(
+    warehouse: Warehouse,
+    name: str,
+    pairs: DataFrame,
+    ends: Mapping[str, str],
+    batch_id: int,
+    roll_up: Callable[[DataFrame], Mapping[str, DataFrame]],
+    other_pairs: Callable[[list[date]], DataFrame] | None = None,
+) -> None:
+    """File each pair under both of its `ends`, and restate the fact rows of those `owner`s.
+
+    `ends` says for the pair's two columns what kind of thing they number. A batch that was stopped
+    may have left a date of a fact half replaced, so its second attempt restates whole dates.
+    """
+
+    def filed(rows: DataFrame) -> DataFrame:
+        owners = ", ".join(f"struct('{kind}' AS kind, {end} AS id)" for end, kind in ends.items())
+        return rows.selectExpr("*", f"posexplode(array({owners})) AS (end, owner)")
+
+    attempt = f"attempts/{name}/batch={batch_id}"
+    again = warehouse.exists(attempt)
+    warehouse.create(attempt)
+    cell = F.xxhash64("owner")
+    dates, fresh, known = store_part(warehouse, name, filed(pairs), cell, batch_id, again)
+    if other_pairs:
+        known = union_all([known, filed(other_pairs(dates))])
+    if not again:
+        touched = fresh.select("date", "owner").distinct()
+        known = materialize(known.join(touched, touched.columns, "left_semi"))
+    restated = roll_up(fresh.unionByName(known))
+    map_concurrently(
+        warehouse.spark, lambda fact: warehouse.upsert(fact, restated[fact], dates), restated
     )
-    dates = [day.date for day in days]
-    mondays = {day - day.weekday() * DAY for day in dates}
-    weeks = store.read_partitions(table, parts.schema, "week_start", mondays)
-    return dates, weeks.where(F.col("date").isin(dates))

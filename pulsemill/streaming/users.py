@@ -1,6 +1,9 @@
-"""Keeping `live_users`, the streamed user dimension, current."""
+"""`live_users`, the streamed user dimension, which is current after every micro-batch.
 
-from itertools import takewhile
+The table is a list of numbered parts and is read with `live_users`. Most parts hold only their
+batch's users, so they cost no more than the batch. Every so often a part holds everyone, and the
+parts before it are no longer read. How often changes the cost, and never what a reader sees.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,50 +14,56 @@ from pulsemill.operators.events import latest_row
 from pulsemill.sources.schemas import LIVE_USERS, USER_ATTRIBUTES
 from pulsemill.sources.store import TableStore
 
-_PARTS = "parts/live_users"
+COMPACT_EVERY = 16
 
+_TABLE = "live_users"
 
-def take_in_users(store: TableStore, events: DataFrame, batch_id: int, merge_every: int) -> None:
-    """Upsert a batch of `both_logs` into `live_users`, or keep its users for the next merge.
 
-    A merge rewrites the whole dimension. Doing that for one batch in `merge_every` lets the others
-    cost no more than their own rows.
+def upsert_users(
+    store: TableStore, events: DataFrame, batch_id: int, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Upsert the users of a batch of `both_logs`; a batch that is already in changes nothing."""
+    if store.read_note(_receipt(batch_id)):
+        return
+    has_everyone = batch_id % compact_every == 0
+    if has_everyone:
+        events = union_all([events, _as_events(_read(store, _current_parts(store)))])
+    store.replace(f"{_TABLE}/batch={batch_id}", _latest_users(events))
+    store.write_note(_receipt(batch_id), {"has_everyone": has_everyone})
+
+
+def live_users(store: TableStore) -> DataFrame:
+    """One row per user, as of the last finished batch.
+
+    A stored user competes as the log row that it came from, so a late row cannot overwrite newer
+    attributes.
     """
-    part = f"{_PARTS}/batch={batch_id}"
-    if batch_id % merge_every:
-        store.replace(part, _latest_users(events))
-    else:
-        store.publish("live_users", current_users(store, events))
-        store.mark_complete(part)
+    parts = _current_parts(store)
+    rows = _read(store, parts)
+    return _latest_users(_as_events(rows)) if len(parts) > 1 else rows
 
 
-def merge_waiting_users(store: TableStore) -> DataFrame:
-    """Merge whatever `take_in_users` has kept back, and return the stored dimension."""
-    if waiting := _waiting_batches(store):
-        store.publish("live_users", current_users(store))
-        store.mark_complete(f"{_PARTS}/batch={max(waiting)}")
-    return store.latest("live_users", LIVE_USERS)
+def _receipt(batch_id: int) -> str:
+    return f"{_TABLE}/batch={batch_id}/_receipt"
 
 
-def current_users(store: TableStore, *more_events: DataFrame) -> DataFrame:
-    """`live_users` together with the batches that are waiting for a merge.
+def _current_parts(store: TableStore) -> list[int]:
+    """The finished batches back to the last one that holds everyone."""
+    parts = []
+    for batch_id in store.numbered(_TABLE, "batch"):
+        if receipt := store.read_note(_receipt(batch_id)):
+            parts.append(batch_id)
+            if receipt["has_everyone"]:
+                break
+    return parts
 
-    A stored user competes as the log row that it came from. So a late row cannot overwrite newer
-    attributes, and merging a batch twice is the same as merging it once.
-    """
-    waiting = store.read_partitions(_PARTS, LIVE_USERS, "batch", _waiting_batches(store))
-    known = store.latest("live_users", LIVE_USERS).unionByName(waiting)
-    return _latest_users(union_all([known.withColumnRenamed("last_seen", "time"), *more_events]))
-
-
-def _waiting_batches(store: TableStore) -> list[int]:
-    """The batches since the last merge, which marks its own batch complete."""
-    return list(
-        takewhile(
-            lambda batch_id: not store.is_complete(f"{_PARTS}/batch={batch_id}"),
-            store.numbered(_PARTS, "batch"),
-        )
-    )
+
+def _read(store: TableStore, parts: list[int]) -> DataFrame:
+    return store.read_partitions(_TABLE, LIVE_USERS, "batch", parts)
+
+
+def _as_events(users: DataFrame) -> DataFrame:
+    return users.withColumnRenamed("last_seen", "time")
 
 
 def _latest_users(events: DataFrame) -> DataFrame:

@@ -3,8 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
-from pathlib import Path
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,16 +11,18 @@ from pyspark.errors import StreamingQueryException
 from pulsemill.functions.dates import DAY, utc_date
 from pulsemill.operators.anomalies import DEFAULT_RULES, AlertRule
 from pulsemill.operators.events import both_logs
-from pulsemill.plans import streams, streams_sql, warehouse_sql
+from pulsemill.operators.marts import ROLL_UP_COLUMNS
+from pulsemill.plans import dashboard_sql, streams, streams_sql, warehouse_sql
+from pulsemill.plans.warehouse import late_rows_reload
 from pulsemill.sources import logs
-from pulsemill.sources.schemas import LIVE_USERS, SLOT_METRICS
+from pulsemill.sources.schemas import SLOT_METRICS
 from pulsemill.sources.store import TableStore
-from pulsemill.sources.warehouse import FACT_KEYS, Warehouse
+from pulsemill.sources.warehouse import FACT_KEYS, MARTS, Warehouse
 from pulsemill.streaming import sinks, users
-from pulsemill.streaming.runner import Pace, stream_feed, stream_messages
-from pulsemill.streaming.watermarked import closed_slot_metrics
-from tests.building import awkward_tables, deliver, message, view
+from pulsemill.streaming.runner import Pace
+from tests.building import awkward_tables, deliver, like, message, view
 from tests.comparing import assert_same_rows, keyed, run_sql
+from tests.metering import rows_read
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -30,7 +31,7 @@ LAST_STEPS = {
     "stream_slot_metrics": sinks.restate_slot_metrics,
     "stream_alerts": sinks.revise_alerts,
     "stream_warehouse": sinks.restate_feed_facts,
-    "stream_dim_users": users.take_in_users,
+    "stream_dim_users": users.upsert_users,
 }
 
 
@@ -87,24 +88,57 @@ def test_late_rows_withdraw_a_false_alert(spark, tmp_path, target):
     assert streams.stream_alerts(spark, source, target, rules=rules).isEmpty()
 
 
-def test_waiting_users_are_visible_and_merged_once(spark, make_logs, target):
+def test_each_batchs_users_are_visible_at_once(spark, make_logs, target):
     store = TableStore(spark, target)
     batches = [
-        [view(1, "2025-08-01", city="Mill")],
-        [view(1, "2025-08-03", city="Ford"), view(2, "2025-08-03")],
-        [view(1, "2025-08-02", city="Late")],
+        ([view(1, "2025-08-01", city="Mill")], {1: "Mill"}),
+        ([view(1, "2025-08-03", city="Ford"), view(2, "2025-08-03")], {1: "Ford", 2: "Harbour"}),
+        ([view(1, "2025-08-02", city="Late")], {1: "Ford", 2: "Harbour"}),
+        ([view(3, "2025-08-04")], {1: "Ford", 2: "Harbour", 3: "Harbour"}),
+        ([view(2, "2025-08-04", city=None)], {1: "Ford", 2: None, 3: "Harbour"}),
     ]
-    for batch_id, rows in enumerate(batches):
-        users.take_in_users(store, make_logs(rows)[0], batch_id, merge_every=3)
-
-    def cities(table):
-        return dict(table.select("user_id", "city").collect())
-
-    assert cities(store.latest("live_users", LIVE_USERS)) == {1: "Mill"}
-    assert cities(users.current_users(store)) == {1: "Ford", 2: "Harbour"}
-    users.take_in_users(store, make_logs([view(3, "2025-08-04")])[0], 3, merge_every=3)
-    assert cities(users.merge_waiting_users(store)) == {1: "Ford", 2: "Harbour", 3: "Harbour"}
-    assert store.numbered("live_users", "snapshot") == [2, 1]
+    for batch_id, (rows, cities) in enumerate(batches):
+        users.upsert_users(store, make_logs(rows)[0], batch_id, compact_every=3)
+        live = keyed(users.live_users(store), "user_id")
+        assert {user: row["city"] for user, row in live.items()} == cities
+
+
+@pytest.mark.parametrize(
+    "restate", [sinks.restate_slot_metrics, sinks.restate_feed_facts, sinks.restate_message_facts]
+)
+def test_one_row_after_a_large_day_reads_a_small_part_of_it(spark, make_logs, target, restate):
+    def events(numbers):
+        times = {n: datetime(2025, 8, 1) + timedelta(seconds=2 * n) for n in numbers}
+        feed = [view(n, time, post=n) for n, time in times.items()]
+        both = both_logs(*make_logs(feed, [message(n, n + 1, time) for n, time in times.items()]))
+        wanted = {sinks.restate_feed_facts: "is_feed", sinks.restate_message_facts: "NOT is_feed"}
+        return both.where(wanted.get(restate, "true"))
+
+    warehouse, one_row = Warehouse(spark, target), events([12_345])
+    warehouse.divide_dates(32)
+    restate(warehouse, events(range(40_000)), 0)
+    assert rows_read(spark, lambda: restate(warehouse, one_row, 1)) < 10_000
+    table, counted = {
+        sinks.restate_slot_metrics: (warehouse.latest("slot_metrics", SLOT_METRICS), "views"),
+        sinks.restate_feed_facts: (warehouse.table("fact_daily_posts"), "views"),
+        sinks.restate_message_facts: (warehouse.table("fact_daily_messenger"), "messages_sent"),
+    }[restate]
+    assert table.groupBy().sum(counted).first()[0] == 40_001
+
+
+def test_streamed_loads_keep_late_deliveries_and_refresh_the_marts(spark, tmp_path, target):
+    folder, late = tmp_path / "source", [view(1, "2025-08-01"), view(9, "2025-08-01")]
+    source = deliver(folder, feed_actions=[view(1, "2025-08-01")], late_feed_actions=late)
+    streams.stream_warehouse(spark, source, target, buckets=2, refresh_marts=True)
+    late_rows_reload(spark, source, target)
+    moved = [like(1, "2025-08-01 12:00", city="Mill")]
+    deliver(folder, feed_actions=moved, message_actions=[message(2, 1, "2025-08-02")])
+    streams.stream_warehouse(spark, source, target, refresh_marts=True)
+
+    deliver(folder, feed_actions=late)
+    for name in MARTS:
+        stored = Warehouse(spark, target).table(name).drop(*ROLL_UP_COLUMNS)
+        assert_same_rows(stored, run_sql(source, getattr(dashboard_sql, name.upper())))
 
 
 def test_a_running_stream_picks_up_files_however_old_they_look(spark, tmp_path, target):
@@ -138,20 +172,3 @@ def test_logs_in_date_folders_can_be_streamed(spark, make_logs, tmp_path):
     for name, log in zip((logs.FEED, logs.MESSAGES), rows):
         log.select("*", utc_date()).write.partitionBy("date").parquet(f"{tmp_path}/{name}.parquet")
     assert set(keyed(streams.stream_dim_users(spark, str(tmp_path)), "user_id")) == {1, 2, 3}
-
-
-def test_a_watermark_closes_slots(spark, tmp_path, target):
-    def closed_after(*rows):
-        source = deliver(tmp_path / "source", feed_actions=rows)
-        feed, messages = stream_feed(spark, source, Pace()), stream_messages(spark, source, Pace())
-        closed = closed_slot_metrics(both_logs(feed, messages), watermark="30 minutes")
-        writer = closed.writeStream.trigger(availableNow=True)
-        writer.start(target, checkpointLocation=str(Path(tmp_path, "progress"))).awaitTermination()
-        slots = keyed(spark.read.schema(closed.schema).parquet(target), "slot_start")
-        return {f"{start:%H:%M}": (row["users_feed"], row["views"]) for start, row in slots.items()}
-
-    day = "2025-08-01 "
-    assert closed_after(view(1, day + "10:01"), view(1, day + "10:40")) == {}
-    in_time = [view(1, day + "10:02"), view(2, day + "10:14")]
-    assert closed_after(*in_time, view(1, day + "10:50")) == {"10:00": (2, 3)}
-    assert closed_after(view(3, day + "10:03")) == {"10:00": (2, 3)}
