@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.dates import Period, utc_date
+from pulsemill.functions.dates import Period
 from pulsemill.functions.labels import or_unknown
-from pulsemill.functions.measures import IS_VIEW, named
+from pulsemill.functions.measures import named
 from pulsemill.operators.combine import salted_join
 from pulsemill.operators.timeline import (
     fill_date_gaps,
@@ -63,12 +63,10 @@ def kpi_app(app_mart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return app_mart.groupBy("date", *by).agg(*named(_OVERVIEW))
 
 
-def viewed_posts(feed: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Which posts were viewed on which date; with `users`, also the viewers' attributes."""
-    views = feed.where(IS_VIEW).select(utc_date(), "user_id", "post_id")
-    if users is None:
-        return views
-    return salted_join(views.distinct(), users, ["user_id"], "post_id", "left")
+def viewed_posts(contacts: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """The stored `post_contacts` that have a view; with `users`, also the viewers' attributes."""
+    views = contacts.where("views > 0").select("date", "user_id", "post_id")
+    return views if users is None else salted_join(views, users, ["user_id"], "post_id", "left")
 
 
 def kpi_feed(feed_mart: DataFrame, viewed: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.defaults import RUN_DATE
-from pulsemill.functions.dates import DAY, Period
+from pulsemill.functions.dates import DAY, WEEK, DaySet, Period
 from pulsemill.functions.labels import or_unknown
 from pulsemill.operators import facts, kpis, marts
 from pulsemill.operators.combine import stack
@@ -23,7 +23,8 @@ from pulsemill.operators.segments import (
     with_demographics,
 )
 from pulsemill.operators.timeline import with_anchor_row
-from pulsemill.runtime import map_concurrently, materialize
+from pulsemill.plans.loading import Loader
+from pulsemill.runtime import materialize, run_concurrently
 from pulsemill.sources import logs
 from pulsemill.sources.schemas import PROFILE
 from pulsemill.sources.warehouse import Warehouse
@@ -41,18 +42,22 @@ def dashboard_refresh(
     The tables `kpi_cards`, `kpi_trends` and `kpi_breakdowns` hold all three tabs in long form.
     Given a `warehouse` that is loaded through yesterday, only yesterday is read from the logs.
     """
+    yesterday = Period.before(run_date, 1)
     if warehouse:
-        feed_fact, messenger_fact, users, viewed = _stored(Warehouse(spark, warehouse), run_date)
+        loaded = Warehouse(spark, warehouse)
+        contacts = materialize(facts.post_contacts(Loader(source, loaded).read_feed(yesterday)))
+        feed_fact, messenger_fact, users, viewed = _stored(loaded, run_date)
     else:
-        feed_fact, messenger_fact, users, viewed = _extracted(spark, source, run_date)
+        feed_fact, messenger_fact, users, contacts = _extracted(spark, source, run_date)
+        viewed = contacts.where(Period.before(run_date, 2 * kpis.TREND_DAYS).has_date())
     store, fresh_marts = Warehouse(spark, target), marts.all_marts(feed_fact, messenger_fact, users)
     store.load_all(fresh_marts)
     stored_marts = [marts.without_empty_rows(store.table(name)) for name in fresh_marts]
 
-    viewers = kpis.viewed_posts(logs.read_feed(spark, source, Period.before(run_date, 1)), users)
+    viewers = kpis.viewed_posts(contacts.where(yesterday.has_date()), users)
     sliced = (_yesterday_by_segment(table, run_date) for table in (*stored_marts, viewers))
     breakdowns = _values(_tabs(*sliced, by=SEGMENT), by=SEGMENT).drop("is_count")
-    trends = _trends(_tabs(*stored_marts, viewed), run_date)
+    trends = _trends(_tabs(*stored_marts, viewed.where("views > 0")), run_date)
     stored_trends, _ = store.replace_all({"kpi_trends": trends, "kpi_breakdowns": breakdowns})
 
     cards = store.replace("kpi_cards", kpis.kpi_cards(stored_trends, run_date, by=["tab"]))
@@ -90,13 +95,24 @@ def kpi_cards(
     spark: SparkSession, source: str, run_date: date = RUN_DATE, filters: Filters | None = None
 ) -> DataFrame:
     """Yesterday's KPIs of all three tabs with their week-over-week change, storing nothing."""
-    feed, messages = logs.read_logs(spark, source, Period.before(run_date))
-    users = _users_to_filter(spark, source, run_date, filters)
+    history = logs.read_logs(spark, source, Period.before(run_date))
+    users = materialize(marts.user_histories(*history, PROFILE if filters else ()))
+    if filters:
+        users = with_demographics(users)
+    shown = ["user_id", *(name for name in DIMENSIONS if name in (filters or {}))]
+
+    def first_in(service: str) -> DataFrame:
+        return users.selectExpr(*shown, f"first_in_{service} AS first_date")
+
+    feed, messages = logs.read_logs(spark, source, _same_weekday(run_date, weeks=3))
+    contacts = materialize(facts.post_contacts(feed))
+    feed_fact, messenger_fact = facts.fact_daily_feed(contacts), _messenger_fact(messages)
+    viewers = users.select(*shown) if filters else None
     tables = (
-        marts.mart_app_daily_from_logs(feed, messages, users),
-        marts.mart_feed_daily(_feed_fact(feed), users),
-        marts.mart_messenger_daily(_messenger_fact(messages), users),
-        kpis.viewed_posts(logs.read_feed(spark, source, Period.before(run_date, 8)), users),
+        marts.mart_app_daily(feed_fact, messenger_fact, first_in("app")),
+        marts.mart_feed_daily(feed_fact, first_in("feed")),
+        marts.mart_messenger_daily(messenger_fact, first_in("messenger")),
+        kpis.viewed_posts(contacts, viewers),
     )
     tabs = _tabs(*(filter_segments(table, filters) for table in tables))
     return kpis.kpi_cards(_trends(tabs, run_date), run_date, by=["tab"])
@@ -119,8 +135,9 @@ def kpi_feed_daily(
     """The KPIs of the feed tab for every complete day with feed users."""
     feed = logs.read_feed(spark, source, Period.before(run_date))
     users = _users_to_filter(spark, source, run_date, filters)
-    mart = filter_segments(marts.mart_feed_daily(_feed_fact(feed), users), filters)
-    viewed = filter_segments(kpis.viewed_posts(feed, users), filters)
+    contacts = materialize(facts.post_contacts(feed))
+    mart = filter_segments(marts.mart_feed_daily(facts.fact_daily_feed(contacts), users), filters)
+    viewed = filter_segments(kpis.viewed_posts(contacts, users), filters)
     return kpis.kpi_feed(mart, viewed).where("users > 0")
 
 
@@ -138,8 +155,11 @@ def kpi_breakdown(
     spark: SparkSession, source: str, run_date: date = RUN_DATE, filters: Filters | None = None
 ) -> DataFrame:
     """Yesterday's overview KPIs by each of the six user dimensions in turn."""
-    feed, messages = logs.read_logs(spark, source, Period.before(run_date))
-    mart = marts.mart_app_daily_from_logs(feed, messages, _profiles(feed, messages))
+    users = marts.user_histories(*logs.read_logs(spark, source, Period.before(run_date)), PROFILE)
+    mart = marts.mart_app_daily_from_logs(
+        *logs.read_logs(spark, source, _same_weekday(run_date, weeks=2)),
+        users.selectExpr("user_id", *PROFILE, "first_in_app AS first_date"),
+    )
     sliced = _yesterday_by_segment(marts.without_empty_rows(mart), run_date, filters)
     return kpis.kpi_app(sliced, SEGMENT).drop("date")
 
@@ -155,22 +175,36 @@ def source_os_matrix(
     return kpis.source_os_matrix(mart, run_date - DAY)
 
 
+def _same_weekday(run_date: date, weeks: int) -> DaySet:
+    """Yesterday and the same day of the weeks before. The earliest only supplies its cohort."""
+    return DaySet.of(run_date - DAY - back * WEEK for back in range(weeks))
+
+
 def _extracted(spark: SparkSession, source: str, run_date: date) -> list[DataFrame]:
-    """Both user facts, the users, and the posts viewed on each day of the trends, from the logs."""
+    """Both user facts, the users and their contacts with posts, from the logs."""
     feed, messages = logs.read_logs(spark, source, Period.before(run_date))
-    shared = [_feed_fact(feed), _messenger_fact(messages), _profiles(feed, messages)]
-    recent = logs.read_feed(spark, source, Period.before(run_date, 2 * kpis.TREND_DAYS))
-    return [*map_concurrently(spark, materialize, shared), kpis.viewed_posts(recent)]
+
+    def feed_tables() -> tuple[DataFrame, DataFrame]:
+        contacts = materialize(facts.post_contacts(feed))
+        return materialize(facts.fact_daily_feed(contacts)), contacts
+
+    (feed_fact, contacts), messenger_fact, users = run_concurrently(
+        spark,
+        feed_tables,
+        lambda: materialize(_messenger_fact(messages)),
+        lambda: materialize(_profiles(feed, messages)),
+    )
+    return [feed_fact, messenger_fact, users, contacts]
 
 
 def _stored(warehouse: Warehouse, run_date: date) -> list[DataFrame]:
-    """The tables of `_extracted`, from the warehouse."""
+    """Both user facts, the users and the post fact, from the warehouse."""
     is_complete = Period.before(run_date).has_date()
     return [
         warehouse.table("fact_daily_feed").where(is_complete),
         warehouse.table("fact_daily_messenger").where(is_complete),
         warehouse.table("dim_users").select("user_id", *PROFILE),
-        warehouse.table("fact_daily_posts").where("views > 0"),
+        warehouse.table("fact_daily_posts"),
     ]
 
 

@@ -4,8 +4,13 @@ import re
 
 import pytest
 
-from pulsemill.plans import inference, monitoring, report
+from pulsemill.plans import dashboard, inference, monitoring, report
+from pulsemill.plans.tables import ingest_logs_by_date
+from pulsemill.plans.trials import Trials
 from pulsemill.sources import logs
+from tests.building import deliver, experiment, view
+from tests.comparing import assert_same_rows
+from tests.metering import rows_read
 from tests.plan_checks import plan_of, scale_hazards
 
 
@@ -30,6 +35,32 @@ def test_an_experiment_reads_only_its_days(feed_scan):
     assert "city" not in scan and "post_id" not in scan
 
 
+def test_days_between_experiments_and_unused_groups_are_not_read(spark, tmp_path, target):
+    listed = [
+        experiment("early", "ab", (1, 2), "2025-08-01", "2025-08-02"),
+        experiment("late", "ab", (1, 3), "2025-08-20", "2025-08-20"),
+    ]
+    feed = [view(1, f"2025-08-{day:02d}") for day in range(1, 31)]
+    source = deliver(tmp_path / "source", feed_actions=feed, experiments=listed)
+    ingest_logs_by_date(spark, source, target)
+    events = Trials(spark, target).events
+    assert rows_read(spark, events.toArrow) == 3 + len(listed)
+    assert re.search(r"BroadcastHashJoin \[exp_group#\d+, date#\d+\]", plan_of(events))
+    assert re.search(r"exp_group#\d+ IN \(1,2,3\)", plan_of(events))
+
+
+def test_a_large_experiment_list_is_not_broadcast(spark, awkward, limit_broadcasts):
+    expected = Trials(spark, awkward).covariates().toArrow()
+    limit_broadcasts(0)
+    trials = Trials(spark, awkward)
+    assert "Broadcast" not in plan_of(trials.events)
+    assert_same_rows(trials.covariates(), expected)
+
+
+def test_a_breakdown_sorts_no_user_days(spark, sample):
+    assert "Window" not in plan_of(dashboard.kpi_breakdown(spark, sample))
+
+
 def test_an_alert_reads_only_its_slot_of_each_day(feed_scan):
     assert feed_scan(monitoring.same_slot_bounds).count("And(GreaterThanOrEqual(time") == 60
 
