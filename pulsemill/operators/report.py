@@ -1,9 +1,9 @@
 """Turning daily figures into the morning report: this week against last week, with texts."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import DAY, WEEK, Period
@@ -68,10 +68,13 @@ def report_lines(series: DataFrame, run_date: date) -> DataFrame:
     return compared.drop(*_DAY_COLUMNS).withColumns(texts)
 
 
-def digest(lines: DataFrame, retention: DataFrame, sources: DataFrame) -> DataFrame:
-    """A line of `text` per `section` and `item`, in reading order.
+def digest(
+    lines: DataFrame, retention: DataFrame, sources: DataFrame, metrics: Sequence[str]
+) -> DataFrame:
+    """A line of `text` per `section` and `item`, in reading order; `line` counts within a section.
 
-    It takes the `report_lines`, the one-row retention summary, and one day's mix of sources.
+    It takes the `report_lines`, the one-row retention summary, one day's mix of sources, and the
+    order of the lines' `metrics`. The largest source comes first.
     """
 
     def percent(column: str) -> Column:
@@ -100,13 +103,19 @@ def digest(lines: DataFrame, retention: DataFrame, sources: DataFrame) -> DataFr
         *(percent(f"{mix}_share") for mix in SERVICE_MIXES),
     )
     retention_lines = to_long(retention.withColumns(retention_texts), [], retention_texts, "string")
+
+    def place(column: str, order: Iterable[str]) -> Column:
+        return F.array_position(F.lit(list(order)), F.col(column))
+
+    figure_text = F.concat_ws(", ", shown, change)
     parts = (
-        lines.select("section", "metric", F.concat_ws(", ", shown, change)),
-        retention_lines.select(F.lit("retention"), "metric", "value"),
-        sources.select(F.lit("sources"), "source", source_text),
+        lines.select("section", place("metric", metrics), "metric", figure_text),
+        retention_lines.select(F.lit("retention"), place("metric", retention_texts), "*"),
+        sources.select(F.lit("sources"), -F.col("total_dau"), "source", source_text),
     )
-    texts = union_all(part.toDF("section", "item", "text") for part in parts)
-    return texts.orderBy(F.array_position(F.lit(list(SECTIONS)), F.col("section")), "item")
+    texts = union_all(part.toDF("section", "line", "item", "text") for part in parts)
+    number = F.row_number().over(Window.partitionBy("section").orderBy("line", "item"))
+    return texts.withColumn("line", number).orderBy(place("section", SECTIONS), "line")
 
 
 def _long(weeks: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from pulsemill.sources.store import TableStore
 CHART_DAYS = 30
 
 _BAND = ("value", "lower_bound", "upper_bound")
+_VERDICT = ("slot_start", "metric", *_BAND, "status")
 
 
 def alert_run(
@@ -84,13 +85,18 @@ def detect_anomalies(
     """Replay the alert rules over every slot of all history, to tune them or find old incidents."""
     rules = {**DEFAULT_RULES, **(rules or {})}
     verdicts = anomalies.detect_anomalies(slot_metrics(spark, source), rules)
-    return verdicts.select("slot_start", "metric", *_BAND, "status")
+    return verdicts.select(*_VERDICT)
 
 
 def alert_history(spark: SparkSession, source: str, rules: AlertRules | None = None) -> DataFrame:
-    """Every alert that the rules raise over all history, with its deviations and its message."""
-    verdicts = anomalies.with_deviations(detect_anomalies(spark, source, rules))
-    return anomalies.alert_records(verdicts)
+    """Every alert that the rules raise over all history, with its deviations and its message.
+
+    The slot of the latest row is still open, and so raises none.
+    """
+    history = materialize(slots.slot_metrics(*logs.read_logs(spark, source)))
+    rules = {**DEFAULT_RULES, **(rules or {})}
+    verdicts = anomalies.detect_anomalies(slots.closed_slots(history), rules)
+    return anomalies.alert_records(anomalies.with_deviations(verdicts.select(*_VERDICT)))
 
 
 def city_anomalies(

@@ -27,17 +27,17 @@ def daily_report(
     `report_series` behind them, and the sections `report_retention` and `report_sources`.
     """
     store, partition = TableStore(spark, target), f"report_date={run_date}"
-    tables = _report_tables(spark, source, run_date)
+    tables, _ = _report_tables(spark, source, run_date)
     series, _, _ = store.replace_all({f"{name}/{partition}": tables[name] for name in tables})
     return store.replace(f"report_lines/{partition}", report.report_lines(series, run_date))
 
 
 def report_digest(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
     """All seven sections of the morning report as lines of text, ready to be posted to a chat."""
-    tables = _report_tables(spark, source, run_date)
+    tables, metrics = _report_tables(spark, source, run_date)
     series, retention, sources = map_concurrently(spark, materialize, tables.values())
-    yesterday = Period.before(run_date, 1).has_date()
-    return report.digest(report.report_lines(series, run_date), retention, sources.where(yesterday))
+    mix = sources.where(Period.before(run_date, 1).has_date())
+    return report.digest(report.report_lines(series, run_date), retention, mix, metrics)
 
 
 def dau_by_service(spark: SparkSession, source: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -115,8 +115,10 @@ def week_over_week_by_city(
     return timeline.week_over_week(long, Period.before(run_date, 7), [*place, "metric"])
 
 
-def _report_tables(spark: SparkSession, source: str, run_date: date) -> dict[str, DataFrame]:
-    """What the report is made of. All history is read once, for every section that needs it."""
+def _report_tables(
+    spark: SparkSession, source: str, run_date: date
+) -> tuple[dict[str, DataFrame], list[str]]:
+    """The report's tables and its metrics in order. All history is read once, for all sections."""
     history = active_user_days(*logs.read_logs(spark, source, Period.before(run_date)))
     user_days = materialize(daily_metrics.condense_history(history, _cohorts(run_date).first))
     new_users = daily_metrics.new_users_daily(user_days).drop("both_first_time_users")
@@ -127,11 +129,12 @@ def _report_tables(spark: SparkSession, source: str, run_date: date) -> dict[str
         "feed": feed_per_user(spark, source, run_date),
         "messenger": messenger_daily(spark, source, run_date),
     }
-    return {
+    tables = {
         "report_series": report.report_series(sections),
         "report_retention": _retention_section(user_days, user_days, run_date),
         "report_sources": dau_by_source(spark, source, run_date),
     }
+    return tables, [metric for section in sections.values() for metric in section.columns]
 
 
 def _cohorts(run_date: date) -> Period:

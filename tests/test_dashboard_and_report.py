@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.defaults import RUN_DATE
 from pulsemill.functions.dates import DAY, Period
+from pulsemill.operators.report import SECTIONS
 from pulsemill.operators.timeline import fill_date_gaps
 from pulsemill.plans import dashboard, dashboard_sql, report, report_sql, warehouse
 from tests.building import deliver, like, message, view
@@ -121,3 +122,11 @@ def test_the_digest_puts_all_seven_sections_into_words(spark, three_users):
     assert texts["sources", "organic"] == (
         "50.0% of users (1): 0.0% feed only, 0.0% messenger only, 100.0% both"
     )
+
+
+def test_the_digest_is_in_reading_order(spark, three_users):
+    lines = [tuple(line[:3]) for line in report.report_digest(spark, three_users).collect()]
+    assert lines[:2] == [("dau", 1, "total_dau"), ("dau", 2, "feed_only_dau")]
+    assert tuple(dict.fromkeys(section for section, _, _ in lines)) == SECTIONS
+    activity = [line[1:] for line in lines if line[0] == "activity"]
+    assert activity == list(enumerate(["views", "likes", "ctr", "messages"], 1))

@@ -85,3 +85,11 @@ def test_the_alert_history_has_a_message_for_every_alert(spark, awkward):
     for alert in records(history):
         assert alert["deviation_pct"] > 0
         assert f"in the slot {alert['slot_start']:%H:%M} - " in alert["message"]
+
+
+def test_steady_traffic_that_ends_in_mid_slot_raises_no_alert(spark, tmp_path):
+    minutes = [SLOT - age * DAY + timedelta(minutes=n) for age in range(40) for n in range(30)]
+    steady = [view(1, time) for time in minutes if time < SLOT + timedelta(minutes=20)]
+    source = deliver(tmp_path, feed_actions=steady)
+    assert not monitoring.detect_anomalies(spark, source).where("status = 'below'").isEmpty()
+    assert monitoring.alert_history(spark, source).isEmpty()
