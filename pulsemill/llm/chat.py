@@ -46,7 +46,7 @@ def format_conversations(
     collected = turns.groupBy("conv_id", part.alias("part")).agg(
         F.sort_array(F.collect_list(turn)).alias("turns")
     )
-    merged = collected.select("conv_id", "part", let(F.col("turns"), _blocks).alias("blocks"))
+    merged = collected.select("conv_id", "part", _blocks(F.col("turns")).alias("blocks"))
     pieces = F.flatten(F.transform("blocks", lambda block: _pieces(block, trained_roles)))
     return merged.select("conv_id", "part", pieces.alias("pieces")).select(
         "conv_id",
@@ -114,17 +114,23 @@ def unescape(text: Column) -> Column:
 
 
 def _blocks(turns: Column) -> Column:
-    """Each run of turns of one role, as its `role` and its `texts`."""
+    """Fold sorted turns into blocks, each a `role` and the `texts` of a run of its turns."""
 
-    def run(first: Column, following: Column) -> Column:
-        members = F.slice(turns, first + 1, F.coalesce(following, F.size(turns)) - first)
-        return F.struct(F.get(turns, first)["role"].alias("role"), members["text"].alias("texts"))
+    def block(role: Column, texts: Column) -> Column:
+        return F.array(F.struct(role.alias("role"), texts.alias("texts")))
 
-    def begins_run(place: Column) -> Column:
-        return ~F.get(turns, place)["role"].eqNullSafe(F.get(turns, place - 1)["role"])
+    def merge(left: Column, right: Column) -> Column:
+        last, first = F.try_element_at(left, F.lit(-1)), right[0]
+        seam = block(first["role"], F.concat(last["texts"], first["texts"]))
+        fused = F.concat(F.slice(left, 1, F.size(left) - 1), seam, F.slice(right, 2, F.size(right)))
+        return F.when(last["role"] == first["role"], fused).otherwise(F.concat(left, right))
 
-    firsts = F.filter(F.sequence(F.lit(0), F.size(turns) - 1), begins_run)
-    return let(firsts, lambda at: F.zip_with(at, F.slice(at, 2, F.size(at)), run))
+    def fold(lists_of_blocks: Column) -> Column:
+        nothing = F.array().cast("array<struct<role string, texts array<string>>>")
+        return F.aggregate(lists_of_blocks, nothing, merge)
+
+    singles = F.transform(turns, lambda turn: block(turn["role"], F.array(turn["text"])))
+    return fold(F.transform(let(singles, _chunks), fold))
 
 
 def _pieces(block: Column, trained_roles: Sequence[str]) -> Column:
@@ -152,10 +158,7 @@ def _loss_mask(pieces: Column) -> Column:
 
 
 def _totals_before(numbers: Column) -> Column:
-    """For each number, the sum of those before it.
-
-    A fold copies its list at every step, so a long one is folded in chunks, and then their sums.
-    """
+    """For each number, the sum of those before it."""
 
     def fold(values: Column, first: Column) -> Column:
         def extend(totals: Column, value: Column) -> Column:
@@ -167,8 +170,13 @@ def _totals_before(numbers: Column) -> Column:
         firsts = fold(F.transform(chunks, array_total), F.lit(0).cast("long"))
         return F.flatten(F.zip_with(chunks, firsts, fold))
 
-    starts = F.sequence(F.lit(1), F.size(numbers), F.lit(_CHUNK))
-    return let(F.transform(starts, lambda start: F.slice(numbers, start, _CHUNK)), fold_chunks)
+    return let(_chunks(numbers), fold_chunks)
+
+
+def _chunks(values: Column) -> Column:
+    """An array in short pieces. A fold copies its result at every step, so it is done by pieces."""
+    starts = F.sequence(F.lit(1), F.size(values), F.lit(_CHUNK))
+    return F.transform(starts, lambda start: F.slice(values, start, _CHUNK))
 
 
 def _literally(marker: str) -> str:

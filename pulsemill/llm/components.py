@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.operators.combine import fits_broadcast, salted_join
+from pulsemill.operators.combine import measure, salted_join
 from pulsemill.runtime import materialize
 
 
@@ -15,8 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     node's neighbours together in one task.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
-    edges = materialize(links.select(*ends).where("node != parent").distinct())
-    few = fits_broadcast(edges)
+    edges, few = measure(links.select(*ends).where("node != parent").distinct())
 
     def with_least_parent(rows: DataFrame, of: str, spread_by: str) -> DataFrame:
         least = rows.groupBy("node").agg(F.min("parent")).toDF(of, "least")

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.llm import batches
-from pulsemill.llm.tables import look_up
-from pulsemill.operators.combine import union_all
+from pulsemill.operators.combine import look_up, union_all
 from pulsemill.runtime import materialize, spread_out
 
 MAX_SUBTREE = 250_000
@@ -129,7 +128,7 @@ def _subtree_members(fingerprints: DataFrame, budget: int, max_subtree: int) ->
         too_large = materialize(sizes.where(F.col("count") > max_subtree))
         if too_large.isEmpty():
             return union_all([*settled, members])
-        members = materialize(look_up(members, too_large, "subtree", "fingerprint"))
+        members = materialize(look_up(members, too_large, ["subtree"], "fingerprint"))
         settled.append(members.where("count IS NULL").drop("count"))
         crowded = members.where("count IS NOT NULL").select("fingerprint", "subtree.mask")
 

@@ -61,7 +61,7 @@ SENTENCES = {
     r"todos los derechos reservados)",
 }
 
-# Every sentence that can begin a rule holds one of these, in lower case.
+# Every known sentence holds one of these, in lower case.
 KEYWORDS = (
     "licen",
     "under",
@@ -69,7 +69,8 @@ KEYWORDS = (
     "governed",
     "permission",
     "redistribution",
-    "domain",
+    "software",
+    "public",
     "reserv",
     "réserv",
     "vorbehalten",

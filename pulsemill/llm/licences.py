@@ -32,7 +32,7 @@ def scan_licences(
 
     A text without a notice, a null or an empty one has no licences and the terms 'unstated'. A
     licence that is only mentioned, or whose sentences are out of order or interrupted, is not
-    reported. Texts without any of the `keywords` skip the work.
+    reported. Texts and sentences without any of the `keywords` skip the work.
     """
 
     def verdict(identifiers: Column) -> Column:
@@ -46,28 +46,30 @@ def scan_licences(
 
         return let(_matching_rules(identifiers, rules), summary)
 
-    def screened(text: Column) -> Column:
-        has_keyword = reduce(or_, map(text.contains, keywords))
-        return F.when(has_keyword, _identifiers(text, sentences)).otherwise(F.array())
+    def has_keyword(text: Column) -> Column:
+        return reduce(or_, map(text.contains, keywords))
 
-    return with_fields(docs, let(let(F.lower(whole_text(text_column)), screened), verdict))
+    def identify(sentence: Column) -> Column:
+        known = let(_normalised(sentence), lambda plain: _identifiers(plain, sentences))
+        return F.coalesce(F.when(has_keyword(sentence), known), F.lit([_UNKNOWN]))
 
+    def identify_all(text: Column) -> Column:
+        # What has no word is the number or bullet of a clause.
+        cut = F.filter(F.split(text, _SENTENCE_END), lambda piece: piece.rlike(r"\p{L}{2}"))
+        return F.when(has_keyword(text), F.flatten(F.transform(cut, identify))).otherwise(F.array())
 
-def _identifiers(text: Column, sentences: Mapping[str, str]) -> Column:
-    """The identifiers of a lower-case text's sentences, with a dash for each unknown one."""
+    return with_fields(docs, let(let(F.lower(whole_text(text_column)), identify_all), verdict))
 
-    def normalised(sentence: Column) -> Column:
-        plain = F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " "))
-        return F.replace(plain, F.lit("licenc"), F.lit("licens"))
 
-    def identify(sentence: Column) -> Column:
-        tests = (F.when(sentence.rlike(rf"\b{form}\b"), name) for name, form in sentences.items())
-        known = F.array_compact(F.array(*tests))
-        return let(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([_UNKNOWN])))
+def _normalised(sentence: Column) -> Column:
+    plain = F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " "))
+    return F.replace(plain, F.lit("licenc"), F.lit("licens"))
+
 
-    cut = F.transform(F.split(text, _SENTENCE_END), normalised)
-    # What has no word is the number or bullet of a clause.
-    return F.flatten(F.transform(F.filter(cut, lambda each: each.rlike("[a-z]{2}")), identify))
+def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
+    """The identifiers of a normalised sentence, or null if it is not known."""
+    tests = (F.when(sentence.rlike(rf"\b{form}\b"), name) for name, form in sentences.items())
+    return let(F.array_compact(F.array(*tests)), lambda known: F.when(F.size(known) > 0, known))
 
 
 def _matching_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:

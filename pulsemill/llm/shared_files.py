@@ -3,10 +3,10 @@
 import hashlib
 import uuid
 import zlib
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+
+from pulsemill.sources.files import locate
 
 _GZIP = 31
 _LEVEL = 4
@@ -20,7 +20,7 @@ class MemberWriter:
     """
 
     def __init__(self, folder: str) -> None:
-        self._files, self._folder = _locate(folder)
+        self._files, self._folder = locate(folder)
         self._files.create_dir(self._folder)
         self._draft = f"{self._folder}/_{uuid.uuid4().hex}.open"
         self._stream = self._files.open_output_stream(self._draft, None, buffer_size=1 << 20)
@@ -45,18 +45,10 @@ class MemberWriter:
 
 def open_file(uri: str) -> pa.NativeFile:
     """A file for `read_member`."""
-    files, path = _locate(uri)
+    files, path = locate(uri)
     return files.open_input_file(path)
 
 
 def read_member(file: pa.NativeFile, offset: int, length: int) -> bytes:
     """One piece, by a range read."""
     return zlib.decompress(file.read_at(length, offset), _GZIP)
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path for a location as Spark spells it."""
-    scheme = urlsplit(uri).scheme
-    if scheme in ("", "file"):
-        return LocalFileSystem(), "/" + uri[len("file:") :].lstrip("/") if scheme else uri
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -17,7 +17,8 @@ from pulsemill.llm import batches
 from pulsemill.llm.columns import row_key, whole_text
 from pulsemill.llm.components import connected_components
 from pulsemill.llm.hamming_trie import MAX_SUBTREE, link_fingerprints
-from pulsemill.llm.tables import filter_by_keys, look_up
+from pulsemill.llm.tables import filter_by_keys
+from pulsemill.operators.combine import look_up
 from pulsemill.runtime import materialize
 
 
@@ -99,12 +100,12 @@ def _with_leaders(
     distinct = materialize(rows.select("fingerprint").distinct())
     links = link_fingerprints(distinct, similarity.max_distance, similarity.max_subtree)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rows = look_up(rows, roots, "fingerprint", "key")
+    rows = look_up(rows, roots, ["fingerprint"], "key")
     rows = rows.withColumn("root", F.coalesce("root", "fingerprint"))
 
     first = F.min(F.struct(F.isnull("key.id"), "key"))["key"]
     groups = rows.groupBy("root").agg(first.alias("first"), F.count("*").alias("members"))
-    led = look_up(rows, groups.where("members > 1").drop("members"), "root", "key")
+    led = look_up(rows, groups.where("members > 1").drop("members"), ["root"], "key")
     return led.selectExpr(
         "key", "fingerprint", "coalesce(first, key) AS leader", "first IS NOT NULL AS has_company"
     )

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.operators.combine import fits_broadcast, salted_join
+from pulsemill.operators.combine import measure
 from pulsemill.runtime import materialize
 
 
@@ -24,26 +24,18 @@ def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> D
     partition, so the rows move once and are not sorted.
     """
     name = _unused_name()
-    keys = materialize(keys.toDF(name))
-    strategy = "broadcast" if fits_broadcast(keys) else "shuffle_hash"
+    keys, is_small = measure(keys.toDF(name))
+    strategy = "broadcast" if is_small else "shuffle_hash"
     return rows.join(keys.hint(strategy), key == F.col(name), how)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left join to a table with one row per key: broadcast if it is small, and salted if not."""
-    table = materialize(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, "left")
-    return salted_join(rows, table, [key], spread_by, "left")
-
-
 def hashed_sample(rows: DataFrame, size: int, summary: Column) -> DataFrame:
-    """A small `summary` of each of at most `size` rows, the same ones under any partitioning."""
+    """A small `summary` of at most `size` distinct rows, the same ones under any partitioning."""
     steps = 1 << 52
     draw = F.pmod(F.xxhash64(*rows.columns), F.lit(steps))
     share = min(1.0, size / max(rows.count(), 1))
     drawn = rows.where(draw < int(share * steps)).select(draw.alias("_draw"), summary)
-    return materialize(drawn).orderBy("_draw").limit(size).drop("_draw")
+    return materialize(drawn.distinct()).orderBy("_draw").limit(size).drop("_draw")
 
 
 def _unused_name() -> str:

@@ -19,8 +19,7 @@ from pyspark.sql.types import StructType
 from pulsemill.llm import batches, capture_index
 from pulsemill.llm.columns import whole_text
 from pulsemill.llm.shared_files import MemberWriter, open_file, read_member
-from pulsemill.llm.tables import look_up
-from pulsemill.operators.combine import salted_join
+from pulsemill.operators.combine import look_up, salted_join
 from pulsemill.runtime import materialize
 from pulsemill.sources.store import TableStore
 
@@ -35,6 +34,7 @@ RECORD_SCHEMA = (
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_MAX_FILE_RECORDS = 200_000
 _READ_TOGETHER_BYTES = 1 << 20
 _BLANK_LINE = b"\r\n\r\n"
 
@@ -70,7 +70,8 @@ class Archive:
                 while row is not None:
                     record_id, record = _record(date, *row)
                     captures.append((*row[:2], record_id, *file.add(record)))
-                    row = next(rows, None) if file.size < file_bytes else None
+                    has_room = file.size < file_bytes and len(captures) < _MAX_FILE_RECORDS
+                    row = next(rows, None) if has_room else None
                 name = file.finish(".warc.gz")
                 yield from ((*capture[:3], name, *capture[3:]) for capture in captures)
 
@@ -146,7 +147,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .agg(F.min(page).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    joined = look_up(rows, shared.drop("copies"), "digest", "page_id")
+    joined = look_up(rows, shared.drop("copies"), ["digest"], "page_id")
     original = F.when(F.col("original") != page, F.col("original"))
     return joined.select(
         *rows.columns, original["page_id"].alias("first_id"), original["url"].alias("first_url")

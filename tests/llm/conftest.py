@@ -1,17 +1,12 @@
 """Fixtures for the text operators."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import pytest
-from pyspark.sql import SparkSession
-
-from pulsemill.operators.combine import BROADCAST_SETTING
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
+def either_join(limit_broadcasts: Callable[[int], None], request: pytest.FixtureRequest) -> None:
     """Run a test as it is, and again as if every table were too large to broadcast."""
     if request.param == "shuffled":
-        spark.conf.set(BROADCAST_SETTING, "-1")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
+        limit_broadcasts(-1)

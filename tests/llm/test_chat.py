@@ -7,7 +7,7 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from pulsemill.llm import chat, jobs
-from tests.comparing import keyed, only_row
+from tests.comparing import only_row
 from tests.llm.corpus import ODD_TEXTS, jumbles, stored_rows
 from tests.plan_checks import plan_of
 
