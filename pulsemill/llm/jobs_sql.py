@@ -58,7 +58,7 @@ BENCHMARK_OVERLAP = f"""
 WITH split AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
 windows AS (
-    SELECT item_id, width,
+    SELECT DISTINCT item_id, width,
         unnest([words[n : n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS passage
     FROM items WHERE width > 0
 ),
