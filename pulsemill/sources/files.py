@@ -79,7 +79,7 @@ def inspect_log(
             columns = [pa.array([row[at] for row in rows], pa.string()) for at in (0, 1)]
             yield pa.record_batch(columns, ["subject", "problem"])
 
-    files = list_files(spark, path, period).selectExpr("path", FILE_ID)
+    files = list_files(spark, path, period).selectExpr("path", f"{FILE_ID} AS id")
     found = files.mapInArrow(inspect, "subject string, problem string")
     # At most a row per column and file, as in the index of files that Spark holds for any scan.
     subjects = dict(found.groupBy("subject").agg(F.min("problem")).collect())
