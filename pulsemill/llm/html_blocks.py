@@ -52,6 +52,7 @@ class Element:
     """A block element; `parent` is its parent's number in the page's list."""
 
     tag: str
+    attributes: str
     parent: int
     depth: int
     hint: int
@@ -119,7 +120,7 @@ class _Page:
     """The elements and blocks read so far, and those still open."""
 
     def __init__(self) -> None:
-        self.elements = [Element("", 0, 0, PLAIN)]
+        self.elements = [Element("", "", 0, 0, PLAIN)]
         self.blocks: list[Block] = []
         self._current = 0
         self._open_tags: Counter[str] = Counter()
@@ -144,8 +145,8 @@ class _Page:
             self.end_block()
             while (last := self.elements[self._current].tag) == "p" or last in _ENDS.get(tag, ()):
                 self._pop()
-            depth = self.elements[self._current].depth + 1
-            self.elements.append(Element(tag, self._current, depth, _hint(tag, attributes)))
+            depth, hint = self.elements[self._current].depth + 1, _hint(tag, attributes)
+            self.elements.append(Element(tag, attributes, self._current, depth, hint))
             self._current = len(self.elements) - 1
             self._open_tags[tag] += 1
         elif tag == "a":

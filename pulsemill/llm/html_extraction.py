@@ -12,7 +12,7 @@ Pages are read where they lie, and nothing is shuffled.
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from operator import mul
 
 import numpy as np
@@ -39,21 +39,23 @@ SAMPLE_BLOCKS_PER_PAGE = 100
 
 # The classifier's features, and the weights that training starts from and is drawn back to.
 PRIOR_WEIGHTS = {
-    "intercept": -3.0,
+    "intercept": -4.0,
     "log_length": 0.4,
-    "link_share": -4.0,
+    "link_share": -8.0,
     "ends_sentence": 0.3,
     "is_prose": 0.4,
     "is_headline": 1.5,
-    "in_main_container": 3.5,
+    "in_main_container": 4.5,
 }
 _PULL_TO_PRIOR = 0.2
 
 # In units of log odds: what a verdict of the markup adds, and the strength of the edges.
-_EVIDENCE = {CONTENT: 4.0, PLAIN: 0.0, BOILERPLATE: -12.0}
+_EVIDENCE = {CONTENT: 5.0, PLAIN: 0.0, BOILERPLATE: -12.0}
 _ADJACENT, _SIBLING = 1.5, 0.75
 _CAPACITY_UNIT = 0.01
 _FARTHEST = 12
+# How many times its length the text counts that a headline leads into.
+_HEADLINE_FACTOR = 4
 
 _PROSE_TAGS = frozenset(("p", "blockquote", "pre")) | HEADINGS
 # Elements that are parts of a text, and not what holds it.
@@ -157,26 +159,43 @@ def _verdicts(elements: Sequence[Element], blocks: Sequence[Block]) -> list[int]
     return [verdict(block.element) for block in blocks]
 
 
-def _features(
+def _main_containers(
     elements: Sequence[Element], blocks: Sequence[Block], verdicts: Sequence[int]
-) -> list[tuple[float, ...]]:
-    """The terms of `PRIOR_WEIGHTS` for each block.
+) -> set[int]:
+    """The element whose own paragraphs have the most text outside links, and its like siblings.
 
-    The main container is the element whose own paragraphs have the most text outside links, among
-    those with the best verdict. Text in any other element counts half for it and for its parent.
+    Only blocks with the page's best verdict count. Text that is in no paragraph counts half for its
+    own element and half for the parent.
     """
     best, mass = max([*verdicts, PLAIN]), Counter()
-    for block, verdict in zip(blocks, verdicts):
-        if verdict == best:
-            holder = block.element
-            for _ in range(_FARTHEST):
-                if elements[holder].tag not in _PART_TAGS:
-                    break
-                holder = elements[holder].parent
-            sharer = elements[holder].parent if holder == block.element else holder
-            mass[holder] += _own_chars(block)
-            mass[sharer] += _own_chars(block)
-    in_main = _below(elements, [holder for holder, chars in mass.most_common(1) if chars])
+    after_headline, led_into = False, set()
+    for block in (block for block, verdict in zip(blocks, verdicts) if verdict == best):
+        holder = block.element
+        for _ in range(_FARTHEST):
+            if elements[holder].tag not in _PART_TAGS:
+                break
+            holder = elements[holder].parent
+        sharer = elements[holder].parent if holder == block.element else holder
+        mass[holder] += _own_chars(block)
+        mass[sharer] += _own_chars(block)
+        if after_headline and _own_chars(block):
+            led_into = {holder, sharer}
+        after_headline = elements[block.element].tag == "h1"
+    if not any(mass.values()):
+        return set()
+
+    number = max(mass, key=lambda n: mass[n] * (_HEADLINE_FACTOR if n in led_into else 1))
+    top = elements[number]
+    if not top.attributes and top.tag != "section":
+        return {number}
+    return {n for n in mass if elements[n] == top}
+
+
+def _features(
+    elements: Sequence[Element], blocks: Sequence[Block], verdicts: Sequence[int]
+) -> list[tuple[float, ...]]:
+    """The terms of `PRIOR_WEIGHTS` for each block."""
+    in_main = _below(elements, _main_containers(elements, blocks, verdicts))
     return [
         (
             1.0,
@@ -225,7 +244,7 @@ def _totals(elements: Sequence[Element], amounts: Sequence[tuple[int, int]]) ->
     return totals
 
 
-def _below(elements: Sequence[Element], tops: Sequence[int]) -> list[bool]:
+def _below(elements: Sequence[Element], tops: Collection[int]) -> list[bool]:
     inside = [False] * len(elements)
     for n, element in enumerate(elements):
         inside[n] = n in tops or inside[element.parent]

@@ -47,6 +47,11 @@ LAYOUTS = {
     "divisions": f"<ul>{LINKS}</ul><div>{STORY.replace('p>', 'div>')}</div><div>{NOTE}</div>",
     "headline apart": f'<ul>{LINKS}</ul><div class="post"><h1>{TITLE}</h1><div class="entry">'
     f"{PARAGRAPHS}</div><div>{NOTE}</div></div>",
+    "sections": f"<div>{NOTE}</div><div><section><h1>{TITLE}</h1>"
+    + "</section><section>".join(f"<p>{text}</p>" for text in BODY)
+    + f"</section></div><div><p>{NOTE}</p></div>",
+    "nameless long comment": f'<div class="a1">{STORY}</div><div class="b2"><p>{ESSAY}</p></div>',
+    "links after the text": f"<article>{STORY}<ul>{LINKS}</ul></article>",
     "bare": STORY,
 }
 
