@@ -1,21 +1,31 @@
 """Counting the rows that Spark's tasks read from files."""
 
-import uuid
+import json
+import tempfile
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many input records all the stages that `work` starts have read."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        work()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    scheduler, tracker = context._jsc.sc(), context.statusTracker()
-    scheduler.listenerBus().waitUntilEmpty(60_000)
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(scheduler.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    """The input records of all tasks that `work` runs, by an event log kept for that time."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        context.listenerBus().waitUntilEmpty(60_000)
+        log.start()
+        context.addSparkListener(log)
+        try:
+            work()
+            context.listenerBus().waitUntilEmpty(60_000)
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
