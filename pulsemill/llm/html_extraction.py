@@ -220,7 +220,7 @@ def _edges(
             distance = _tree_distance(elements, blocks[n - 1].element, block.element)
             # A change of label costs little where the markup announces one.
             announced = (verdicts[n - 1] == BOILERPLATE) != (verdicts[n] == BOILERPLATE)
-            strength = _ADJACENT / max(distance - 1, 1) / (4 if announced else 1)
+            strength = _ADJACENT / max(distance - 1, 1) ** 2 / (4 if announced else 1)
             edges.append((n - 1, n, round(strength / _CAPACITY_UNIT)))
         element = elements[block.element]
         family = element.parent, element.tag, verdicts[n]
