@@ -87,7 +87,8 @@ class DatedLog:
         store, staging = self._store, f"staging/{uuid.uuid4().hex}"
         if delivery.new_files:
             rows = self._rows(list(delivery.new_files)).select(*self._schema.names, utc_date())
-            in_order = rows.hint("rebalance", "date").sortWithinPartitions("date", "time")
+            # Rows arrive nearly in order of time, so a task has few dates and needs no shuffle.
+            in_order = rows.sortWithinPartitions("date", "time")
             in_order.write.partitionBy("date").parquet(store.path(staging))
         if delivery.checksums:
             receipt = {
