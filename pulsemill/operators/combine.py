@@ -56,6 +56,12 @@ def measure(df: DataFrame) -> tuple[DataFrame, bool]:
     return stored, (size.get["bytes"] or 0) <= broadcast_limit(df.sparkSession)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """A table as `measure` stores it, marked for broadcast only if it is within the limit."""
+    stored, is_small = measure(df)
+    return F.broadcast(stored) if is_small else stored
+
+
 def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give every row the figures of its group, such as its arm's mean. Null keys match.
 
@@ -64,9 +70,7 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -
     shuffled, and adaptive execution splits the large groups.
     """
     group = f"struct({', '.join(by)}) AS _group"
-    figures, is_small = measure(figures.selectExpr(group, *columns_except(figures, *by)))
-    if is_small:
-        figures = F.broadcast(figures)
+    figures = broadcast_if_small(figures.selectExpr(group, *columns_except(figures, *by)))
     return rows.selectExpr("*", group).join(figures, "_group", "left").drop("_group")
 
 

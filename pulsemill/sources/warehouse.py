@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.runtime import map_concurrently, materialize
+from pulsemill.operators.combine import measure
+from pulsemill.runtime import map_concurrently
 from pulsemill.sources import schemas
 from pulsemill.sources.dated_log import DatedLog
 from pulsemill.sources.store import TableStore
@@ -76,13 +77,15 @@ class Warehouse(TableStore):
     def upsert(self, name: str, rows: DataFrame, dates: Collection[date]) -> None:
         """Add or replace rows of a fact on those dates, rewriting only the folders they fall in."""
         if self.exists(name):
-            rows, folders = materialize(rows), dates
+            rows, is_small = measure(rows)
+            keys, folders = ["date", *FACT_KEYS[name]], dates
             if self._buckets > 1:
                 # At most one row per calendar day and bucket.
                 touched = rows.select("date", self._bucket(name)).distinct().collect()
                 folders = [f"{day}/bucket={bucket}" for day, bucket in touched]
             stored = self.read_partitions(name, SCHEMAS[name], "date", folders)
-            rows = rows.unionByName(stored.join(rows, ["date", *FACT_KEYS[name]], "left_anti"))
+            replacing = F.broadcast(rows) if is_small else rows
+            rows = rows.unionByName(stored.join(replacing, keys, "left_anti"))
         self.load(name, rows)
 
     def load_all(self, tables: Mapping[str, DataFrame]) -> None:

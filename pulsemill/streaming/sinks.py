@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.dates import DaySet, second_of_day, utc_date
 from pulsemill.operators import anomalies, facts, slots
 from pulsemill.operators.anomalies import IS_ALERT, AlertRules
-from pulsemill.operators.combine import union_all
+from pulsemill.operators.combine import broadcast_if_small, union_all
 from pulsemill.runtime import map_concurrently, materialize
 from pulsemill.sources import schemas
 from pulsemill.sources.store import TableStore
@@ -106,7 +106,7 @@ def _restate_facts(
     if other_pairs:
         known = union_all([known, filed(other_pairs(dates))])
     if not again:
-        touched = fresh.select("date", "owner").distinct()
+        touched = broadcast_if_small(fresh.select("date", "owner").distinct())
         known = materialize(known.join(touched, touched.columns, "left_semi"))
     restated = roll_up(fresh.unionByName(known))
     map_concurrently(
