@@ -1,4 +1,4 @@
-"""Conversations as training texts with a loss mask, in Spark expressions only.
+"""Conversations as training texts with a loss mask, formatted by Spark expressions only.
 
 A conversation's turns are collected and sorted, and neighbours of one role are merged into a block:
 
@@ -8,12 +8,23 @@ No text can forge a marker, because a backslash is put into every "<|" in it, an
 every "<\\|". So the turns can be read back exactly.
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemill.llm import batches
 from pulsemill.llm.columns import array_total, let, whole_text
+from pulsemill.llm.tables import filter_by_keys
+from pulsemill.operators.combine import union_all
+from pulsemill.operators.ranking import tally, with_running_count
+from pulsemill.runtime import materialize
+
+MAX_TURNS = 10_000
+TRAINED_ROLES = ("assistant",)
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
@@ -23,60 +34,24 @@ _CHUNK = 128
 
 
 def format_conversations(
-    turns: DataFrame,
-    trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int | None = None,
+    turns: DataFrame, trained_roles: Sequence[str] = TRAINED_ROLES, max_turns: int = MAX_TURNS
 ) -> DataFrame:
     """Turn rows (`conv_id`, `turn`, `role`, `text`) to `conv_id`, `part`, `formatted`, `loss_mask`.
 
     The mask lists the `start` and `length`, in UTF-8 bytes, of each text of the `trained_roles`.
+    A conversation is one row, part 0, unless it has over `max_turns` turns. Then it is cut into
+    consecutive parts of that many, so that no task collects more.
+
     A null role or text is empty. Turns without a number come last, ties go by role and text, and
     repeated rows all count. Rows without a `conv_id` form one conversation.
-
-    A formatted conversation is one value, so it has to fit in a task. Where one may not, set
-    `turns_per_part`: each range of that many turn numbers then becomes a `part` of its own.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    turn = F.struct(
-        F.isnull("turn").alias("unnumbered"),
-        "turn",
-        whole_text("role").alias("role"),
-        whole_text("text").alias("text"),
-    )
-    collected = turns.groupBy("conv_id", part.alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
-    )
-    merged = collected.select("conv_id", "part", _blocks(F.col("turns")).alias("blocks"))
-    pieces = F.flatten(F.transform("blocks", lambda block: _pieces(block, trained_roles)))
-    return merged.select("conv_id", "part", pieces.alias("pieces")).select(
-        "conv_id",
-        "part",
-        F.array_join("pieces.text", "").alias("formatted"),
-        let(F.col("pieces"), _loss_mask).alias("loss_mask"),
-    )
-
-
-def summarise(conversations: DataFrame) -> DataFrame:
-    """Counts and digests of what can be read back from `formatted` and `loss_mask` alone."""
+    return _format(union_all(_in_parts(turns, max_turns)), trained_roles)
 
-    def lines(turn: Column) -> Column:
-        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    formatted = F.col("formatted")
-    read_back = conversations.select(
-        "conv_id",
-        read_turns(formatted).alias("turns"),
-        F.array_join(read_trained_texts(formatted, F.col("loss_mask")), "").alias("trained"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-    )
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(F.transform("turns", lines), ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+def round_trip(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
+    """Format conversations, and give each one's counts and digests of what can be read back."""
+    whole, *cut = (_read_back(_format(rows, TRAINED_ROLES)) for rows in _in_parts(turns, max_turns))
+    return union_all([_digest_whole(whole), *map(_digest_parts, cut)])
 
 
 def read_turns(formatted: Column) -> Column:
@@ -113,6 +88,85 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
+def _in_parts(turns: DataFrame, max_turns: int) -> list[DataFrame]:
+    """`conv_id`, `part` and a sortable `turn`: of whole conversations, and of cut ones if any."""
+    unnumbered, role, text = F.isnull("turn"), whole_text("role"), whole_text("text")
+    turn = F.struct(unnumbered.alias("unnumbered"), "turn", role.alias("role"), text.alias("text"))
+    rows = turns.select("conv_id", F.lit(0).cast("long").alias("part"), turn.alias("turn"))
+    key = F.struct("conv_id")
+    long = materialize(turns.groupBy("conv_id").count().where(f"count > {max_turns:d}").select(key))
+    if long.isEmpty():
+        return [rows]
+    distinct = tally(filter_by_keys(rows, key, long, "left_semi"), ["conv_id", "turn"])
+    numbered = with_running_count(distinct, ["conv_id"], "turn").selectExpr(
+        "*", "explode(sequence(below, below + frequency - 1)) AS number"
+    )
+    cut = numbered.selectExpr("conv_id", f"number div {max_turns:d} AS part", "turn")
+    return [filter_by_keys(rows, key, long, "left_anti"), cut]
+
+
+def _format(rows: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
+    collected = rows.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns")
+    )
+    merged = collected.select("conv_id", "part", _blocks(F.col("turns")).alias("blocks"))
+    pieces = F.flatten(F.transform("blocks", lambda block: _pieces(block, trained_roles)))
+    return merged.select("conv_id", "part", pieces.alias("pieces")).select(
+        "conv_id",
+        "part",
+        F.array_join("pieces.text", "").alias("formatted"),
+        let(F.col("pieces"), _loss_mask).alias("loss_mask"),
+    )
+
+
+def _read_back(parts: DataFrame) -> DataFrame:
+    """Each part's turns, as lines of role and text, and its trained text, from its output alone."""
+
+    def lines(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    formatted = F.col("formatted")
+    trained = F.array_join(read_trained_texts(formatted, F.col("loss_mask")), "")
+    return parts.withColumns({"turns": read_turns(formatted), "trained": trained}).select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(F.transform("turns", lines), "").alias("lines"),
+        "trained",
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+
+
+def _digest_parts(parts: DataFrame) -> DataFrame:
+    """The rows of `round_trip` for cut conversations. A digest takes their parts one at a time."""
+
+    def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, members in groupby(rows, itemgetter(0)):
+            of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+            turns = loss_chars = chars = 0
+            for _, _, n_turns, lines, trained, formatted_chars in members:
+                of_turns.update(lines.encode())
+                of_loss.update(trained.encode())
+                turns += n_turns
+                loss_chars += len(trained)
+                chars += formatted_chars
+            yield conv_id, turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), chars
+
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return batches.map_rows(in_order, digest, _digest_whole(parts).schema.toDDL())
+
+
+def _digest_whole(conversations: DataFrame) -> DataFrame:
+    return conversations.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(lines, 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def _blocks(turns: Column) -> Column:
     """Fold sorted turns into blocks, each a `role` and the `texts` of a run of its turns."""
 

@@ -100,7 +100,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def chat_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Format every conversation, and digest the turns and trained text read back from that."""
-    return chat.summarise(chat.format_conversations(read_table(spark, source, "conversations")))
+    return chat.round_trip(read_table(spark, source, "conversations"))
 
 
 def token_counts(

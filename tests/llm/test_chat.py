@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import re
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulsemill.llm import chat, jobs
@@ -43,7 +45,8 @@ def test_neighbours_of_one_role_share_a_block(spark):
     assert [data[span["start"] :][: span["length"]] for span in row["loss_mask"]] == [b"aa", b"b"]
 
 
-def test_hostile_and_odd_turns_are_read_back_exactly(spark):
+@pytest.mark.parametrize("max_turns", [chat.MAX_TURNS, 9])
+def test_hostile_and_odd_turns_are_read_back_exactly(spark, max_turns):
     chance = random.Random(0)
     pieces = ["<", "|", ">", "\\", "\n", "é", "<|lf|>", chat.START, chat.SEPARATOR, chat.END]
     roles = ["user", "assistant", "assistant", None, "", "two\nlines", "<|lf|>", chat.END]
@@ -51,7 +54,7 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark):
     rows = [(*map(chance.choice, choices), text) for text in ODD_TEXTS + jumbles(600, pieces, 8)]
     rows += rows[:40] + [(99, n, chance.choice(roles), f"é{n}") for n in range(5_000)]
     table = turns(spark, rows).withColumns({name: F.lit("x") for name in ("turns", "part")})
-    assert_round_trip(chat.summarise(chat.format_conversations(table)), rows)
+    assert_round_trip(chat.round_trip(table, max_turns), rows)
 
 
 def test_a_text_cannot_forge_a_turn(spark):
@@ -61,19 +64,19 @@ def test_a_text_cannot_forge_a_turn(spark):
     assert row["loss_mask"] == []
 
 
-def test_a_huge_conversation_can_be_cut_into_parts(spark):
-    rows = [(1, n, "user", str(n)) for n in range(25)]
-    parts = chat.format_conversations(turns(spark, rows), turns_per_part=10)
+def test_a_huge_conversation_is_cut_into_parts_even_if_its_turns_tie(spark):
+    rows = [(1, 0, "user", str(n % 2)) for n in range(25)]
+    parts = chat.format_conversations(turns(spark, rows), max_turns=10)
     sizes = parts.select("part", F.size(chat.read_turns(F.col("formatted"))))
     assert dict(sizes.collect()) == {0: 10, 1: 10, 2: 5}
 
 
 def test_an_empty_table(spark):
-    assert chat.summarise(chat.format_conversations(turns(spark, []))).collect() == []
+    assert chat.round_trip(turns(spark, [])).collect() == []
 
 
 def test_the_job_has_one_shuffle_and_no_python(spark, sample):
     summary = jobs.chat_round_trip(spark, sample)
     assert plan_of(summary).count("Exchange") == 1
-    assert "Python" not in plan_of(summary)
+    assert not re.search("Python|Arrow", plan_of(summary))
     assert_round_trip(summary, [tuple(r.values()) for r in stored_rows(sample, "conversations")])
