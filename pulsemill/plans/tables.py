@@ -36,6 +36,8 @@ def ingest_logs_by_date(
     store has already are passed over, and nothing is written if any file lacks a column.
     """
     store, origin = TableStore(spark, target), TableStore(spark, source)
+    if store.is_same_folder(origin):
+        raise ValueError("the store by date must not be the folder that it is filled from")
     feed, messages = (DatedLog(store, name, schema) for name, schema in logs.SCHEMAS.items())
     offered = [
         (feed, logs.table_path(source, logs.FEED), ON_TIME),

@@ -145,6 +145,11 @@ class TableStore:
         file_system, path = self._locate(name)
         return file_system.exists(path)
 
+    def is_same_folder(self, other: "TableStore") -> bool:
+        """Whether two stores have one root, however it is spelt."""
+        (own_system, own), (other_system, others) = self._locate(""), other._locate("")
+        return own_system.makeQualified(own).equals(other_system.makeQualified(others))
+
     @staticmethod
     def _move(file_system: Any, file: Any, place: Any) -> None:
         file_system.mkdirs(place.getParent())

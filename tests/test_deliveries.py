@@ -182,3 +182,8 @@ def test_further_deliveries_count_once_even_after_a_stop(spark, tmp_path, target
     delivery = logs.table_path(recut, logs.LATE_FEED)
     assert_same_rows(tables.ingest_logs_by_date(spark, copied, target, delivery), expected)
     assert stored_files(target) == after
+
+
+def test_a_source_is_not_ingested_into_itself(spark, tmp_path):
+    with pytest.raises(ValueError, match="must not be the folder"):
+        tables.ingest_logs_by_date(spark, two_days(tmp_path), f"file://{tmp_path}/")
