@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pulsemill.llm.inputs import read_table
+from pulsemill.runtime import materialize
 from pulsemill.sources.store import TableStore
 from tests.comparing import keyed
-from tests.llm.corpus import stored_rows
+from tests.llm.corpus import ODD_TEXTS, documents, stored_rows
 
 
 def source_with(sample, folder, docs):
@@ -46,5 +48,17 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_rest(spark, sample, tmp_pa
     assert all(r["round_trips"] and r["n_tokens"] == len(r["token_ids"]) for r in encoded.values())
 
 
+def test_odd_and_repeated_rows_with_clashing_columns(spark, sample):
+    clean = next(r["text"] for r in stored_rows(sample, "conversations") if len(r["text"]) > 900)
+    docs = documents(spark, [clean, clean, *ODD_TEXTS], ids=[1, 1, *[None] * len(ODD_TEXTS)])
+    docs = docs.withColumns({name: F.lit("x") for name in ("kept", "score", "key", "token_ids")})
+    *filters, (_, encode) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        columns, docs = docs.columns, materialize(stage(spark, docs, sample))
+        assert docs.columns == columns
+    (row,) = encode(spark, docs, sample).where("doc_id = 1").collect()
+    assert row.round_trips and row.n_tokens == len(row.token_ids) > 1 and row.score == "x"
+
+
 def test_an_empty_corpus(spark, sample, tmp_path):
     assert corpus_pipeline.run(spark, source_with(sample, tmp_path, [])).collect() == []
