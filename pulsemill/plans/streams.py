@@ -20,7 +20,7 @@ from pulsemill.sources import schemas
 from pulsemill.sources.store import TableStore
 from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming import sinks, users
-from pulsemill.streaming.runner import Pace, run_stream, stream_feed, stream_messages
+from pulsemill.streaming.runner import Pace, reading_once, run_stream, stream_feed, stream_messages
 
 # Spark cannot prune columns across a batch handler, so each stream selects its own up front.
 _SLOT_COLUMNS = ("user_id", "time", "action", "is_feed")
@@ -77,6 +77,7 @@ def stream_warehouse(
     if buckets:
         warehouse.divide_dates(buckets)
 
+    @reading_once
     def handle_batch(events: DataFrame, batch_id: int) -> None:
         run_concurrently(
             spark,

@@ -46,6 +46,18 @@ def _stream(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> D
     return reader.parquet(re.sub(r"(.)$", r"[\1]", path))
 
 
+def reading_once(handle_batch: BatchHandler) -> BatchHandler:
+    """Cache each batch while a handler that uses it several times is at work."""
+
+    def cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle_batch(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return cached
+
+
 def run_stream(
     store: TableStore, name: str, stream: DataFrame, handle_batch: BatchHandler, pace: Pace
 ) -> None:
