@@ -1,7 +1,6 @@
 """Running Python on batches of texts in bounded memory, and cutting those batches into words."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 from sys import getsizeof
 from typing import Any, NamedTuple
 
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 _MEMO_BYTES = 64 << 20
-_MEMO_ENTRY_BYTES = 120
+_MEMO_ENTRY_BYTES = 180
 
 # The characters with Unicode's White_Space property.
 _WHITE_SPACE = (
@@ -37,7 +36,9 @@ def in_batches(convert: Callable[[pa.Array], pa.Array], column: Column, returns:
 
     @F.arrow_udf(returns)
     def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(convert, batches)
+        yield from map(convert, batches)
+        # The process lives on to serve other tasks.
+        pa.default_memory_pool().release_unused()
 
     return converted(column)
 
@@ -131,11 +132,6 @@ def spaced_words(texts: pa.Array) -> SpacedWords:
     return SpacedWords(distinct, words.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
 
-def regroup(values: list, lengths: Iterable[int]) -> Iterator[list]:
-    """Consecutive slices of a list with the given lengths."""
-    return (values[start:end] for start, end in pairwise(offsets_of(lengths).tolist()))
-
-
 class Memo:
     """Remembers what a function of many words gave for each, and starts afresh when it is full."""
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pulsemill.llm import batches
 from pulsemill.llm.columns import whole_text
 from pulsemill.llm.perfect_hash import PerfectHash
+from pulsemill.llm.tables import with_fields
 
 # The pre-tokens: contractions, runs of letters, of digits and of other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,19 +41,21 @@ def decode(docs: DataFrame, ranks_path: str, ids_column: str = "token_ids") -> D
 
     A null list gives no bytes. An id that is null or not in the vocabulary gives U+FFFD.
     """
+    decoder = _Decoder(read_ranks(ranks_path))
+    return docs.withColumn("decoded", batches.in_batches(decoder, F.col(ids_column), "binary"))
+
+
+def round_trip(docs: DataFrame, ranks_path: str, text_column: str = "text") -> DataFrame:
+    """`encode` and then `decode`, with one Python process to a task in place of two."""
     ranks = read_ranks(ranks_path)
-    by_id = {rank: token for token, rank in ranks.items()}
-    beyond = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank, _UNKNOWN) for rank in range(beyond + 1)], pa.large_binary())
+    encoder, decoder = _Encoder(Vocabulary(ranks)), _Decoder(ranks)
 
-    def concatenate(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(beyond).to_numpy()
-        known = (ids >= 0) & (ids < beyond)
-        data, token_offsets = batches.flat_bytes(tokens.take(np.where(known, ids, beyond)))
-        first_tokens = batches.offsets_of(pc.list_value_length(lists).fill_null(0))
-        return batches.cut_bytes(data, token_offsets[first_tokens]).cast(pa.binary())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, decoder(ids)], ["token_ids", "decoded"])
 
-    return docs.withColumn("decoded", batches.in_batches(concatenate, F.col(ids_column), "binary"))
+    returns = "token_ids array<int>, decoded binary"
+    return with_fields(docs, batches.in_batches(both, whole_text(text_column), returns))
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -111,26 +114,41 @@ class Vocabulary:
 
 
 class _Encoder:
-    """Encodes a task's batches. The ids of a word or pre-token are worked out once, as bytes."""
+    """Encodes a task's batches. The ids of a pre-token are worked out once, and kept as bytes."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        pattern = regex.compile(SPLIT_PATTERN)
-
-        @batches.Memo
-        def pre_token_ids(pre_tokens: list[str]) -> list[bytes]:
+        def packed_ids(pre_tokens: list[str]) -> list[bytes]:
             return [array("i", vocabulary.ids_of(each.encode())).tobytes() for each in pre_tokens]
 
-        @batches.Memo
-        def word_ids(words: list[str]) -> list[bytes]:
-            split = list(map(pattern.findall, words))
-            packed = pre_token_ids(list(chain.from_iterable(split)))
-            return list(map(b"".join, batches.regroup(packed, list(map(len, split)))))
-
-        self._word_ids = word_ids
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._packed_ids = batches.Memo(packed_ids)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = batches.spaced_words(texts)
-        packed = pa.array(self._word_ids(words.distinct), pa.large_binary())
+        split = list(map(self._pattern.findall, words.distinct))
+        pre_tokens = pa.array(self._packed_ids(list(chain.from_iterable(split))), pa.binary())
+        packed = _joined(pre_tokens, batches.offsets_of(list(map(len, split))))
         data, word_offsets = batches.flat_bytes(packed.take(words.sequence))
         ids = data.view(np.int32)
         return pa.ListArray.from_arrays(word_offsets[words.text_offsets] // ids.itemsize, ids)
+
+
+class _Decoder:
+    """Decodes batches of lists of ids."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._unknown = max(by_id) + 1
+        self._tokens = pa.array([by_id.get(rank, _UNKNOWN) for rank in range(self._unknown + 1)])
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        tokens = self._tokens.take(np.where((ids >= 0) & (ids < self._unknown), ids, self._unknown))
+        lengths = pc.list_value_length(lists).fill_null(0)
+        return _joined(tokens, batches.offsets_of(lengths)).cast(pa.binary())
+
+
+def _joined(pieces: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """Each run of pieces between two offsets as one, without copying."""
+    data, piece_offsets = batches.flat_bytes(pieces)
+    return batches.cut_bytes(data, piece_offsets[offsets])

@@ -30,9 +30,8 @@ from pulsemill.llm.warc import Archive
 
 def bpe_round_trip(spark: SparkSession, source: str, ranks: str | None = None) -> DataFrame:
     """Encode every document and decode it again; gives its token count and digests of both."""
-    ranks = ranks or tokenizer_file(RANKS)
-    decoded = bpe.decode(bpe.encode(read_table(spark, source, "documents"), ranks), ranks)
-    return decoded.select(
+    docs = read_table(spark, source, "documents")
+    return bpe.round_trip(docs, ranks or tokenizer_file(RANKS)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(F.concat_ws(" ", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),

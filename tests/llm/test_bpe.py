@@ -44,7 +44,7 @@ def test_odd_texts_get_the_librarys_ids_and_decode_to_themselves(spark, name):
 def test_the_job_digests_ids_and_bytes_in_one_pass(spark, sample):
     result = jobs.bpe_round_trip(spark, sample)
     assert "Exchange" not in plan_of(result)
-    assert plan_of(result).count("converted(") == 2
+    assert plan_of(result).count("converted(") == 1
     rows, expected = keyed(result, "doc_id"), library(tokenizer_file(RANKS))
     for doc in stored_rows(sample, "documents"):
         ids, row = expected.encode_ordinary(doc["text"]), rows[doc["doc_id"]]
