@@ -34,8 +34,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and say whether those decode to the text again."""
-    ranks = inputs.tokenizer_file(inputs.RANKS)
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    decoded = bpe.round_trip(docs, inputs.tokenizer_file(inputs.RANKS))
     original = F.coalesce("text", F.lit("")).cast("binary")
     return decoded.withColumns(
         {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.col("decoded") == original}
