@@ -68,11 +68,15 @@ def warehouse_daily_load(
     """
     warehouse, day = Warehouse(spark, target), run_date - DAY
     loader, history = Loader(source, warehouse), Period.before(day)
-    reasons = loader.problems(history, loader.without_history())
+    reasons, of_the_day = run_concurrently(
+        spark,
+        lambda: loader.problems(history, loader.without_history()),
+        lambda: loader.problems(Period.of_day(day)),
+    )
     if missing := [name for name in loader.without_history() if name not in reasons]:
         loader.load_history(loader.merged(loader.extract(history, missing)))
 
-    reasons |= loader.problems(Period.of_day(day))
+    reasons |= of_the_day
     extracts, sizes = run_concurrently(
         spark,
         lambda: loader.extract(Period.of_day(day), [n for n in LOADED if n not in reasons]),

@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemill.functions.dates import ALL_TIME, DaySet, Period
@@ -82,7 +81,7 @@ def inspect_log(
     files = list_files(spark, path, period).selectExpr("path", f"{FILE_ID} AS id")
     found = files.mapInArrow(inspect, "subject string, problem string")
     # At most a row per column and file, as in the index of files that Spark holds for any scan.
-    subjects = dict(found.groupBy("subject").agg(F.min("problem")).collect())
+    subjects = dict(sorted(found.collect(), reverse=True))
     problems = {name: subjects.pop(name) for name in expected if name in subjects}
     return Inspection(problems, list(subjects))
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.dates import DAY, week_start
+from pulsemill.functions.dates import DAY, DaySet, week_start
 from pulsemill.runtime import materialize, run_concurrently
 from pulsemill.sources.store import TableStore
 
@@ -51,9 +51,9 @@ def store_part(
         fresh.groupBy("date").agg(F.slice(F.collect_set("cell"), 1, _MAX_LISTED_CELLS + 1)).collect,
     )
     whole = {day for day, cells in days if whole_days or len(cells) > _MAX_LISTED_CELLS}
-    listed = [cell for day, cells in days if day not in whole for cell in cells]
+    listed = ", ".join(f"{cell}L" for day, cells in days if day not in whole for cell in cells)
     mondays = {day - day.weekday() * DAY for day, _ in days} if batch_id else set()
     weeks = store.read_partitions(table, fresh.schema, "week_start", mondays)
-    wanted = F.col("date").isin(sorted(whole)) | F.col("cell").isin(listed)
+    wanted = DaySet.of(whole).has_date() | F.expr(f"cell IN ({listed})" if listed else "false")
     earlier = weeks.where(wanted & (F.col("batch") < batch_id))
     return Touched([day for day, _ in days], fresh, earlier)
