@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
-_MEMO_BYTES = 64 << 20
+_BATCH_BYTES = 2 << 20
+_MEMO_BYTES = 40 << 20
 _MEMO_ENTRY_BYTES = 180
 
 # The characters with Unicode's White_Space property.
