@@ -2,16 +2,21 @@
 
 The cache is a Parquet table of (tokenizer version, content digest, count) that is only appended
 to. Digests are joined to it, and only the distinct texts that it lacks reach a tokenizer.
+
+Only digests are shuffled. Each missing one is assigned to a partition that has its text, and that
+partition's task finds its list in the shared folder when it reads the texts again.
 """
 
 import hashlib
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import metadata
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
@@ -19,10 +24,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pulsemill.llm import batches
-from pulsemill.llm.columns import row_key, whole_text
+from pulsemill.llm.columns import whole_text
 from pulsemill.llm.tables import filter_by_keys
 from pulsemill.operators.combine import salted_join
-from pulsemill.runtime import materialize
+from pulsemill.runtime import materialize, new_run_folder
+from pulsemill.sources.files import locate
 from pulsemill.sources.store import TableStore
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
@@ -48,27 +54,65 @@ def count_tokens(
     counter = _Counter(Path(tokenizer_path))
     store = TableStore(docs.sparkSession, cache)
     table = f"token_counts/tokenizer={counter.version}"
-    key, content = row_key(id_column, text_column), whole_text(text_column)
+    content = whole_text(text_column)
     if normalise:
         content = F.coalesce(normalise(content), F.lit(""))
-    digest = F.unhex(F.sha2(content, 256)).alias("digest")
+    texts = docs.select(F.col(id_column).alias("id"), content.alias("content")).withColumns(
+        {"digest": F.unhex(F.sha2("content", 256)), "partition": F.spark_partition_id()}
+    )
 
-    n_bytes = F.octet_length(content).cast("long").alias("n_bytes")
-    rows = materialize(docs.select(key.alias("key"), digest, n_bytes))
+    n_bytes = F.octet_length("content").cast("long").alias("n_bytes")
+    rows = materialize(texts.select("id", "digest", "partition", n_bytes))
     stored = store.read(table, _CACHE_SCHEMA).dropDuplicates(["digest"])
-    contents = rows.groupBy("digest").agg(F.min("key").alias("key"))
+    contents = rows.groupBy("digest").agg(F.min("partition").alias("partition"))
     contents = materialize(contents.join(stored, "digest", "left"))
 
-    counts = contents.where("n_tokens IS NOT NULL").drop("key")
-    missed = contents.where("n_tokens IS NULL").select("key")
-    if not missed.isEmpty():
-        n_tokens = batches.in_batches(counter, content, "long").alias("n_tokens")
-        encoded = filter_by_keys(docs, key, missed, "left_semi").select(digest, n_tokens)
-        encoded = materialize(encoded.distinct())
+    counts = contents.where("n_tokens IS NOT NULL").drop("partition")
+    missed = contents.where("n_tokens IS NULL").drop("n_tokens")
+    if n_missed := missed.count():
+        encoded = materialize(_count_in_place(texts, missed, counter))
+        if encoded.count() < n_missed:
+            # The rows were partitioned in another way this time, so the rest are found by a join.
+            rest = missed.join(encoded, "digest", "left_anti").select("digest")
+            moved = filter_by_keys(texts, F.col("digest"), rest, "left_semi")
+            n_tokens = batches.in_batches(counter, F.col("content"), "long")
+            encoded = materialize(
+                encoded.union(moved.dropDuplicates(["digest"]).select("digest", n_tokens))
+            )
         encoded.write.parquet(store.path(table), mode="append")
         counts = counts.unionByName(encoded)
-    counted = salted_join(rows, counts, ["digest"], "key", "inner")
-    return counted.select(F.col("key.id").alias(id_column), "n_bytes", "n_tokens")
+    counted = salted_join(rows.drop("partition"), counts, ["digest"], "id", "inner")
+    return counted.select(F.col("id").alias(id_column), "n_bytes", "n_tokens")
+
+
+def _count_in_place(
+    texts: DataFrame, missed: DataFrame, counter: Callable[[pa.Array], pa.Array]
+) -> DataFrame:
+    """The `n_tokens` of each missed `digest` that is found in the `partition` it is assigned to."""
+    folder = new_run_folder(texts.sparkSession)
+    missed.hint("rebalance", "partition").write.partitionBy("partition").parquet(folder)
+
+    def assigned_to(partition: int) -> set[bytes]:
+        files, path = locate(f"{folder}/partition={partition}")
+        if files.get_file_info(path).type == FileType.NotFound:
+            return set()
+        listed = pq.read_table(path, filesystem=files, use_threads=False)
+        return set(batches.values_of(listed["digest"].combine_chunks()))
+
+    def count(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = None
+        for batch in record_batches:
+            if waiting is None:
+                waiting = assigned_to(batch["partition"][0].as_py())
+            digests = enumerate(batches.values_of(batch["digest"]))
+            if places := {digest: place for place, digest in digests if digest in waiting}:
+                waiting.difference_update(places)
+                found = batch.take(list(places.values()))
+                counted = {"digest": found["digest"], "n_tokens": counter(found["content"])}
+                yield pa.record_batch(counted)
+
+    batches.limit_batches(texts.sparkSession)
+    return texts.drop("id").mapInArrow(count, _CACHE_SCHEMA)
 
 
 class _Counter:

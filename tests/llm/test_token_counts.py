@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pulsemill.llm import jobs
+from pulsemill.llm import jobs, token_counts
 from pulsemill.llm.inputs import TOKENIZER, tokenizer_file
 from pulsemill.llm.token_counts import count_tokens
 from tests.comparing import keyed
@@ -29,7 +29,7 @@ def test_odd_texts_get_the_librarys_counts(spark, name):
         assert rows[number]["n_bytes"] == len(text.encode())
 
 
-def test_only_distinct_misses_are_appended(spark, target, either_join):
+def test_only_distinct_misses_are_appended(spark, target):
     def cached_after(texts, name=TOKENIZER):
         assert count_tokens(documents(spark, texts), tokenizer_file(name), target).count() == 4
         return spark.read.parquet(f"{target}/token_counts").count()
@@ -56,11 +56,22 @@ def test_null_and_repeated_ids_clashing_columns_and_normalising(spark):
     assert list(map(tuple, counted.collect())) == [(None, 1, 1), (1, 3, 2), (1, 3, 2), (1, 5, 3)]
 
 
+def test_texts_that_change_partition_between_passes_are_counted(spark, monkeypatch, either_join):
+    def in_other_partitions(texts, missed, counter, count=token_counts._count_in_place):
+        return count(texts.withColumn("partition", F.expr("partition * 2")), missed, counter)
+
+    monkeypatch.setattr(token_counts, "_count_in_place", in_other_partitions)
+    docs = documents(spark, [" a" * (n // 2) for n in range(30)])
+    counted = count_tokens(docs, tokenizer_file(TOKENIZER)).select("doc_id", "n_tokens")
+    assert sorted(counted.collect()) == [(n, n // 2) for n in range(30)]
+
+
 def test_an_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(TOKENIZER)).collect() == []
 
 
-def test_the_job_flags_long_documents(spark, sample):
+def test_the_job_flags_long_documents_and_joins_no_text(spark, sample, monkeypatch):
+    monkeypatch.delattr(token_counts, "filter_by_keys")
     rows = keyed(jobs.token_counts(spark, sample), "doc_id")
     encode = library(tokenizer_file(TOKENIZER))
     for doc in stored_rows(sample, "documents"):
