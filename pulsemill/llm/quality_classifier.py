@@ -3,10 +3,10 @@
 Unlabelled web text is a mixture of good text, with the share `prior`, and bad text. So the loss on
 bad text is the loss on the mixture less `prior` times that on trusted text. Training minimises the
 resulting unbiased risk while keeping that difference from going negative (Kiryo et al., 2017). The
-prior is estimated from the same two samples (Garg et al., 2021).
+prior is estimated by ranking all the unlabelled texts against trusted ones (Garg et al., 2021).
 
-Spark draws the bounded samples and computes their features; only those numbers are collected.
-Scoring is one pass over the texts without a shuffle.
+Spark draws the bounded samples and computes their features. Only those numbers and a histogram of
+the ranks are collected. Scoring is one pass over the texts without a shuffle.
 """
 
 from collections.abc import Callable
@@ -15,10 +15,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from xxhash import xxh64_intdigest
 
 from pulsemill.llm import batches
 from pulsemill.llm.columns import whole_text
-from pulsemill.llm.tables import hashed_sample
+from pulsemill.llm.tables import hashed_sample, with_fields
 from pulsemill.llm.text_features import N_FEATURES, STYLE, WORD_BUCKETS, features
 
 MAX_POSITIVES = 8_000
@@ -53,28 +54,37 @@ class QualityModel:
         return _sigmoid((self.design(rows) * self.weights).sum(axis=1))
 
 
+_UNDECIDED = QualityModel(0.5, np.zeros(len(STYLE)), np.ones(len(STYLE)), np.zeros(len(_PENALTIES)))
+
+
 def train(
     trusted: DataFrame,
     unlabelled: DataFrame,
     max_positives: int = MAX_POSITIVES,
     max_unlabelled: int = MAX_UNLABELLED,
     prior: float | None = None,
-    id_column: str = "doc_id",
     text_column: str = "text",
 ) -> QualityModel:
     """Fit a model on at most `max_positives` trusted and `max_unlabelled` other texts.
 
-    Ids only help to draw the samples, in which copies of a text count once. The prior is estimated
-    unless it is given. If either table is empty there is nothing to tell apart, and the model
-    scores every text 0.5.
+    Unless the prior is given, it is estimated in one more pass over all the unlabelled texts.
+    Copies of a text count once, there and in the samples, and null counts as empty. If either
+    table is empty there is nothing to tell apart, and the model scores every text 0.5.
     """
 
     def sample(docs: DataFrame, size: int) -> np.ndarray:
-        drawn = hashed_sample(docs.select(id_column, text_column), size, _feature_rows(text_column))
+        drawn = hashed_sample(docs.select(text_column), size, _feature_rows(text_column))
         flat = drawn.toArrow()["features"].combine_chunks().flatten().to_numpy()
         return np.unique(flat.reshape(-1, N_FEATURES), axis=0)
 
-    return fit(sample(trusted, max_positives), sample(unlabelled, max_unlabelled), prior)
+    positives, mixture = sample(trusted, max_positives), sample(unlabelled, max_unlabelled)
+    if not len(positives) or not len(mixture):
+        return _UNDECIDED
+    if prior is None:
+        prior = estimate_prior(unlabelled, positives, mixture, text_column)
+    model = _scaled_to(positives)
+    risk = _non_negative_risk(model.design(positives), model.design(mixture), prior)
+    return replace(model, prior=prior, weights=_descend(risk))
 
 
 def score(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
@@ -97,40 +107,65 @@ def keep_accepted(
     return docs.where(batches.in_batches(accepted, whole_text(text_column), "boolean"))
 
 
-def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> QualityModel:
-    """`train` for rows of `features`."""
-    blank = QualityModel(0.5, np.zeros(len(STYLE)), np.ones(len(STYLE)), np.zeros(len(_PENALTIES)))
-    if not len(positives) or not len(unlabelled):
-        return blank
-    low, centre, high = np.quantile(positives[:, : len(STYLE)], [0.05, 0.5, 0.95], axis=0)
-    model = replace(blank, centre=centre, spread=np.maximum(high - low, _LEAST_SPREAD))
-    good, mixed = model.design(positives), model.design(unlabelled)
-    prior = estimate_prior(good, mixed) if prior is None else prior
-    return replace(model, prior=prior, weights=_descend(_non_negative_risk(good, mixed, prior)))
-
+def estimate_prior(
+    unlabelled: DataFrame, positives: np.ndarray, mixture: np.ndarray, text_column: str = "text"
+) -> float:
+    """The share of good text among all distinct unlabelled texts, by the best-bin estimate.
 
-def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """The share of good text in the mixture, by the best-bin estimate.
-
-    Texts are ranked by a model that tells the two samples apart, each half by the other half's.
-    Above a cut that no bad text reaches, the mixture's share over the trusted sample's share is
-    the prior. The cut is the one whose ratio has the lowest upper confidence bound.
+    Texts are ranked by a model that tells two samples of `features` apart, each half of them by the
+    other half's. Above a cut that no bad text reaches, the unlabelled texts' share over the trusted
+    sample's share is the prior. The cut is the one whose ratio has the lowest upper confidence
+    bound. With samples too small to halve, all text is taken to be good.
     """
-    if min(len(good), len(mixed)) < 2:
+    halves = [[rows[_identities(rows) % 2 == n] for rows in (positives, mixture)] for n in (0, 1)]
+    if not all(len(rows) for half in halves for rows in half):
         return 1.0
-    good_ranks, mixed_ranks = np.empty(len(good)), np.empty(len(mixed))
-    for half in (0, 1):
-        weights = _descend(_balanced_risk(good[1 - half :: 2], mixed[1 - half :: 2]))
-        good_ranks[half::2] = good[half::2] @ weights
-        mixed_ranks[half::2] = mixed[half::2] @ weights
-    cuts = np.sort(good_ranks)
-    good_above = 1 - np.searchsorted(cuts, cuts) / len(good)
-    mixed_above = 1 - np.searchsorted(np.sort(mixed_ranks), cuts) / len(mixed)
-    margin = _CAUTION * (len(good) ** -0.5 + len(mixed) ** -0.5)
+    scaled = _scaled_to(positives)
+    risks = (_balanced_risk(*map(scaled.design, half)) for half in halves)
+    from_even, from_odd = (replace(scaled, weights=_descend(risk)) for risk in risks)
+
+    def ranks(rows: np.ndarray) -> np.ndarray:
+        is_odd = _identities(rows) % 2 == 1
+        # Rounded, so that a trusted text reaches its own cut on any machine.
+        return np.where(is_odd, from_even.scores(rows), from_odd.scores(rows)).round(9)
+
+    cuts = np.sort(ranks(positives))
+    counts = _rank_histogram(unlabelled, ranks, cuts, text_column)
+    good_above = 1 - np.searchsorted(cuts, cuts) / len(cuts)
+    mixed_above = 1 - np.cumsum(counts)[:-1] / counts.sum()
+    margin = _CAUTION * (len(cuts) ** -0.5 + counts.sum() ** -0.5)
     best = np.argmin((mixed_above + margin) / good_above)
     return float(min(mixed_above[best] / good_above[best], 1.0))
 
 
+def _rank_histogram(
+    docs: DataFrame, ranks: Callable[[np.ndarray], np.ndarray], cuts: np.ndarray, text_column: str
+) -> np.ndarray:
+    """How many distinct texts reach none of the ascending cuts, just one, and so on up to all."""
+
+    def binned(texts: pa.Array) -> pa.Array:
+        rows = features(texts)
+        reached = np.searchsorted(cuts, ranks(rows), "right")
+        return pa.StructArray.from_arrays([_identities(rows), reached], ["identity", "bin"])
+
+    place = batches.in_batches(binned, whole_text(text_column), "identity long, bin long")
+    distinct = with_fields(docs.select(text_column), place).select("identity", "bin").distinct()
+    bins = distinct.groupBy("bin").count().toArrow()
+    return np.bincount(bins["bin"].to_numpy(), bins["count"].to_numpy(), len(cuts) + 1)
+
+
+def _identities(rows: np.ndarray) -> np.ndarray:
+    """A hash of each row of `features`, which the copies of a text share."""
+    hashes = (xxh64_intdigest(row.tobytes()) for row in rows)
+    return np.fromiter(hashes, np.uint64, len(rows)).view(np.int64)
+
+
+def _scaled_to(positives: np.ndarray) -> QualityModel:
+    """A model without weights yet, which measures style against these trusted texts."""
+    low, centre, high = np.quantile(positives[:, : len(STYLE)], [0.05, 0.5, 0.95], axis=0)
+    return replace(_UNDECIDED, centre=centre, spread=np.maximum(high - low, _LEAST_SPREAD))
+
+
 # A risk, as the function from weights to its gradient.
 _Gradient = Callable[[np.ndarray], np.ndarray]
 

@@ -41,17 +41,29 @@ def test_style_features_by_hand():
 
 
 @pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
-def test_the_prior_and_the_classes_are_recovered_without_negative_labels(prior):
+def test_the_prior_and_the_classes_are_recovered_without_negative_labels(spark, prior):
     n_good = round(1_000 * prior)
     mixture = good(1_000, n_good) + bad(3_000, 1_000 - n_good)
-    model = classifier.fit(described(good(0, 400)), described(mixture))
+    model = classifier.train(documents(spark, good(0, 400)), documents(spark, mixture))
     assert model.prior == pytest.approx(prior, abs=0.03)
     assert np.mean(model.scores(described(good(5_000, 300))) >= 0.7) > 0.97
     assert np.mean(model.scores(described(bad(6_000, 300))) < 0.7) > 0.97
 
 
-def test_a_clean_corpus_is_kept():
-    model = classifier.fit(described(good(0, 300)), described(good(1_000, 700)))
+def test_the_prior_is_that_of_all_distinct_texts_and_not_of_the_sample(spark):
+    corpus = documents(spark, good(1_000, 800) + bad(3_000, 200) + bad(3_000, 1) * 1_000)
+    lopsided = described(good(1_000, 150) + bad(3_000, 150))
+    prior = classifier.estimate_prior(corpus, described(good(0, 400)), lopsided)
+    assert prior == pytest.approx(0.8, abs=0.02)
+
+
+def test_with_a_single_trusted_text_the_prior_is_one(spark):
+    model = classifier.train(documents(spark, good(0, 1)), documents(spark, good(0, 30)))
+    assert model.prior == 1 and np.isfinite(model.weights).all()
+
+
+def test_a_clean_corpus_is_kept(spark):
+    model = classifier.train(documents(spark, good(0, 300)), documents(spark, good(1_000, 700)))
     assert np.mean(model.scores(described(good(5_000, 300))) >= 0.7) > 0.99
 
 
