@@ -74,11 +74,8 @@ def count_tokens(
         if encoded.count() < n_missed:
             # The rows were partitioned in another way this time, so the rest are found by a join.
             rest = missed.join(encoded, "digest", "left_anti").select("digest")
-            moved = filter_by_keys(texts, F.col("digest"), rest, "left_semi")
-            n_tokens = batches.in_batches(counter, F.col("content"), "long")
-            encoded = materialize(
-                encoded.union(moved.dropDuplicates(["digest"]).select("digest", n_tokens))
-            )
+            holders = rows.groupBy("digest").agg(F.min("id").alias("id")).join(rest, "digest")
+            encoded = materialize(encoded.union(_count_by_join(texts, holders, counter)))
         encoded.write.parquet(store.path(table), mode="append")
         counts = counts.unionByName(encoded)
     counted = salted_join(rows.drop("partition"), counts, ["digest"], "id", "inner")
@@ -115,6 +112,19 @@ def _count_in_place(
     return texts.drop("id").mapInArrow(count, _CACHE_SCHEMA)
 
 
+def _count_by_join(
+    texts: DataFrame, holders: DataFrame, counter: Callable[[pa.Array], pa.Array]
+) -> DataFrame:
+    """The `n_tokens` of each `digest`, from the row with the holder's `id`.
+
+    With the id in the join's key, a large group of copies does not meet in one task.
+    """
+    key = F.struct("digest", "id")
+    held = filter_by_keys(texts, key, holders.select(key), "left_semi").dropDuplicates(["digest"])
+    n_tokens = batches.in_batches(counter, F.col("content"), "long")
+    return held.select("digest", n_tokens.alias("n_tokens"))
+
+
 class _Counter:
     """Carries a tokenizer's file to the tasks, and counts their batches with its library."""
 

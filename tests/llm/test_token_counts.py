@@ -65,6 +65,10 @@ def test_texts_that_change_partition_between_passes_are_counted(spark, monkeypat
     counted = count_tokens(docs, tokenizer_file(TOKENIZER)).select("doc_id", "n_tokens")
     assert sorted(counted.collect()) == [(n, n // 2) for n in range(30)]
 
+    unnumbered = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    counted = count_tokens(unnumbered, tokenizer_file(TOKENIZER))
+    assert sorted(row.n_tokens for row in counted.collect()) == [n // 2 for n in range(30)]
+
 
 def test_an_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(TOKENIZER)).collect() == []
