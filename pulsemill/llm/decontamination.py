@@ -6,8 +6,8 @@ rarest in the corpus, are joined to the documents' shingles: for full containmen
 match fixes where the window would lie. Length and position bounds drop those that cannot fit, and
 the rest are verified on the words themselves, so a hash collision changes nothing.
 
-The benchmark is measured and broadcast in blocks of bounded size. Texts and their shingles are
-never shuffled, however many documents share a passage.
+The benchmark is measured and broadcast in blocks of bounded size, one block at a time. Texts and
+their shingles are never shuffled, however many documents share a passage.
 """
 
 import math
@@ -31,6 +31,9 @@ _FOLDING = re.sub(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]", b" ", bytes(range(256)).low
 # What Spark needs for a broadcast row, and for each word in it, besides the letters.
 _ROW_BYTES, _WORD_BYTES = 120, 16
 
+# The place before a document's first word. No window fits there, so its rows count the documents.
+_BEFORE = -1
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -65,9 +68,10 @@ def find_contamination(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 
     A null text has no words, and an item without words matches nothing. An item with a null id
-    marks words but is not listed. Rows with the same id and text give one result.
+    marks words but is not listed. Repeated rows each give a result.
     """
     found = _by_document(docs, benchmark, matching, id_column, text_column)
+    found = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return found.select(F.col("key.id").alias(id_column), "n_words", "n_hit", "item_ids", "spans")
 
 
@@ -91,15 +95,21 @@ def _by_document(
     texts = docs.select(key, _words(text_column).alias("words"))
     windows = materialize(_windows(benchmark, matching))
     size, widths = windows.agg(F.sum("bytes"), F.collect_set("width")).first()
-    shingles = _document_shingles(texts, sorted(widths) or [matching.shingle_words])
+    widths = sorted(widths) or [matching.shingle_words]
+    shingles = _document_shingles(texts, widths)
 
     n_blocks = math.ceil((size or 1) / matching.block_bytes)
     block = F.pmod(F.xxhash64("item_id", "window"), F.lit(n_blocks))
-    occurrences = union_all(
-        _occurrences(shingles, _prefixes(windows.where(block == number), shingles), matching)
-        for number in range(n_blocks)
-    )
+
+    def search(number: int) -> DataFrame:
+        prefixes = _prefixes(windows.where(block == number), shingles)
+        found = _occurrences(shingles, prefixes, matching)
+        # Stored one by one, since a single plan would broadcast all the blocks together.
+        return materialize(found) if n_blocks > 1 else found
+
+    occurrences = union_all(map(search, range(n_blocks)))
     documents = occurrences.groupBy("key", "n_words").agg(
+        F.expr(f"count_if(span IS NULL) div {n_blocks * len(widths)} AS copies"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.sort_array(F.collect_set("span")).alias("spans"),
     )
@@ -143,8 +153,8 @@ def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _document_shingles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row for each word and shingle width; a document without words has one without a place."""
-    places = texts.select("*", F.posexplode_outer("words").alias("place", "word")).drop("word")
+    """For each shingle width, a row for each word and one for the place before them."""
+    places = texts.withColumn("place", F.explode(F.sequence(F.lit(_BEFORE), F.size("words") - 1)))
     # Spark hashes several words as it hashes the array of them.
     following = [F.get("words", F.col("place") + n) for n in range(max(widths))]
     hashes = [F.xxhash64(*following[:width]) for width in widths]
@@ -172,7 +182,7 @@ def _prefixes(windows: DataFrame, document_shingles: DataFrame) -> DataFrame:
 def _occurrences(
     document_shingles: DataFrame, prefixes: DataFrame, matching: Matching
 ) -> DataFrame:
-    """The verified occurrences, and for every document at least one row, if need be without any."""
+    """The verified occurrences, and the rows from before each document, which have no `span`."""
     start = F.col("place") - F.col("offset")
     end = start + F.size("window")
     long_enough = F.size("words") >= F.size("window")
@@ -183,7 +193,7 @@ def _occurrences(
     matched = F.col("window").isNotNull()
     return (
         document_shingles.join(probes, found, "left")
-        .where(matched | (F.coalesce("place", F.lit(0)) == 0))
+        .where(matched | (F.col("place") == _BEFORE))
         .select(
             "key",
             F.size("words").cast("long").alias("n_words"),

@@ -99,6 +99,22 @@ def test_dropping_goes_by_text_where_ids_are_null_or_repeated(spark, either_join
     assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, 1, 1, 2, 3]
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_bytes=700)])
+def test_repeated_rows_each_give_a_result(spark, matching):
+    leak = prose(1, 12)
+    docs = documents(spark, [leak] * 3 + [None] * 2 + ["a b"], ids=[1, 1, 1, None, None, 2])
+    found = find_contamination(docs, benchmark(spark, [(0, leak), (1, "b")]), matching)
+    rows = found.orderBy("doc_id").select("doc_id", "n_hit").collect()
+    assert list(map(tuple, rows)) == [(None, 0)] * 2 + [(1, 12)] * 3 + [(2, 1)]
+
+
+def test_blocks_of_a_large_benchmark_are_not_broadcast_together(spark):
+    items = benchmark(spark, [(0, prose(1, 12))])
+    found = find_contamination(documents(spark, [prose(1, 12)]), items, Matching(block_bytes=600))
+    assert "Broadcast" not in plan_of(found)
+    assert found.first().n_hit == 12
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(0, "a")])).collect() == []
     (row,) = find_contamination(documents(spark, ["a b"]), benchmark(spark, [])).collect()
