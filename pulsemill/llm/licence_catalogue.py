@@ -18,8 +18,14 @@ _AGPL = r"(?:gnu affero general public license|(?:gnu )?agpl)"
 _CC = r"(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", r"(?:nd|no ?deriv\w*)"
 
-# Known sentences by identifier. A sentence that holds several gets all of them, in this order.
-SENTENCES = {
+# A grant under some licence with a name, and not under "the License" or "the same license".
+_ANY_GRANT = (
+    r"(?<!not )(?<!never )(?<!no longer )(?:licensed|released|distributed|published) under "
+    r"(?:the terms of )?(?:the|an?) (?:(?!(?:license|terms|same|following|above) )\w+ ){1,6}license"
+)
+
+# Sentences that grant a licence by its name, and the clause that may extend a GNU licence.
+_NAMED = {
     "mit": rf"{_GRANT}mit(?= license| style| or | and |$)",
     "apache_2": rf"{_GRANT}apache(?: software)?(?: license)?{_VERSION}2",
     "agpl_3": rf"{_GRANT}{_AGPL}{_VERSION}3",
@@ -32,16 +38,32 @@ SENTENCES = {
     "mpl_2": rf"(?:{_GRANT}|subject to the terms of the )(?:mozilla public license|mpl){_VERSION}2",
     "bsd_3": rf"{_GRANT}(?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
     "bsd_2": rf"{_GRANT}(?:bsd 2 clause|(?:2 clause|simplified) bsd)",
+    "bsd_style": rf"{_GRANT}bsd style",
     "isc": rf"{_GRANT}isc",
+    "boost": rf"{_GRANT}(?:boost software license|bsl 1 0)",
+    "zlib": rf"{_GRANT}zlib(?= license| libpng|$)",
+    "epl_2": rf"{_GRANT}(?:eclipse public license|epl){_VERSION}2",
+    "epl_1": rf"{_GRANT}(?:eclipse public license|epl){_VERSION}1",
+    "eupl": rf"{_GRANT}(?:european union public license|eupl)",
+    "cddl": rf"{_GRANT}(?:common development and distribution license|cddl)",
+    "gfdl": rf"(?:{_GRANT}|under the terms of the )(?:gnu free documentation license|gfdl)",
+    "odbl": rf"{_GRANT}(?:open database license|odbl)",
     "cc_by_nc_nd": rf"{_GRANT}{_CC} {_NC} {_ND}",
     "cc_by_nc_sa": rf"{_GRANT}{_CC} {_NC} {_SA}",
     "cc_by_nc": rf"{_GRANT}{_CC} {_NC}(?! (?:{_SA}|{_ND})\b)",
     "cc_by_nd": rf"{_GRANT}{_CC} {_ND}",
     "cc_by_sa": rf"{_GRANT}{_CC} {_SA}",
     "cc_by": rf"{_GRANT}{_CC}(?! (?:{_NC}|{_SA}|{_ND})\b)",
+    "cc_zero": rf"{_GRANT}(?:cc0|creative commons zero)",
+}
+_ANY_NAMED = "|".join(form for name, form in _NAMED.items() if name != "or_later")
+
+# Known sentences by identifier. A sentence that holds several gets all of them, in this order.
+SENTENCES = {
+    **_NAMED,
+    "other_licence": rf"^(?=.*\b{_ANY_GRANT}\b)(?!.*\b(?:{_ANY_NAMED})\b)",
     "cc_4": rf"{_CC} (?:[a-z]+ ){{0,5}}4 0",
     "cc_3": rf"{_CC} (?:[a-z]+ ){{0,5}}3 0",
-    "cc_zero": rf"{_GRANT}(?:cc0|creative commons zero)",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "public_domain": r"(?<!not )(?<!software )(?:dedicated|released|placed) (?:to|into|in) "
     r"the public domain",
@@ -56,6 +78,8 @@ SENTENCES = {
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd_advertising": r"all advertising materials mentioning features or use of this software",
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
+    "zlib_grant": r"permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": r"the origin of this software must not be misrepresented",
     "as_is": r"software is provided (?:by (?:\w+ ){1,12}?)?as is",
     "rights_reserved": r"(?:all rights reserved|alle rechte vorbehalten|tous droits r serv s|"
     r"todos los derechos reservados)",
@@ -77,8 +101,16 @@ KEYWORDS = (
     "terms",
 )
 
-# What a licence allows, from the least to the most restrictive.
-TERMS = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "reserved")
+# What a licence allows, from the least to the most restrictive. An unknown one may forbid anything.
+TERMS = (
+    "public_domain",
+    "permissive",
+    "copyleft",
+    "no_derivatives",
+    "non_commercial",
+    "unknown",
+    "reserved",
+)
 
 
 class Rule(NamedTuple):
@@ -91,8 +123,8 @@ class Rule(NamedTuple):
 
 def _gnu_rules(licence: str, sentence: str) -> list[Rule]:
     return [
-        Rule(f"{licence}-or-later", "copyleft", f"{sentence} or_later"),
-        Rule(f"{licence}-only", "copyleft", sentence),
+        Rule(f"{licence}-or-later", "copyleft", f"rights_reserved? {sentence} or_later"),
+        Rule(f"{licence}-only", "copyleft", f"rights_reserved? {sentence}"),
     ]
 
 
@@ -112,19 +144,29 @@ RULES = (
     Rule("BSD-2-Clause", "permissive", f"{_BSD} as_is?"),
     Rule("BSD-3-Clause", "permissive", "rights_reserved? bsd_3"),
     Rule("BSD-2-Clause", "permissive", "rights_reserved? bsd_2"),
+    Rule("BSD", "permissive", "rights_reserved? bsd_style"),
     Rule("MIT", "permissive", "rights_reserved? mit_grant mit_condition as_is?"),
     Rule("MIT-0", "permissive", "mit_grant as_is"),
     Rule("MIT", "permissive", "rights_reserved? mit"),
-    Rule("ISC", "permissive", "isc_grant as_is?"),
-    Rule("ISC", "permissive", "isc"),
+    Rule("ISC", "permissive", "rights_reserved? isc_grant as_is?"),
+    Rule("ISC", "permissive", "rights_reserved? isc"),
+    Rule("BSL-1.0", "permissive", "rights_reserved? boost"),
+    Rule("Zlib", "permissive", "zlib_grant zlib_origin"),
+    Rule("Zlib", "permissive", "rights_reserved? zlib"),
     Rule("Apache-2.0", "permissive", "rights_reserved? apache_2"),
     *_gnu_rules("AGPL-3.0", "agpl_3"),
     *_gnu_rules("LGPL-3.0", "lgpl_3"),
     *_gnu_rules("LGPL-2.1", "lgpl_2_1"),
     *_gnu_rules("GPL-3.0", "gpl_3"),
     *_gnu_rules("GPL-2.0", "gpl_2"),
-    Rule("GPL-1.0-or-later", "copyleft", "gpl"),
-    Rule("MPL-2.0", "copyleft", "mpl_2"),
+    Rule("GPL-1.0-or-later", "copyleft", "rights_reserved? gpl"),
+    Rule("MPL-2.0", "copyleft", "rights_reserved? mpl_2"),
+    Rule("EPL-2.0", "copyleft", "rights_reserved? epl_2"),
+    Rule("EPL-1.0", "copyleft", "rights_reserved? epl_1"),
+    Rule("EUPL", "copyleft", "rights_reserved? eupl"),
+    Rule("CDDL", "copyleft", "rights_reserved? cddl"),
+    Rule("GFDL", "copyleft", "rights_reserved? gfdl"),
+    Rule("ODbL-1.0", "copyleft", "odbl"),
     *_creative_commons_rules("CC-BY-NC-ND", "non_commercial"),
     *_creative_commons_rules("CC-BY-NC-SA", "non_commercial"),
     *_creative_commons_rules("CC-BY-NC", "non_commercial"),
@@ -134,5 +176,6 @@ RULES = (
     Rule("CC0-1.0", "public_domain", "cc_zero"),
     Rule("Unlicense", "public_domain", "unlicense"),
     Rule("Public-Domain", "public_domain", "public_domain"),
+    Rule("Unknown", "unknown", "other_licence"),
     Rule("All-Rights-Reserved", "reserved", "rights_reserved"),
 )

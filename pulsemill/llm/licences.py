@@ -32,7 +32,8 @@ def scan_licences(
 
     A text without a notice, a null or an empty one has no licences and the terms 'unstated'. A
     licence that is only mentioned, or whose sentences are out of order or interrupted, is not
-    reported. Texts and sentences without any of the `keywords` skip the work.
+    reported. A grant under a licence that the catalogue lacks is 'Unknown', for a person to read.
+    Texts and sentences without any of the `keywords` skip the work.
     """
 
     def verdict(identifiers: Column) -> Column:

@@ -27,6 +27,12 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
 GNU = """# This program is free software; you can redistribute it and/or modify it under the terms
 # of the GNU {} Public License as published by the Free Software Foundation; either
 # version {} of the License, or (at your option) any later version."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+file except in compliance with the License. Unless required by applicable law or agreed to in
+writing, software distributed under the License is distributed on an "AS IS" BASIS."""
+ZLIB = """Permission is granted to anyone to use this software for any purpose, subject to these:
+
+1. The origin of this software must not be misrepresented."""
 
 NOTICES = {
     BSD_GRANT + SOURCE + BINARY: (["BSD-2-Clause"], "permissive"),
@@ -37,6 +43,20 @@ NOTICES = {
     GNU.format("General", 2): (["GPL-2.0-or-later"], "copyleft"),
     GNU.format("Lesser General", 2.1): (["LGPL-2.1-or-later"], "copyleft"),
     GNU.format("Affero General", 3): (["AGPL-3.0-or-later"], "copyleft"),
+    APACHE: (["Apache-2.0"], "permissive"),
+    ZLIB: (["Zlib"], "permissive"),
+    "All rights reserved. Its use is governed by a BSD-style license.": (["BSD"], "permissive"),
+    "All rights reserved. Licensed under the GPL v2.": (["GPL-2.0-only"], "copyleft"),
+    "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "Made available under the terms of the Eclipse Public License v1.0": (["EPL-1.0"], "copyleft"),
+    "Licensed under the EUPL. Data is shared under the ODbL.": (["EUPL", "ODbL-1.0"], "copyleft"),
+    "Copy it under the terms of the GNU Free Documentation License.": (["GFDL"], "copyleft"),
+    "Licensed under the Example Community Licence, version 2 or later.": (["Unknown"], "unknown"),
+    "Released under the MIT License. Fonts are released under a commercial license.": (
+        ["MIT", "Unknown"],
+        "unknown",
+    ),
+    "This file is distributed under the same license as the package.": ([], "unstated"),
     "Distributed under the GPL.": (["GPL-1.0-or-later"], "copyleft"),
     "RELEASED  UNDER THE MIT LICENCE": (["MIT"], "permissive"),
     "// SPDX-License-Identifier: MIT OR Apache-2.0": (["Apache-2.0", "MIT"], "permissive"),
