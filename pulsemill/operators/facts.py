@@ -6,6 +6,8 @@ aggregates that combine before they shuffle, so a viral post or a crawler is spr
 cluster like anything else. Pairs from separate deliveries can be merged, which the streams use.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +36,31 @@ _CONTACT_MEASURES = {
     "last_like_time": ("max", f"if({IS_LIKE}, time, NULL)"),
 }
 
+# What these times are for a post that was viewed, or viewed and liked, just once.
+_IMPLIED_TIMES = {
+    "last_view_time": "first_view_time",
+    "last_like_time": "first_like_time",
+    "first_action_time": "least(first_view_time, first_like_time)",
+    "last_action_time": "greatest(first_view_time, first_like_time)",
+}
+
 
-def post_contacts(feed: DataFrame) -> DataFrame:
-    """One row per date, user and post, with counts and first and last times."""
+def post_contacts(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per date, user, post and further columns `by`: counts, and first and last times."""
     measures = {name: f"{how}({value})" for name, (how, value) in _CONTACT_MEASURES.items()}
-    return feed.groupBy(utc_date(), "user_id", "post_id").agg(*named(measures))
+    return feed.groupBy(utc_date(), "user_id", "post_id", *by).agg(*named(measures))
+
+
+def without_implied_times(contacts: DataFrame) -> DataFrame:
+    """`post_contacts` in less space: a time that follows from the first view and like is null."""
+    stated = {name: F.expr(f"nullif({name}, {usual})") for name, usual in _IMPLIED_TIMES.items()}
+    return contacts.withColumns(stated)
+
+
+def with_implied_times(contacts: DataFrame) -> DataFrame:
+    """Undo `without_implied_times`. Contacts that have all their times stay as they are."""
+    filled = {name: F.expr(f"coalesce({name}, {usual})") for name, usual in _IMPLIED_TIMES.items()}
+    return contacts.withColumns(filled)
 
 
 def merge_post_contacts(parts: DataFrame) -> DataFrame:
@@ -83,22 +105,23 @@ def _feed_pace() -> dict[str, Column]:
     }
 
 
-def message_edges(messages: DataFrame) -> DataFrame:
-    """One row per date, sender and receiver, with the count and first and last time."""
+def message_edges(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per date, sender, receiver and further columns `by`: count, first and last time."""
     single_messages = messages.select(
         utc_date(),
         F.col("user_id").alias("sender_id"),
         "receiver_id",
+        *by,
         F.lit(1).alias("messages_count"),
         F.col("time").alias("first_time"),
         F.col("time").alias("last_time"),
     )
-    return merge_message_edges(single_messages)
+    return merge_message_edges(single_messages, by)
 
 
-def merge_message_edges(parts: DataFrame) -> DataFrame:
+def merge_message_edges(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `message_edges` of several deliveries as if their rows had come in one."""
-    return parts.groupBy("date", "sender_id", "receiver_id").agg(
+    return parts.groupBy("date", "sender_id", "receiver_id", *by).agg(
         F.sum("messages_count").alias("messages_count"),
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),

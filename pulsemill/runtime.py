@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a shared folder, cut lineage and actions run side by side."""
 
+import math
 import sys
 import tempfile
 import uuid
@@ -14,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MIN_TASK_ROWS = 10_000
+_MAX_TASK_ROWS = 750_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -57,6 +61,12 @@ def spread_out(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks keep the cores busy with narrow rows, and can each sort theirs in memory."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_TASK_ROWS)
+    return max(1, busy_cores, math.ceil(rows / _MAX_TASK_ROWS))
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 

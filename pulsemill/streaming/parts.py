@@ -5,6 +5,7 @@ as a slot or a hash bucket, that equal keys share. Parquet's page statistics the
 skip the cells that it does not touch.
 """
 
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -12,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import DAY, DaySet, week_start
-from pulsemill.runtime import materialize, run_concurrently
+from pulsemill.runtime import task_count
 from pulsemill.sources.store import TableStore
 
 CELLS_PER_DAY = 1_024
 
 # With more of its cells touched than this, a day is simply read whole.
 _MAX_LISTED_CELLS = 96
-_ROWS_PER_PAGE = {"parquet.page.row.count.limit": "500"}
+_FILE_OPTIONS = {"parquet.page.row.count.limit": "500", "compression": "zstd"}
 
 
 class Touched(NamedTuple):
@@ -30,30 +31,57 @@ class Touched(NamedTuple):
     earlier: DataFrame
 
 
+def cell_of(day: Column, number: Column) -> Column:
+    """The cell of that number, wrapped around if need be, within a date."""
+    return F.unix_date(day).cast("long") * CELLS_PER_DAY + F.pmod(number, CELLS_PER_DAY)
+
+
 def store_part(
     store: TableStore,
     name: str,
     rows: DataFrame,
-    cell_of_day: Column,
+    order: Mapping[str, Column],
+    split_by: Iterable[str],
     batch_id: int,
+    reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     whole_days: bool = False,
 ) -> Touched:
-    """Store a batch's rows, which have a `date`, replacing those of an earlier attempt."""
+    """Store what `reduce` makes of a batch's cached rows, replacing that of an earlier attempt.
+
+    `order` names and defines the columns to add and sort by, a `cell` first. The rows are shuffled
+    once, into ranges of those and `split_by`, so a `reduce` that groups by all of them needs no
+    shuffle of its own. Its result keeps the added columns and has a `date`.
+    """
     table, layout = f"parts/{name}", ["week_start", "batch"]
-    cell = F.unix_date("date").cast("long") * CELLS_PER_DAY + F.pmod(cell_of_day, CELLS_PER_DAY)
-    fresh = materialize(rows.withColumns({"cell": cell, "batch": F.lit(batch_id)}))
-    ranges = fresh.repartitionByRange("cell", F.xxhash64(*rows.columns))
-    in_order = ranges.select("*", week_start("date")).sortWithinPartitions(*layout, "cell")
-    _, days = run_concurrently(
-        store.spark,
-        lambda: store.replace_partitions(table, in_order, layout, _ROWS_PER_PAGE),
-        # At most one row per calendar day.
-        fresh.groupBy("date").agg(F.slice(F.collect_set("cell"), 1, _MAX_LISTED_CELLS + 1)).collect,
-    )
-    whole = {day for day, cells in days if whole_days or len(cells) > _MAX_LISTED_CELLS}
+    day_of_cell = F.date_from_unix_date(F.floor(order["cell"] / CELLS_PER_DAY).cast("int"))
+    # At most one row per calendar day.
+    sizes = dict(rows.groupBy(day_of_cell).count().collect())
+    tasks = task_count(store.spark, sum(sizes.values()))
+    ranges = rows.repartitionByRange(tasks, *order.values(), *split_by)
+    part = reduce(ranges.withColumns(dict(order))).withColumn("batch", F.lit(batch_id))
+    in_order = part.select("*", week_start("date")).sortWithinPartitions(*layout, *order)
+    store.replace_partitions(table, in_order, layout, _FILE_OPTIONS)
+
+    weeks = set(map(_week_folder, sizes))
+    own = [f"{week}/batch={batch_id}" for week in weeks]
+    fresh = store.read_partitions(table, part.schema, "week_start", own)
+    if not batch_id:
+        return Touched(list(sizes), fresh, fresh.limit(0))
+    stored = store.read_partitions(table, part.schema, "week_start", weeks)
+    wanted = DaySet.of(sizes).has_date() & (F.col("batch") < batch_id)
+    if not whole_days:
+        wanted &= _in_cells_of(fresh)
+    return Touched(list(sizes), fresh, stored.where(wanted))
+
+
+def _week_folder(day: date | None) -> str:
+    return str(day - day.weekday() * DAY) if day else "__HIVE_DEFAULT_PARTITION__"
+
+
+def _in_cells_of(part: DataFrame) -> Column:
+    some_cells = F.slice(F.collect_list("cell"), 1, _MAX_LISTED_CELLS + 1)
+    # At most one row per calendar day.
+    days = part.select("date", "cell").distinct().groupBy("date").agg(some_cells).collect()
+    whole = {day for day, cells in days if len(cells) > _MAX_LISTED_CELLS}
     listed = ", ".join(f"{cell}L" for day, cells in days if day not in whole for cell in cells)
-    mondays = {day - day.weekday() * DAY for day, _ in days} if batch_id else set()
-    weeks = store.read_partitions(table, fresh.schema, "week_start", mondays)
-    wanted = DaySet.of(whole).has_date() | F.expr(f"cell IN ({listed})" if listed else "false")
-    earlier = weeks.where(wanted & (F.col("batch") < batch_id))
-    return Touched([day for day, _ in days], fresh, earlier)
+    return DaySet.of(whole).has_date() | F.expr(f"cell IN ({listed})" if listed else "false")

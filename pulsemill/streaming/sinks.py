@@ -5,10 +5,11 @@ parts, and the slots, user-days and post-days that it touches are restated from
 State is thus held in tables, not in executor memory, and a row can be arbitrarily late.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import DaySet, second_of_day, utc_date
@@ -19,31 +20,64 @@ from pulsemill.runtime import map_concurrently, materialize
 from pulsemill.sources import schemas
 from pulsemill.sources.store import TableStore
 from pulsemill.sources.warehouse import Warehouse
-from pulsemill.streaming.parts import store_part
+from pulsemill.streaming.parts import cell_of, store_part
+
+
+class _Pairs(NamedTuple):
+    """How a log is kept as pairs.
+
+    `ends` says for the log's two columns what kind of thing they number. `reduce` turns log rows
+    into stored pairs, also grouping by the given columns; `restore` makes stored pairs ready for
+    use; `merge` combines those of several deliveries.
+    """
+
+    name: str
+    ends: Mapping[str, str]
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame]
+    restore: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+
+    def owner(self) -> Column:
+        """The `kind` and `id` of the `end` that a log row is filed under."""
+        owners = (f"struct('{kind}' AS kind, {end} AS id)" for end, kind in self.ends.items())
+        return F.expr(f"if(end = 0, {', '.join(owners)})")
+
+
+_CONTACTS = _Pairs(
+    "post_contacts",
+    {"user_id": "user", "post_id": "post"},
+    lambda feed, by: facts.without_implied_times(facts.post_contacts(feed, by)),
+    facts.with_implied_times,
+    facts.merge_post_contacts,
+)
+_EDGES = _Pairs(
+    "message_edges",
+    {"user_id": "user", "receiver_id": "user"},
+    facts.message_edges,
+    lambda edges: edges,
+    facts.merge_message_edges,
+)
 
 
 def restate_feed_facts(warehouse: Warehouse, feed: DataFrame, batch_id: int) -> None:
     """Bring both feed facts up to date with a batch of feed rows."""
 
-    def roll_up(parts: DataFrame) -> dict[str, DataFrame]:
-        of_users, of_posts = (facts.merge_post_contacts(parts.where(f"end = {n}")) for n in (0, 1))
+    def roll_up(of_users: DataFrame, of_posts: DataFrame) -> dict[str, DataFrame]:
         return {
             "fact_daily_feed": facts.fact_daily_feed(of_users),
             "fact_daily_posts": facts.fact_daily_posts(of_posts),
         }
 
     def delivered_late(dates: list[date]) -> DataFrame:
-        return facts.post_contacts(warehouse.late_feed.read(DaySet.of(dates)))
+        return warehouse.late_feed.read(DaySet.of(dates))
 
-    ends, contacts = {"user_id": "user", "post_id": "post"}, facts.post_contacts(feed)
-    _restate_facts(warehouse, "post_contacts", contacts, ends, batch_id, roll_up, delivered_late)
+    _restate_facts(warehouse, _CONTACTS, feed, batch_id, roll_up, delivered_late)
 
 
 def restate_message_facts(warehouse: Warehouse, messages: DataFrame, batch_id: int) -> None:
     """Bring both messenger facts up to date with a batch of messages."""
 
-    def roll_up(parts: DataFrame) -> dict[str, DataFrame]:
-        sent, received = (facts.merge_message_edges(parts.where(f"end = {n}")) for n in (0, 1))
+    def roll_up(sent: DataFrame, received: DataFrame) -> dict[str, DataFrame]:
         sides = sent.selectExpr("*", "'sent' AS side", "sender_id AS user_id").union(
             received.selectExpr("*", "'received'", "receiver_id")
         )
@@ -52,15 +86,15 @@ def restate_message_facts(warehouse: Warehouse, messages: DataFrame, batch_id: i
             "fact_user_connections": facts.fact_user_connections(sent),
         }
 
-    ends, edges = {"sender_id": "user", "receiver_id": "user"}, facts.message_edges(messages)
-    _restate_facts(warehouse, "message_edges", edges, ends, batch_id, roll_up)
+    _restate_facts(warehouse, _EDGES, messages, batch_id, roll_up)
 
 
 def restate_slot_metrics(store: TableStore, events: DataFrame, batch_id: int) -> None:
     """Bring `slot_metrics` up to date with a batch of `both_logs`."""
-    visits = slots.slot_visits(events).select("*", utc_date("slot_start"))
+    visits = materialize(slots.slot_visits(events)).select("*", utc_date("slot_start"))
     slot_of_day = F.floor(second_of_day("slot_start") / slots.SLOT.total_seconds())
-    _, fresh, earlier = store_part(store, "slot_visits", visits, slot_of_day, batch_id)
+    order = {"cell": cell_of(F.col("date"), slot_of_day)}
+    _, fresh, earlier = store_part(store, "slot_visits", visits, order, ["user_id"], batch_id)
     restated = slots.slot_totals(slots.merge_slot_visits(fresh.unionByName(earlier)))
     stored = store.latest("slot_metrics", schemas.SLOT_METRICS)
     untouched = stored.join(fresh.select("slot_start").distinct(), "slot_start", "left_anti")
@@ -81,34 +115,50 @@ def revise_alerts(store: TableStore, rules: AlertRules) -> None:
 
 def _restate_facts(
     warehouse: Warehouse,
-    name: str,
-    pairs: DataFrame,
-    ends: Mapping[str, str],
+    pairs: _Pairs,
+    rows: DataFrame,
     batch_id: int,
-    roll_up: Callable[[DataFrame], Mapping[str, DataFrame]],
-    other_pairs: Callable[[list[date]], DataFrame] | None = None,
+    roll_up: Callable[[DataFrame, DataFrame], Mapping[str, DataFrame]],
+    other_rows: Callable[[list[date]], DataFrame] | None = None,
 ) -> None:
-    """File each pair under both of its `ends`, and restate the fact rows of those `owner`s.
+    """File each pair under both of its ends, and restate the fact rows of those `owner`s.
 
-    `ends` says for the pair's two columns what kind of thing they number. A batch that was stopped
-    may have left a date of a fact half replaced, so its second attempt restates whole dates.
+    An owner's pairs are stored side by side, so they are rolled up before they move again, while
+    the ranges still cut a hot owner into pieces. Only dates that already had rows need merging. A
+    batch that was stopped may have left a date of a fact half replaced, so its second attempt
+    restates whole dates.
     """
 
-    def filed(rows: DataFrame) -> DataFrame:
-        owners = ", ".join(f"struct('{kind}' AS kind, {end} AS id)" for end, kind in ends.items())
-        return rows.selectExpr("*", f"posexplode(array({owners})) AS (end, owner)")
+    def filed(log: DataFrame) -> DataFrame:
+        return log.selectExpr("*", "explode(array(0, 1)) AS end")
 
-    attempt = f"attempts/{name}/batch={batch_id}"
+    def reduce(log: DataFrame) -> DataFrame:
+        return pairs.reduce(log, ("end", "owner", "cell"))
+
+    attempt = f"attempts/{pairs.name}/batch={batch_id}"
     again = warehouse.exists(attempt)
     warehouse.create(attempt)
-    cell = F.xxhash64("owner")
-    dates, fresh, known = store_part(warehouse, name, filed(pairs), cell, batch_id, again)
-    if other_pairs:
-        known = union_all([known, filed(other_pairs(dates))])
-    if not again:
-        touched = broadcast_if_small(fresh.select("date", "owner").distinct())
+    place = {"cell": cell_of(utc_date(), F.xxhash64(pairs.owner())), "owner": pairs.owner()}
+    dates, fresh, known = store_part(
+        warehouse, pairs.name, filed(rows), place, pairs.ends, batch_id, reduce, again
+    )
+    if other_rows:
+        known = union_all([known, reduce(filed(other_rows(dates)).withColumns(place))])
+    # At most one row per calendar day.
+    revisited = [row.date for row in known.select("date").distinct().collect()]
+    is_revisited = DaySet.of(revisited).has_date()
+    added, new = fresh.where(is_revisited), fresh.where(~is_revisited)
+    if not revisited:
+        known = known.limit(0)
+    elif not again:
+        touched = broadcast_if_small(added.select("date", "owner").distinct())
         known = materialize(known.join(touched, touched.columns, "left_semi"))
-    restated = roll_up(fresh.unionByName(known))
+
+    def of_end(end: int) -> DataFrame:
+        merged = pairs.merge(pairs.restore(added.unionByName(known).where(f"end = {end}")))
+        return merged.union(pairs.restore(new.where(f"end = {end}")).select(*merged.columns))
+
+    restated = roll_up(of_end(0), of_end(1))
     map_concurrently(
         warehouse.spark, lambda fact: warehouse.upsert(fact, restated[fact], dates), restated
     )

@@ -1,4 +1,4 @@
-"""Counting the rows that Spark's tasks read from files."""
+"""Counting the rows that Spark's tasks read from files or shuffle."""
 
 import json
 import tempfile
@@ -9,7 +9,18 @@ from pyspark.sql import SparkSession
 
 
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
-    """The input records of all tasks that `work` runs, by an event log kept for that time."""
+    """The input records of all tasks that `work` runs."""
+    return sum(task["Input Metrics"]["Records Read"] for task in _task_metrics(spark, work))
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The records that all tasks of `work` write to shuffles."""
+    tasks = _task_metrics(spark, work)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def _task_metrics(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
+    """The metrics of each task that `work` runs, by an event log kept for that time."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false")
     plain.set("spark.eventLog.rolling.enabled", "false")
@@ -27,5 +38,4 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "events").read_text().splitlines())
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulsemill.functions.dates import DAY, utc_date
+from pulsemill.operators import facts
 from pulsemill.operators.anomalies import DEFAULT_RULES, AlertRule
 from pulsemill.operators.events import both_logs
 from pulsemill.operators.marts import ROLL_UP_COLUMNS
@@ -22,7 +23,7 @@ from pulsemill.streaming import sinks, users
 from pulsemill.streaming.runner import Pace
 from tests.building import awkward_tables, deliver, like, message, view
 from tests.comparing import assert_same_rows, keyed, run_sql
-from tests.metering import rows_read
+from tests.metering import rows_read, rows_shuffled
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -126,6 +127,35 @@ def test_one_row_after_a_large_day_reads_a_small_part_of_it(spark, make_logs, ta
     assert table.groupBy().sum(counted).first()[0] == 40_001
 
 
+@pytest.mark.parametrize("batch_id", [0, 1])
+def test_rows_of_a_new_date_are_shuffled_once_for_each_end(spark, make_logs, target, batch_id):
+    warehouse = Warehouse(spark, target)
+    if batch_id:
+        sinks.restate_feed_facts(warehouse, make_logs([view(1, "2025-07-31")])[0], 0)
+    rows = [view(user, "2025-08-01", post) for user in range(100) for post in range(200)]
+    feed, _ = make_logs(rows)
+    moved = rows_shuffled(spark, lambda: sinks.restate_feed_facts(warehouse, feed, batch_id))
+    assert moved < 2.2 * len(rows)
+    for name, expected in facts.feed_facts(facts.post_contacts(feed)).items():
+        assert_same_rows(warehouse.table(name).where("date = DATE '2025-08-01'"), expected)
+
+
+def test_a_hot_post_is_spread_over_the_tasks_of_a_batch(spark, make_logs, target):
+    warehouse, viewers = Warehouse(spark, target), 40_000
+    feed, _ = make_logs([view(user, "2025-08-01") for user in range(viewers)])
+    sinks.restate_feed_facts(warehouse, feed, 0)
+    of_post = spark.read.parquet(warehouse.path("parts/post_contacts")).where("end = 1")
+    per_file = of_post.groupBy("_metadata.file_path").count().collect()
+    assert max(count for _, count in per_file) < viewers / 2
+    assert warehouse.table("fact_daily_posts").first().unique_viewers == viewers
+
+
+def test_implied_times_of_contacts_come_back(spark, awkward):
+    contacts = facts.post_contacts(logs.read_feed(spark, awkward))
+    for stored in (contacts, facts.without_implied_times(contacts)):
+        assert_same_rows(facts.with_implied_times(stored), contacts)
+
+
 def test_streamed_loads_keep_late_deliveries_and_refresh_the_marts(spark, tmp_path, target):
     folder, late = tmp_path / "source", [view(1, "2025-08-01"), view(9, "2025-08-01")]
     source = deliver(folder, feed_actions=[view(1, "2025-08-01")], late_feed_actions=late)
