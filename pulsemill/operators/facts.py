@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.dates import utc_date
 from pulsemill.functions.measures import IS_LIKE, IS_VIEW, mean_gap, named, seconds_until
+from pulsemill.runtime import materialize
 from pulsemill.sources import schemas
 
 # What each fact adds up to when it is reconciled with its log.
@@ -63,6 +64,16 @@ def with_implied_times(contacts: DataFrame) -> DataFrame:
     return contacts.withColumns(filled)
 
 
+def stored_by_date(contacts: DataFrame) -> DataFrame:
+    """`materialize` contacts in ranges of date, user and post, which split a hot day or user.
+
+    Straight from their aggregate they lie scattered, and each fact would shuffle nearly all of
+    them. In ranges, most of a user's or a post's day is combined before it moves.
+    """
+    ranges = without_implied_times(contacts).repartitionByRange("date", "user_id", "post_id")
+    return with_implied_times(materialize(ranges))
+
+
 def merge_post_contacts(parts: DataFrame) -> DataFrame:
     """The `post_contacts` of several deliveries as if their rows had come in one."""
     return parts.groupBy("date", "user_id", "post_id").agg(*_combined_contacts())

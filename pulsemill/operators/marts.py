@@ -18,13 +18,19 @@ from pulsemill.functions.dates import utc_date
 from pulsemill.functions.measures import IS_LIKE, IS_VIEW, named, ratio_or_zero, sums
 from pulsemill.operators.combine import columns_except
 from pulsemill.operators.events import both_logs, services_used
+from pulsemill.runtime import materialize, task_count
+from pulsemill.sources.schemas import PROFILE
 
 # The sums and counts behind the two averages. They serve further roll-ups, not readers.
 ROLL_UP_COLUMNS = ("like_delay_sum", "like_delay_users", "message_gap_sum", "message_gap_users")
 
 _IS_NEW = "int(lifetime = 0)"
 _IS_BACK = "int(lifetime = 7)"
-_NEW_A_WEEK_AGO = None  # Counted from the echoes in `_roll_up`.
+_NEW_A_WEEK_AGO = None  # Counted from the echoes in `_sum_up`.
+
+# What the marts take from a user's day in each fact.
+_FEED_COLUMNS = ("views", "likes", "posts", "avg_view_to_like_seconds")
+_MESSENGER_COLUMNS = ("messages_sent", "messages_received", "avg_time_between_messages_sent")
 
 # The totals by which marts are audited, and what they add up in each mart.
 _TOTALS = ("users", "new_users", "day_7_users", "new_users_7_days_ago", "event_count")
@@ -71,6 +77,10 @@ def mart_app_daily(
         .groupBy("date", "user_id")
         .agg(*services_used(), *sums("views", "likes", "messages_sent"))
     )
+    return _app_mart(*_with_users(user_days, users))
+
+
+def _app_mart(days: DataFrame, attributes: Sequence[str]) -> DataFrame:
     measures = {
         "total_users": "1",
         "feed_only_users": "int(NOT in_messenger)",
@@ -84,7 +94,7 @@ def mart_app_daily(
         "likes": "likes",
         "messages_sent": "messages_sent",
     }
-    return _roll_up(user_days, users, measures)
+    return _sum_up(days, attributes, measures)
 
 
 def mart_app_daily_from_logs(
@@ -104,6 +114,10 @@ def mart_app_daily_from_logs(
 
 def mart_feed_daily(feed_fact: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Feed users, new and returning users, activity, and the mean of users' times to like."""
+    return _feed_mart(*_with_users(feed_fact.select("date", "user_id", *_FEED_COLUMNS), users))
+
+
+def _feed_mart(days: DataFrame, attributes: Sequence[str]) -> DataFrame:
     measures = {
         "views": "views",
         "likes": "likes",
@@ -117,7 +131,7 @@ def mart_feed_daily(feed_fact: DataFrame, users: DataFrame | None = None) -> Dat
         "like_delay_sum": "avg_view_to_like_seconds",
         "like_delay_users": "int(avg_view_to_like_seconds IS NOT NULL)",
     }
-    mart = _roll_up(feed_fact, users, measures | delay)
+    mart = _sum_up(days, attributes, measures | delay)
     return mart.withColumn("avg_view_to_like_seconds", ratio_or_zero(*delay))
 
 
@@ -126,6 +140,11 @@ def mart_messenger_daily(messenger_fact: DataFrame, users: DataFrame | None = No
 
     `all_receivers` counts everyone who received; `total_receivers` those who did nothing else.
     """
+    user_days = messenger_fact.select("date", "user_id", *_MESSENGER_COLUMNS)
+    return _messenger_mart(*_with_users(user_days, users))
+
+
+def _messenger_mart(days: DataFrame, attributes: Sequence[str]) -> DataFrame:
     measures = {
         "total_senders": "int(messages_sent > 0)",
         "total_receivers": "int(messages_sent = 0)",
@@ -139,18 +158,28 @@ def mart_messenger_daily(messenger_fact: DataFrame, users: DataFrame | None = No
         "message_gap_sum": "avg_time_between_messages_sent",
         "message_gap_users": "int(avg_time_between_messages_sent IS NOT NULL)",
     }
-    mart = _roll_up(messenger_fact, users, measures | gap)
+    mart = _sum_up(days, attributes, measures | gap)
     return mart.withColumn("avg_time_between_messages_sent", ratio_or_zero(*gap))
 
 
 def all_marts(
     feed_fact: DataFrame, messenger_fact: DataFrame, users: DataFrame
 ) -> dict[str, DataFrame]:
-    """The three marts, by table name."""
+    """The three marts, by table name. The facts meet their users once for all of them."""
+    rows = both_logs(
+        feed_fact.select("date", "user_id", *_FEED_COLUMNS),
+        messenger_fact.select("date", "user_id", *_MESSENGER_COLUMNS),
+    )
+    user_days = (
+        rows.repartition(task_count(rows.sparkSession, rows.count()), "user_id")
+        .groupBy("date", "user_id")
+        .agg(*services_used(), *sums(*_FEED_COLUMNS, *_MESSENGER_COLUMNS))
+    )
+    calendars, attributes = materialize(_calendars(user_days, users)), _attributes(users)
     return {
-        "mart_app_daily": mart_app_daily(feed_fact, messenger_fact, users),
-        "mart_feed_daily": mart_feed_daily(feed_fact, users),
-        "mart_messenger_daily": mart_messenger_daily(messenger_fact, users),
+        "mart_app_daily": _app_mart(_days_of(calendars), attributes),
+        "mart_feed_daily": _feed_mart(_days_of(calendars, "in_feed"), attributes),
+        "mart_messenger_daily": _messenger_mart(_days_of(calendars, "in_messenger"), attributes),
     }
 
 
@@ -190,20 +219,54 @@ def without_empty_rows(mart: DataFrame) -> DataFrame:
     return mart.where(F.greatest(*counts) > 0)
 
 
-def _roll_up(
-    user_days: DataFrame, users: DataFrame | None, measures: Mapping[str, str | None]
-) -> DataFrame:
-    """Sum up what each user-day adds to each measure; the formulas may use its `lifetime`.
+def _attributes(users: DataFrame | None) -> list[str]:
+    return [] if users is None else columns_except(users, "user_id", "first_date")
+
 
-    Each user-day is echoed a week later, which takes the place of joining the mart to itself. A
-    user has one row a day, so neither the window nor the join has hot keys.
+def _with_users(user_days: DataFrame, users: DataFrame | None) -> tuple[DataFrame, list[str]]:
+    """The user-days with their user's `first_date` and attributes, and the attributes' names.
+
+    A user has one row a day, so neither the window nor the join has hot keys. At the full grain a
+    task's users would share few rows of the mart, so they are first brought together by profile.
     """
-    days, attributes = user_days, []
+    days, attributes = user_days, _attributes(users)
+    if set(PROFILE) <= set(attributes):
+        return _days_of(_calendars(user_days, users)), attributes
     if users is None or "first_date" not in users.columns:
         days = days.withColumn("first_date", F.min("date").over(Window.partitionBy("user_id")))
     if users is not None:
         days = days.join(users, "user_id", "left")
-        attributes = columns_except(users, "user_id", "first_date")
+    return days, attributes
+
+
+def _calendars(user_days: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per user, with their attributes and `days`, which are at most a calendar.
+
+    Attributes thus travel once a user and not once a day. Users of one profile lie together, so
+    their days are summed before they move again; rebalancing splits a very common profile.
+    """
+    day = F.struct(*columns_except(user_days, "user_id"))
+    calendars = user_days.groupBy("user_id").agg(F.collect_list(day).alias("days"))
+    profiled = calendars.join(users, "user_id", "left").drop("user_id")
+    return profiled.hint("rebalance", *_attributes(users))
+
+
+def _days_of(calendars: DataFrame, flag: str | None = None) -> DataFrame:
+    """A row for each day of the calendars, or each that has the `flag`, with their `first_date`."""
+    if flag:
+        calendars = calendars.withColumn("days", F.filter("days", lambda day: day[flag]))
+    if "first_date" not in calendars.columns:
+        calendars = calendars.withColumn("first_date", F.array_min("days.date"))
+    return calendars.select(*columns_except(calendars, "days"), F.inline("days"))
+
+
+def _sum_up(
+    days: DataFrame, attributes: Sequence[str], measures: Mapping[str, str | None]
+) -> DataFrame:
+    """Sum up what each user-day adds to each measure; the formulas may use its `lifetime`.
+
+    Each user-day is echoed a week later, which takes the place of joining the mart to itself.
+    """
     days = days.withColumn("lifetime", F.datediff("date", "first_date"))
     totals = {
         name: f"sum(if(is_echo, {_IS_NEW}, 0))"

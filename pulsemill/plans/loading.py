@@ -78,7 +78,8 @@ class Loader:
         """Tables as a load on the day after the period sees them. Each log is reduced once."""
 
         def feed_facts() -> dict[str, DataFrame]:
-            return facts.feed_facts(materialize(facts.post_contacts(self.read_feed(period))))
+            contacts = facts.post_contacts(self.read_feed(period))
+            return facts.feed_facts(facts.stored_by_date(contacts))
 
         def message_facts() -> dict[str, DataFrame]:
             messages = self._read(logs.MESSAGES, period)

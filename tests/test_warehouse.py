@@ -10,12 +10,13 @@ from pulsemill.functions.dates import DAY, Period
 from pulsemill.operators import dimensions, facts, marts
 from pulsemill.plans import dashboard_sql, warehouse_sql
 from pulsemill.plans import warehouse as jobs
-from pulsemill.plans.loading import Loader
+from pulsemill.plans.loading import FEED_FACTS, Loader, rebuild_marts
 from pulsemill.sources import logs
 from pulsemill.sources.validation import ValidationError
 from pulsemill.sources.warehouse import FACT_KEYS, Warehouse
 from tests.building import awkward_tables, deliver, like, message, view
 from tests.comparing import assert_same_rows, keyed, only_row, run_sql
+from tests.metering import rows_shuffled
 from tests.plan_checks import plan_of
 
 
@@ -132,6 +133,37 @@ def test_both_facts_of_a_log_come_from_one_stored_reduction(spark, last_days, ta
     assert not any("FileScan" in plan_of(extract) for extract in extracts.values())
 
 
+def test_contacts_are_combined_before_either_fact_moves_them(spark, tmp_path, target):
+    days = [f"2025-08-{day:02d}" for day in range(1, 21)]
+    feed = [view(user, day, post) for day in days for user in range(16) for post in range(16)]
+    loader = Loader(deliver(tmp_path / "source", feed_actions=feed), Warehouse(spark, target))
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, "false")
+    try:
+        extracts = loader.extract(Period.before(RUN_DATE), FEED_FACTS)
+    finally:
+        spark.conf.unset(coalescing)
+    for fact in extracts.values():
+        assert rows_shuffled(spark, fact.toArrow) < 2 * fact.count() == 2 * 16 * len(days)
+
+
+def test_a_refresh_moves_the_facts_once_for_all_marts(spark, make_logs, target):
+    acts = [(user, f"2025-08-{day:02d}") for user in range(300) for day in range(1, 21)]
+    feed, messages = make_logs(
+        [view(user, day) for user, day in acts], [message(user, user, day) for user, day in acts]
+    )
+    warehouse = Warehouse(spark, target)
+    warehouse.load_all({
+        "fact_daily_feed": facts.fact_daily_feed(facts.post_contacts(feed)),
+        "fact_daily_messenger": facts.fact_daily_messenger(facts.message_edges(messages)),
+        "dim_users": dimensions.dim_users(feed, messages, RUN_DATE),
+    })
+    fact_rows = 2 * len(acts)
+    assert rows_shuffled(spark, lambda: rebuild_marts(warehouse)) < 1.2 * fact_rows
+    app = warehouse.table("mart_app_daily")
+    assert app.groupBy().sum("both_services_users").first()[0] == len(acts)
+
+
 def test_nightly_loads_equal_a_rebuild_even_after_a_stop(spark, last_days, target, monkeypatch):
     jobs.warehouse_daily_load(spark, last_days, target, RUN_DATE - DAY)
     earlier = files_of(target, "fact_daily_feed")
